@@ -1,7 +1,12 @@
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import write_tables
+from wickline.schemas import TABLES
 from wickline.session import build_session
 from wickline.sources.warehouse import Warehouse
 
@@ -29,6 +34,27 @@ def small_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, small_dir, awkward_dir):
+    """The sample market and the awkward one in the same tables."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for name in TABLES:
+        parts = [pq.read_table(f"{one}/{name}.parquet") for one in (awkward_dir, small_dir)]
+        both = pa.concat_tables(part.cast(parts[0].schema) for part in parts)
+        pq.write_table(both, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

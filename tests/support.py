@@ -88,15 +88,13 @@ def run_sql(statement, data_dir):
 
 def rows(result, *columns):
     """A result's rows as tuples, in a fixed order."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    records = (result.select(columns) if columns else result).to_pylist()
+    records = _fetched(result.select(list(columns)) if columns else result).to_pylist()
     return sorted((tuple(record.values()) for record in records), key=_sort_key)
 
 
 def assert_same(actual, expected):
     """Equal columns, types and rows, allowing doubles only the noise of their arithmetic."""
-    actual, expected = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))
+    actual, expected = _fetched(actual), _fetched(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
@@ -121,6 +119,10 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def _fetched(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [-math.inf if value is None else value for value in row if _is_number(value)]

@@ -108,11 +108,9 @@ def inverse_volatility_backtest(volatility: DataFrame) -> DataFrame:
     )
     offsets = F.sequence(F.lit(0), F.datediff("last_day", "date"))
     day = F.date_add("date", "offset")
+    entry = F.when(month_number(day) > F.col("month"), quote).otherwise(F.col("opening"))
     priced = spans.withColumn("offset", F.explode(offsets)).select(
-        day.alias("date"),
-        "offset",
-        "close_usd",
-        F.when(month_number(day) > F.col("month"), quote).otherwise(F.col("opening")).alias("entry"),
+        day.alias("date"), "offset", "close_usd", entry.alias("entry")
     )
 
     weight = F.when(F.col("entry.volatility") > 0, F.try_divide(F.lit(1), "entry.volatility"))

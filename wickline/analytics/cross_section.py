@@ -149,3 +149,19 @@ def rank_tier_rollup(returns: DataFrame, coins: DataFrame) -> DataFrame:
     )
     named = cube.withColumnsRenamed({"month": "year_month", "rank_tier": "tier"})
     return named.fillna("all", ["year_month", "tier"])
+
+
+def monthly_liquidity(returns: DataFrame) -> DataFrame:
+    """How easily each coin traded in each month, to show what a backtest could really buy.
+
+    ``price_impact`` is the measure of Amihud (2002): the mean one-day percent move per million
+    dollars traded. It is null without a return on a candle with volume.
+    """
+    volume, cap = F.col("volume_usd"), F.col("market_cap_usd")
+    one_day_move = F.abs("daily_return_pct") / F.sqrt(F.datediff("date", "prev_date"))
+    return returns.groupBy("coin_id", year_month("date").alias("year_month")).agg(
+        F.count("*").alias("candles"),
+        F.count_if(volume == 0).alias("zero_volume_candles"),
+        F.avg(F.when((volume >= 0) & (cap > 0), volume / cap * 100)).alias("avg_turnover_pct"),
+        F.avg(F.when(volume > 0, one_day_move / volume * 1e6)).alias("price_impact"),
+    )

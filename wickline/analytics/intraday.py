@@ -1,18 +1,20 @@
 """Measures on the intraday feed, where one coin can hold a large share of all points.
 
-Every function takes current points, one per coin and millisecond. An hour of one coin is thus at
-most 3.6 million rows, and no task ever sorts more of a coin's points than that.
+``deliveries`` are all valid rows of the feed, and ``points`` the one that stands for each coin and
+millisecond. An hour of one coin is thus at most 3.6 million points, and work is split by hour.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import percent_change, rounded, rounded_change
+from wickline.functions.numeric import TICKS_PER_PERCENT, percent_change, rounded, rounded_change
 from wickline.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, slot_start, time_slot, utc_date
 from wickline.models.marts import LONG_WINDOW, SHORT_WINDOW
+from wickline.models.staging import latest_deliveries
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.long_series import LongSeries
 from wickline.operators.ranking import with_rank
+from wickline.operators.windows import with_rolling_moments
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS, POINT_KEY
 
 
@@ -79,17 +81,15 @@ def returns_and_volatility(points: DataFrame) -> DataFrame:
     """Each point's return, rolling volatility, and change since the coin's first point."""
 
     def measure(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        deviations = {
-            f"rolling_{length}_volatility": F.stddev_samp("return_pct").over(
-                series.rowsBetween(1 - length, 0)
-            )
-            for length in (SHORT_WINDOW, LONG_WINDOW)
-        }
-        return (
-            rows.withColumn("return_pct", F.lag("price_usd").over(series))
-            .withColumn("return_pct", rounded_change("price_usd", "return_pct"))
-            .withColumns(deviations)
+        lengths = (SHORT_WINDOW, LONG_WINDOW)
+        lagged = rows.withColumn("previous", F.lag("price_usd").over(series))
+        returns = lagged.withColumn("return_pct", rounded_change("price_usd", "previous"))
+        volatilities = (
+            (F.col(f"deviation_{length}") / TICKS_PER_PERCENT).alias(f"rolling_{length}_volatility")
+            for length in lengths
         )
+        moments = with_rolling_moments(returns, "return_pct", series, lengths)
+        return moments.select(*rows.columns, "return_pct", *volatilities)
 
     series = _point_series()
     based = series.with_first(points.select(*POINT_KEY, "price_usd"), "price_usd", "first_price")
@@ -117,7 +117,7 @@ def price_jumps(points: DataFrame, limit_pct: float = 5, max_gap_ms: int = HOUR_
 def realized_volatility(deliveries: DataFrame, slot_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Each coin's daily volatility from the last price of each slot, ranked within the date.
 
-    This takes all valid deliveries: finding a slot's last point settles its redeliveries too.
+    Finding a slot's last point settles its redeliveries too.
     """
     slotted = deliveries.withColumn("slot", time_slot("ts_ms", slot_ms))
     slots = greatest_per_key(slotted, ["coin_id", "slot"], ["ts_ms", "fetched_at", "price_usd"])
@@ -135,21 +135,18 @@ def realized_volatility(deliveries: DataFrame, slot_ms: int = 5 * MINUTE_MS) ->
     return with_rank(days, "date", "realized_volatility_pct", "volatility_rank")
 
 
-def priced_in_benchmark(points: DataFrame, benchmark: str, max_age_ms: int = HOUR_MS) -> DataFrame:
+def priced_in_benchmark(
+    deliveries: DataFrame, benchmark: str, max_age_ms: int = HOUR_MS
+) -> DataFrame:
     """Every other coin's points in units of the benchmark's latest price, if it is recent enough.
 
     This as-of join runs on the distinct times alone. They are cut into hours, each hour is handed
     the benchmark's last point before it, and the matches are then joined back by time.
     """
     is_benchmark = F.col("coin_id") == benchmark.lower()
-    times = (
-        points.groupBy("ts_ms")
-        .agg(F.max(F.when(is_benchmark, F.col("price_usd"))).alias("price_usd"))
-        .select(
-            "ts_ms",
-            time_slot("ts_ms", HOUR_MS).alias("hour"),
-            F.when(F.col("price_usd").isNotNull(), F.struct("ts_ms", "price_usd")).alias("quote"),
-        )
+    quote = F.max(F.when(is_benchmark, F.struct("ts_ms", "fetched_at", "price_usd")))
+    times = deliveries.groupBy("ts_ms").agg(
+        time_slot("ts_ms", HOUR_MS).alias("hour"), quote.alias("quote")
     )
     hours_ahead = F.sequence(F.lit(1), F.lit(max(1, -(-max_age_ms // HOUR_MS))))
     handed = (
@@ -169,7 +166,8 @@ def priced_in_benchmark(points: DataFrame, benchmark: str, max_age_ms: int = HOU
             F.col("quote.price_usd").alias("benchmark_price_usd"),
         )
     )
-    return points.where(~is_benchmark).join(matches, "ts_ms", "left").select(
+    others = latest_deliveries(deliveries.where(~is_benchmark))
+    return others.join(matches, "ts_ms", "left").select(
         *POINT_KEY,
         "price_usd",
         "benchmark_ts_ms",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numeric import percent_change
 from wickline.functions.time import HOUR_MS, month_number, time_slot, to_epoch_ms
 from wickline.models.marts import period_return
+from wickline.operators.joins import sharing_a_key
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.long_series import LongSeries
 from wickline.operators.windows import coin_history
@@ -41,8 +42,8 @@ def attribute_history(snapshots: DataFrame) -> DataFrame:
     compared = series.slide(distinct, compare, before=1, after=1)
     numbered = series.with_running_count(compared, "opens_version", "version_no")
     valid_to = F.max_by("next_at", "extracted_at")
-    versions = numbered.select("*", "values.*").groupBy("coin_id", "version_no", *TRACKED_ATTRIBUTES)
-    return versions.agg(
+    unpacked = numbered.select("*", "values.*")
+    return unpacked.groupBy("coin_id", "version_no", *TRACKED_ATTRIBUTES).agg(
         F.min("extracted_at").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
@@ -59,7 +60,8 @@ def price_revisions(versions: DataFrame) -> DataFrame:
     def if_changed(name: str) -> Column:
         return F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), name)
 
-    distinct = greatest_per_key(versions, [*CANDLE_KEY, "extracted_at"], CANDLE_NUMBERS)
+    repeated = sharing_a_key(versions, CANDLE_KEY)
+    distinct = greatest_per_key(repeated, [*CANDLE_KEY, "extracted_at"], CANDLE_NUMBERS)
     paired = _extractions_of(*CANDLE_KEY).slide(distinct, with_previous, before=1)
     compared = paired.where(F.col("old").isNotNull()).select(
         *CANDLE_KEY,

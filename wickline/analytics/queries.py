@@ -19,7 +19,6 @@ from wickline.functions.text import lower_case
 from wickline.functions.time import MINUTE_MS
 from wickline.models import staging
 from wickline.models.market import Market
-from wickline.models.returns import with_returns
 from wickline.schemas import CANDLE_PRICES
 from wickline.sources.warehouse import Warehouse
 
@@ -76,7 +75,7 @@ def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_surges(spark: SparkSession, data_dir: str, ratio: float = 3) -> DataFrame:
     """Find candles with several times their coin's usual volume."""
-    return trends.volume_surges(with_returns(Market(spark, data_dir).candles()), ratio)
+    return trends.volume_surges(Market(spark, data_dir).candle_returns(), ratio)
 
 
 def ewma_trend_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def ewma_trend_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the whole market in one row per date."""
-    return cross_section.market_overview(with_returns(Market(spark, data_dir).candles()))
+    return cross_section.market_overview(Market(spark, data_dir).candle_returns())
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -97,7 +96,7 @@ def daily_top_movers(spark: SparkSession, data_dir: str, count: int = 5) -> Data
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain all coins' one-day returns into an index weighted by market cap."""
-    return cross_section.market_index(with_returns(Market(spark, data_dir).candles()))
+    return cross_section.market_index(Market(spark, data_dir).candle_returns())
 
 
 def beta_to_majors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def beta_to_majors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_tier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total returns and volume by month and market-cap tier."""
     market = Market(spark, data_dir)
-    return cross_section.rank_tier_rollup(with_returns(market.candles()), market.coins())
+    return cross_section.rank_tier_rollup(market.candle_returns(), market.coins())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,19 +149,19 @@ def daily_candles_from_points(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Rebuild the table of daily candles made from the intraday feed."""
-    points = staging.current_points(Market(spark, data_dir).raw("chart_points"))
-    return Warehouse(spark, target).table("daily_candles").replace(intraday.daily_candles(points))
+    candles = intraday.daily_candles(Market(spark, data_dir).points())
+    return Warehouse(spark, target).table("daily_candles").replace(candles)
 
 
 def intraday_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every intraday point its return and rolling volatility."""
-    return intraday.returns_and_volatility(Market(spark, data_dir).point_prices())
+    points = staging.latest_deliveries(Market(spark, data_dir).delivered_prices())
+    return intraday.returns_and_volatility(points)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and rank each coin's daily volatility from five-minute prices."""
-    points = Market(spark, data_dir).raw("chart_points")
-    return intraday.realized_volatility(staging.valid_points(points, ["price_usd"]))
+    return intraday.realized_volatility(Market(spark, data_dir).delivered_prices())
 
 
 def benchmark_priced_points(
@@ -172,8 +171,8 @@ def benchmark_priced_points(
     max_age_minutes: int = 60,
 ) -> DataFrame:
     """Quote every intraday price in units of a benchmark coin."""
-    points = Market(spark, data_dir).point_prices()
-    return intraday.priced_in_benchmark(points, benchmark, max_age_minutes * MINUTE_MS)
+    deliveries = Market(spark, data_dir).delivered_prices()
+    return intraday.priced_in_benchmark(deliveries, benchmark, max_age_minutes * MINUTE_MS)
 
 
 def coin_attribute_history(
@@ -225,3 +224,23 @@ def approx_correlated_pairs(
     prices = Market(spark, data_dir).raw("historical_prices")
     vectors = correlation.return_vectors(prices, correlation.Period(as_of))
     return correlation.correlated_pairs(vectors, threshold)
+
+
+def value_at_risk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for each coin whether its rolling value at risk was breached as often as it should."""
+    return risk.value_at_risk_coverage(rolling_value_at_risk(spark, data_dir))
+
+
+def range_volatility(spark: SparkSession, data_dir: str, length: int = 30) -> DataFrame:
+    """Estimate rolling volatility from each candle's whole range rather than from closes alone."""
+    return risk.range_volatility(Market(spark, data_dir).candle_prices(), length)
+
+
+def depeg_episodes(spark: SparkSession, data_dir: str, limit_pct: float = 1) -> DataFrame:
+    """Find when dollar-pegged coins lost their peg, and by how much."""
+    return risk.depeg_episodes(Market(spark, data_dir).closes(), limit_pct)
+
+
+def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each coin's turnover and price impact month by month."""
+    return cross_section.monthly_liquidity(Market(spark, data_dir).candle_returns())

@@ -1,16 +1,20 @@
 """Risk measures that build on the returns and the rolling volatility."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import rounded, rounded_change
 from wickline.functions.vectors import array_sum
 from wickline.models.returns import having_returns
 from wickline.operators.ranking import with_rank
-from wickline.operators.windows import history_so_far, previous_rows, with_runs
-from wickline.schemas import CANDLE_KEY
+from wickline.operators.windows import history_so_far, last_rows, previous_rows, with_runs
+from wickline.schemas import CANDLE_KEY, CANDLE_PRICES
+
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+_CHI_SQUARED_95 = 3.841459
 
 
 def risk_adjusted_returns(returns: DataFrame) -> DataFrame:
@@ -96,7 +100,9 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
     )
 
 
-def rolling_value_at_risk(returns: DataFrame, history: int = 90, min_history: int = 20) -> DataFrame:
+def rolling_value_at_risk(
+    returns: DataFrame, history: int = 90, min_history: int = 20
+) -> DataFrame:
     """The 95% historical value at risk and expected shortfall, from earlier returns only.
 
     The tail is the worst twentieth, rounded up, of the last ``history`` returns.
@@ -119,3 +125,76 @@ def rolling_value_at_risk(returns: DataFrame, history: int = 90, min_history: in
         (array_sum("tail") / F.size("tail")).alias("expected_shortfall_pct"),
         (F.col("daily_return_pct") < value_at_risk).alias("is_breach"),
     )
+
+
+def value_at_risk_coverage(estimates: DataFrame) -> DataFrame:
+    """Per coin, whether its 95% value at risk was breached about one time in twenty.
+
+    The verdict rests on the likelihood-ratio test of Kupiec (1995) at the 5% level.
+    """
+    tested, breaches = F.col("n_estimates"), F.col("breaches")
+
+    def evidence(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / (tested * share))).otherwise(0.0)
+
+    ratio = evidence(breaches, 0.05) + evidence(tested - breaches, 0.95)
+    verdict = (
+        F.when(F.col("likelihood_ratio") <= _CHI_SQUARED_95, "consistent")
+        .when(F.col("breach_rate") > 0.05, "understates_risk")
+        .otherwise("overstates_risk")
+    )
+    return (
+        estimates.groupBy("coin_id")
+        .agg(F.count("*").alias("n_estimates"), F.count_if("is_breach").alias("breaches"))
+        .withColumn("breach_rate", breaches / tested)
+        .withColumn("likelihood_ratio", ratio)
+        .withColumn("verdict", verdict)
+    )
+
+
+def range_volatility(candles: DataFrame, length: int = 30) -> DataFrame:
+    """Rolling volatility per candle from opens, highs and lows as well as closes.
+
+    The estimators of Parkinson (1980) and of Garman and Klass (1980) need several times fewer
+    candles than a deviation of returns, which matters in a market of young coins. Only candles
+    whose open and close lie within a positive range take part.
+    """
+    opening, high, low, close = map(F.col, CANDLE_PRICES)
+    sound = candles.where((low > 0) & opening.between(low, high) & close.between(low, high))
+    recent = last_rows(length)
+    means = sound.select(
+        *CANDLE_KEY,
+        F.count("*").over(recent).alias("candles"),
+        F.avg(F.pow(F.log(high / low), 2)).over(recent).alias("range"),
+        F.avg(F.pow(F.log(close / opening), 2)).over(recent).alias("body"),
+    )
+    variances = {
+        "parkinson_volatility_pct": F.col("range") / math.log(16),
+        "garman_klass_volatility_pct": F.col("range") / 2 - (math.log(4) - 1) * F.col("body"),
+    }
+    volatilities = {name: 100 * F.sqrt(variance) for name, variance in variances.items()}
+    return means.withColumns(volatilities).drop("range", "body")
+
+
+def depeg_episodes(closes: DataFrame, limit_pct: float = 1, min_candles: int = 20) -> DataFrame:
+    """Stretches in which a dollar-pegged coin closed more than ``limit_pct`` away from a dollar.
+
+    A coin counts as pegged if it has ``min_candles`` closes and most are within half that limit.
+    """
+    coin = Window.partitionBy("coin_id")
+    distance = F.abs("deviation")
+    near_share = F.avg((distance <= limit_pct / 2).cast("int")).over(coin)
+    pegged = (
+        closes.withColumn("deviation", rounded_change("close_usd", F.lit(1.0)))
+        .withColumn("is_pegged", (near_share > 0.5) & (F.count("*").over(coin) >= min_candles))
+        .where("is_pegged")
+        .withColumn("is_off", distance > limit_pct)
+    )
+    episodes = with_runs(pegged, "is_off").where("is_off").groupBy("coin_id", "run")
+    return episodes.agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("candles"),
+        F.min(F.struct(-distance, "date", "deviation"))["deviation"].alias("worst_deviation_pct"),
+        F.bool_or("is_last_row").alias("is_ongoing"),
+    ).drop("run")

@@ -385,7 +385,8 @@ WITH distinct_times AS (
 )
 SELECT coin_id, row_number() OVER versions AS version_no, symbol, name, market_cap_rank,
     extracted_at AS valid_from, lead(extracted_at) OVER versions AS valid_to,
-    valid_to IS NULL AS is_current, coalesce(lead(step) OVER versions, steps + 1) - step AS snapshots
+    valid_to IS NULL AS is_current,
+    coalesce(lead(step) OVER versions, steps + 1) - step AS snapshots
 FROM openings WINDOW versions AS (PARTITION BY coin_id ORDER BY extracted_at)"""
 
 _CHANGED_NAMES = ", ".join(
@@ -428,3 +429,51 @@ QUALIFY row_number() OVER (
     PARTITION BY candle.coin_id, date
     ORDER BY {greatest_first("extracted_at", "symbol", "market_cap_rank")}
 ) = 1"""
+
+VALUE_AT_RISK_COVERAGE = f"""
+SELECT *, breaches / n_estimates AS breach_rate,
+    2 * n_estimates * ln(
+        (breach_rate / 0.05) ** breach_rate * ((1 - breach_rate) / 0.95) ** (1 - breach_rate)
+    ) AS likelihood_ratio,
+    CASE WHEN likelihood_ratio <= 3.841459 THEN 'consistent'
+        WHEN breach_rate > 0.05 THEN 'understates_risk' ELSE 'overstates_risk' END AS verdict
+FROM (
+    SELECT coin_id, count(*) AS n_estimates, count(*) FILTER (is_breach) AS breaches
+    FROM ({ROLLING_VALUE_AT_RISK}) GROUP BY coin_id
+)"""
+
+RANGE_VOLATILITY = f"""
+SELECT coin_id, date, count(*) OVER recent AS candles,
+    100 * sqrt(avg(ln(high_usd / low_usd) ** 2 / (4 * ln(2))) OVER recent)
+        AS parkinson_volatility_pct,
+    100 * sqrt(avg(
+        ln(high_usd / low_usd) ** 2 / 2 - (2 * ln(2) - 1) * ln(close_usd / open_usd) ** 2
+    ) OVER recent) AS garman_klass_volatility_pct
+FROM ({CURRENT_CANDLES})
+WHERE low_usd > 0 AND open_usd BETWEEN low_usd AND high_usd
+    AND close_usd BETWEEN low_usd AND high_usd
+WINDOW recent AS ({BY_DATE} ROWS 29 PRECEDING)"""
+
+DEPEG_EPISODES = f"""
+WITH deviations AS (
+    SELECT coin_id, date, {rounded("(close_usd - 1) * 100")} AS deviation FROM ({CURRENT_CANDLES})
+), pegged AS (
+    SELECT coin_id, max(date) AS latest FROM deviations GROUP BY coin_id
+    HAVING count(*) >= 20 AND 2 * count(*) FILTER (abs(deviation) <= 0.5) > count(*)
+), numbered AS (
+    SELECT *, count(*) FILTER (abs(deviation) <= 1) OVER ({BY_DATE}) AS episode
+    FROM deviations JOIN pegged USING (coin_id)
+)
+SELECT coin_id, min(date) AS start_date, max(date) AS end_date, count(*) AS candles,
+    first(deviation ORDER BY abs(deviation) DESC, date) AS worst_deviation_pct,
+    max(date) = max(latest) AS is_ongoing
+FROM numbered WHERE abs(deviation) > 1 GROUP BY coin_id, episode"""
+
+MONTHLY_LIQUIDITY = f"""
+SELECT coin_id, strftime(date, '%Y-%m') AS year_month, count(*) AS candles,
+    count(*) FILTER (volume_usd = 0) AS zero_volume_candles,
+    avg(volume_usd / nullif(market_cap_usd, 0) * 100)
+        FILTER (volume_usd >= 0 AND market_cap_usd > 0) AS avg_turnover_pct,
+    avg(abs(daily_return_pct) / sqrt(date - prev_date) / nullif(volume_usd, 0) * 1e6)
+        FILTER (volume_usd > 0) AS price_impact
+FROM ({_SPANNED_RETURNS}) GROUP BY coin_id, year_month"""

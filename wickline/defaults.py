@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-# The moment at which freshness is judged.
+# The moment at which freshness is graded.
 AS_OF = datetime(2024, 7, 2, 6)
 
 # The date on which trailing periods end.

@@ -66,8 +66,9 @@ def to_ticks(percent: ColumnOrName) -> Column:
     return F.rint(as_column(percent) * TICKS_PER_PERCENT)
 
 
-def from_ticks(ticks: Column) -> Column:
+def from_ticks(ticks: ColumnOrName) -> Column:
     """A statistic of ticks as a four-place percentage, halves away from zero."""
+    ticks = as_column(ticks)
     settled = ticks * (1 + _RELATIVE_NOISE) + F.signum(ticks) * _ABSOLUTE_NOISE
     return F.rint(settled) / TICKS_PER_PERCENT + 0.0
 

@@ -26,7 +26,8 @@ def change(value: str, base: str) -> str:
 def exact_mean(value: str, places: int = 4, over: str = "") -> str:
     """The mean of the values as decimals, rounded in whole-number arithmetic."""
     units = f"replace({value}::VARCHAR::DECIMAL(38, 18)::VARCHAR, '.', '')::HUGEINT"
-    total, step = f"sum({units}) {over}", f"(count({value}) {over} * {10 ** (18 - places)}::HUGEINT)"
+    total = f"sum({units}) {over}"
+    step = f"(count({value}) {over} * {10 ** (18 - places)}::HUGEINT)"
     return f"(sign({total}) * ((2 * abs({total}) + {step}) // (2 * {step})) / 1e{places})"
 
 

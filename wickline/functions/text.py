@@ -9,13 +9,13 @@ from wickline.functions.columns import ColumnOrName, as_column
 # An HTML tag: anything but an empty pair of angle brackets.
 _HTML_TAG = "<[^>]+>"
 
-# The accepted spellings of each type; the first group is the part that is converted.
+# What text must look like before a cast to each type can be trusted with it.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SPELLINGS = {
-    LongType(): r"([+-]?\d+)(?:\.0+)?",
-    DoubleType(): r"([+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?|NaN)",
-    DateType(): f"({_DAY})",
-    TimestampNTZType(): rf"({_DAY} \d\d:\d\d:\d\d)",
+    LongType(): r"[+-]?\d+(?:\.0+)?",
+    DoubleType(): r"[0-9.eE+-]+|NaN",
+    DateType(): _DAY,
+    TimestampNTZType(): rf"{_DAY} \d\d:\d\d:\d\d",
 }
 
 
@@ -45,6 +45,8 @@ def read_as(text: ColumnOrName, kind: DataType) -> Column:
 
     A cast alone is too forgiving: it takes ``2024`` for a date and ``1d`` for a number.
     """
+    text = as_column(text)
     if kind not in _SPELLINGS:
-        return as_column(text)
-    return null_if_empty(F.regexp_extract(text, rf"\A{_SPELLINGS[kind]}\z", 1)).try_cast(kind)
+        return text
+    value = F.substring_index(text, ".", 1) if kind == LongType() else text
+    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), value.try_cast(kind))

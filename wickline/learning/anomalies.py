@@ -6,13 +6,14 @@ from that bulk. A large move with a wide range and heavy trading is ordinary; th
 neither is not, although no single number is out of bounds.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.columns import evaluated_once
+from wickline.functions.columns import ColumnOrName, evaluated_once
 from wickline.functions.numeric import finite
 from wickline.operators.matrices import gram_matrix
 from wickline.schemas import CANDLE_KEY
@@ -35,8 +36,14 @@ _BULK_DISTANCE = 4.93
 # Signals such as the distance beyond the range are exactly 0 on nearly every candle.
 _MIN_DEVIATION = 0.1
 
-# No coin's usual move is taken to be under 0.1%, or a peg's every tick would be extreme.
-_MIN_USUAL_MOVE = 1e-3
+# No coin's usual range is taken to be under 0.1%, or a peg's every tick would be extreme.
+_MIN_USUAL_RANGE = 1e-3
+
+# The share of its usual range by which a close may overshoot before that becomes notable.
+_RANGE_TOLERANCE = 0.1
+
+# A volume of zero counts as a thousandth of the usual one, not as infinitely less.
+_LOWEST_VOLUME = math.log(1e-3)
 
 
 class NormalBehaviour(NamedTuple):
@@ -65,22 +72,12 @@ class NormalBehaviour(NamedTuple):
 
 
 def candle_signals(returns: DataFrame, coins: DataFrame) -> DataFrame:
-    """Every candle's signals; null where a number that one needs is missing."""
-    close, high, low = F.col("close_usd"), F.col("high_usd"), F.col("low_usd")
-    volume = F.log1p("volume_usd")
-    logs = returns.join(coins.select("coin_id", "symbol", "market_cap_rank"), "coin_id", "left").select(
-        *CANDLE_KEY,
-        "symbol",
-        F.coalesce(F.floor(F.log2("market_cap_rank")), F.lit(-1)).alias("rank_band"),
-        (_log_gap(close, "prev_close_usd") / F.sqrt(F.datediff("date", "prev_date"))).alias("move"),
-        _log_gap("open_usd", "prev_close_usd").alias("gap"),
-        _log_gap(high, low).alias("width"),
-        _log_gap(close, F.least(F.greatest(close, low), high)).alias("beyond"),
-        volume.alias("volume"),
-        (F.log("market_cap_usd") - F.log(close)).alias("supply"),
-        (volume - F.log("market_cap_usd")).alias("turnover"),
-    )
+    """Every candle's signals; null where a number that one needs is missing.
 
+    Price signals are in units of the coin's usual range. Turnover is set against that of coins of
+    similar rank, because inflated volume would look normal against the coin's own history.
+    """
+    logs = _log_measures(returns.join(coins, "coin_id", "left"))
     coin = Window.partitionBy("coin_id")
     usual = logs.withColumns(
         {
@@ -88,17 +85,17 @@ def candle_signals(returns: DataFrame, coins: DataFrame) -> DataFrame:
             for name in ("width", "volume", "supply")
         }
     )
-    # A rank has at most 64 binary digits, and so there are at most that many bands.
-    peers = logs.groupBy("rank_band").agg(F.percentile_approx("turnover", 0.5).alias("peer_turnover"))
-
-    def in_usual_ranges(name: str) -> Column:
-        return F.log1p(F.col(name) / F.greatest("usual_width", F.lit(_MIN_USUAL_MOVE)))
+    # A rank has at most 64 binary digits, so at most that many bands are broadcast.
+    peers = logs.groupBy("rank_band").agg(F.percentile_approx("turnover", 0.5, 1000).alias("peers"))
 
+    scale = F.greatest("usual_width", F.lit(_MIN_USUAL_RANGE))
+    volume_level = F.col("volume") - F.col("usual_volume")
     values = (
-        *map(in_usual_ranges, ("move", "gap", "width", "beyond")),
-        F.col("volume") - F.col("usual_volume"),
+        *(F.log1p(F.col(name) / scale) for name in ("move", "gap", "width")),
+        F.log1p(F.col("beyond") / (scale * _RANGE_TOLERANCE)),
+        F.when(volume_level < _LOWEST_VOLUME, _LOWEST_VOLUME).otherwise(volume_level),
         F.col("supply") - F.col("usual_supply"),
-        F.col("turnover") - F.col("peer_turnover"),
+        F.col("turnover") - F.col("peers"),
     )
     return usual.join(F.broadcast(peers), "rank_band").select(
         *CANDLE_KEY, "symbol", *(finite(value).alias(name) for name, value in zip(SIGNALS, values))
@@ -129,7 +126,7 @@ def fit_normal_behaviour(signals: DataFrame, passes: int = 2) -> NormalBehaviour
 
 
 def score_candles(signals: DataFrame, model: NormalBehaviour, limit: float = 8) -> DataFrame:
-    """Every candle's distance from normal, the signal most to blame, and whether it is over ``limit``."""
+    """Each candle's distance from normal, the signal most to blame, and a flag above ``limit``."""
     blamed = F.array_position("contributions", F.array_max("contributions")).cast("int")
     return _with_distance(signals, model).select(
         *CANDLE_KEY,
@@ -140,12 +137,29 @@ def score_candles(signals: DataFrame, model: NormalBehaviour, limit: float = 8)
     )
 
 
+def _log_measures(candles: DataFrame) -> DataFrame:
+    """Ratios of a candle's numbers, as logarithms. No trading with no range is consistent."""
+    close, high, low, volume = map(F.col, ("close_usd", "high_usd", "low_usd", "volume_usd"))
+    return candles.select(
+        *CANDLE_KEY,
+        "symbol",
+        F.coalesce(F.floor(F.log2("market_cap_rank")), F.lit(-1)).alias("rank_band"),
+        (_log_gap(close, "prev_close_usd") / F.sqrt(F.datediff("date", "prev_date"))).alias("move"),
+        _log_gap("open_usd", "prev_close_usd").alias("gap"),
+        _log_gap(high, low).alias("width"),
+        _log_gap(close, F.least(F.greatest(close, low), high)).alias("beyond"),
+        F.when((volume > 0) | (high > low), F.log1p(volume)).alias("volume"),
+        (F.log("market_cap_usd") - F.log(close)).alias("supply"),
+        (F.log(volume) - F.log("market_cap_usd")).alias("turnover"),
+    )
+
+
 def _with_distance(signals: DataFrame, model: NormalBehaviour) -> DataFrame:
     squared = sum(F.col("contributions")[place] for place in range(len(SIGNALS)))
     shares = signals.withColumn("contributions", evaluated_once(model.contributions()))
     return shares.withColumn("anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0))))
 
 
-def _log_gap(one: Column | str, other: Column | str) -> Column:
+def _log_gap(one: ColumnOrName, other: ColumnOrName) -> Column:
     """How far apart two prices are; null unless both are positive."""
     return F.abs(F.log(one) - F.log(other))

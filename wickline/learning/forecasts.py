@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.columns import ColumnOrName
 from wickline.functions.numeric import finite
 from wickline.models.marts import LONG_WINDOW, SHORT_WINDOW
 from wickline.models.returns import having_returns
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 # Log-odds are kept within this, so that no probability reaches 0 or 1.
 _MAX_LOG_ODDS = 6.0
 
+# The ridge penalty on the direction signals; fixed in total, so it fades as examples accumulate.
+_SHRINKAGE = 20
+
 
 class LinearScore(NamedTuple):
     """A fitted weighted sum of named columns, stored as one row per term."""
@@ -39,8 +43,8 @@ class LinearScore(NamedTuple):
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], **options) -> Self:
         """Fit a generalised linear model of ``label``; ``options`` are those of Spark ML."""
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = GeneralizedLinearRegression(**options).fit(assembled.transform(examples))
+        vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
+        model = GeneralizedLinearRegression(**options).fit(vectors)
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     @classmethod
@@ -104,7 +108,8 @@ def forecast_volatility(volatility: DataFrame, training_end: date) -> Forecast:
         volatility.withColumns({**basics, "log_move": _log_size(F.abs("daily_return_pct"))})
         .withColumns({**averages, **outcome})
         .where(F.col("rolling_30d_volatility").isNotNull())
-        .select(*CANDLE_KEY, *features, *outcome, F.log1p(finite("actual_volatility")).alias("label"))
+        .select(*CANDLE_KEY, *features, *outcome)
+        .withColumn("label", F.log1p(finite("actual_volatility")))
     )
 
     training = _training_examples(examples, training_end)
@@ -131,8 +136,9 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
     """Estimate the chance that each coin's next close is higher, by logistic regression.
 
     The baseline is the smoothed share of rises after a candle of the same direction. The model
-    starts from its log-odds and adds signs that the close is out of line and will snap back. Their
-    weights are shrunk, so with little evidence the model stays at the baseline.
+    starts from its log-odds and adds two signs that a close will snap back: lying outside its own
+    candle's range, and straying from a dollar peg. Neither follows the market's day-to-day mood,
+    which all coins share and a year of dates is too short to learn.
     """
     close = F.col("close_usd")
     states = {
@@ -152,9 +158,9 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
         "known_on": F.lead("date").over(coin_history()),
     }
     examples = checkpointed(
-        having_returns(returns.withColumns({**states, **signals, **outcome})).select(
-            *CANDLE_KEY, *states, *signals, *outcome, F.col("next_is_up").cast("double").alias("label")
-        )
+        having_returns(returns.withColumns({**states, **signals, **outcome}))
+        .select(*CANDLE_KEY, *states, *signals, *outcome)
+        .withColumn("label", F.col("next_is_up").cast("double"))
     )
 
     training = _training_examples(examples, training_end)
@@ -169,7 +175,7 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
             list(signals),
             family="binomial",
             offsetCol="baseline",
-            regParam=20 / count,
+            regParam=_SHRINKAGE / count,
             tol=1e-3,
         )
         model = LinearScore(added.intercept, baseline.weights | added.weights)
@@ -184,7 +190,7 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
     return Forecast(model, predictions, _evaluation(held_out, "log_loss", count, *losses))
 
 
-def _log_size(value: Column | str) -> Column:
+def _log_size(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(finite(value), F.lit(0.0)))
 
 

@@ -9,7 +9,6 @@ from wickline.analytics.correlation import Period, return_vectors
 from wickline.learning import anomalies, factors, forecasts, garch, regimes, segments
 from wickline.models.market import Market
 from wickline.models.marts import coin_statistics
-from wickline.models.returns import with_returns
 from wickline.session import checkpointed
 from wickline.sources.warehouse import Warehouse
 
@@ -41,11 +40,11 @@ def coin_risk_segments(
     spark: SparkSession, data_dir: str, target: str | None = None, count: int = 5
 ) -> DataFrame:
     """Sort coins into peer groups with similar volatility, liquidity and share of up days."""
-    statistics = coin_statistics(with_returns(Market(spark, data_dir).candles()))
+    statistics = coin_statistics(Market(spark, data_dir).candle_returns())
     profiles = checkpointed(segments.risk_profiles(statistics))
     model = segments.fit_segments(profiles, count)
     model.save(Warehouse(spark, target).table("risk_segment_model"))
-    return model.assign(profiles)
+    return profiles.withColumn("segment", model.segment())
 
 
 def return_factors(
@@ -77,7 +76,7 @@ def candle_anomaly_scores(
 ) -> DataFrame:
     """Score every candle by how unusual its numbers are together, and name the main cause."""
     market = Market(spark, data_dir)
-    signals = checkpointed(anomalies.candle_signals(with_returns(market.candles()), market.coins()))
+    signals = checkpointed(anomalies.candle_signals(market.candle_returns(), market.coins()))
     model = anomalies.fit_normal_behaviour(signals)
     model.save(Warehouse(spark, target).table("anomaly_model"))
     return anomalies.score_candles(signals, model, limit)

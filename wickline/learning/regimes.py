@@ -1,12 +1,14 @@
 """Calm and turbulent regimes, from one hidden Markov model shared by all coins.
 
-A candle shows two things: the size of its return and the width of its range, each relative to
-what is usual for its coin. So a regime means "unusually rough for this coin", and a quiet large
-coin can be turbulent while a wild small one is calm. The model is fitted by the Baum-Welch
-algorithm: tasks run each coin's forward and backward passes, and Spark adds up their statistics.
+A candle shows two sizes: its return, and its wicks, the part of its range outside open and close.
+The whole range would only repeat the return, and turn every big day into a regime of its own.
+Both are relative to what is usual for the coin, so turbulent means "rough for this coin".
+
+Each size follows a gamma distribution whose mean depends on the regime. The model is fitted by
+the Baum-Welch algorithm: tasks run each coin's forward and backward passes, and Spark adds up
+their statistics.
 """
 
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,32 +17,29 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import is_positive
+from wickline.functions.numeric import finite, percent_change
 from wickline.models.returns import having_returns
 from wickline.operators.histories import Ragged, pack_histories, unpack_histories
 from wickline.schemas import CANDLE_KEY
 from wickline.session import small_table
 from wickline.sources.stored import StoredTable
 
-log = logging.getLogger(__name__)
-
 REGIMES = ("calm", "turbulent")
-SIGNALS = ("move", "range")
+SIGNALS = ("move", "wicks")
+
+# The gamma shapes closest to the size of one normal step, and to the sum of two such sizes.
+SHAPES = np.array([1.35, 2.7])
 
-# Relative sizes are softened at both ends, so that neither a flat candle nor a misplaced decimal
-# point can claim a regime for itself.
-_SIZE_OFFSET = 0.5
-_MAX_SIZE = 10.0
-_MIN_VARIANCE = 1e-3
+# Sizes are capped at this multiple of the usual, so a misplaced decimal point is just a big day.
+_MAX_SIZE = 8.0
 
 
 class RegimeModel(NamedTuple):
-    """Rows are regimes. Columns are the next regime for ``transitions``, otherwise the signals."""
+    """Rows are regimes. Columns are the next regime in ``transitions``, signals in ``means``."""
 
     start: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
-    variances: np.ndarray
 
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per regime."""
@@ -49,8 +48,7 @@ class RegimeModel(NamedTuple):
                 "regime": regime,
                 "start_probability": self.start[state],
                 "stay_probability": self.transitions[state, state],
-                **{f"{name}_mean": mean for name, mean in zip(SIGNALS, self.means[state])},
-                **{f"{name}_variance": var for name, var in zip(SIGNALS, self.variances[state])},
+                **{f"mean_{name}": mean for name, mean in zip(SIGNALS, self.means[state])},
             }
             for state, regime in enumerate(REGIMES)
         ]
@@ -59,9 +57,8 @@ class RegimeModel(NamedTuple):
 
 _FIRST_GUESS = RegimeModel(
     start=np.array([0.75, 0.25]),
-    transitions=np.array([[0.95, 0.05], [0.15, 0.85]]),
-    means=np.array([[0.25, 0.3], [1.0, 0.9]]),
-    variances=np.array([[0.25, 0.1], [0.35, 0.15]]),
+    transitions=np.array([[0.97, 0.03], [0.1, 0.9]]),
+    means=np.array([[0.9, 0.9], [2.0, 2.0]]),
 )
 
 
@@ -81,23 +78,24 @@ def signal_histories(returns: DataFrame) -> DataFrame:
     """
     days = F.sqrt(F.datediff("date", "prev_date"))
     move, width = F.abs("daily_return_pct"), F.col("intraday_range_pct")
+    wicks = F.greatest(width - F.abs(percent_change("close_usd", "open_usd")), F.lit(0.0))
     sizes = having_returns(returns).select(
         *CANDLE_KEY,
-        F.when(is_positive(move) | is_positive(width), move / days).alias("move"),
-        F.when(is_positive(width), width).alias("range"),
+        F.when((move > 0) | (width > 0), finite(move / days)).alias("move"),
+        F.when(width > 0, finite(wicks)).alias("wicks"),
     )
     relative = {}
     for name in SIGNALS:
         size = F.col(name)
         ratio = size / F.median(F.when(size > 0, size)).over(Window.partitionBy("coin_id"))
-        relative[name] = F.log(_SIZE_OFFSET + F.when(ratio > _MAX_SIZE, _MAX_SIZE).otherwise(ratio))
+        relative[name] = F.when(ratio > _MAX_SIZE, _MAX_SIZE).otherwise(ratio)
     return pack_histories(sizes.withColumns(relative), *SIGNALS)
 
 
-def fit_regimes(histories: DataFrame, tolerance: float = 5e-4, max_passes: int = 30) -> RegimeModel:
+def fit_regimes(histories: DataFrame, tolerance: float = 1e-4, max_passes: int = 30) -> RegimeModel:
     """Improve the model until the log likelihood per candle gains less than ``tolerance``.
 
-    ``histories`` is read once per pass, so it should be checkpointed or cached.
+    ``histories`` is read once per pass, so it should be checkpointed.
     """
     model, reached = _FIRST_GUESS, -np.inf
     for _ in range(max_passes):
@@ -106,48 +104,47 @@ def fit_regimes(histories: DataFrame, tolerance: float = 5e-4, max_passes: int =
             break
         model = _most_likely_model(totals)
         likelihood = totals["log_likelihood"].item() / totals["candles"].item()
-        log.debug("Regime log likelihood per candle: %.5f", likelihood)
         if likelihood - reached < tolerance:
             break
         reached = likelihood
-    order = np.argsort(model.means.sum(axis=1))
-    start, transitions, means, variances = (part[order] for part in model)
-    return RegimeModel(start, transitions[:, order], means, variances)
+    calm_first = np.argsort(model.means.sum(axis=1))
+    start, transitions, means = (part[calm_first] for part in model)
+    return RegimeModel(start, transitions[:, calm_first], means)
 
 
 def label_regimes(histories: DataFrame, model: RegimeModel) -> DataFrame:
     """One row per candle with a return, with its ``regime`` and two chances of turbulence.
 
     ``turbulent_probability`` weighs the coin's whole history and decides the label.
-    ``filtered_probability`` weighs only the candles up to that date.
+    ``filtered_probability`` weighs only the signals up to that date. Both rest on a model and on
+    usual sizes that were learned from all dates, so neither is a trading signal as it stands.
     """
+    names = ("turbulent_probability", "filtered_probability")
 
-    @F.pandas_udf("turbulent_probability array<double>, filtered_probability array<double>")
-    def chances(moves: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        batch, signals = _signal_matrix(moves, ranges)
+    @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
+    def chances(moves: pd.Series, wicks: pd.Series) -> pd.DataFrame:
+        batch, signals = _signal_matrix(moves, wicks)
         beliefs = _infer(batch, signals, model)
-        return pd.DataFrame(
-            {
-                "turbulent_probability": batch.split(beliefs.overall[:, 1].clip(0, 1)),
-                "filtered_probability": batch.split(beliefs.so_far[:, 1].clip(0, 1)),
-            }
-        )
+        turbulent = (batch.split(one[:, 1].clip(0, 1)) for one in (beliefs.overall, beliefs.so_far))
+        return pd.DataFrame(dict(zip(names, turbulent)))
 
     inferred = histories.withColumn("chances", chances(*SIGNALS)).select("*", "chances.*")
-    names = ("turbulent_probability", "filtered_probability")
     regime = F.when(F.col(names[0]) > 0.5, REGIMES[1]).otherwise(REGIMES[0])
     return unpack_histories(inferred, *names).select(*CANDLE_KEY, regime.alias("regime"), *names)
 
 
-def _signal_matrix(moves: pd.Series, ranges: pd.Series) -> tuple[Ragged, np.ndarray]:
+def _signal_matrix(moves: pd.Series, wicks: pd.Series) -> tuple[Ragged, np.ndarray]:
     batch = Ragged(moves)
-    return batch, np.column_stack([batch.values, Ragged(ranges).values])
+    return batch, np.column_stack([batch.values, Ragged(wicks).values])
 
 
 def _infer(batch: Ragged, signals: np.ndarray, model: RegimeModel) -> _Beliefs:
-    """The scaled forward and backward passes, for all coins of a batch at once."""
-    misfit = (signals[:, None] - model.means) ** 2 / model.variances
-    log_density = -np.nansum(misfit + np.log(2 * np.pi * model.variances), axis=2) / 2
+    """The scaled forward and backward passes, for all coins of a batch at once.
+
+    Factors of the density that are the same in every regime are left out.
+    """
+    misfit = SHAPES * (np.log(model.means) + signals[:, None] / model.means)
+    log_density = -np.nansum(misfit, axis=2)
     peak = log_density.max(axis=1, keepdims=True)
     density = np.exp(log_density - peak)
 
@@ -167,21 +164,20 @@ def _infer(batch: Ragged, signals: np.ndarray, model: RegimeModel) -> _Beliefs:
 
 
 def _expected_totals(histories: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
-    """The sufficient statistics over all coins: twenty numbers, however large the market."""
+    """The sufficient statistics over all coins: sixteen numbers, however large the market."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for coins in batches:
             batch, signals = _signal_matrix(*(coins[name] for name in SIGNALS))
             beliefs = _infer(batch, signals, model)
-            shares, known = beliefs.overall.T, np.nan_to_num(signals)
+            shares = beliefs.overall.T
             totals = {
                 "candles": len(signals),
                 "log_likelihood": beliefs.log_likelihood,
                 "starts": shares[:, batch.starts].sum(axis=1),
                 "switches": beliefs.switches,
                 "weights": shares @ ~np.isnan(signals),
-                "sums": shares @ known,
-                "squares": shares @ known**2,
+                "sums": shares @ np.nan_to_num(signals),
             }
             cells = [
                 (name, cell, float(value))
@@ -199,16 +195,12 @@ def _expected_totals(histories: DataFrame, model: RegimeModel) -> dict[str, np.n
 
 def _most_likely_model(totals: dict[str, np.ndarray]) -> RegimeModel:
     """One imagined candle drawn from the first guess keeps an unvisited regime well defined."""
-    prior = _FIRST_GUESS
-    switches, weights, sums, squares = (
-        totals[name].reshape(len(REGIMES), -1) for name in ("switches", "weights", "sums", "squares")
+    switches, weights, sums = (
+        totals[name].reshape(len(REGIMES), -1) for name in ("switches", "weights", "sums")
     )
-    starts, switches = totals["starts"] + prior.start, switches + prior.transitions
-    means = (sums + prior.means) / (weights + 1)
-    mean_squares = (squares + prior.variances + prior.means**2) / (weights + 1)
+    starts, switches = totals["starts"] + _FIRST_GUESS.start, switches + _FIRST_GUESS.transitions
     return RegimeModel(
         start=starts / starts.sum(),
         transitions=switches / switches.sum(axis=1, keepdims=True),
-        means=means,
-        variances=np.maximum(mean_squares - means**2, _MIN_VARIANCE),
+        means=(sums + _FIRST_GUESS.means) / (weights + 1),
     )

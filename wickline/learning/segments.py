@@ -1,14 +1,15 @@
 """Peer groups of coins by volatility, liquidity and share of up days, found by k-means."""
 
 import logging
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.ranking import with_position
-from wickline.session import cached, small_table
+from wickline.session import small_table
 from wickline.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,27 +22,35 @@ class Segmentation(NamedTuple):
 
     means: list[float]
     deviations: list[float]
-    centres: list[list[float]]
+    centres: np.ndarray
 
-    def point(self) -> Column:
+    def point(self) -> list[Column]:
         """A coin's standardised features; a feature that never varies is 0."""
-        return F.array(
-            *(
-                (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-                for name, mean, deviation in zip(FEATURES, self.means, self.deviations)
-            )
-        )
-
-    def assign(self, profiles: DataFrame) -> DataFrame:
-        """Label each coin with its nearest centre, counted from 1."""
-        segment = (_nearest(self.centres)["segment"] + 1).cast("long")
-        return profiles.withColumn("point", self.point()).withColumn("segment", segment).drop("point")
+        return [
+            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, mean, deviation in zip(FEATURES, self.means, self.deviations)
+        ]
+
+    def distances(self) -> Column:
+        """A coin's squared distance to each centre."""
+        point = self.point()
+        gaps = ([own - value for own, value in zip(point, one)] for one in self.centres.tolist())
+        return F.array(*(sum(gap * gap for gap in per_axis) for per_axis in gaps))
+
+    def segment(self) -> Column:
+        """The number, from 1, of a coin's nearest centre."""
+        distances = self.distances()
+        return F.array_position(distances, F.array_min(distances))
+
+    def moved_to(self, centres: Sequence[Sequence[float]]) -> Self:
+        """The same standardisation with other centres."""
+        return self._replace(centres=np.array(centres))
 
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per segment and feature."""
         rows = [
             {"segment": segment, "feature": name, "mean": mean, "deviation": scale, "centre": value}
-            for segment, centre in enumerate(self.centres, start=1)
+            for segment, centre in enumerate(self.centres.tolist(), start=1)
             for name, mean, scale, value in zip(FEATURES, self.means, self.deviations, centre)
         ]
         table.replace(small_table(table.spark, rows))
@@ -61,66 +70,45 @@ def risk_profiles(summary: DataFrame) -> DataFrame:
 
 
 def fit_segments(
-    profiles: DataFrame, count: int = 5, settled_share: float = 0.99, max_passes: int = 200
+    profiles: DataFrame, count: int = 5, settled_share: float = 0.985, max_passes: int = 200
 ) -> Segmentation:
     """Run Lloyd's algorithm until ``settled_share`` of the coins keep their segment.
 
     It starts from equally large bands of volatility, which Spark ML's k-means cannot be given.
     The result is therefore repeatable, and at least as tight as simply banding by volatility.
-    Each pass is one aggregate that returns a few rows per segment.
+    ``profiles`` is read once per pass, so it should be checkpointed.
     """
     scaling = profiles.agg(*map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
     means, deviations = np.split(np.array([value or 0.0 for value in scaling]), 2)
-    model = Segmentation(means.tolist(), deviations.tolist(), [[0.0] * len(FEATURES)])
-
-    banded = with_position(profiles, [], ["log_volatility", "coin_id"]).select(
-        model.point().alias("point"),
-        F.floor(count * F.col("position") / F.col("group_size")).alias("band"),
-    )
-    with cached(banded) as points:
-        centres, _ = _segment_means(points, F.col("band"), F.col("band"))
-        previous = None
-        for _ in range(max_passes if centres else 0):
-            before = _nearest(previous)["segment"] if previous else F.lit(-1)
-            updated, settled = _segment_means(points, _nearest(centres)["segment"], before)
-            if settled >= settled_share:
-                return model._replace(centres=previous)
-            previous = centres if len(updated) == len(centres) else None
-            if len(updated) < count and (outlier := _farthest_point(points, updated)):
-                previous, updated = None, [*updated, outlier]
-            centres = updated
-    if centres:
-        log.warning("Segments had not settled after %d passes", max_passes)
-    return model._replace(centres=centres or model.centres)
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, and that ``segment``."""
-
-    def measure(centre: Column, segment: Column) -> Column:
-        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(FEATURES))]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), segment.alias("segment"))
-
-    return F.array_min(F.transform(F.lit(centres), measure))
-
-
-def _segment_means(
-    points: DataFrame, segment: Column, before: Column
-) -> tuple[list[list[float]], float]:
-    """The mean of each segment that has points, and the share of points that it had ``before``."""
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
-    labelled = points.select("point", segment.alias("segment"), before.alias("before"))
-    stayed = F.count_if(F.col("segment") == F.col("before"))
-    totals = labelled.groupBy("segment").agg(
-        mean.alias("mean"), F.count("*").alias("size"), stayed.alias("stayed")
-    )
-    rows = sorted(totals.collect())
-    settled = sum(row.stayed for row in rows) / max(sum(row.size for row in rows), 1)
-    return [row.mean for row in rows], settled
-
-
-def _farthest_point(points: DataFrame, centres: list[list[float]]) -> list[float] | None:
-    """A new centre for an emptied segment, unless every point already sits on a centre."""
-    distance = _nearest(centres)["distance"].alias("distance")
-    farthest = points.agg(F.max(F.struct(distance, "point"))).first()[0]
-    return farthest.point if farthest.distance > 1e-24 else None
+    model = Segmentation(means.tolist(), deviations.tolist(), np.zeros((1, len(FEATURES))))
+
+    placed = with_position(profiles, [], ["log_volatility", "coin_id"])
+    band = F.floor(count * F.col("position") / F.col("group_size"))
+    middle = F.array(*map(F.avg, model.point())).alias("middle")
+    bands = sorted(placed.groupBy(band).agg(middle).collect())
+    if not bands:
+        return model
+
+    model = model.moved_to([row.middle for row in bands])
+    previous, previous_segment = model, F.lit(0)
+    for _ in range(max_passes):
+        segment = model.segment()
+        labelled = profiles.withColumns({"segment": segment, "kept": segment == previous_segment})
+        tallies = F.count("*").alias("coins"), F.count_if("kept").alias("kept")
+        found = sorted(labelled.groupBy("segment").agg(middle, *tallies).collect())
+        moved = model.moved_to([row.middle for row in found])
+        if len(found) < count and (outlier := _farthest_point(profiles, moved)):
+            model, previous_segment = moved.moved_to([*moved.centres, outlier]), F.lit(0)
+        elif sum(row.kept for row in found) >= settled_share * sum(row.coins for row in found):
+            return previous
+        else:
+            model, previous, previous_segment = moved, model, segment
+    log.warning("Segments had not settled after %d passes", max_passes)
+    return model
+
+
+def _farthest_point(profiles: DataFrame, model: Segmentation) -> list[float] | None:
+    """A new centre for an emptied segment, unless every coin already sits on a centre."""
+    candidate = F.struct(F.array_min(model.distances()), F.array(*model.point()))
+    distance, point = profiles.agg(F.max(candidate)).first()[0]
+    return point if distance > 1e-24 else None

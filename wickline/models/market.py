@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models import marts, staging
 from wickline.models.catalog import RAW_TABLES
-from wickline.models.returns import daily_returns, with_returns
+from wickline.models.returns import daily_returns, ranged_returns, with_returns
 from wickline.schemas import CANDLE_PRICES
 from wickline.sources.tables import read_table
 
@@ -38,6 +38,10 @@ class Market:
         """One valid candle per coin and date."""
         return staging.current_candles(self.raw("historical_prices"))
 
+    def candle_prices(self) -> DataFrame:
+        """Those candles without volume or market cap."""
+        return staging.current_candles(self.raw("historical_prices"), CANDLE_PRICES)
+
     def closes(self) -> DataFrame:
         """Those candles' closes alone."""
         return staging.current_closes(self.raw("historical_prices"))
@@ -48,8 +52,11 @@ class Market:
 
     def ranged_returns(self) -> DataFrame:
         """Candles with their returns and intraday range, but no volume or market cap."""
-        candles = staging.current_candles(self.raw("historical_prices"), CANDLE_PRICES)
-        return with_returns(candles).withColumn("intraday_range_pct", staging.intraday_range_pct())
+        return ranged_returns(self.candle_prices())
+
+    def candle_returns(self) -> DataFrame:
+        """Whole candles with their returns."""
+        return with_returns(self.candles())
 
     def daily_returns(self) -> DataFrame:
         """Whole candles with every candle-to-candle change."""
@@ -61,8 +68,12 @@ class Market:
 
     def coin_summary(self) -> DataFrame:
         """The coin summary mart."""
-        return marts.coin_summary_mart(self.daily_returns(), self.coins())
+        return marts.coin_summary_mart(self.candle_returns(), self.coins())
+
+    def points(self) -> DataFrame:
+        """One valid intraday point per coin and millisecond."""
+        return staging.latest_deliveries(staging.valid_points(self.raw("chart_points")))
 
-    def point_prices(self) -> DataFrame:
-        """One valid intraday price per coin and millisecond."""
-        return staging.current_point_prices(self.raw("chart_points"))
+    def delivered_prices(self) -> DataFrame:
+        """Every delivery of a valid intraday price, without volume or market cap."""
+        return staging.valid_points(self.raw("chart_points"), ["price_usd"])

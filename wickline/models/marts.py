@@ -12,13 +12,12 @@ from wickline.functions.numeric import (
     decimal_mean,
     from_ticks,
     growth_factor,
-    rounded,
     rounded_change,
     to_ticks,
 )
 from wickline.models.returns import having_returns
 from wickline.operators.ranking import with_rank
-from wickline.operators.windows import history_so_far, last_rows
+from wickline.operators.windows import coin_history, history_so_far, with_rolling_moments
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS
 
 # Lengths of the rolling measures. Despite the "d" in their names, they count candles, not days.
@@ -70,15 +69,17 @@ def daily_returns_mart(returns: DataFrame, coins: DataFrame) -> DataFrame:
 
 def rolling_volatility(returns: DataFrame, *more: str) -> DataFrame:
     """Rolling sample deviations and the rolling mean, for every candle that has a return."""
-    kept = (*CANDLE_KEY, "close_usd", "daily_return_pct", "intraday_range_pct", *more)
-    in_ticks = having_returns(returns).select(*kept, to_ticks("daily_return_pct").alias("ticks"))
-    measures = {
-        "rolling_7d_volatility": F.stddev_samp("ticks").over(last_rows(SHORT_WINDOW)),
-        "rolling_30d_volatility": F.stddev_samp("ticks").over(last_rows(LONG_WINDOW)),
-        "rolling_7d_avg_return": F.avg("ticks").over(last_rows(SHORT_WINDOW)),
-    }
-    return in_ticks.withColumns(measures).select(
-        *kept, *(from_ticks(F.col(name)).alias(name) for name in measures)
+    lengths = (SHORT_WINDOW, LONG_WINDOW)
+    rows = having_returns(returns)
+    return with_rolling_moments(rows, "daily_return_pct", coin_history(), lengths).select(
+        *CANDLE_KEY,
+        "close_usd",
+        "daily_return_pct",
+        "intraday_range_pct",
+        from_ticks(f"deviation_{SHORT_WINDOW}").alias("rolling_7d_volatility"),
+        from_ticks(f"deviation_{LONG_WINDOW}").alias("rolling_30d_volatility"),
+        from_ticks(f"mean_{SHORT_WINDOW}").alias("rolling_7d_avg_return"),
+        *more,
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import defaults
 from wickline.models import marts, reports, staging
 from wickline.models.market import Market
-from wickline.models.returns import daily_returns
+from wickline.models.returns import ranged_returns, with_returns
 from wickline.schemas import CANDLE_KEY
+from wickline.session import checkpointed
 from wickline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,9 +82,9 @@ def volatility_history(
 ) -> DataFrame:
     """Trace the rolling volatility of the coins that trade under one ticker."""
     market = Market(spark, data_dir)
-    chosen = reports.coins_with_symbol(market.coins(), symbol)
-    prices = staging.in_universe(market.raw("historical_prices"), chosen)
-    returns = daily_returns(staging.current_candles(prices))
+    # Once written, the matches have a measured size, and usually filter the prices at the scan.
+    chosen = checkpointed(reports.coins_with_symbol(market.coins(), symbol))
+    returns = ranged_returns(staging.in_universe(market.candle_prices(), chosen))
     return reports.volatility_history(marts.rolling_volatility(returns))
 
 
@@ -93,8 +94,8 @@ def lookback_coin_summary(
     """Summarise the configured coins as if history began ``days`` before ``as_of``."""
     market = Market(spark, data_dir)
     recent = staging.in_lookback(market.raw("historical_prices"), as_of, days)
-    prices = staging.in_universe(recent, market.raw("coin_universe"))
-    return marts.coin_summary_mart(daily_returns(staging.current_candles(prices)), market.coins())
+    candles = staging.in_universe(staging.current_candles(recent), market.raw("coin_universe"))
+    return marts.coin_summary_mart(with_returns(candles), market.coins())
 
 
 def _as_view(model: DataFrame, name: str) -> DataFrame:

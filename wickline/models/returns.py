@@ -16,7 +16,7 @@ def with_returns(candles: DataFrame) -> DataFrame:
     """Add ``prev_date``, ``prev_close_usd``, ``daily_return_pct`` and ``is_up_day``.
 
     The return has four places, and everything downstream works from that rounded value. The
-    direction is judged on the closes themselves, and is null for a first or flat candle.
+    direction comes from the closes themselves, and is null for a first or flat candle.
     """
     history = coin_history()
     close, previous = F.col("close_usd"), F.col("prev_close_usd")
@@ -38,13 +38,18 @@ def having_returns(returns: DataFrame) -> DataFrame:
     return returns.where(F.col("prev_close_usd").isNotNull())
 
 
+def ranged_returns(candles: DataFrame) -> DataFrame:
+    """Add the returns and ``intraday_range_pct``, which need only the four prices."""
+    return with_returns(candles).withColumn("intraday_range_pct", intraday_range_pct())
+
+
 def daily_returns(candles: DataFrame, *more: str) -> DataFrame:
     """Current candles with their range, return, direction, volume change and ``more`` columns."""
     lagged = candles.withColumn("prev_volume_usd", F.lag("volume_usd").over(coin_history()))
-    return with_returns(lagged).select(
+    return ranged_returns(lagged).select(
         *CANDLE_KEY,
         *CANDLE_NUMBERS,
-        intraday_range_pct().alias("intraday_range_pct"),
+        "intraday_range_pct",
         "prev_close_usd",
         "prev_volume_usd",
         "daily_return_pct",

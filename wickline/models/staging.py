@@ -1,8 +1,10 @@
 """Staging: standard casing, impossible values dropped, and one current row per key."""
 
 import math
+import operator
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,9 +58,9 @@ def is_possible_candle() -> Column:
     return is_positive("close_usd") & (high >= low) & (high < math.inf) & (low > -math.inf)
 
 
-def has_candle_key() -> Column:
-    """Whether a row names both its coin and its date."""
-    return F.col("coin_id").isNotNull() & F.col("date").isNotNull()
+def has_key(key: Sequence[str]) -> Column:
+    """Whether none of the key's columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, key))
 
 
 def candle_fault() -> Column:
@@ -69,7 +71,7 @@ def candle_fault() -> Column:
         .when(close <= 0, "nonpositive_close")
         .when(high.isNull() | low.isNull(), "null_range")
         .when(high < low, "high_below_low")
-        .when(~has_candle_key(), "null_key")
+        .when(~has_key(CANDLE_KEY), "null_key")
     )
 
 
@@ -97,7 +99,7 @@ def stage_prices(prices: DataFrame) -> DataFrame:
 
 def valid_candles(prices: DataFrame, numbers: Sequence[str] = CANDLE_NUMBERS) -> DataFrame:
     """Every extracted version of every possible candle that has a key."""
-    valid = normalised(prices.where(is_possible_candle() & has_candle_key()), numbers)
+    valid = _keyed(prices.where(is_possible_candle()), CANDLE_KEY, numbers)
     return valid.select(*CANDLE_KEY, *numbers, "extracted_at")
 
 
@@ -131,18 +133,14 @@ def closes_between(prices: DataFrame, first: date, last: date) -> DataFrame:
 
 def valid_points(points: DataFrame, numbers: Sequence[str] = POINT_NUMBERS) -> DataFrame:
     """Every delivery of every intraday point with a positive price."""
-    valid = normalised(points.where(is_positive("price_usd")), numbers)
+    valid = _keyed(points.where(is_positive("price_usd")), POINT_KEY, numbers)
     return valid.select(*POINT_KEY, *numbers, "fetched_at")
 
 
-def current_points(points: DataFrame, numbers: Sequence[str] = POINT_NUMBERS) -> DataFrame:
-    """One point per coin and millisecond: its latest valid delivery."""
-    return greatest_per_key(valid_points(points, numbers), POINT_KEY, ["fetched_at", *numbers])
-
-
-def current_point_prices(points: DataFrame) -> DataFrame:
-    """The price of each current point, without reading volumes or market caps."""
-    return current_points(points, ["price_usd"]).select(*POINT_KEY, "price_usd")
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """From valid points, one per coin and millisecond: the one delivered last."""
+    order = [name for name in POINT_PRECEDENCE if name in deliveries.columns]
+    return greatest_per_key(deliveries, POINT_KEY, order)
 
 
 def in_lookback(prices: DataFrame, as_of: date, days: int = 90) -> DataFrame:
@@ -150,10 +148,14 @@ def in_lookback(prices: DataFrame, as_of: date, days: int = 90) -> DataFrame:
     return prices.where(F.col("date").between(as_of - timedelta(days), as_of))
 
 
-def in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows of the configured coins, whatever the case of either side's ids."""
-    listed = universe.select(lower_case("coin_id").alias("listed_id")).distinct()
-    return rows.join(listed, lower_case("coin_id") == F.col("listed_id"), "left_semi")
+def in_universe(candles: DataFrame, universe: DataFrame) -> DataFrame:
+    """The current candles of the listed coins, whatever the case of the listed ids.
+
+    While the list is small enough to broadcast, Spark moves this join down to the scan. Beyond
+    that it runs after the repeats are gone, where no coin has more rows than the calendar.
+    """
+    listed = universe.select(lower_case("coin_id").alias("coin_id")).distinct()
+    return candles.join(listed, "coin_id", "left_semi")
 
 
 class Reduction(NamedTuple):
@@ -166,11 +168,21 @@ class Reduction(NamedTuple):
 
 def count_reduction(staged: DataFrame, key: Sequence[str]) -> Reduction:
     """Account for every staged row, reading little more than the key columns."""
-    has_key = ~F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
+    is_keyed = has_key(key)
     per_key = staged.groupBy(*key).agg(F.count("*").alias("rows"))
     totals = per_key.agg(
-        F.count_if(has_key),
-        F.sum(F.when(has_key, F.col("rows") - 1)),
-        F.sum(F.when(~has_key, F.col("rows"))),
+        F.count_if(is_keyed),
+        F.sum(F.when(is_keyed, F.col("rows") - 1)),
+        F.sum(F.when(~is_keyed, F.col("rows"))),
     ).first()
     return Reduction(*(total or 0 for total in totals))
+
+
+def _keyed(rows: DataFrame, key: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """The normalised rows that have a key.
+
+    The coalesce changes no value. It tells Spark that the id is filled, so that a later join adds
+    no filter of its own to one branch of a plan, which would then need a second scan.
+    """
+    valid = normalised(rows.where(has_key(key)), numbers)
+    return valid.withColumn("coin_id", F.coalesce("coin_id", F.lit("")))

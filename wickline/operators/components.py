@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import skew_join
 from wickline.session import checkpointed
 
 
@@ -28,13 +29,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = skew_join(edges, onward, ["low"], "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each id, and all its lower neighbours, to the lowest of them."""
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = edges.join(_lowest_neighbours(edges), "high")
+    tied = skew_join(edges, _lowest_neighbours(edges), ["high"], "left")
     return tied.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

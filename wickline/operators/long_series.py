@@ -74,10 +74,10 @@ class LongSeries:
         self, rows: DataFrame, summary: Column, combine: Callable[[str], Column], through: int
     ) -> DataFrame:
         """Add ``carried``: the blocks' summaries combined from the first up to ``through``."""
-        blocked = rows.withColumn(_BLOCK, self.block)
+        # A nullable block would earn one side of the join a filter, and both a scan of their own.
+        blocked = rows.withColumn(_BLOCK, F.coalesce(self.block, F.lit(0)))
         blocks = Window.partitionBy(*self.key).orderBy(_BLOCK)
         carried = combine("summary").over(blocks.rowsBetween(Window.unboundedPreceding, through))
         summaries = blocked.groupBy(*self.key, _BLOCK).agg(summary.alias("summary"))
-        return blocked.join(
-            summaries.select(*self.key, _BLOCK, carried.alias("carried")), [*self.key, _BLOCK]
-        )
+        handed = summaries.select(*self.key, _BLOCK, carried.alias("carried"))
+        return blocked.join(handed, [*self.key, _BLOCK], "left")

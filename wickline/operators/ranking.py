@@ -31,7 +31,8 @@ def _value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
     task sorts only the distinct values of one band.
     """
     counts = rows.groupBy(group, value).agg(F.count("*").alias("equal"))
-    counts = counts.withColumn("band", _band(F.col(value)))
+    # With a band that cannot be null, both uses of the counts share one shuffle.
+    counts = counts.withColumn("band", F.coalesce(_band(F.col(value)), F.lit(0)))
 
     whole_group = Window.partitionBy(group)
     bands = counts.groupBy(group, "band").agg(F.sum("equal").alias("size"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.vectors import dot
 from wickline.operators.components import connected_components
+from wickline.operators.joins import skew_join
 from wickline.operators.matrices import as_matrix, gram_matrix
 from wickline.session import checkpointed
 
@@ -95,7 +96,7 @@ def likely_close_pairs(
     )
     crowds = bucketed.groupBy("cell").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_size)
-    tiles = bucketed.join(crowds, "cell").withColumns(
+    tiles = skew_join(bucketed, crowds, ["cell"], "inner").withColumns(
         {
             "block": F.pmod(F.xxhash64("id"), blocks),
             "first_partner": F.lit(0),
@@ -103,7 +104,9 @@ def likely_close_pairs(
         }
     )
     return _per_tile(tiles, new_pairs, "one string, other string, similarity double").select(
-        F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "similarity"
+        F.least("one", "other").alias("id_a"),
+        F.greatest("one", "other").alias("id_b"),
+        "similarity",
     )
 
 

@@ -14,10 +14,10 @@ from wickline.models.sql import (
     STAGED_SNAPSHOTS,
     over_all_extracts,
 )
-from wickline.quality.sql import JUDGED_RESPONSES
+from wickline.quality.sql import CLASSIFIED_RESPONSES
 from wickline.schemas import COIN_ATTRIBUTES
 
-_SOUND = f"SELECT * FROM ({JUDGED_RESPONSES}) WHERE outcome = 'sound'"
+_SOUND = f"SELECT * FROM ({CLASSIFIED_RESPONSES}) WHERE outcome = 'sound'"
 _LATEST = f"""{_SOUND} QUALIFY
 row_number() OVER (PARTITION BY coin_id, endpoint ORDER BY fetched_at DESC, response_id DESC) = 1"""
 _REQUESTED = f"SELECT * FROM ({_LATEST}) WHERE coin_id IN (SELECT coin_id FROM coin_universe)"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import percent_change
-from wickline.functions.time import HOUR_MS, time_slot, utc_date
-from wickline.schemas import CANDLE_KEY
+from wickline.functions.time import HOUR_MS, seconds_between, time_slot, utc_date
+from wickline.models.staging import latest_deliveries
+from wickline.schemas import CANDLE_KEY, CANDLE_PRICES
 from wickline.sources.responses import CHART, COIN, OHLC
 
 
@@ -23,18 +24,43 @@ def response_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_candles(candles: DataFrame, points: DataFrame) -> DataFrame:
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """How each day's request for a coin and endpoint fared, and what rate limiting cost it.
+
+    ``outcome`` is ``first_try`` or ``after_retry`` if an answer came. Otherwise it tells how the
+    last attempt ended, ``rate_limited`` or ``http_error``. No payload is read.
+    """
+    status = F.col("http_status")
+    attempt = F.struct("fetched_at", "response_id", "http_status")
+    first, last = F.min(attempt), F.max(attempt)
+    answered_at = F.min(F.when(status == 200, F.col("fetched_at")))
+    outcome = (
+        F.when(first["http_status"] == 200, "first_try")
+        .when(answered_at.isNotNull(), "after_retry")
+        .when(last["http_status"] == 429, "rate_limited")
+        .otherwise("http_error")
+    )
+    day = F.col("fetched_at").cast("date").alias("date")
+    return responses.groupBy("coin_id", "endpoint", day).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(status == 429).alias("rate_limited"),
+        seconds_between(first["fetched_at"], answered_at).cast("double").alias("waited_seconds"),
+        outcome.alias("outcome"),
+    )
+
+
+def reconcile_candles(candles: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per coin and date with intraday points, whether they all lie within that date's candle.
 
     The candle is copied to each hour that has points, so a busy coin's day is joined in pieces.
     """
-    hourly = points.withColumns({"date": utc_date("ts_ms"), "hour": time_slot("ts_ms", HOUR_MS)})
-    piece = [*CANDLE_KEY, "hour"]
-    bounds = candles.select(*CANDLE_KEY, "low_usd", "high_usd", "close_usd").join(
-        hourly.select(*piece).distinct(), list(CANDLE_KEY)
-    )
+    period = {"date": utc_date("ts_ms"), "hour": time_slot("ts_ms", HOUR_MS)}
+    piece = ["coin_id", *period]
+    hours = deliveries.withColumns(period).select(*piece).distinct()
+    bounds = hours.join(candles, list(CANDLE_KEY)).select(*piece, *CANDLE_PRICES)
+    compared = latest_deliveries(deliveries).withColumns(period).join(bounds, piece, "left")
     is_outside = ~F.col("price_usd").between(F.col("low_usd"), F.col("high_usd"))
-    days = hourly.join(bounds, piece, "left").groupBy(*CANDLE_KEY).agg(
+    days = compared.groupBy(*CANDLE_KEY).agg(
         F.count("*").alias("points"),
         F.max_by("price_usd", "ts_ms").alias("last_price_usd"),
         F.max("close_usd").alias("close_usd"),

@@ -8,7 +8,6 @@ from wickline import defaults
 from wickline.models import catalog, staging
 from wickline.models.market import Market
 from wickline.quality import checks, feeds, freshness, records, series
-from wickline.schemas import CANDLE_PRICES
 from wickline.session import cached
 from wickline.sources.responses import parse_responses, unsound_responses
 from wickline.sources.warehouse import Warehouse
@@ -72,7 +71,7 @@ def rejected_candles(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def response_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Judge every stored response, and quarantine those that are refused or malformed."""
+    """Classify every stored response, and quarantine those that are refused or malformed."""
     warehouse = Warehouse(spark, target)
     with cached(parse_responses(Market(spark, data_dir).raw("api_responses"))) as parsed:
         warehouse.quarantine("rejected_responses", unsound_responses(parsed))
@@ -97,5 +96,19 @@ def return_outliers(spark: SparkSession, data_dir: str, limit: float = 3.5) -> D
 def candle_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day of the intraday feed with the stored candle for that day."""
     market = Market(spark, data_dir)
-    candles = staging.current_candles(market.raw("historical_prices"), CANDLE_PRICES)
-    return feeds.reconcile_candles(candles, market.point_prices())
+    return feeds.reconcile_candles(market.candle_prices(), market.delivered_prices())
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which requests were answered at once, after retries, or never."""
+    return feeds.request_outcomes(Market(spark, data_dir).raw("api_responses"))
+
+
+def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the coins that a filter by ticker cannot tell apart."""
+    return records.shared_tickers(Market(spark, data_dir).coins())
+
+
+def supply_jumps(spark: SparkSession, data_dir: str, limit_pct: float = 5) -> DataFrame:
+    """Find candles whose close and market cap contradict the coin's supply just before."""
+    return series.supply_jumps(Market(spark, data_dir).candles(), limit_pct)

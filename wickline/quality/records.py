@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.models.staging import CANDLE_PRECEDENCE, candle_fault, normalised, valid_candles
+from wickline.operators.joins import sharing_a_key, skew_join
 from wickline.quality.checks import REQUIRED_IN_COINS, REQUIRED_IN_PRICES, is_missing
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS, COIN_ATTRIBUTES, PRICES
 
+_HEATS = 4096
 _COPIES_PER_PIECE = 100_000
 
 
@@ -56,28 +58,44 @@ def repeated_keys(staged_prices: DataFrame, staged_coins: DataFrame) -> DataFram
     )
 
 
+def shared_tickers(coins: DataFrame) -> DataFrame:
+    """The current coins whose ticker another coin also uses, and the best-ranked coin with it.
+
+    A report that filters by ticker silently mixes these coins.
+    """
+    named = coins.where(F.col("symbol").isNotNull())
+    precedence = F.struct(F.isnull("market_cap_rank"), "market_cap_rank", "coin_id")
+    tickers = named.groupBy("symbol").agg(
+        F.count("*").alias("coins"), F.min(precedence)["coin_id"].alias("primary_coin_id")
+    )
+    return skew_join(named, tickers.where(F.col("coins") > 1), ["symbol"], "inner").select(
+        "symbol", "coin_id", "name", "market_cap_rank", "coins", "primary_coin_id"
+    )
+
+
 def faulty_candles(prices: DataFrame) -> DataFrame:
     """The raw price rows that cannot be candles, with the ``reason``."""
-    judged = normalised(prices).select(*PRICES.names, candle_fault().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    graded = normalised(prices).select(*PRICES.names, candle_fault().alias("reason"))
+    return graded.where(F.col("reason").isNotNull())
 
 
 def superseded_candles(prices: DataFrame) -> DataFrame:
     """The valid rows other than each key's current candle, further copies of it included.
 
-    Numbering a key's rows would bring them all to one task. Instead equal rows are counted, the
-    survivor's count drops by one, and the counts are expanded again in pieces.
+    Numbering a key's rows would bring them all to one task. Instead equal rows are counted, and a
+    key's versions compete in salted heats before the heats' winners meet. The survivor's count
+    drops by one, and the counts are expanded again in pieces.
     """
-    versions = valid_candles(prices).groupBy(*PRICES.names).agg(F.count("*").alias("copies"))
+    contested = sharing_a_key(valid_candles(prices), CANDLE_KEY)
     version = F.struct(*CANDLE_PRECEDENCE)
-    contested = (
-        versions.groupBy(*CANDLE_KEY)
-        .agg(F.max(version).alias("survivor"), F.sum("copies").alias("rows"))
-        .where(F.col("rows") > 1)
-    )
-    surplus = F.col("copies") - (version == F.col("survivor")).cast("long")
-    losers = versions.join(contested, list(CANDLE_KEY)).select(
-        *PRICES.names, surplus.alias("copies")
+    wins_heat = version == F.max(version).over(Window.partitionBy(*CANDLE_KEY, "heat"))
+    survives = wins_heat & F.col("heat").isNull()
+    losers = (
+        contested.groupBy(*PRICES.names)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("heat", F.pmod(F.xxhash64(*CANDLE_PRECEDENCE), F.lit(_HEATS)))
+        .withColumn("heat", F.when(~wins_heat, F.col("heat")))
+        .withColumn("copies", F.col("copies") - survives.cast("long"))
     )
 
     copies = F.col("copies")

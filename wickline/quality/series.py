@@ -1,8 +1,9 @@
 """Faults that show only across a coin's history: holes, frozen prices and wild returns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.numeric import rounded_change
 from wickline.models.returns import having_returns
 from wickline.operators.windows import coin_history, with_runs
 
@@ -58,4 +59,42 @@ def return_outliers(returns: DataFrame, limit: float = 3.5, min_returns: int = 1
         .withColumn("mad_pct", F.median(F.abs(distance)).over(coin))
         .withColumn("score", F.try_divide(NORMAL_MAD * distance, "mad_pct"))
     )
-    return scored.where((F.col("returns") >= min_returns) & (F.abs("score") > limit)).drop("returns")
+    is_outlier = (F.col("returns") >= min_returns) & (F.abs("score") > limit)
+    return scored.where(is_outlier).drop("returns")
+
+
+def supply_jumps(candles: DataFrame, limit_pct: float = 5) -> DataFrame:
+    """Candles at which the supply that market cap and close imply moves by ``limit_pct`` or more.
+
+    A real price move carries the cap along, so it never shows here. ``kind`` is ``spike`` where
+    the next candle undoes the jump, the mark of one bad number, and ``rebound`` for that next
+    candle. A ``shift`` lasts, as a mint or burn would; a coin's last candle is ``unconfirmed``.
+    """
+
+    def differs(one: str, other: str) -> Column:
+        return F.abs(rounded_change(one, other)) >= limit_pct
+
+    history = coin_history()
+    supplies = (
+        candles.where(F.col("market_cap_usd") > 0)
+        .select("coin_id", "date", (F.col("market_cap_usd") / F.col("close_usd")).alias("supply"))
+        .withColumns(
+            {
+                "prev_supply": F.lag("supply").over(history),
+                "earlier": F.lag("supply", 2).over(history),
+                "following": F.lead("supply").over(history),
+            }
+        )
+    )
+    kind = (
+        F.when(~differs("supply", "earlier"), "rebound")
+        .when(~differs("following", "prev_supply"), "spike")
+        .when(F.col("following").isNull(), "unconfirmed")
+        .otherwise("shift")
+    )
+    change = rounded_change("supply", "prev_supply")
+    return (
+        supplies.where(differs("supply", "prev_supply"))
+        .withColumns({"supply_change_pct": change, "kind": kind})
+        .drop("earlier", "following")
+    )

@@ -1,10 +1,11 @@
 """Plain DuckDB definitions of the checks and audits."""
 
 from wickline import defaults
-from wickline.functions.sql import BY_DATE, NUMBERS, change, finite, utc_date
+from wickline.functions.sql import BY_DATE, NUMBERS, change, finite, rounded, utc_date
 from wickline.models.sql import (
     COIN_SUMMARY_MART,
     CURRENT_CANDLES,
+    CURRENT_COINS,
     CURRENT_POINTS,
     DAILY_RETURNS_MART,
     KNOWN_RETURNS,
@@ -16,12 +17,13 @@ from wickline.models.sql import (
     VALID_CANDLES,
 )
 from wickline.quality.checks import DECLARED_CHECKS, UNIQUE, Check
-from wickline.schemas import COIN_ATTRIBUTES
+from wickline.schemas import CANDLE_NUMBERS, COIN_ATTRIBUTES
 
 
 def _check(check: Check) -> str:
     layer, table, column, kind = check
-    failing = f"SELECT 1 FROM {table} WHERE {finite(column) if '_usd' in column else column} IS NULL"
+    value = finite(column) if column in CANDLE_NUMBERS else column
+    failing = f"SELECT 1 FROM {table} WHERE {value} IS NULL"
     if kind == UNIQUE:
         failing = f"SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1"
     return f"""
@@ -93,7 +95,7 @@ SELECT 'stg_prices', coin_id, date, count(*), count(DISTINCT row({NUMBERS})),
 FROM ({VALID_CANDLES}) GROUP BY coin_id, date HAVING count(*) > 1"""
 
 REJECTED_CANDLES = f"""
-WITH judged AS (
+WITH graded AS (
     SELECT *, CASE
         WHEN close_usd IS NULL THEN 'null_close'
         WHEN close_usd <= 0 THEN 'nonpositive_close'
@@ -103,7 +105,7 @@ WITH judged AS (
         ELSE 'superseded' END AS reason
     FROM ({NORMALISED_PRICES})
 )
-SELECT * FROM judged
+SELECT * FROM graded
 QUALIFY reason <> 'superseded'
     OR row_number() OVER (PARTITION BY coin_id, date, reason ORDER BY {LATEST_CANDLE_FIRST}) > 1"""
 
@@ -114,7 +116,7 @@ def _is_series(path: str, width: int) -> str:
     return rf"regexp_full_match((body -> '{path}')::VARCHAR, '\[({entry},?)*\]')"
 
 
-JUDGED_RESPONSES = f"""
+CLASSIFIED_RESPONSES = f"""
 SELECT *, CASE
     WHEN http_status = 429 THEN 'rate_limited'
     WHEN http_status <> 200 THEN 'http_error'
@@ -135,7 +137,7 @@ SELECT response_id, coin_id, endpoint, outcome, CASE
     WHEN endpoint = 'ohlc' THEN json_array_length(body)
     ELSE json_array_length(body, '$.total_volumes') + json_array_length(body, '$.market_caps')
     END::BIGINT AS entries
-FROM ({JUDGED_RESPONSES})"""
+FROM ({CLASSIFIED_RESPONSES})"""
 
 CALENDAR_GAPS = f"""
 WITH steps AS (
@@ -184,3 +186,34 @@ FROM (
     LEFT JOIN ({CURRENT_CANDLES}) USING (coin_id, date)
     GROUP BY coin_id, date, close_usd
 )"""
+
+REQUEST_OUTCOMES = """
+SELECT coin_id, endpoint, fetched_at::DATE AS date, count(*) AS attempts,
+    count(*) FILTER (http_status = 429) AS rate_limited,
+    epoch(min(fetched_at) FILTER (http_status = 200) - min(fetched_at)) AS waited_seconds,
+    CASE WHEN first(http_status ORDER BY fetched_at, response_id) = 200 THEN 'first_try'
+        WHEN bool_or(http_status = 200) THEN 'after_retry'
+        WHEN last(http_status ORDER BY fetched_at, response_id) = 429 THEN 'rate_limited'
+        ELSE 'http_error' END AS outcome
+FROM api_responses GROUP BY coin_id, endpoint, date"""
+
+SHARED_TICKERS = f"""
+SELECT symbol, coin_id, name, market_cap_rank, count(*) OVER ticker AS coins,
+    first_value(coin_id) OVER (ticker ORDER BY market_cap_rank NULLS LAST, coin_id)
+        AS primary_coin_id
+FROM ({CURRENT_COINS}) WHERE symbol IS NOT NULL
+WINDOW ticker AS (PARTITION BY symbol) QUALIFY coins > 1"""
+
+SUPPLY_JUMPS = f"""
+SELECT coin_id, date, supply, prev_supply,
+    {rounded(change("supply", "prev_supply"))} AS supply_change_pct,
+    CASE WHEN abs({rounded(change("supply", "earlier"))}) < 5 THEN 'rebound'
+        WHEN abs({rounded(change("later", "prev_supply"))}) < 5 THEN 'spike'
+        WHEN later IS NULL THEN 'unconfirmed' ELSE 'shift' END AS kind
+FROM (
+    SELECT coin_id, date, market_cap_usd / close_usd AS supply,
+        lag(supply) OVER history AS prev_supply, lag(supply, 2) OVER history AS earlier,
+        lead(supply) OVER history AS later
+    FROM ({CURRENT_CANDLES}) WHERE market_cap_usd > 0 WINDOW history AS ({BY_DATE})
+)
+WHERE abs(supply_change_pct) >= 5"""

@@ -30,6 +30,7 @@ _WRITING = {
 # One record: fields up to the first line feed outside quotes, unless the line is empty.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_RECORDS_PER_PIECE = 1000
 
 
 class CsvOutput(VersionedFolder):
@@ -42,7 +43,7 @@ class CsvOutput(VersionedFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of the earlier output."""
-        self._publish(rows.write.options(**_WRITING).csv, rows.schema, None, is_full=True)
+        self._publish(rows.write.options(**_WRITING).csv, self.version + 1, since=0)
 
 
 def read_csv(
@@ -69,11 +70,15 @@ def read_csv(
 
 
 def parse_csv_texts(files: DataFrame, schema: StructType) -> DataFrame:
-    """Read whole CSV files, held in a ``csv_text`` column, as :func:`_typed` records."""
+    """Read whole CSV files, held in a ``csv_text`` column, as :func:`_typed` records.
+
+    Finding records is cheap next to converting them, so a large file's records are then shared out.
+    """
     found = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
     records = (
         files.select("file_id", F.posexplode(found).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
         .select("file_id", _without_carriage_return("record").alias("record"))
     )
     fields = F.from_csv("record", _as_text(schema).simpleString(), _READING)
@@ -116,5 +121,5 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
         if field.dataType == DoubleType():
             value = F.when(~F.isnan(value), value)
         columns.append(value.alias(field.name))
-    judged = converted.select("file_id", "record", reason.alias("reason"), *columns)
-    return judged.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    graded = converted.select("file_id", "record", reason.alias("reason"), *columns)
+    return graded.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))

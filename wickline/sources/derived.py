@@ -38,11 +38,16 @@ class DerivedTable(ABC):
         return self.table.read()
 
     def catch_up(self, source: StoredTable) -> None:
-        """Take in every change to ``source`` that this table does not reflect yet."""
+        """Take in every change to ``source`` that this table does not reflect yet.
+
+        If the source was replaced, or its batches have expired, the table is built afresh.
+        """
         reached, wanted = self.table.version, source.version
-        if not reached:
-            self.table.upsert(self.build(source.read()), version=wanted)
-        elif reached < wanted:
+        if reached == wanted:
+            return
+        if reached and source.has_changes(since=reached):
             changed = source.changes(since=reached).select(*source.key)
             revision = self.revise(source.read(), changed)
             self.table.upsert(revision.rows, revision.withdrawn, version=wanted)
+        else:
+            self.table.replace(self.build(source.read()), version=wanted)

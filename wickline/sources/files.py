@@ -28,6 +28,10 @@ class Folder:
         """Whether the entry exists and is a file."""
         return self._files.isFile(self._locate(self.child(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in and under an entry."""
+        return self._files.getContentSummary(self._locate(self.child(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._files.open(self._locate(self.child(name)))

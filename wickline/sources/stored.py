@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.operators.latest import greatest_per_key, superseding_rows
 from wickline.sources.versions import Version, VersionedFolder
 
-_DROPPED = "_dropped"
+_WITHDRAWN = "_withdrawn"
 
 
 def on_dates_of(stored: DataFrame, wanted: DataFrame, column: str = "date") -> DataFrame:
@@ -26,7 +27,7 @@ class StoredTable(VersionedFolder):
 
     Corrections reach far back, so rewriting the partitions that a batch touches would rewrite
     nearly everything. Instead a batch writes only its own rows, and reading lets them hide older
-    rows with the same ``key``. Every ``compact_after`` batches a new full copy is written.
+    rows with the same ``key``. Beyond ``max_batches``, batches are folded together.
 
     ``partition_by`` may name a date column of the key, to give each of its values a folder.
     """
@@ -37,39 +38,39 @@ class StoredTable(VersionedFolder):
         path: str,
         key: Sequence[str] = (),
         partition_by: str | None = None,
-        compact_after: int = 12,
+        max_batches: int = 8,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.partition_by = partition_by
-        self.compact_after = compact_after
+        self.max_batches = max_batches
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version."""
+        """The table as it is now or was at an earlier version. A reader need not know the key."""
         full, *batches = self._chain(as_of)
         rows = self._scan(full)
         if not batches:
             return rows
+        layout = self._details(batches[-1])
         changed = self._scan_all(batches)
-        keys = changed.select(*(F.col(name).alias(f"_{name}") for name in self.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        if len(batches) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            changed = changed.withColumn("_newest", newest).where("_version = _newest")
-        standing = changed.where(F.col(_DROPPED).isNull()).select(*rows.columns)
-        return rows.join(keys, same_key, "left_anti").unionByName(standing)
+
+        def matches(name: str) -> Column:
+            # Plain equality lets a filter on the partition column reach both sides.
+            own, other = F.col(name), F.col(f"_{name}")
+            return own == other if name == layout["partition_by"] else own.eqNullSafe(other)
+
+        keys = changed.select(*(F.col(name).alias(f"_{name}") for name in layout["key"]))
+        untouched = rows.join(keys, list(map(matches, layout["key"])), "left_anti")
+        newest = _newest(changed, layout["key"]) if len(batches) > 1 else changed
+        return untouched.unionByName(newest.where(~F.col(_WITHDRAWN)).select(*rows.columns))
 
     def changes(self, since: int) -> DataFrame:
-        """Every row written after version ``since``; a withdrawn key has nulls for its values."""
-        # Where a number has both a batch and the full copy that absorbed it, the batch is kept.
-        later = {version.number: version for version in self._published() if version.number > since}
-        if len(later) != self.version - since:
-            raise FileNotFoundError(f"Versions after {since} are missing in {self.folder.path}")
-        return self._scan_all(list(later.values())).drop("_version", _DROPPED)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        """The rows written after version ``since``; a withdrawn key has nulls for its values."""
+        return self._scan_all(self._chain(since=since)).drop("_version", _WITHDRAWN)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return the table as stored."""
-        self._write(rows, None, is_full=True)
+        self._write(rows, version or self.version + 1, since=0)
         return self.read()
 
     def upsert(
@@ -78,16 +79,14 @@ class StoredTable(VersionedFolder):
         """Put ``rows`` in place of all stored rows with their keys or with a ``withdrawn`` key."""
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to update by")
-        if not self.version:
-            self._write(rows, version, is_full=True)
-            return
-        batch = rows.withColumn(_DROPPED, F.lit(None).cast("boolean"))
-        if withdrawn is not None:
-            markers = withdrawn.select(*self.key, F.lit(True).alias(_DROPPED))
-            batch = batch.unionByName(markers, allowMissingColumns=True)
-        self._write(batch, version, is_full=False)
-        if len(self._chain()) > self.compact_after:
-            self._write(self.read(), self.version, is_full=True)
+        reached = self.version
+        if reached:
+            rows = rows.withColumn(_WITHDRAWN, F.lit(False))
+            if withdrawn is not None:
+                markers = withdrawn.select(*self.key, F.lit(True).alias(_WITHDRAWN))
+                rows = rows.unionByName(markers, allowMissingColumns=True)
+        self._write(rows, version or reached + 1, since=reached)
+        self._fold_batches()
 
     def merge(self, offered: DataFrame, order: Sequence[str]) -> None:
         """Keep, per key, whichever of the stored and offered rows is greatest by ``order``.
@@ -103,18 +102,34 @@ class StoredTable(VersionedFolder):
         else:
             self.upsert(greatest_per_key(offered, self.key, order))
 
-    def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
-        writer = rows.write
-        if self.partition_by:
-            # Gathers each folder's rows into few files, yet splits a folder that is too large.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        self._publish(writer.parquet, rows.schema, version, is_full)
+    def _fold_batches(self) -> None:
+        """A write is folded in only once those after it are as large, so big ones seldom are."""
+        chain = self._chain()
+        if len(chain) - 1 <= self.max_batches:
+            return
+        sizes = [self.folder.size(version.name) for version in chain]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        folded = chain[next(outgrown, -2) :]
+        since = folded[0].since
+        rows = _newest(self._scan_all(folded), self.key) if since else self.read()
+        self._write(rows, folded[-1].number, since)
+
+    def _write(self, rows: DataFrame, number: int, since: int) -> None:
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        layout = {"key": self.key, "partition_by": self.partition_by}
+        self._publish(writer.parquet, number, since, schema=rows.schema.jsonValue(), **layout)
 
     def _scan(self, version: Version) -> DataFrame:
-        schema = self._schema(version)
+        schema = StructType.fromJson(self._details(version)["schema"])
         rows = self.spark.read.schema(schema).parquet(self.folder.child(version.name))
         return rows.select(*schema.names)
 
     def _scan_all(self, versions: Sequence[Version]) -> DataFrame:
         scans = (self._scan(one).withColumn("_version", F.lit(one.number)) for one in versions)
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
+        return reduce(DataFrame.unionByName, scans)
+
+
+def _newest(changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last batch that mentions it."""
+    marked = changed.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
+    return marked.where("_version = _newest").drop("_version", "_newest")

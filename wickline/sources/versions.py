@@ -8,23 +8,23 @@ see the old data or the new, and a stopped job leaves nothing that they would pi
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
+from itertools import islice
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from wickline.sources.files import Folder
 
 _MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-since-(\d+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """One write: either all rows, or the changes since the version before."""
+    """One write, holding what changed after version ``since``; for ``since`` 0 that is all rows."""
 
     number: int
-    is_full: bool
+    since: int
     name: str
 
 
@@ -38,44 +38,50 @@ class VersionedFolder:
     @property
     def version(self) -> int:
         """The newest published version's number, or 0 before the first."""
-        return next((version.number for version in self._published()), 0)
+        return next((one.number for one in self._listed() if self._is_published(one)), 0)
 
-    def obsolete_paths(self) -> list[str]:
-        """Folders older than the two newest full versions, for a retention policy to expire.
+    def has_changes(self, since: int) -> bool:
+        """Whether everything after version ``since`` is still there as batches of changes."""
+        try:
+            return bool(self._chain(since=since))
+        except FileNotFoundError:
+            return False
+
+    def obsolete_paths(self, keep: int = 2) -> list[str]:
+        """Folders that the newest ``keep`` versions do not need, for a retention policy to expire.
 
         The library itself never removes them, because it cannot know who is still reading.
         """
-        full = [version.number for version in self._published() if version.is_full]
-        keep_from = full[1] if len(full) > 1 else 0
-        return [self.folder.child(old.name) for old in self._listed() if old.number < keep_from]
+        listed = self._listed()
+        kept = list(islice(dict.fromkeys(v.number for v in listed if self._is_published(v)), keep))
+        needed = {version for number in kept for version in self._chain(number)}
+        older = (one for one in listed if one.number < min(kept, default=0))
+        return [self.folder.child(one.name) for one in older if one not in needed]
 
     def _listed(self) -> list[Version]:
+        """Newest first and, for one number, the one that reaches furthest back first."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        return sorted(Version(int(found[1]), found[2] == "full", found[0]) for found in matches)
-
-    def _published(self) -> Iterator[Version]:
-        """Finished versions, newest first; a full one precedes the changes it has absorbed."""
-        for version in reversed(self._listed()):
-            if self.folder.has_file(f"{version.name}/{_MARKER}"):
-                yield version
-
-    def _chain(self, as_of: int | None = None) -> list[Version]:
-        """The newest full version followed by the changes made to it, oldest first."""
-        chain = []
-        for version in self._published():
-            if as_of is None or version.number <= as_of:
-                chain.append(version)
-                if version.is_full:
-                    return chain[::-1]
-        raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
-
-    def _schema(self, version: Version) -> StructType:
-        return StructType.fromJson(json.loads(self.folder.read_text(f"{version.name}/{_MARKER}")))
-
-    def _publish(
-        self, write: Callable[[str], None], schema: StructType, number: int | None, is_full: bool
-    ) -> None:
-        kind = "full" if is_full else "changes"
-        name = f"{number or self.version + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        versions = (Version(int(found[1]), int(found[2]), found[0]) for found in matches)
+        return sorted(versions, key=lambda version: (-version.number, version.since))
+
+    def _is_published(self, version: Version) -> bool:
+        return self.folder.has_file(f"{version.name}/{_MARKER}")
+
+    def _chain(self, as_of: int | None = None, since: int = 0) -> list[Version]:
+        """The fewest writes that lead from version ``since`` to ``as_of``, oldest first."""
+        chain, wanted = [], as_of or self.version
+        for version in self._listed():
+            if version.number == wanted and version.since >= since and self._is_published(version):
+                chain.insert(0, version)
+                wanted = version.since
+        if not chain or wanted != since:
+            raise FileNotFoundError(f"{self.folder.path} lacks the versions after {since}")
+        return chain
+
+    def _details(self, version: Version) -> dict[str, Any]:
+        return json.loads(self.folder.read_text(f"{version.name}/{_MARKER}"))
+
+    def _publish(self, write: Callable[[str], None], number: int, since: int, **details) -> None:
+        name = f"{number:08d}-since-{since}-{uuid.uuid4().hex[:12]}"
         write(self.folder.child(name))
-        self.folder.create_text(f"{name}/{_MARKER}", schema.json())
+        self.folder.create_text(f"{name}/{_MARKER}", json.dumps(details))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.errors import RejectedInput
 from wickline.session import scratch_path
 from wickline.sources.csv import CsvOutput
+from wickline.sources.files import Folder
 from wickline.sources.stored import StoredTable
+from wickline.sources.versions import VersionedFolder
 
 
 class Warehouse:
@@ -34,6 +36,13 @@ class Warehouse:
         """Where a stream records its progress, beside the tables that it has written."""
         return f"{self.root}/streams/{name}"
 
+    def obsolete_paths(self, keep: int = 2) -> list[str]:
+        """The folders that no output needs for its newest ``keep`` versions."""
+        areas = (Folder(self.spark, f"{self.root}/{area}") for area in ("tables", "csv"))
+        paths = sorted(area.child(name) for area in areas for name in area.names())
+        outputs = (VersionedFolder(self.spark, path) for path in paths)
+        return [path for output in outputs for path in output.obsolete_paths(keep)]
+
     def quarantine(self, name: str, rejected: DataFrame, strict: bool = False) -> None:
         """Replace a table of rejected rows. If ``strict``, any row in it then stops the job."""
         table = self.table(name)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.numeric import compounded_return, from_ticks, growth_factor, to_ticks
 from wickline.models.marts import LONG_WINDOW, SHORT_WINDOW
@@ -43,8 +44,12 @@ class CoinRisk(StreamJob):
         self.candles = CandleStore(warehouse, "coin_risk_candles")
         self.risk = _LatestRisk(warehouse.table("coin_risk", ["coin_id"]))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         self.candles.start_from(self.history)
+        self.risk.catch_up(self.candles.table)
+        return super().start(stream, every)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.candles.merge(batch)
         self.risk.catch_up(self.candles.table)
 
