@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -8,12 +10,28 @@ from tests.support import assert_same, run_sql, settings
 from wickline.registry import QUERIES
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, mixed_dir):
+    """The selected queries' results, computed several at a time in a session outside UTC."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_definition"
+    ]
+
+    def run(name):
+        return QUERIES[name](spark, mixed_dir).toArrow()
+
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    with settings(spark, zone), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition_outside_utc(spark, mixed_dir, name):
+def test_query_matches_its_definition(results, mixed_dir, name):
     expected = run_sql(DEFINITIONS[name], mixed_dir)
     assert len(expected) > 0
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same(QUERIES[name](spark, mixed_dir), expected)
+    assert_same(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("wrong", [[1.2345, 2.0001], [1.2345, None], [1.2345], [1, 2]])

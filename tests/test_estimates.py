@@ -43,7 +43,8 @@ def test_correlation_groups_equal_comparing_every_pair(spark, mixed_dir):
     ids, matrix = unit_return_vectors(mixed_dir)
     linked = (np.corrcoef(matrix) >= 0.9) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_connected(linked)
-    expected = zip(ids, [ids[root] for root in roots], np.bincount(roots)[roots], linked.sum(axis=1))
+    groups = [ids[root] for root in roots]
+    expected = zip(ids, groups, np.bincount(roots)[roots], linked.sum(axis=1))
     assert linked.any()
     assert sorted(rows(queries.correlation_groups(spark, mixed_dir))) == list(expected)
 

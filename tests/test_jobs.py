@@ -46,7 +46,8 @@ def test_extraction_replaces_its_output_unless_a_strict_run_is_refused(spark, wa
         return extract.extract_prices(responses, universe, warehouse, strict)
 
     def closes():
-        return rows(good_records(load.extracted_records(warehouse, "historical_prices")), "close_usd")
+        records = load.extracted_records(warehouse, "historical_prices")
+        return rows(good_records(records), "close_usd")
 
     first = [response(1, "a", "ohlc", candles_payload((JANUARY_MS, 1), (FEBRUARY_MS, 0)))]
     # A made-up body that was cut off in transit.
@@ -176,8 +177,9 @@ def test_marts_are_revised_narrowly_and_equal_a_rebuild_after_a_stop(spark, ware
         ]
 
     history = [*wavy("corrected", 1, 70), *wavy("late", 5, 10), *wavy("idle", 1, 70)]
-    correction = [candle("corrected", 35, 3, high_usd=90, extracted_at=later(1))]
-    arrivals = [candle("late", 2, 4), *wavy("new", 69, 3), candle("idle", 9, 5, extracted_at=later(-1))]
+    correction = [candle("corrected", 35, 3, extracted_at=later(1))]
+    stale = candle("idle", 9, 5, extracted_at=later(-1))
+    arrivals = [candle("late", 2, 4), *wavy("new", 69, 3), stale]
     coins = staging.current_coins(table(spark, "coin_metadata", [coin("late")]))
 
     def open_tables():
@@ -212,5 +214,6 @@ def test_marts_are_revised_narrowly_and_equal_a_rebuild_after_a_stop(spark, ware
         "late": (day(2), day(14)),
         "new": (day(69), day(71)),
     }
-    assert written(volatility)["idle"][0] <= day(35)
+    reranked = rows(volatility.table.changes(since=1).where("coin_id = 'idle'"), "date")
+    assert reranked == [(day(35),)]
     assert rows(summary.table.changes(since=1), "coin_id") == [("corrected",), ("late",), ("new",)]

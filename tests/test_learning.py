@@ -23,7 +23,8 @@ def with_outcome(statement, data_dir, column, rows_ahead):
     frame = run_sql(statement, data_dir).to_pandas().sort_values(KEY)
     ahead = frame.groupby("coin_id").shift(-rows_ahead)
     is_known = pd.to_datetime(ahead.date) <= pd.Timestamp(TRAINING_END)
-    return frame.assign(outcome=ahead[column].astype(float), trains=is_known & ahead[column].notna())
+    outcome = ahead[column].astype(float)
+    return frame.assign(outcome=outcome, trains=is_known & outcome.notna())
 
 
 def held_out(examples, predictions):
@@ -53,7 +54,8 @@ def test_the_volatility_forecast_beats_a_plain_regression(spark, small_dir, ware
     reported = warehouse.table("volatility_forecast_evaluation").read().first()
     assert reported.training_examples == len(training)
     assert (reported.model_error, reported.baseline_error) == pytest.approx((error, baseline))
-    assert len(forecasts.LinearScore.load(warehouse.table("volatility_forecast_model")).weights) == 8
+    stored = forecasts.LinearScore.load(warehouse.table("volatility_forecast_model"))
+    assert len(stored.weights) == 8
 
 
 def test_the_direction_forecast_beats_the_last_direction_alone(spark, small_dir, warehouse):
@@ -190,11 +192,10 @@ def test_planted_regimes_are_recovered_for_coins_of_any_scale(spark, tmp_path, w
     data_dir = write_tables(tmp_path / "data", historical_prices=candles)
     labels = queries.market_regimes(spark, data_dir, warehouse.root).collect()
     assert len(labels) == 12 * 119
-    is_right = [
-        (row.regime == "turbulent") == truth[row.coin_id][(row.date - day(1)).days] for row in labels
-    ]
-    assert np.mean(is_right) > 0.95
-    assert all(row.stay_probability > 0.9 for row in warehouse.table("regime_model").read().collect())
+    planted = [truth[row.coin_id][(row.date - day(1)).days] for row in labels]
+    assert np.equal([row.regime == "turbulent" for row in labels], planted).mean() > 0.95
+    model = warehouse.table("regime_model").read().collect()
+    assert all(regime.stay_probability > 0.9 for regime in model)
 
 
 def test_planted_anomalies_score_highest_and_are_explained(spark, tmp_path):

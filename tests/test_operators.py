@@ -87,7 +87,8 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(1, 50)), (7, 7), (900, 900)]
     ends = pa.table(dict(zip(("one", "other"), zip(*links))))
     expected = {node: 100 for node in range(101, 160)} | {node: 1 for node in range(2, 51)}
-    assert sorted(rows(connected_components(spark.createDataFrame(ends)))) == sorted(expected.items())
+    found = connected_components(spark.createDataFrame(ends))
+    assert sorted(rows(found)) == sorted(expected.items())
 
 
 @pytest.fixture(scope="module")

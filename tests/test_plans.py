@@ -57,7 +57,7 @@ def plan_of(spark, tiny_dir):
 def test_per_coin_measures_shuffle_once_for_repeats_and_once_by_coin(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"Exchange ", plan)) == 2
-    assert "partial_max" in plan
+    assert "Aggregate" in plan.rpartition("Exchange ")[2]
     assert not re.search("Python|Pandas|SinglePartition|Join", plan)
 
 

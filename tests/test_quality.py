@@ -1,5 +1,4 @@
 import math
-from datetime import timedelta
 
 import pytest
 
@@ -51,7 +50,7 @@ def test_an_unknown_kind_of_check_is_refused():
 def test_an_age_exactly_at_a_limit_does_not_exceed_it(spark):
     ages = {"ahead": -0.5, "at 25": 90_000.9, "over 25": 90_001, "at 49": 176_400, "over": 176_401}
     tables = {
-        name: table(spark, "coin_metadata", [coin("a", extracted_at=STAMP - timedelta(seconds=age))])
+        name: table(spark, "coin_metadata", [coin("a", extracted_at=later(-age / 3600))])
         for name, age in ages.items()
     }
     graded = source_freshness({**tables, "empty": table(spark, "coin_metadata", [])}, STAMP)

@@ -44,7 +44,7 @@ PAYLOADS = [
     ("OHLC", "[]", "wrong_shape", None),
 ]
 
-HARD_TEXTS = [' a,"b" ', "x\r\ny\rz\n", "\\", '\\"', '""', "#x", "\n\n", "\r", "軽 \U0001fa99", "null"]
+HARD_TEXTS = [' a,"b" ', "x\r\ny\rz\n", "\\", '\\"', '""', "#x", "\n\n", "\r", "軽 🪙", "null"]
 
 
 def test_payloads_are_classified_strictly(spark):

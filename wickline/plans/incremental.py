@@ -5,14 +5,14 @@ Stale and invalid updates change no key, so they cost the marts nothing. Each re
 exactly the rows that a full rebuild would.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.models import marts
-from wickline.models.returns import daily_returns
+from wickline.models.returns import daily_returns, ranged_returns, with_returns
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.windows import last_rows
 from wickline.plans.upsert import CandleStore
@@ -59,7 +59,7 @@ class PriceVolatilityMart(DerivedTable):
         super().__init__(warehouse.table("live_price_volatility", CANDLE_KEY))
 
     def build(self, source: DataFrame) -> DataFrame:
-        return marts.price_volatility_mart(daily_returns(source))
+        return marts.price_volatility_mart(ranged_returns(source))
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         revised = checkpointed(self._rolling_values(source, changed))
@@ -88,7 +88,7 @@ class PriceVolatilityMart(DerivedTable):
         series = candles.where(~is_earlier).join(flags, list(CANDLE_KEY), "left")
         is_reached = F.bool_or("is_changed").over(last_rows(marts.LONG_WINDOW + 1))
         marked = series.unionByName(lead_in, True).withColumn("is_reached", is_reached)
-        rolling = marts.rolling_volatility(daily_returns(marked, "is_reached"), "is_reached")
+        rolling = marts.rolling_volatility(ranged_returns(marked), "is_reached")
         return rolling.where("is_reached").drop("is_reached")
 
 
@@ -100,7 +100,7 @@ class CoinSummaryMart(DerivedTable):
         self.coins = coins
 
     def build(self, source: DataFrame) -> DataFrame:
-        return marts.coin_summary_mart(daily_returns(source), self.coins)
+        return marts.coin_summary_mart(with_returns(source), self.coins)
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         touched = changed.select("coin_id").distinct()
@@ -110,16 +110,18 @@ class CoinSummaryMart(DerivedTable):
 def apply_updates(
     store: CandleStore, followers: Sequence[DerivedTable], batches: Iterable[DataFrame]
 ) -> None:
-    """Merge each batch into a started candle store, and revise the followers after each."""
+    """Merge each batch into a started candle store, and revise the followers after each.
 
-    def catch_up() -> None:
-        steps = [partial(follower.catch_up, store.table) for follower in followers]
-        run_together(store.table.spark, *steps)
+    Published versions never change, so the next batch is merged while the followers take in the
+    one before.
+    """
+
+    def catching_up() -> list[Callable[[], None]]:
+        return [partial(one.catch_up, store.table, store.table.version) for one in followers]
 
-    catch_up()
     for batch in batches:
-        store.merge(batch)
-        catch_up()
+        run_together(store.table.spark, *catching_up(), partial(store.merge, batch))
+    run_together(store.table.spark, *catching_up())
 
 
 def _first_changed_dates(changed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wickline.plans import extract, incremental, load, refresh
 from wickline.plans.backfill import PriceHistory
 from wickline.plans.build import build
 from wickline.plans.upsert import CandleStore, CoinStore, extraction_batches
-from wickline.session import small_table
+from wickline.session import checkpointed, small_table
 from wickline.sources.csv import good_records
 from wickline.sources.derived import DerivedTable
 from wickline.sources.responses import CHART, answered, latest_sound_responses, parse_responses
@@ -143,7 +143,7 @@ def incremental_daily_returns(
 ) -> DataFrame:
     """Apply the price updates to a stored daily returns mart without rebuilding it."""
     market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
-    mart = incremental.DailyReturnsMart(warehouse, market.coins())
+    mart = incremental.DailyReturnsMart(warehouse, checkpointed(market.coins()))
     _apply_updates(market, warehouse, [mart], batches)
     return mart.read()
 
@@ -163,7 +163,7 @@ def incremental_coin_summary(
 ) -> DataFrame:
     """Apply the price updates to a stored coin summary, rewriting only the touched coins."""
     market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
-    mart = incremental.CoinSummaryMart(warehouse, market.coins())
+    mart = incremental.CoinSummaryMart(warehouse, checkpointed(market.coins()))
     _apply_updates(market, warehouse, [mart], batches)
     return mart.read()
 

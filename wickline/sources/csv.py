@@ -12,7 +12,12 @@ from wickline.functions.columns import evaluated_once
 from wickline.functions.text import null_if_empty, read_as
 from wickline.sources.versions import VersionedFolder
 
-_DIALECT = {"quote": '"', "escape": '"'}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _MISCOUNTED = "miscounted_record"
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
 _WRITING = {
@@ -20,8 +25,6 @@ _WRITING = {
     "header": True,
     "lineSep": "\n",
     "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     # A file with quoted line breaks is read by one task, so none may grow without limit.
     "maxRecordsPerFile": 1_000_000,
@@ -58,13 +61,9 @@ def read_csv(
     reader = spark.read.schema(_as_text(schema)).options(header=True, **_READING, **lines)
     fields = reader.csv(path).select(F.col("_metadata.file_path").alias("file_id"), "*")
     last = schema.names[-1]
+    trimmed = fields.withColumn(last, null_if_empty(_without_carriage_return(last)))
     rejoined = F.to_csv(F.struct(*schema.names), _DIALECT)
-    records = fields.withColumns(
-        {
-            last: null_if_empty(_without_carriage_return(last)),
-            "record": F.coalesce(_MISCOUNTED, rejoined),
-        }
-    )
+    records = trimmed.withColumn("record", F.coalesce(_MISCOUNTED, rejoined))
     is_empty_line = F.coalesce(F.col(_MISCOUNTED).rlike(r"\A[\r\n]*\z"), F.lit(False))
     return _typed(records.where(~is_empty_line), schema)
 

@@ -37,17 +37,19 @@ class DerivedTable(ABC):
         """The table as it is stored."""
         return self.table.read()
 
-    def catch_up(self, source: StoredTable) -> None:
-        """Take in every change to ``source`` that this table does not reflect yet.
+    def catch_up(self, source: StoredTable, as_of: int | None = None) -> None:
+        """Take in the changes to ``source``, up to version ``as_of``, that are not reflected yet.
 
         If the source was replaced, or its batches have expired, the table is built afresh.
         """
-        reached, wanted = self.table.version, source.version
+        reached, wanted = self.table.version, as_of or source.version
         if reached == wanted:
             return
-        if reached and source.has_changes(since=reached):
-            changed = source.changes(since=reached).select(*source.key)
-            revision = self.revise(source.read(), changed)
+        if reached > wanted:
+            raise ValueError(f"{self.table.folder.path} is ahead of {source.folder.path}")
+        if reached and source.has_changes(reached, wanted):
+            changed = source.changes(reached, wanted).select(*source.key)
+            revision = self.revise(source.read(wanted), changed)
             self.table.upsert(revision.rows, revision.withdrawn, version=wanted)
         else:
-            self.table.replace(self.build(source.read()), version=wanted)
+            self.table.replace(self.build(source.read(wanted)), version=wanted)

@@ -64,9 +64,9 @@ class StoredTable(VersionedFolder):
         newest = _newest(changed, layout["key"]) if len(batches) > 1 else changed
         return untouched.unionByName(newest.where(~F.col(_WITHDRAWN)).select(*rows.columns))
 
-    def changes(self, since: int) -> DataFrame:
+    def changes(self, since: int, as_of: int | None = None) -> DataFrame:
         """The rows written after version ``since``; a withdrawn key has nulls for its values."""
-        return self._scan_all(self._chain(since=since)).drop("_version", _WITHDRAWN)
+        return self._scan_all(self._chain(as_of, since)).drop("_version", _WITHDRAWN)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return the table as stored."""

@@ -40,10 +40,10 @@ class VersionedFolder:
         """The newest published version's number, or 0 before the first."""
         return next((one.number for one in self._listed() if self._is_published(one)), 0)
 
-    def has_changes(self, since: int) -> bool:
+    def has_changes(self, since: int, as_of: int | None = None) -> bool:
         """Whether everything after version ``since`` is still there as batches of changes."""
         try:
-            return bool(self._chain(since=since))
+            return bool(self._chain(as_of, since))
         except FileNotFoundError:
             return False
 
