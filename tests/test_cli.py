@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows
 from wickline.cli import main
 from wickline.registry import QUERIES
+from wickline.schemas import TABLES
 from wickline.session import shared_folder
 
 
@@ -20,6 +21,21 @@ def test_rejected_input_gives_a_failing_status(spark, tiny_dir, tmp_path, capsys
     assert "RejectedInput" in capsys.readouterr().err
 
 
+def test_plain_csv_files_are_refreshed_and_then_queried_with_sql(spark, tmp_path, capsys):
+    stamp = "2024-01-03 00:00:00"
+    files = {
+        "coin_metadata": [f'ab,ab,AB coin,1.0,"two\nlines",,,,{stamp}'],
+        "historical_prices": [f"ab,2024-01-0{n},1,9,1,{n + 3},,,{stamp}" for n in (1, 2)],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(TABLES[name].names), *lines]))
+    target = ["--target", str(tmp_path / "warehouse")]
+    assert main(["daily_refresh", "--plain-csv", "--must-pass", f"--data={tmp_path}", *target]) == 0
+    statement = "SELECT name || ' ' || period_total_return_pct FROM mart_coin_summary"
+    assert main(["sql", statement, *target]) == 0
+    assert "Ab Coin 25.0" in capsys.readouterr().out
+
+
 def test_obsolete_folders_are_listed_but_left_in_place(spark, warehouse, capsys):
     for _ in range(3):
         warehouse.table("numbers").replace(spark.range(1))

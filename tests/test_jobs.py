@@ -169,7 +169,10 @@ def test_merging_coins_says_what_happened_to_each(spark, warehouse):
     assert rows(store.rejected.read(), "coin_id", "reason") == [(None, "null_key")]
 
 
-def test_marts_are_revised_narrowly_and_equal_a_rebuild_after_a_stop(spark, warehouse):
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_marts_are_revised_narrowly_and_equal_a_rebuild_after_a_stop(spark, warehouse, buckets):
+    warehouse.buckets = buckets
+
     def wavy(name, first, count):
         return [
             candle(name, n, 10 + n * 7 % 5, high_usd=20 + (n + len(name)) % 3, low_usd=1)

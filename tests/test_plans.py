@@ -6,8 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import day, settings
+from tests.support import day, series, settings, table
 from wickline.plans.backfill import PriceHistory
+from wickline.plans.upsert import CandleStore
 from wickline.registry import QUERIES
 from wickline.sources.tables import read_table
 
@@ -109,3 +110,16 @@ def test_a_range_of_history_opens_only_its_months(spark, tiny_dir, warehouse, pl
     scans = re.findall(r"PartitionFilters: \[(.*?)\]", explained(history.read(first=day(160))))
     assert len(scans) == 3
     assert all(">= 2024-06-01" in scan for scan in scans)
+
+
+def test_updates_are_matched_to_bucketed_history_without_shuffling_it(spark, warehouse, plan_of):
+    warehouse.buckets = 8
+    store = CandleStore(warehouse)
+    store.start_from(table(spark, "historical_prices", series("a", [1, 2])))
+    updates = table(spark, "price_updates", series("a", [3], first=2))
+    store.merge(updates)
+    rivals = store.table.layout.match(store.read(), updates, "left_semi")
+    above_history, _, _ = explained(rivals).partition("Bucketed: true")
+    assert "Exchange" not in above_history
+    assert [row.close_usd for row in rivals.collect()] == [3]
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from wickline.sources.derived import DerivedTable, Revision
-from wickline.sources.stored import StoredTable
+from wickline.sources.stored import Layout, StoredTable
 
 
 def pairs(spark, *records):
@@ -43,7 +43,7 @@ def test_upserts_replace_whole_keys_and_withdraw_others(spark, warehouse):
 
 def test_folding_batches_and_expiring_old_folders_change_no_row(spark, tmp_path):
     draw = random.Random(0)
-    stored = StoredTable(spark, tmp_path, ["key"], max_batches=2)
+    stored = StoredTable(spark, tmp_path, Layout(["key"]), max_batches=2)
     expected = {key: draw.getrandbits(60) for key in range(250)}
     stored.upsert(pairs(spark, *expected.items()))
     for _ in range(9):
@@ -53,7 +53,7 @@ def test_folding_batches_and_expiring_old_folders_change_no_row(spark, tmp_path)
         before = expected
         expected = {key: value for key, value in (expected | batch).items() if key != gone}
         for path in stored.obsolete_paths():
-            shutil.rmtree(path)
+            shutil.rmtree(path.removeprefix("file:"))
         assert sorted(rows(stored.read())) == sorted(expected.items())
         assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 3
     assert dict(rows(stored.read(as_of=9))) == before

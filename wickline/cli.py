@@ -29,9 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(path)
         return 0
 
-    data_dir, output, shown = (options.pop(name) for name in ("data", "output", "show"))
+    output, shown = options.pop("output"), options.pop("show")
     try:
-        result = QUERIES[command](spark, data_dir, **options)
+        if command == "sql":
+            Warehouse(spark, options["target"]).register_views()
+            result = spark.sql(options["statement"])
+        else:
+            result = QUERIES[command](spark, options.pop("data"), **options)
     except DataError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
@@ -50,16 +54,25 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), query)
 
+    sql = commands.add_parser("sql", help="Run Spark SQL over a warehouse's published tables.")
+    sql.add_argument("statement")
+    sql.add_argument("--target", required=True, help="the warehouse folder")
+    _add_result_options(sql)
+
     obsolete = commands.add_parser("obsolete", help="List the folders that are safe to expire.")
     obsolete.add_argument("--target", required=True, help="the warehouse folder")
     obsolete.add_argument("--keep", type=int, default=2, help="versions to keep of each output")
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
-    command.add_argument("--data", required=True, help="the folder of raw tables")
+def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="a new folder to write the result to, as Parquet")
     command.add_argument("--show", type=int, default=30, help="rows to print without --output")
+
+
+def _add_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    command.add_argument("--data", required=True, help="the folder of raw tables")
+    _add_result_options(command)
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)

@@ -18,15 +18,13 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def superseding_rows(
-    stored: DataFrame, offered: DataFrame, key: Sequence[str], order: Sequence[str]
+    rivals: DataFrame, offered: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The offered rows that bring a new key or beat the stored row, at most one per key.
+    """The offered rows that bring a new key or beat their stored rival, at most one per key.
 
-    Only stored rows with an offered key are compared. A row equal to the stored one loses, so
-    offering the same rows again yields nothing.
+    A row equal to the stored one loses, so offering the same rows again yields nothing.
     """
     columns = [*key, *order]
-    rivals = stored.join(offered.select(*key).distinct(), list(key), "left_semi")
     contest = rivals.select(*columns, F.lit(True).alias("is_stored")).unionByName(
         offered.select(*columns, F.lit(False).alias("is_stored"))
     )

@@ -16,7 +16,6 @@ from wickline.models.returns import daily_returns, ranged_returns, with_returns
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.windows import last_rows
 from wickline.plans.upsert import CandleStore
-from wickline.schemas import CANDLE_KEY
 from wickline.session import checkpointed, run_together
 from wickline.sources.derived import DerivedTable, Revision
 from wickline.sources.stored import on_dates_of
@@ -31,7 +30,7 @@ class DailyReturnsMart(DerivedTable):
     """
 
     def __init__(self, warehouse: Warehouse, coins: DataFrame):
-        super().__init__(warehouse.table("live_daily_returns", CANDLE_KEY))
+        super().__init__(warehouse.daily_table("live_daily_returns"))
         self.coins = coins
 
     def read(self) -> DataFrame:
@@ -41,12 +40,13 @@ class DailyReturnsMart(DerivedTable):
         return marts.compounded_series(marts.with_growth(daily_returns(source)), self.coins)
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
-        starts = _first_changed_dates(changed)
+        starts = changed.groupBy("coin_id").agg(F.min("date").alias("first_changed"))
         is_revised = F.col("date") >= F.col("first_changed")
         untouched = self.table.read().join(starts, "coin_id").where(~is_revised)
         resumed = ["date", "close_usd", "volume_usd", "growth"]
         anchors = greatest_per_key(untouched, ["coin_id"], resumed)
-        series = source.join(starts, "coin_id").where(is_revised).unionByName(anchors, True)
+        tails = source.join(starts, "coin_id").where(is_revised)
+        series = tails.unionByName(anchors, allowMissingColumns=True)
 
         grown = marts.with_growth(daily_returns(series, "growth", "first_changed"))
         return Revision(marts.compounded_series(grown.where(is_revised), self.coins))
@@ -56,39 +56,39 @@ class PriceVolatilityMart(DerivedTable):
     """Revises the rolling values that a changed candle reaches, then the ranks on their dates."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.table("live_price_volatility", CANDLE_KEY))
+        super().__init__(warehouse.daily_table("live_price_volatility"))
 
     def build(self, source: DataFrame) -> DataFrame:
         return marts.price_volatility_mart(ranged_returns(source))
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         revised = checkpointed(self._rolling_values(source, changed))
-        others = (
-            on_dates_of(self.table.read(), revised)
-            .join(revised, list(CANDLE_KEY), "left_anti")
-            .withColumnRenamed("daily_volatility_rank", "old_rank")
-        )
-        ranked = marts.with_volatility_rank(checkpointed(revised.unionByName(others, True)))
+        peers = on_dates_of(self.table.read(), revised)
+        others = self.table.layout.match(peers, revised, "left_anti")
+        pool = others.withColumnRenamed("daily_volatility_rank", "old_rank")
+        ranked = marts.with_volatility_rank(revised.unionByName(pool, allowMissingColumns=True))
         moved = ranked.where(~F.col("daily_volatility_rank").eqNullSafe(F.col("old_rank")))
         return Revision(moved.drop("old_rank"))
 
     @staticmethod
     def _rolling_values(source: DataFrame, changed: DataFrame) -> DataFrame:
-        """A close enters two returns, and so its own row and the next ``LONG_WINDOW`` rows."""
-        candles = source.join(_first_changed_dates(changed), "coin_id")
-        is_earlier = F.col("date") < F.col("first_changed")
-        steps_back = F.row_number().over(Window.partitionBy("coin_id").orderBy(F.desc("date")))
-        lead_in = (
-            candles.where(is_earlier)
-            .withColumn("steps_back", steps_back)
+        """A close enters two returns, and so its own row and the next ``LONG_WINDOW`` rows.
+
+        Of the candles before a coin's first change, only one window's worth is kept as a lead-in.
+        """
+        changes = changed.groupBy("coin_id").agg(F.collect_set("date").alias("dates"))
+        own_group = F.when(F.col("date") >= F.array_min("dates"), F.col("date"))
+        newest_first = Window.partitionBy("coin_id", "own_group").orderBy(F.desc("date"))
+        is_reached = F.bool_or("is_changed").over(last_rows(marts.LONG_WINDOW + 1))
+        series = (
+            source.join(changes, "coin_id")
+            .withColumn("is_changed", F.array_contains("dates", F.col("date")))
+            .withColumn("own_group", own_group)
+            .withColumn("steps_back", F.row_number().over(newest_first))
             .where(F.col("steps_back") <= marts.LONG_WINDOW)
-            .drop("steps_back")
+            .withColumn("is_reached", is_reached)
         )
-        flags = changed.distinct().withColumn("is_changed", F.lit(True))
-        series = candles.where(~is_earlier).join(flags, list(CANDLE_KEY), "left")
-        is_reached = F.bool_or("is_changed").over(last_rows(marts.LONG_WINDOW + 1))
-        marked = series.unionByName(lead_in, True).withColumn("is_reached", is_reached)
-        rolling = marts.rolling_volatility(ranged_returns(marked), "is_reached")
+        rolling = marts.rolling_volatility(ranged_returns(series), "is_reached")
         return rolling.where("is_reached").drop("is_reached")
 
 
@@ -122,7 +122,3 @@ def apply_updates(
     for batch in batches:
         run_together(store.table.spark, *catching_up(), partial(store.merge, batch))
     run_together(store.table.spark, *catching_up())
-
-
-def _first_changed_dates(changed: DataFrame) -> DataFrame:
-    return changed.groupBy("coin_id").agg(F.min("date").alias("first_changed"))

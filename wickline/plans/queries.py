@@ -5,6 +5,7 @@ cluster's shared folder. With ``strict``, input that would be quarantined stops
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,14 +85,19 @@ def daily_refresh(
     strict: bool = False,
     must_pass: bool = False,
     retry_delay_seconds: float = 0,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Load the delivered CSV files, rebuild the models, and return the quality report.
 
-    With ``must_pass``, failed checks raise an error once everything has been published.
+    With ``must_pass``, failed checks raise an error once everything has been published. With
+    ``plain_csv``, the data folder holds coin_metadata.csv and historical_prices.csv themselves.
     """
+    if plain_csv:
+        records_of = partial(load.folder_records, spark, data_dir)
+    else:
+        records_of = partial(load.delivered_records, read_table(spark, data_dir, "csv_files"))
     retry = refresh.Retry(delay_seconds=retry_delay_seconds)
-    files = read_table(spark, data_dir, "csv_files")
-    report = refresh.refresh_from_deliveries(files, Warehouse(spark, target), strict, retry).quality
+    report = refresh.refresh(records_of, Warehouse(spark, target), strict, retry).quality
     if must_pass:
         report.raise_if_failed()
     return report.rows

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wickline.errors import DataError
 from wickline.plans.build import PublishedModels, build
 from wickline.plans.extract import extract
-from wickline.plans.load import delivered_records, extracted_records, load_raw_tables
+from wickline.plans.load import extracted_records, load_raw_tables
 from wickline.quality.checks import QualityReport, run_checks
 from wickline.quality.freshness import source_freshness
 from wickline.sources.warehouse import Warehouse
@@ -64,6 +64,7 @@ def refresh(
 ) -> Refreshed:
     """Load the raw tables, rebuild the models, then check what was published.
 
+    ``records_of`` gives a raw table's CSV records by its name; see :mod:`wickline.plans.load`.
     Each stage waits for the one before to succeed. A failed check is reported and undoes nothing.
     """
     raw = retry.run("load", lambda: load_raw_tables(records_of, warehouse, strict))
@@ -72,13 +73,6 @@ def refresh(
     return Refreshed(raw, models, retry.run("test", lambda: run_checks(published, warehouse)))
 
 
-def refresh_from_deliveries(
-    csv_files: DataFrame, warehouse: Warehouse, strict: bool = False, retry: Retry = RETRY_ONCE
-) -> Refreshed:
-    """Refresh from delivered CSV files, one whole file per row."""
-    return refresh(partial(delivered_records, csv_files), warehouse, strict, retry)
-
-
 def refresh_from_responses(
     responses: DataFrame,
     universe: DataFrame,

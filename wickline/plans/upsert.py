@@ -12,7 +12,7 @@ from wickline.models.staging import (
     valid_candles,
 )
 from wickline.quality.records import faulty_candles
-from wickline.schemas import CANDLE_KEY, COIN_ATTRIBUTES, COINS, PRICES
+from wickline.schemas import COIN_ATTRIBUTES, COINS, PRICES
 from wickline.session import run_together
 from wickline.sources.stored import StoredTable
 from wickline.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ class CandleStore:
     """The current candle of every coin and date, and the rows that were refused."""
 
     def __init__(self, warehouse: Warehouse, name: str = "current_candles"):
-        self.table = warehouse.table(name, CANDLE_KEY)
+        self.table = warehouse.daily_table(name)
         self.rejected = warehouse.table(f"{name}_rejected", PRICES.names)
 
     def read(self) -> DataFrame:

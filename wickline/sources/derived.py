@@ -48,7 +48,7 @@ class DerivedTable(ABC):
         if reached > wanted:
             raise ValueError(f"{self.table.folder.path} is ahead of {source.folder.path}")
         if reached and source.has_changes(reached, wanted):
-            changed = source.changes(reached, wanted).select(*source.key)
+            changed = source.changes(reached, wanted).select(*source.layout.key)
             revision = self.revise(source.read(wanted), changed)
             self.table.upsert(revision.rows, revision.withdrawn, version=wanted)
         else:

@@ -7,11 +7,10 @@ class Folder:
     """A folder on the cluster's storage. Nothing here removes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._locate = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._locate(self.path).getFileSystem(settings)
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._locate(str(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(location).toString()
 
     def child(self, name: str) -> str:
         """The full path of an entry."""

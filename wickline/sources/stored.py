@@ -1,15 +1,19 @@
 """Parquet tables that are replaced atomically, or updated at the cost of the changed rows alone."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.latest import greatest_per_key, superseding_rows
+from wickline.sources.buckets import BUCKET_COLUMN, read_bucketed, write_bucketed
 from wickline.sources.versions import Version, VersionedFolder
 
+# The two columns that a batch of changes has beyond the table's own.
+_BATCH = "_batch"
 _WITHDRAWN = "_withdrawn"
 
 
@@ -18,8 +22,43 @@ def on_dates_of(stored: DataFrame, wanted: DataFrame, column: str = "date") -> D
 
     The dates, which the calendar bounds, become a literal filter so that other files are skipped.
     """
-    dates = [row[column] for row in wanted.select(column).distinct().collect()]
-    return stored.where(F.col(column).isin(dates))
+    days = wanted.select(F.unix_date(column)).dropna().distinct().collect()
+    return stored.where(F.col(column).isin([F.date_from_unix_date(F.lit(day)) for (day,) in days]))
+
+
+class Layout(NamedTuple):
+    """How a table's rows are identified, and how an update avoids moving all of them.
+
+    ``partition_by`` may name a date column of the key, so that only touched dates are read. Where
+    corrections reach every date, a table with few rows per coin can instead have ``buckets``; its
+    key must hold the coin and no nulls.
+    """
+
+    key: Sequence[str] = ()
+    partition_by: str | None = None
+    buckets: int = 0
+
+    def match(self, rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the key, phrased so that Spark can make use of the layout."""
+
+        def agrees(name: str) -> Column:
+            own, other = F.col(name), F.col(f"_{name}")
+            if self.buckets:
+                # A second equality would become a join key, and have the buckets shuffled.
+                return own == other if name == BUCKET_COLUMN else own.between(other, other)
+            # Only plain equality carries a filter on the partition column to the other side.
+            return own == other if name == self.partition_by else own.eqNullSafe(other)
+
+        keys = keyed.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+        return rows.join(keys, list(map(agrees, self.key)), how)
+
+    def newest(self, changed: DataFrame) -> DataFrame:
+        """Each key's rows from the last batch that mentions it."""
+        marked = changed.withColumn("_last", F.max(_BATCH).over(Window.partitionBy(*self.key)))
+        return marked.where(F.col(_BATCH) == F.col("_last")).drop("_last")
+
+
+UNKEYED = Layout()
 
 
 class StoredTable(VersionedFolder):
@@ -27,46 +66,31 @@ class StoredTable(VersionedFolder):
 
     Corrections reach far back, so rewriting the partitions that a batch touches would rewrite
     nearly everything. Instead a batch writes only its own rows, and reading lets them hide older
-    rows with the same ``key``. Beyond ``max_batches``, batches are folded together.
-
-    ``partition_by`` may name a date column of the key, to give each of its values a folder.
+    rows with the same key. Beyond ``max_batches``, batches are folded together.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-        max_batches: int = 8,
+        self, spark: SparkSession, path: str, layout: Layout = UNKEYED, max_batches: int = 8
     ):
         super().__init__(spark, path)
-        self.key = list(key)
-        self.partition_by = partition_by
+        self.layout = layout
         self.max_batches = max_batches
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now or was at an earlier version. A reader need not know the key."""
+        """The table as it is now or was at an earlier version. A reader needs no layout."""
         full, *batches = self._chain(as_of)
-        rows = self._scan(full)
+        rows = self._scan([full])
         if not batches:
             return rows
-        layout = self._details(batches[-1])
-        changed = self._scan_all(batches)
-
-        def matches(name: str) -> Column:
-            # Plain equality lets a filter on the partition column reach both sides.
-            own, other = F.col(name), F.col(f"_{name}")
-            return own == other if name == layout["partition_by"] else own.eqNullSafe(other)
-
-        keys = changed.select(*(F.col(name).alias(f"_{name}") for name in layout["key"]))
-        untouched = rows.join(keys, list(map(matches, layout["key"])), "left_anti")
-        newest = _newest(changed, layout["key"]) if len(batches) > 1 else changed
-        return untouched.unionByName(newest.where(~F.col(_WITHDRAWN)).select(*rows.columns))
+        layout = Layout(**self._details(batches[-1])["layout"])
+        changed = self._scan(batches)
+        newest = layout.newest(changed) if len(batches) > 1 else changed
+        standing = newest.where(~F.col(_WITHDRAWN)).select(*rows.columns)
+        return layout.match(rows, changed, "left_anti").unionByName(standing)
 
     def changes(self, since: int, as_of: int | None = None) -> DataFrame:
         """The rows written after version ``since``; a withdrawn key has nulls for its values."""
-        return self._scan_all(self._chain(as_of, since)).drop("_version", _WITHDRAWN)
+        return self._scan(self._chain(as_of, since)).drop(_BATCH, _WITHDRAWN)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return the table as stored."""
@@ -77,15 +101,18 @@ class StoredTable(VersionedFolder):
         self, rows: DataFrame, withdrawn: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Put ``rows`` in place of all stored rows with their keys or with a ``withdrawn`` key."""
-        if not self.key:
+        if not self.layout.key:
             raise ValueError(f"{self.folder.path} has no key to update by")
         reached = self.version
-        if reached:
-            rows = rows.withColumn(_WITHDRAWN, F.lit(False))
-            if withdrawn is not None:
-                markers = withdrawn.select(*self.key, F.lit(True).alias(_WITHDRAWN))
-                rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._write(rows, version or reached + 1, since=reached)
+        version = version or reached + 1
+        if not reached:
+            self._write(rows, version, since=0)
+            return
+        batch = rows.withColumn(_WITHDRAWN, F.lit(False))
+        if withdrawn is not None:
+            markers = withdrawn.select(*self.layout.key, F.lit(True).alias(_WITHDRAWN))
+            batch = batch.unionByName(markers, allowMissingColumns=True)
+        self._write(batch.withColumn(_BATCH, F.lit(version)), version, since=reached)
         self._fold_batches()
 
     def merge(self, offered: DataFrame, order: Sequence[str]) -> None:
@@ -94,13 +121,13 @@ class StoredTable(VersionedFolder):
         The result is the same for any split of the rows into batches, in any order, any number
         of times. That is what makes a repeat after a stop harmless.
         """
-        if self.version:
-            stored = self.read()
-            if self.partition_by:
-                stored = on_dates_of(stored, offered, self.partition_by)
-            self.upsert(superseding_rows(stored, offered, self.key, order))
-        else:
-            self.upsert(greatest_per_key(offered, self.key, order))
+        key, partition_by, _ = self.layout
+        if not self.version:
+            self.upsert(greatest_per_key(offered, key, order))
+            return
+        stored = on_dates_of(self.read(), offered, partition_by) if partition_by else self.read()
+        rivals = self.layout.match(stored, offered.select(*key).distinct(), "left_semi")
+        self.upsert(superseding_rows(rivals, offered, key, order))
 
     def _fold_batches(self) -> None:
         """A write is folded in only once those after it are as large, so big ones seldom are."""
@@ -111,25 +138,26 @@ class StoredTable(VersionedFolder):
         outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
         folded = chain[next(outgrown, -2) :]
         since = folded[0].since
-        rows = _newest(self._scan_all(folded), self.key) if since else self.read()
+        rows = self.layout.newest(self._scan(folded)) if since else self.read()
         self._write(rows, folded[-1].number, since)
 
     def _write(self, rows: DataFrame, number: int, since: int) -> None:
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        layout = {"key": self.key, "partition_by": self.partition_by}
-        self._publish(writer.parquet, number, since, schema=rows.schema.jsonValue(), **layout)
-
-    def _scan(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(self._details(version)["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.folder.child(version.name))
-        return rows.select(*schema.names)
-
-    def _scan_all(self, versions: Sequence[Version]) -> DataFrame:
-        scans = (self._scan(one).withColumn("_version", F.lit(one.number)) for one in versions)
-        return reduce(DataFrame.unionByName, scans)
-
-
-def _newest(changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's rows from the last batch that mentions it."""
-    marked = changed.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
-    return marked.where("_version = _newest").drop("_version", "_newest")
+        if self.layout.buckets and not since:
+            write = partial(write_bucketed, rows, self.layout.buckets)
+        elif self.layout.partition_by:
+            write = rows.write.partitionBy(self.layout.partition_by).parquet
+        else:
+            write = rows.write.parquet
+        details = {"schema": rows.schema.jsonValue(), "layout": self.layout._asdict()}
+        self._publish(write, number, since, **details)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        """Read the full copy, or any number of batches at once."""
+        details = self._details(versions[-1])
+        schema, buckets = StructType.fromJson(details["schema"]), details["layout"]["buckets"]
+        paths = [self.folder.child(version.name) for version in versions]
+        if buckets and not versions[0].since:
+            return read_bucketed(self.spark, schema, buckets, *paths)
+        # The option lets several batches each have their own partition folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).select(*schema.names)

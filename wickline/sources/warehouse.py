@@ -5,28 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.errors import RejectedInput
+from wickline.schemas import CANDLE_KEY
 from wickline.session import scratch_path
 from wickline.sources.csv import CsvOutput
 from wickline.sources.files import Folder
-from wickline.sources.stored import StoredTable
+from wickline.sources.stored import Layout, StoredTable
 from wickline.sources.versions import VersionedFolder
 
 
 class Warehouse:
     """Named tables, CSV outputs and stream checkpoints under one root.
 
-    Without a ``root``, a new folder inside the cluster's shared folder is used.
+    Without a ``root``, a new folder inside the cluster's shared folder is used. If the session
+    sets ``spark.wickline.buckets``, the tables of daily rows are bucketed by coin.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
+        self.buckets = int(spark.conf.get("spark.wickline.buckets", "0"))
 
     def table(
         self, name: str, key: Sequence[str] = (), partition_by: str | None = None
     ) -> StoredTable:
         """A Parquet table; one that is updated in batches needs its ``key``."""
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", key, partition_by)
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", Layout(key, partition_by))
+
+    def daily_table(self, name: str) -> StoredTable:
+        """A table that is updated in batches and has one row per coin and date."""
+        layout = Layout(CANDLE_KEY, buckets=self.buckets)
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", layout)
 
     def csv(self, name: str) -> CsvOutput:
         """A table that is handed on as CSV files."""
@@ -36,6 +44,13 @@ class Warehouse:
         """Where a stream records its progress, beside the tables that it has written."""
         return f"{self.root}/streams/{name}"
 
+    def register_views(self) -> None:
+        """Make every published table, as it is now, available to SQL under its name."""
+        for name in Folder(self.spark, f"{self.root}/tables").names():
+            table = self.table(name)
+            if table.version:
+                table.read().createOrReplaceTempView(name)
+
     def obsolete_paths(self, keep: int = 2) -> list[str]:
         """The folders that no output needs for its newest ``keep`` versions."""
         areas = (Folder(self.spark, f"{self.root}/{area}") for area in ("tables", "csv"))
