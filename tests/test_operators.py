@@ -91,9 +91,10 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert sorted(rows(found)) == sorted(expected.items())
 
 
-@pytest.fixture(scope="module")
-def cloud():
+@pytest.fixture
+def cloud(monkeypatch):
     """Scattered vectors, a crowd of near and exact copies, and a chain whose ends are far apart."""
+    monkeypatch.setattr("wickline.operators.similarity._PRODUCTS_PER_SLAB", 300)
     draw = np.random.default_rng(2)
     scattered = draw.standard_normal((700, 8))
     crowd = scattered[0] + 0.1 * draw.standard_normal((250, 8))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.columns import evaluated_once
+from wickline.functions.numeric import varies
 from wickline.models.returns import having_returns, with_returns
 from wickline.models.staging import closes_between
 from wickline.operators.similarity import likely_close_pairs, linked_groups
@@ -35,13 +36,14 @@ def return_vectors(prices: DataFrame, period: Period) -> DataFrame:
     value, count = F.col("daily_return_pct"), F.count("*")
     entries = F.collect_list(F.struct(F.datediff("date", F.lit(period.first)), value))
     absent_share = 1 - count / period.days
+    is_uneven = varies(value) | ((absent_share > 0) & (F.max(value) != 0))
     moments = returns.groupBy("coin_id").agg(
-        count.alias("returns"),
+        ((count >= period.min_returns) & is_uneven).alias("is_eligible"),
         (F.sum(value) / period.days).alias("mean"),
         F.sqrt(count * (F.var_pop(value) + absent_share * F.pow(F.avg(value), 2))).alias("length"),
         entries.alias("entries"),
     )
-    eligible = moments.where((F.col("returns") >= period.min_returns) & (F.col("length") > 0))
+    eligible = moments.where("is_eligible")
     vector = F.transform(
         F.sequence(F.lit(0), F.lit(period.days - 1)),
         lambda day: (F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)) - F.col("mean"))

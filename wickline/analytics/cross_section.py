@@ -7,7 +7,7 @@ partition run only on results already reduced to one row per date.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import rounded_change
+from wickline.functions.numeric import rounded_change, varies
 from wickline.functions.time import year_month
 from wickline.models.returns import having_returns
 from wickline.operators.ranking import exact_medians
@@ -113,10 +113,11 @@ def beta_to_majors(returns: DataFrame, major_closes: DataFrame, min_pairs: int =
     )
     own, major = "daily_return_pct", "major_return"
     covariance = F.covar_samp(own, major)
+    own_variance, major_variance = (F.when(varies(side), F.var_samp(side)) for side in (own, major))
     measured = pairs.groupBy("coin_id", "major_id").agg(
         F.count("*").alias("n_pairs"),
-        F.try_divide(covariance, F.var_samp(major)).alias("beta"),
-        F.try_divide(covariance, F.sqrt(F.var_samp(own) * F.var_samp(major))).alias("correlation"),
+        F.try_divide(covariance, major_variance).alias("beta"),
+        F.try_divide(covariance, F.sqrt(own_variance * major_variance)).alias("correlation"),
     )
     return measured.where(F.col("n_pairs") >= min_pairs)
 

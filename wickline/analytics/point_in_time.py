@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import percent_change
-from wickline.functions.time import HOUR_MS, month_number, time_slot, to_epoch_ms
+from wickline.functions.time import month_number
 from wickline.models.marts import period_return
 from wickline.operators.joins import sharing_a_key
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.long_series import LongSeries
+from wickline.operators.ranking import in_ordered_pieces
 from wickline.operators.windows import coin_history
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS, CANDLE_PRICES
 
 TRACKED_ATTRIBUTES = ("symbol", "name", "market_cap_rank")
 
 
-def _extractions_of(*key: str) -> LongSeries:
-    """Nothing limits how often one key is extracted, so its extractions are a long series."""
-    return LongSeries(key, "extracted_at", time_slot(to_epoch_ms("extracted_at"), HOUR_MS))
+def _extractions(rows: DataFrame, *key: str) -> tuple[LongSeries, DataFrame]:
+    """Nothing limits how often or how densely one key is extracted, so the data sets the blocks."""
+    pieces = in_ordered_pieces(rows, [*key, "extracted_at"])
+    return LongSeries(key, "extracted_at", F.col("piece")), pieces
 
 
 def attribute_history(snapshots: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ def attribute_history(snapshots: DataFrame) -> DataFrame:
 
     packed = snapshots.withColumn("values", F.struct(*TRACKED_ATTRIBUTES))
     distinct = greatest_per_key(packed, ["coin_id", "extracted_at"], ["values"])
-    series = _extractions_of("coin_id")
-    compared = series.slide(distinct, compare, before=1, after=1)
+    series, pieces = _extractions(distinct, "coin_id")
+    compared = series.slide(pieces, compare, before=1, after=1)
     numbered = series.with_running_count(compared, "opens_version", "version_no")
     valid_to = F.max_by("next_at", "extracted_at")
     unpacked = numbered.select("*", "values.*")
@@ -62,7 +64,8 @@ def price_revisions(versions: DataFrame) -> DataFrame:
 
     repeated = sharing_a_key(versions, CANDLE_KEY)
     distinct = greatest_per_key(repeated, [*CANDLE_KEY, "extracted_at"], CANDLE_NUMBERS)
-    paired = _extractions_of(*CANDLE_KEY).slide(distinct, with_previous, before=1)
+    series, pieces = _extractions(distinct, *CANDLE_KEY)
+    paired = series.slide(pieces, with_previous, before=1)
     compared = paired.where(F.col("old").isNotNull()).select(
         *CANDLE_KEY,
         "extracted_at",

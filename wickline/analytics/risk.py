@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import rounded, rounded_change
+from wickline.functions.numeric import rounded, rounded_change, varies
 from wickline.functions.vectors import array_sum
 from wickline.models.returns import having_returns
 from wickline.operators.ranking import with_rank
@@ -24,7 +24,7 @@ def risk_adjusted_returns(returns: DataFrame) -> DataFrame:
     moments = having_returns(returns).groupBy("coin_id").agg(
         F.count("*").alias("n_returns"),
         F.avg(value).alias("mean_return_pct"),
-        F.stddev_samp(value).alias("stddev_return_pct"),
+        (F.stddev_samp(value) * varies(value).cast("int")).alias("stddev_return_pct"),
         F.sqrt(F.avg(loss * loss)).alias("downside_deviation_pct"),
     )
     return moments.withColumns(

@@ -83,6 +83,11 @@ def compounded_return(growth: ColumnOrName) -> Column:
     return from_ticks((as_column(growth) - 1) * _TICKS_PER_WHOLE)
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ. A variance merged from parts may miss being 0."""
+    return F.min(value) < F.max(value)
+
+
 def decimal_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded mean of the values as decimals, whatever order they are added in.
 

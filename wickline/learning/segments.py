@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numeric import varies
 from wickline.operators.ranking import with_position
 from wickline.session import small_table
 from wickline.sources.stored import StoredTable
@@ -78,7 +79,8 @@ def fit_segments(
     The result is therefore repeatable, and at least as tight as simply banding by volatility.
     ``profiles`` is read once per pass, so it should be checkpointed.
     """
-    scaling = profiles.agg(*map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    spreads = (F.when(varies(name), F.stddev_pop(name)) for name in FEATURES)
+    scaling = profiles.agg(*map(F.avg, FEATURES), *spreads).first()
     means, deviations = np.split(np.array([value or 0.0 for value in scaling]), 2)
     model = Segmentation(means.tolist(), deviations.tolist(), np.zeros((1, len(FEATURES))))
 

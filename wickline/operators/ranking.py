@@ -45,7 +45,7 @@ def _value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     in_band = Window.partitionBy(group, "band").orderBy(F.desc(value))
     greater = F.col("offset") + F.sum("equal").over(in_band) - F.col("equal")
-    return counts.join(offsets, [group, "band"]).select(
+    return counts.join(offsets, [group, "band"], "left").select(
         group, value, "equal", greater.alias("greater"), "total"
     )
 
@@ -71,19 +71,22 @@ def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
     return counts.where(is_middle).groupBy(group).agg(F.avg(value).alias(name))
 
 
-def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Add ``position``, counted from 0 in a total ``order``, and ``group_size``.
+def in_ordered_pieces(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``piece``, which never falls along ``order``, and ``serial``, which counts up within it.
 
     Range partitioning balances the pieces under any skew. Its bounds come from sampling, so the
-    sorted rows are checkpointed: the counts and the rows must see the same pieces.
+    rows are checkpointed: every later use must see the same pieces.
     """
-    ordered = checkpointed(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
+    labels = {"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(ordered.withColumns(labels))
+
+
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add ``position``, counted from 0 in a total ``order``, and ``group_size``."""
+    ordered = in_ordered_pieces(rows, [*group, *order])
     pieces = ordered.groupBy(*group, "piece").agg(
         F.count("*").alias("size"), F.min("serial").alias("first_serial")
     )
@@ -95,6 +98,6 @@ def with_position(
         (before - F.col("first_serial")).alias("offset"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    return ordered.join(offsets, [*group, "piece"]).select(
+    return ordered.join(offsets, [*group, "piece"], "left").select(
         *rows.columns, (F.col("serial") + F.col("offset")).alias("position"), "group_size"
     )

@@ -6,7 +6,7 @@ pairs never become rows, and a crowd of alike vectors is spread over many tiles.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -21,10 +21,12 @@ from wickline.operators.joins import skew_join
 from wickline.operators.matrices import as_matrix, gram_matrix
 from wickline.session import checkpointed
 
-BLOCK_SIZE = 2048
+# Larger blocks mean fewer copies of each vector in the shuffle; slabs keep their products small.
+BLOCK_SIZE = 8192
+_PRODUCTS_PER_SLAB = 2**21
 
 _RINGS_PER_REACH = 4
-_BUCKET_SIZE = 128
+_BUCKET_SIZE = 256
 _MAX_SIGNATURE_BITS = 30
 
 
@@ -36,13 +38,16 @@ def linked_groups(vectors: DataFrame, threshold: float, block_size: int = BLOCK_
     """
     tiles = _ring_tiles(checkpointed(vectors), threshold, block_size)
 
-    def forest(tile: pa.Table) -> pa.Table:
-        left, right, _ = _close_pairs(tile, as_matrix(tile["vector"]), threshold)
-        links = np.bincount(np.concatenate([left, right]), minlength=len(tile))
-        linked = np.flatnonzero(links)
-        roots = _component_roots(len(tile), left, right)[linked]
+    def forest(tile: pa.Table) -> Iterator[pa.Table]:
+        links, roots = np.zeros(len(tile), dtype=np.int64), np.arange(len(tile))
+        for lows, highs, products in _slabs(tile, as_matrix(tile["vector"])):
+            is_close = products >= threshold
+            links[lows] += is_close.sum(axis=1)
+            links[highs] += is_close.sum(axis=0)
+            left, right = np.nonzero(is_close & (roots[lows, None] != roots[highs]))
+            roots = _joined(roots, lows[left], highs[right])
         ids = tile["id"]
-        return pa.table({"id": ids.take(linked), "root": ids.take(roots), "links": links[linked]})
+        yield pa.table({"id": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
 
     forests = checkpointed(_per_tile(tiles, forest, "id string, root string, links long"))
     facts = (
@@ -81,15 +86,17 @@ def likely_close_pairs(
     def sign(batch: pd.Series) -> pd.Series:
         return pd.Series(list(signatures(np.stack(batch.to_list()))))
 
-    def new_pairs(tile: pa.Table) -> pa.Table:
+    def new_pairs(tile: pa.Table) -> Iterator[pa.Table]:
         """Only the first draw in which two vectors meet reports them, so no pair repeats."""
-        matrix = as_matrix(tile["vector"])
-        left, right, similarity = _close_pairs(tile, matrix, threshold)
-        for earlier in signatures(matrix, tile["cell"][0].as_py() >> bits).T:
-            is_new = earlier[left] != earlier[right]
-            left, right, similarity = left[is_new], right[is_new], similarity[is_new]
-        ids = tile["id"]
-        return pa.table({"one": ids.take(left), "other": ids.take(right), "similarity": similarity})
+        matrix, ids = as_matrix(tile["vector"]), tile["id"]
+        earlier_draws = signatures(matrix, tile["cell"][0].as_py() >> bits).T
+        for lows, highs, products in _slabs(tile, matrix):
+            left, right = np.nonzero(products >= threshold)
+            for earlier in earlier_draws:
+                is_new = earlier[lows[left]] != earlier[highs[right]]
+                left, right = left[is_new], right[is_new]
+            ends = {"one": ids.take(lows[left]), "other": ids.take(highs[right])}
+            yield pa.table({**ends, "similarity": products[left, right]})
 
     bucketed = vectors.select("*", F.posexplode(sign("vector")).alias("draw", "signature")).select(
         "id", "vector", (F.col("draw").cast("long") * 2**bits + F.col("signature")).alias("cell")
@@ -142,9 +149,14 @@ def _ring_tiles(vectors: DataFrame, threshold: float, block_size: int) -> DataFr
 
 
 def _per_tile(
-    blocked: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+    blocked: DataFrame, compare: Callable[[pa.Table], Iterator[pa.Table]], schema: str
 ) -> DataFrame:
     """Send each vector to its block's tile with each partner block, and ``compare`` every tile."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in compare(pa.Table.from_batches(batches).sort_by("id")):
+            yield from found.to_batches()
+
     partners = F.explode(F.sequence("first_partner", "last_partner"))
     routed = blocked.withColumn("partner", partners).select(
         "id",
@@ -154,25 +166,26 @@ def _per_tile(
         F.least("block", "partner").alias("low_block"),
         F.greatest("block", "partner").alias("high_block"),
     )
-    return routed.groupBy("cell", "low_block", "high_block").applyInArrow(compare, schema)
+    return routed.groupBy("cell", "low_block", "high_block").applyInArrow(run, schema)
 
 
-def _close_pairs(
-    tile: pa.Table, matrix: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and dot products of a tile's close pairs, each pair once."""
+def _slabs(tile: pa.Table, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers from each of a tile's two blocks, with their dot products; each pair once."""
     blocks = tile["block"].to_numpy()
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-    lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    products = matrix[lows] @ matrix[highs].T
-    is_close = products >= threshold
-    left, right = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
-    return lows[left], highs[right], products[left, right]
-
-
-def _component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of a tile's rows, the first row that it is connected to within the tile."""
-    roots = np.arange(size)
+    all_lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    partners = matrix[highs].T
+    height = _PRODUCTS_PER_SLAB // (len(highs) + 1) + 1
+    for start in range(0, len(all_lows), height):
+        lows = all_lows[start : start + height]
+        products = matrix[lows] @ partners
+        if low == high:
+            products[lows[:, None] >= highs] = -np.inf
+        yield lows, highs, products
+
+
+def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each row's first connected row within a tile, after adding the links ``left``-``right``."""
     while (is_split := roots[left] != roots[right]).any():
         left, right = roots[left[is_split]], roots[right[is_split]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

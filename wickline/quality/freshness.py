@@ -54,12 +54,11 @@ def coin_coverage(
 
     A table can pass as a whole while single coins have long stopped updating.
     """
-    sightings = (
-        prices.select("coin_id", F.lit("prices").alias("source"), "date", "extracted_at")
-        .unionByName(coins.select("coin_id", F.lit("metadata").alias("source")), True)
-        .unionByName(universe.select("coin_id", F.lit("universe").alias("source")), True)
-        .where(F.col("coin_id").isNotNull())
+    priced = prices.select("coin_id", F.lit("prices").alias("source"), "date", "extracted_at")
+    named = coins.select("coin_id", F.lit("metadata").alias("source")).unionByName(
+        universe.select("coin_id", F.lit("universe").alias("source"))
     )
+    sightings = priced.unionByName(named, allowMissingColumns=True).dropna(subset="coin_id")
     source = F.col("source")
     per_coin = sightings.groupBy(lower_case("coin_id").alias("coin_id")).agg(
         F.bool_or(source == "universe").alias("in_universe"),

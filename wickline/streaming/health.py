@@ -123,7 +123,8 @@ class FeedQuality(StreamJob):
             delay.alias("max_delay_ms"),
             F.lit(1).alias("redeliveries"),
         )
-        changes = arrivals.unionByName(self._first_arrival_credits(batch_id), True).withColumns(
+        firsts = self._first_arrival_credits(batch_id)
+        changes = arrivals.unionByName(firsts, allowMissingColumns=True).withColumns(
             {"hour_start": slot_start(F.col("hour") * HOUR_MS, HOUR_MS), "is_touched": F.lit(True)}
         )
         if batch_id:
