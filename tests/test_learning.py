@@ -224,6 +224,15 @@ def test_planted_anomalies_score_highest_and_are_explained(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    "query", [queries.coin_risk_segments, queries.market_regimes, queries.candle_anomaly_scores]
+)
+def test_a_stored_model_is_reused_without_being_refitted(spark, tiny_dir, tmp_path, query):
+    fitted = query(spark, tiny_dir, str(tmp_path))
+    assert_same(query(spark, tiny_dir, str(tmp_path), reuse_model=True), fitted)
+    assert len(list(tmp_path.glob("tables/*_model/*"))) == 1
+
+
 OPEN_ENDED = [
     queries.volatility_forecast,
     queries.direction_forecast,

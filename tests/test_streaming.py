@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same, later, point, rows, run_sql, table
+from tests.support import arrow_table, assert_same, later, point, rows, run_sql, table
 from wickline.functions.time import DAY_MS, MINUTE_MS
 from wickline.registry import QUERIES
 from wickline.sources.files import Folder
-from wickline.streaming.health import FeedSessions
-from wickline.streaming.prices import MoveAlerts
+from wickline.sources.tables import stream_table
+from wickline.streaming.health import FeedQuality, FeedSessions
+from wickline.streaming.prices import HourlyCandles, MoveAlerts
 
 # Each job, the table that it streams, and the stored table after whose write it is stopped.
 STREAMS = [
@@ -62,6 +63,28 @@ def test_shuffled_arrival_with_a_stop_in_mid_batch(
     assert_same(run(), run_sql(DEFINITIONS[name], awkward_dir))
 
 
+def test_a_running_job_takes_in_files_as_they_land(spark, warehouse, tmp_path):
+    landing = tmp_path / "chart_points.parquet"
+    landing.mkdir()
+    job = HourlyCandles(warehouse)
+    query = job.start(stream_table(spark, str(tmp_path), "chart_points"), every="100 milliseconds")
+    try:
+        for hours, price in enumerate([9, 2]):
+            delivery = arrow_table("chart_points", [point("a", 0, price, fetched_at=later(hours))])
+            pq.write_table(delivery, tmp_path / "draft")
+            (tmp_path / "draft").rename(landing / f"{hours}.parquet")
+            query.processAllAvailable()
+            assert rows(job.read(), "high_usd", "points") == [(price, 1)]
+    finally:
+        query.stop()
+
+
+def test_counts_are_not_added_to_a_report_from_another_checkpoint(spark, warehouse):
+    job = FeedQuality(warehouse)
+    with pytest.raises(ValueError, match="does not belong"):
+        job.apply(job.prepare(table(spark, "chart_points", [])), 5)
+
+
 def deliver(spark, job, *points):
     job.apply(job.prepare(table(spark, "chart_points", points)), 0)
     return job.read()

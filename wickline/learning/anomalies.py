@@ -7,7 +7,7 @@ neither is not, although no single number is out of bounds.
 """
 
 import math
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +62,13 @@ class NormalBehaviour(NamedTuple):
         pulls = [sum(gap * weight for gap, weight in zip(gaps, row) if weight) for row in precision]
         return F.array(*(gap * pull for gap, pull in zip(gaps, pulls)))
 
+    @classmethod
+    def load(cls, table: StoredTable) -> Self:
+        """Read back what :meth:`save` stored."""
+        rows = sorted(table.read().collect(), key=lambda row: SIGNALS.index(row.signal))
+        _, means, covariances = zip(*rows)
+        return cls(np.array(means), np.array(covariances))
+
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per signal."""
         rows = [

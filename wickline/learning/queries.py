@@ -1,4 +1,8 @@
-"""The models, fitted to a folder of raw tables. What they learn is stored in ``target``."""
+"""The models, fitted to a folder of raw tables. What they learn is stored in ``target``.
+
+With ``reuse_model``, a query applies the model stored there instead of fitting a new one, so that
+labels and scores stay comparable from one day to the next.
+"""
 
 from datetime import date
 
@@ -37,14 +41,19 @@ def direction_forecast(
 
 
 def coin_risk_segments(
-    spark: SparkSession, data_dir: str, target: str | None = None, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    count: int = 5,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Sort coins into peer groups with similar volatility, liquidity and share of up days."""
     statistics = coin_statistics(Market(spark, data_dir).candle_returns())
     profiles = checkpointed(segments.risk_profiles(statistics))
-    model = segments.fit_segments(profiles, count)
-    model.save(Warehouse(spark, target).table("risk_segment_model"))
-    return profiles.withColumn("segment", model.segment())
+    stored = Warehouse(spark, target).table("risk_segment_model")
+    if not reuse_model:
+        segments.fit_segments(profiles, count).save(stored)
+    return profiles.withColumn("segment", segments.Segmentation.load(stored).segment())
 
 
 def return_factors(
@@ -63,20 +72,28 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return garch.garch_volatility(Market(spark, data_dir).close_returns())
 
 
-def market_regimes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def market_regimes(
+    spark: SparkSession, data_dir: str, target: str | None = None, reuse_model: bool = False
+) -> DataFrame:
     """Label each coin's dates as calm or turbulent, by a model learned from all coins."""
     histories = checkpointed(regimes.signal_histories(Market(spark, data_dir).ranged_returns()))
-    model = regimes.fit_regimes(histories)
-    model.save(Warehouse(spark, target).table("regime_model"))
-    return regimes.label_regimes(histories, model)
+    stored = Warehouse(spark, target).table("regime_model")
+    if not reuse_model:
+        regimes.fit_regimes(histories).save(stored)
+    return regimes.label_regimes(histories, regimes.RegimeModel.load(stored))
 
 
 def candle_anomaly_scores(
-    spark: SparkSession, data_dir: str, target: str | None = None, limit: float = 8
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    limit: float = 8,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Score every candle by how unusual its numbers are together, and name the main cause."""
     market = Market(spark, data_dir)
     signals = checkpointed(anomalies.candle_signals(market.candle_returns(), market.coins()))
-    model = anomalies.fit_normal_behaviour(signals)
-    model.save(Warehouse(spark, target).table("anomaly_model"))
-    return anomalies.score_candles(signals, model, limit)
+    stored = Warehouse(spark, target).table("anomaly_model")
+    if not reuse_model:
+        anomalies.fit_normal_behaviour(signals).save(stored)
+    return anomalies.score_candles(signals, anomalies.NormalBehaviour.load(stored), limit)

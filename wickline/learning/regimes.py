@@ -10,7 +10,7 @@ their statistics.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,17 @@ class RegimeModel(NamedTuple):
     transitions: np.ndarray
     means: np.ndarray
 
+    @classmethod
+    def load(cls, table: StoredTable) -> Self:
+        """Read back what :meth:`save` stored."""
+        rows = sorted(table.read().collect(), key=lambda row: REGIMES.index(row.regime))
+        calm, turbulent = (row.stay_probability for row in rows)
+        return cls(
+            start=np.array([row.start_probability for row in rows]),
+            transitions=np.array([[calm, 1 - calm], [1 - turbulent, turbulent]]),
+            means=np.array([[row[f"mean_{name}"] for name in SIGNALS] for row in rows]),
+        )
+
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per regime."""
         rows = [

@@ -47,6 +47,15 @@ class Segmentation(NamedTuple):
         """The same standardisation with other centres."""
         return self._replace(centres=np.array(centres))
 
+    @classmethod
+    def load(cls, table: StoredTable) -> Self:
+        """Read back what :meth:`save` stored."""
+        wide = table.read().toPandas().pivot(index="segment", columns="feature")
+        means, deviations, centres = (
+            wide[part][list(FEATURES)].to_numpy() for part in ("mean", "deviation", "centre")
+        )
+        return cls(means[0].tolist(), deviations[0].tolist(), centres)
+
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per segment and feature."""
         rows = [

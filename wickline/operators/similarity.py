@@ -132,13 +132,14 @@ def _ring_tiles(vectors: DataFrame, threshold: float, block_size: int) -> DataFr
 
     sizes = dict(ringed.groupBy("ring").count().collect())
     rings = range(-_RINGS_PER_REACH, max(sizes, default=0) + _RINGS_PER_REACH + 1)
-    block_counts = (math.ceil(sizes.get(ring, 0) / block_size) for ring in rings)
+    block_counts = [math.ceil(sizes.get(ring, 0) / block_size) for ring in rings]
     starts = F.lit(list(accumulate(block_counts, initial=0)))
 
     def first_block(rings_ahead: int) -> Column:
         return F.get(starts, F.col("ring") + (_RINGS_PER_REACH + rings_ahead))
 
-    return ringed.withColumns(
+    # Every vector is about to be copied once per partner, so a task starts with one block's worth.
+    return ringed.repartition(sum(block_counts) or 1).withColumns(
         {
             "cell": F.lit(0),
             "block": first_block(0) + F.pmod(F.xxhash64("id"), first_block(1) - first_block(0)),

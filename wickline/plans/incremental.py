@@ -2,7 +2,8 @@
 
 Updates are merged into the candle store, and each mart then follows the keys that changed there.
 Stale and invalid updates change no key, so they cost the marts nothing. Each revision gives
-exactly the rows that a full rebuild would.
+exactly the figures that a full rebuild would. Names, tickers and ranks are those current when a
+row was last written.
 """
 
 from collections.abc import Callable, Iterable, Sequence

@@ -8,6 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         location = self._locate(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(location).toString()
@@ -19,9 +21,12 @@ class Folder:
     def names(self) -> list[str]:
         """The entries' names; none if the folder does not exist yet."""
         folder = self._locate(self.path)
-        if not self._files.exists(folder):
+        paths = self._paths_of(self._files.listStatus(folder)) if self._files.exists(folder) else []
+        if not paths:
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
+        # Fetched at once as "{a,b,c}", since a JVM call per entry would slow a long stream.
+        separator = f",{paths[0].getParent()}/"
+        return f",{self._as_text(paths)[1:-1]}".split(separator)[1:]
 
     def has_file(self, name: str) -> bool:
         """Whether the entry exists and is a file."""

@@ -102,6 +102,8 @@ class FeedQuality(StreamJob):
         return _dated(stream).select(*_DATED_POINT, "price_usd", arrival)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.report.version not in (batch_id, batch_id + 1):
+            raise ValueError(f"{self.checkpoint} does not belong to {self.report.folder.path}")
         if self.firsts.version <= batch_id:
             # Merging keeps the greatest value, which for a negated hour is the earliest.
             earliness = -time_slot("arrival_ms", HOUR_MS)
