@@ -25,6 +25,7 @@ from wickline.llm.words import binary_array, flat_bytes, text_slices
 
 _PORTION_BYTES = 4 * 2**20
 _DICTIONARY_WINDOWS = 8000
+_GAP_BYTES = 2**19
 _FOLDS = 4
 _LEAST_LIFT = 12
 _LEAST_GAINS = (1, 4, 8)
@@ -122,13 +123,13 @@ def fit(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
 
     longest_hit, least_gain = max(itertools.product(range(64), _LEAST_GAINS), key=f1)
     is_flagged = shortest[least_gain] <= longest_hit
-    background, precision = (
-        (is_toxic[part].sum() + 1) / (part.sum() + 2) for part in (~is_flagged, is_flagged)
+    missed, precision = (
+        (is_toxic[part].sum() + 0.5) / (part.sum() + 1) for part in (~is_flagged, is_flagged)
     )
+    background = min(missed, 0.5)
     return ToxicityModel(
         *_dictionaries(windows, documents, uses, is_toxic),
-        # A match in the final, larger dictionary may take a byte more to address.
-        longest_hit + 1,
+        longest_hit,
         least_gain,
         background,
         max(1 - (1 - precision) / (1 - background), 0.0),
@@ -140,14 +141,17 @@ def compressed_lengths(dictionary: bytes, windows: pa.Array) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_GREEDY,
-        min_match=7,
+        min_match=6,
         search_log=6,
         window_log=20,
-        hash_log=17,
-        chain_log=18,
+        hash_log=18,
+        chain_log=20,
         write_content_size=False,
     )
-    trained = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # Beyond a long gap, every match costs the same to address, whatever the dictionary's size.
+    trained = zstandard.ZstdCompressionDict(
+        dictionary + bytes(_GAP_BYTES), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+    )
     trained.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=trained, compression_params=settings).compress
     content, bounds = _spelled(windows)
@@ -193,13 +197,13 @@ def _dictionaries(
     offered = offered[np.lexsort((-lift[uses[offered]], documents[offered]))]
     is_best = changes(documents[offered])
     # A text's second-best window is often chance, and needs more support.
-    is_second = np.roll(is_best, 1) & (toxic[uses[offered]] > 2)
+    support = toxic[uses[offered]]
+    is_second = np.roll(is_best, 1) & (support > np.maximum(np.roll(support, 1) / 6, 2))
     chosen = np.unique(uses[offered[is_best | is_second]])
     others = np.setdiff1d(np.flatnonzero(ordinary), chosen)
 
     def content(numbers: np.ndarray, counts: np.ndarray) -> bytes:
-        # The commonest go last, where matches are cheapest.
         commonest = numbers[np.argsort(counts[numbers], kind="stable")[-_DICTIONARY_WINDOWS:]]
-        return bytes(8) + _spelled(windows.take(commonest))[0] + bytes(8)
+        return bytes(8) + _spelled(windows.take(commonest))[0]
 
     return content(chosen, toxic), content(others, ordinary)
