@@ -10,8 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 _SWEEPS = 6
-_LEARNING_RATE = 0.25
-_PRIOR_VARIANCE = 50.0
+_LEARNING_RATE = 0.4
+_PRIOR_VARIANCE = 20.0
 _LOWEST_SCORE = -40.0
 
 
@@ -83,10 +83,12 @@ class SkipChainCrf:
             return truth[:, left] @ truth[:, right].T - potential * (at_left / totals @ at_right.T)
 
         linked = np.flatnonzero(graph.has_next)
+        # Mentions get one reward for agreeing on any label, so mere repetition favours none.
+        agreement = np.trace(of_edges(self.skip, graph.earlier, graph.later, skip_ends))
         return [
             np.stack(of_weights, axis=1),
             of_edges(self.chain, linked, linked + 1, [end[:, linked] for end in chain_ends]),
-            of_edges(self.skip, graph.earlier, graph.later, skip_ends),
+            agreement * np.eye(len(self.skip)),
         ]
 
 

@@ -34,8 +34,9 @@ _PATTERNS = {
 }
 
 _PORTION_BYTES = 2**17
-_KNOWN_WORDS = 1024
-_LEAST_CONFIDENCE = 0.7
+_MOST_CUES = 1024
+_LEAST_CUE_SURPLUS = 8
+_LEAST_CONFIDENCE = 0.8
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 _OPENERS, _CLOSERS = b"\"'[<{", b"\"']>}.,;:!?"
@@ -48,8 +49,9 @@ _N_SETTINGS = 3 * (len(_ENDINGS) + 1) ** 2
 
 # Feature templates: an attribute, its number of values, and the neighbours that it is read from.
 _TEMPLATES = (
-    ("word", _KNOWN_WORDS + 1, (-2, -1, 0, 1)),
-    ("form", _N_FORMS, (-1, 0, 1)),
+    ("word", _MOST_CUES + 1, (-2, -1)),
+    ("form", _N_FORMS, (0,)),
+    ("marks", 2 ** len(_MARKS), (-1, 1)),
     ("setting", _N_SETTINGS, (0,)),
     ("pattern", len(PATTERN_KINDS) + 1, (0,)),
 )
@@ -87,17 +89,18 @@ class Tokens:
         labels[ranges(firsts, counts)] = np.repeat(spans[:, 0], counts)
         return labels
 
-    def graph(self, known_words: np.ndarray) -> TokenGraph:
-        """The features and edges, given the sorted hashes of the words that have their own."""
+    def graph(self, cues: np.ndarray) -> TokenGraph:
+        """The features and edges, given the sorted hashes of the cue words."""
         case = self._case()
-        place = np.searchsorted(known_words, self.hashes)
+        place = np.searchsorted(cues, self.hashes)
         lengths = np.searchsorted(_LENGTH_STEPS, np.arange(_LENGTH_STEPS[-1] + 1), side="right")
         length = lengths.take(self.ends - self.starts, mode="clip")
         # A line starts like a sentence. The last byte of all is a line feed too.
         before = np.where(self.data[self.starts - 1] == 10, 1, np.roll(self._ending, 1))
         attributes = {
-            "word": np.where(known_words.take(place, mode="clip") == self.hashes, place + 1, 0),
-            "form": (length * 2 ** len(_MARKS) + self._marks) * 3 + case,
+            "word": np.where(cues.take(place, mode="clip") == self.hashes, place + 1, 0),
+            "form": (length * (self._marks > 0) * 2 ** len(_MARKS) + self._marks) * 3 + case,
+            "marks": self._marks.astype(np.int64),
             "setting": (before * (len(_ENDINGS) + 1) + self._ending) * 3 + case,
             "pattern": self.labels(self.matches),
         }
@@ -147,10 +150,10 @@ class Tokens:
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The random field, and the hashes of the words that it has features for."""
+    """The random field, and the hashes of the words that it takes as cues."""
 
     crf: SkipChainCrf
-    known_words: np.ndarray
+    cues: np.ndarray
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """What ``with_pii`` describes, for texts in memory."""
@@ -175,7 +178,7 @@ class PiiModel:
 
     def _entities(self, tokens: Tokens) -> np.ndarray:
         """Label, start and end of the runs of confident labels that no pattern has touched."""
-        marginals = self.crf.marginals(tokens.graph(self.known_words))
+        marginals = self.crf.marginals(tokens.graph(self.cues))
         labels = np.zeros(len(tokens.starts), np.int64)
         label, token = np.nonzero(marginals[1:] >= _LEAST_CONFIDENCE)
         labels[token] = label + 1
@@ -206,10 +209,8 @@ def train_pii_model(examples: Sequence[Example]) -> PiiModel:
         for kind, start, end in spans
     ]
     labels = tokens.labels(np.array([*annotated, *tokens.matches], np.int64).reshape(-1, 3))
-    words, counts = np.unique(np.append(tokens.hashes[labels == 0], np.uint64(0)), return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[: min((counts > 4).sum() + 1, _KNOWN_WORDS)]
-    known_words = np.sort(words[commonest])
-    return PiiModel(fit_crf(tokens.graph(known_words), labels, _N_FEATURES, len(KINDS) + 1), known_words)
+    cues = _cue_words(tokens.hashes, labels > 0)
+    return PiiModel(fit_crf(tokens.graph(cues), labels, _N_FEATURES, len(KINDS) + 1), cues)
 
 
 def with_pii(documents: DataFrame, model: PiiModel, name: str = "pii") -> DataFrame:
@@ -227,6 +228,15 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     return documents.withColumn("text", redacted(F.col("text"), _spans_of(model)(whole_text())))
 
 
+def _cue_words(hashes: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
+    """The words that mostly stand just before an entity. Features for others would fit noise."""
+    is_before = np.roll(is_entity, -1) | np.roll(is_entity, -2)
+    words, same, counts = np.unique(hashes[~is_entity], return_inverse=True, return_counts=True)
+    surplus = 2 * np.bincount(same, is_before[~is_entity], len(words)) - counts
+    best = np.argsort(-surplus, kind="stable")[: _MOST_CUES - 1]
+    return np.union1d(words[best[surplus[best] >= _LEAST_CUE_SURPLUS]], np.uint64(0))
+
+
 def _spans_of(model: PiiModel):
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:

@@ -24,7 +24,8 @@ _PHRASES = {
         "phone: {0## ### ####}", "tel. {0###/######}",
     ],
     None: [
-        "in {N}", "near {N N}", "the {N N}", "{N}", "{N N N}", "version {#.#}", "in {19##}",
+        "in {N}", "near {N N}", "the {N N}", "{N}", "{N N N}", "{N. N}", "{N. N N}",
+        "is {N}", "version {#.#}", "in {19##}",
         "on {20##-0#-1#}", "{#,###}", "order {########}", "{###} n", "{n#n##}", "{n=#n##n}",
     ],
 }
@@ -52,7 +53,7 @@ def with_planted_entities(passage: str, seed: int) -> Example:
         }
         return re.sub(r"#|N|(?<![a-z])n(?![a-z])", lambda mark: fillers[mark[0]](), form)
 
-    for kind in ("person", None, chance.choice(list(_PHRASES))):
+    for kind in ("person", None, None, chance.choice(list(_PHRASES))):
         cue, form, tail = _CUE_OR_ENTITY.fullmatch(chance.choice(_PHRASES[kind])).groups()
         entity = fill(form)
         planted = [[(cue, None), (entity, kind), (fill(tail) or chance.choice(["", ".", ","]), None)]]
