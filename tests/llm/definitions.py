@@ -1,0 +1,10 @@
+"""Running the SQL definitions of the corpus queries."""
+
+import duckdb
+import pyarrow.parquet as pq
+
+
+def run_definition(statement, data_dir, table):
+    with duckdb.connect() as connection:
+        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        return sorted(connection.execute(statement).fetchall())
