@@ -10,8 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 _SWEEPS = 6
-_LEARNING_RATE = 0.4
-_PRIOR_VARIANCE = 20.0
+_LEARNING_RATE = 0.7
+_PRIOR_VARIANCE = 200.0
 _LOWEST_SCORE = -40.0
 
 

@@ -24,11 +24,12 @@ _PHRASES = {
         "phone: {0## ### ####}", "tel. {0###/######}",
     ],
     None: [
-        "in {N}", "near {N N}", "the {N N}", "{N}", "{N N N}", "{N. N}", "{N. N N}",
-        "is {N}", "version {#.#}", "in {19##}",
+        "in {N}", "near {N N}", "the {N N}", "{N}", "{N N N N N}", "{N. N}", "{N. N N}",
+        "{N, N, N, N, N}", "is {N}", "version {#.#}", "in {19##}",
         "on {20##-0#-1#}", "{#,###}", "order {########}", "{###} n", "{n#n##}", "{n=#n##n}",
     ],
 }
+_ENDINGS = ("", "", ".", ",")
 _CUE_OR_ENTITY = re.compile(r"(.*)\{(.*)\}(.*)")
 
 
@@ -40,34 +41,36 @@ class Example(NamedTuple):
 
 
 def with_planted_entities(passage: str, seed: int) -> Example:
-    """The passage with a few phrases put between its words."""
+    """The passage with a few phrases put ahead of lower-case words, never two side by side."""
     chance = random.Random(seed)
-    parts: list[list[tuple[str, str | None]]] = [[(word, None)] for word in passage.split(" ")]
-    stock = [word for word in re.findall(r"[a-z]{5,}", passage)] or [f"{'x' * (5 + seed % 5)}"]
+    stock = re.findall(r"[a-z]{5,}", passage) or ["sample", "example"]
+    fillers = {
+        "#": lambda: str(chance.randrange(10)),
+        "n": lambda: chance.choice(stock),
+        "N": lambda: chance.choice(stock)[:5].title() + "".join(chance.choices("aeiknorz", k=3)),
+    }
 
     def fill(form: str) -> str:
-        fillers = {
-            "#": lambda: str(chance.randrange(10)),
-            "n": lambda: chance.choice(stock),
-            "N": lambda: (chance.choice(stock)[: chance.randint(2, 9)] + chance.choice("aekz")).title(),
-        }
         return re.sub(r"#|N|(?<![a-z])n(?![a-z])", lambda mark: fillers[mark[0]](), form)
 
+    phrases = []
     for kind in ("person", None, None, chance.choice(list(_PHRASES))):
         cue, form, tail = _CUE_OR_ENTITY.fullmatch(chance.choice(_PHRASES[kind])).groups()
         entity = fill(form)
-        planted = [[(cue, None), (entity, kind), (fill(tail) or chance.choice(["", ".", ","]), None)]]
-        if "N" in form:
-            word = chance.choice(entity.split())
-            planted += [[(word, kind), (chance.choice(["", "", ".", ","]), None)]] * chance.randrange(4)
-        for phrase in planted:
-            parts.insert(chance.randint(0, len(parts)), phrase)
+        phrases.append((cue, entity, kind, fill(tail) or chance.choice(_ENDINGS)))
+        for _ in range(chance.randrange(4) if "N" in form else 0):
+            phrases.append(("", entity.split()[-1], kind, chance.choice(_ENDINGS)))
 
+    words = passage.split(" ")
+    words += chance.choices(stock, k=max(len(phrases) - sum(map(str.islower, words)), 0))
+    gaps = [place for place, word in enumerate(words) if word.islower()]
+    planted = dict(zip(chance.sample(gaps, len(phrases)), phrases))
     text, spans = "", []
-    for phrase in parts:
-        for piece, kind in phrase:
+    for place, word in enumerate(words):
+        if place in planted:
+            cue, entity, kind, tail = planted[place]
             if kind:
-                spans.append((kind, len(text), len(text) + len(piece)))
-            text += piece
-        text += " "
+                spans.append((kind, len(text + cue), len(text + cue + entity)))
+            text += f"{cue}{entity}{tail} "
+        text += f"{word} "
     return Example(text, spans)
