@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import unit_return_vectors
-from tests.support import assert_same, candle, coin, day, rows, run_sql, series, write_tables
+from tests.support import assert_same, candle, coin, day, rows, run_sql, series, table, write_tables
 from wickline.defaults import TRAINING_END
-from wickline.learning import forecasts, queries, segments
+from wickline.learning import anomalies, forecasts, queries, regimes, segments
 from wickline.models import marts, staging
 from wickline.models.returns import ranged_returns
 from wickline.models.sql import COIN_SUMMARY_MART, KNOWN_RETURNS, PRICE_VOLATILITY_MART
+from wickline.session import checkpointed
 from wickline.sources.tables import read_table
 
 KEY = ["coin_id", "date"]
@@ -58,6 +59,18 @@ def test_the_volatility_forecast_beats_a_plain_regression(spark, small_dir, ware
     assert len(stored.weights) == 8
 
 
+@pytest.mark.parametrize("examples", [0, 1, 4])
+def test_any_examples_are_fitted_and_none_are_owned_up_to(spark, warehouse, examples):
+    candles = table(spark, "historical_prices", series("a", [10 + n * n % 7 for n in range(30)]))
+    volatility = marts.rolling_volatility(ranged_returns(candles))
+    forecasts.forecast_volatility(volatility, day(9 + examples)).publish(warehouse, "few")
+    model = forecasts.LinearScore.load(warehouse.table("few_model"))
+    reported = warehouse.table("few_evaluation").read().first()
+    assert reported.training_examples == examples
+    assert model.is_fitted == (len(model.weights) == 8) == (examples > 0)
+    assert (reported.baseline_error is None) == (examples == 0)
+
+
 def test_the_direction_forecast_beats_the_last_direction_alone(spark, small_dir, warehouse):
     examples = with_outcome(KNOWN_RETURNS, small_dir, "is_up_day", 1)
     examples["state"] = examples.is_up_day.astype(str)
@@ -198,6 +211,23 @@ def test_planted_regimes_are_recovered_for_coins_of_any_scale(spark, tmp_path, w
     assert all(regime.stay_probability > 0.9 for regime in model)
 
 
+def test_a_slow_regime_fit_runs_to_its_tolerance(spark):
+    candles = simulated_coin(np.random.default_rng(0), "steady", [0.02] * 300)
+    returns = ranged_returns(table(spark, "historical_prices", candles))
+    model = regimes.fit_regimes(checkpointed(regimes.signal_histories(returns)), tolerance=1e-8)
+    assert model.passes > 30
+    assert abs(model.final_gain) < 1e-8
+
+
+@pytest.mark.parametrize("volumes", [[], [1e9] * 4 + [1e4, 1]])
+def test_few_candles_are_fitted_and_tiny_volumes_stay_apart(spark, volumes):
+    candles = [candle("a", n, 1, volume_usd=volume) for n, volume in enumerate(volumes)]
+    returns = ranged_returns(table(spark, "historical_prices", candles))
+    signals = checkpointed(anomalies.candle_signals(returns, table(spark, "coin_metadata", [])))
+    assert len(set(rows(signals, "volume_level"))) == len(set(volumes))
+    assert bool(anomalies.fit_normal_behaviour(signals).ordinary_candles) == bool(volumes)
+
+
 def test_planted_anomalies_score_highest_and_are_explained(spark, tmp_path):
     draw = np.random.default_rng(1)
     market = {f"c{n}": simulated_coin(draw, f"c{n}", [0.02 + n / 500] * 80) for n in range(20)}

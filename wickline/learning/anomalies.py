@@ -6,7 +6,6 @@ from that bulk. A large move with a wide range and heavy trading is ordinary; th
 neither is not, although no single number is out of bounds.
 """
 
-import math
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -42,15 +41,20 @@ _MIN_USUAL_RANGE = 1e-3
 # The share of its usual range by which a close may overshoot before that becomes notable.
 _RANGE_TOLERANCE = 0.1
 
-# A volume of zero counts as a thousandth of the usual one, not as infinitely less.
-_LOWEST_VOLUME = math.log(1e-3)
+# Beyond about this many e-folds below the usual volume, further ones count for less and less.
+_VOLUME_SCALE = 4.0
 
 
 class NormalBehaviour(NamedTuple):
-    """The mean and covariance of the signals over ordinary candles."""
+    """The mean and covariance of the signals over ordinary candles.
+
+    They were fitted to ``ordinary_candles`` in ``passes``. With no such candle, they are a guess.
+    """
 
     mean: np.ndarray
     covariance: np.ndarray
+    ordinary_candles: int = 0
+    passes: int = 0
 
     def contributions(self) -> Column:
         """Each signal's share of the squared distance; a missing signal counts as ordinary."""
@@ -66,13 +70,14 @@ class NormalBehaviour(NamedTuple):
     def load(cls, table: StoredTable) -> Self:
         """Read back what :meth:`save` stored."""
         rows = sorted(table.read().collect(), key=lambda row: SIGNALS.index(row.signal))
-        _, means, covariances = zip(*rows)
-        return cls(np.array(means), np.array(covariances))
+        means, covariances = (np.array([row[of] for row in rows]) for of in ("mean", "covariances"))
+        return cls(means, covariances, rows[0].ordinary_candles, rows[0].passes)
 
     def save(self, table: StoredTable) -> None:
         """Replace the stored model with one row per signal."""
+        fit = {"ordinary_candles": self.ordinary_candles, "passes": self.passes}
         rows = [
-            {"signal": name, "mean": mean, "covariances": row}
+            {"signal": name, "mean": mean, "covariances": row, **fit}
             for name, mean, row in zip(SIGNALS, self.mean.tolist(), self.covariance.tolist())
         ]
         table.replace(small_table(table.spark, rows))
@@ -100,7 +105,7 @@ def candle_signals(returns: DataFrame, coins: DataFrame) -> DataFrame:
     values = (
         *(F.log1p(F.col(name) / scale) for name in ("move", "gap", "width")),
         F.log1p(F.col("beyond") / (scale * _RANGE_TOLERANCE)),
-        F.when(volume_level < _LOWEST_VOLUME, _LOWEST_VOLUME).otherwise(volume_level),
+        F.greatest(volume_level, F.asinh(volume_level / _VOLUME_SCALE) * _VOLUME_SCALE),
         F.col("supply") - F.col("usual_supply"),
         F.col("turnover") - F.col("peers"),
     )
@@ -109,27 +114,33 @@ def candle_signals(returns: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
-def fit_normal_behaviour(signals: DataFrame, passes: int = 2) -> NormalBehaviour:
+def fit_normal_behaviour(signals: DataFrame, tolerance: float = 1e-3) -> NormalBehaviour:
     """Estimate the signals' joint spread without letting the anomalies widen it.
 
     The first guess uses quartiles alone. Each pass then refits on the candles that the guess
-    before it found ordinary. ``signals`` is read once per pass, so it should be checkpointed.
+    before it found ordinary, until an estimate recurs to within ``tolerance``. ``signals`` is read
+    once per pass, so it should be checkpointed.
     """
     found = signals.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in SIGNALS))
     lower, median, upper = np.array([quartiles or [0.0] * 3 for quartiles in found.first()]).T
     floor = np.eye(len(SIGNALS)) * _MIN_DEVIATION**2
     model = NormalBehaviour(median, np.diag(((upper - lower) / 1.349) ** 2) + floor)
 
-    for _ in range(passes):
+    estimates = []
+    while True:
         bulk = _with_distance(signals, model).where(F.col("anomaly_score") <= _BULK_DISTANCE)
         filled = (F.coalesce(name, F.lit(mean)) for name, mean in zip(SIGNALS, model.mean.tolist()))
         moments = gram_matrix(bulk, F.array(*filled, F.lit(1.0)), len(SIGNALS) + 1)
-        count = moments[-1, -1]
-        if count <= len(SIGNALS):
-            break
+        count = int(moments[-1, -1])
+        if not count:
+            return model
         mean = moments[-1, :-1] / count
-        model = NormalBehaviour(mean, moments[:-1, :-1] / count - np.outer(mean, mean) + floor)
-    return model
+        covariance = moments[:-1, :-1] / count - np.outer(mean, mean) + floor
+        model = NormalBehaviour(mean, covariance, count, model.passes + 1)
+        estimate = np.vstack([mean, covariance])
+        if any(np.abs(estimate - earlier).max() <= tolerance for earlier in estimates):
+            return model
+        estimates.append(estimate)
 
 
 def score_candles(signals: DataFrame, model: NormalBehaviour, limit: float = 8) -> DataFrame:

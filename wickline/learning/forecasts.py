@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from wickline.functions.columns import ColumnOrName
 from wickline.functions.numeric import finite
 from wickline.models.marts import LONG_WINDOW, SHORT_WINDOW
 from wickline.models.returns import having_returns
+from wickline.operators.matrices import gram_matrix
 from wickline.operators.windows import coin_history, last_rows
 from wickline.schemas import CANDLE_KEY
 from wickline.session import checkpointed, run_together, small_table
@@ -35,10 +37,14 @@ _SHRINKAGE = 20
 
 
 class LinearScore(NamedTuple):
-    """A fitted weighted sum of named columns, stored as one row per term."""
+    """A weighted sum of named columns, stored as one row per term.
+
+    Where there was no example to learn from, it is a rule of thumb and ``is_fitted`` is false.
+    """
 
     intercept: float
     weights: dict[str, float]
+    is_fitted: bool = True
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], **options) -> Self:
@@ -50,13 +56,17 @@ class LinearScore(NamedTuple):
     @classmethod
     def load(cls, table: StoredTable) -> Self:
         """Read back what :meth:`save` stored."""
-        weights = dict(table.read().select("term", "weight").collect())
-        return cls(weights.pop("intercept"), weights)
+        rows = table.read().collect()
+        weights = {row.term: row.weight for row in rows}
+        return cls(weights.pop("intercept"), weights, rows[0].is_fitted)
 
     def save(self, table: StoredTable) -> None:
         """Replace the stored model."""
         terms = {"intercept": self.intercept, **self.weights}
-        rows = [{"term": term, "weight": weight} for term, weight in terms.items()]
+        rows = [
+            {"term": term, "weight": weight, "is_fitted": self.is_fitted}
+            for term, weight in terms.items()
+        ]
         table.replace(small_table(table.spark, rows))
 
     def column(self) -> Column:
@@ -113,15 +123,12 @@ def forecast_volatility(volatility: DataFrame, training_end: date) -> Forecast:
     )
 
     training = _training_examples(examples, training_end)
-    count = training.count()
-    if count > len(features):
-        model, baseline = run_together(
-            examples.sparkSession,
-            lambda: LinearScore.fit(training, features, regParam=1 / count),
-            lambda: LinearScore.fit(training, list(basics)),
-        )
-    else:
-        model = baseline = LinearScore(0.0, {"log_long_volatility": 1.0})
+    moments = gram_matrix(training, F.array(*features, "label", F.lit(1.0)), len(features) + 2)
+    count = int(moments[-1, -1])
+    model = baseline = LinearScore(0.0, {"log_long_volatility": 1.0}, is_fitted=False)
+    if count:
+        model = _least_squares(moments, features, penalty=1)
+        baseline = _least_squares(moments, list(basics), penalty=1e-9 * count)
 
     held_out = examples.where(F.col("date") > training_end)
     predicted = _clamped(model.column(), 0.0, 700.0)
@@ -166,7 +173,7 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
     training = _training_examples(examples, training_end)
     tallies = [F.array(F.sum(name), F.sum(F.col(name) * F.col("label"))) for name in states]
     count, *by_state = training.agg(F.count("*"), *tallies).first()
-    model = baseline = LinearScore(0.0, {})
+    model = baseline = LinearScore(0.0, {}, is_fitted=False)
     if count:
         odds = [(rises + 1) / (seen - rises + 1) for seen, rises in by_state]
         baseline = LinearScore(0.0, dict(zip(states, map(math.log, odds))))
@@ -190,6 +197,15 @@ def forecast_direction(returns: DataFrame, training_end: date) -> Forecast:
     return Forecast(model, predictions, _evaluation(held_out, "log_loss", count, *losses))
 
 
+def _least_squares(moments: np.ndarray, features: Sequence[str], penalty: float) -> LinearScore:
+    """Regress the label on the leading features, given the products of features, label and 1."""
+    means, used = moments[-1, :-1] / moments[-1, -1], len(features)
+    scatter = moments[:-1, :-1] - moments[-1, -1] * np.outer(means, means)
+    weights = np.linalg.solve(scatter[:used, :used] + penalty * np.eye(used), scatter[:used, -1])
+    intercept = means[-1] - means[:used] @ weights
+    return LinearScore(float(intercept), dict(zip(features, weights.tolist())))
+
+
 def _log_size(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(finite(value), F.lit(0.0)))
 
@@ -210,5 +226,5 @@ def _evaluation(
         F.lit(trained_on).cast("long").alias("training_examples"),
         F.count("label").alias("held_out_examples"),
         F.avg(error).alias("model_error"),
-        F.avg(baseline_error).alias("baseline_error"),
+        F.when(F.lit(trained_on > 0), F.avg(baseline_error)).alias("baseline_error"),
     )

@@ -4,9 +4,10 @@ A candle shows two sizes: its return, and its wicks, the part of its range outsi
 The whole range would only repeat the return, and turn every big day into a regime of its own.
 Both are relative to what is usual for the coin, so turbulent means "rough for this coin".
 
-Each size follows a gamma distribution whose mean depends on the regime. The model is fitted by
-the Baum-Welch algorithm: tasks run each coin's forward and backward passes, and Spark adds up
-their statistics.
+Each size follows a gamma distribution whose rate varies from day to day around a level set by the
+regime. That gives it a heavy tail, so a misplaced decimal point weighs no more than one big day.
+The model is fitted by the Baum-Welch algorithm: tasks run each coin's forward and backward passes,
+and Spark adds up their statistics.
 """
 
 from collections.abc import Iterator
@@ -30,16 +31,21 @@ SIGNALS = ("move", "wicks")
 # The gamma shapes closest to the size of one normal step, and to the sum of two such sizes.
 SHAPES = np.array([1.35, 2.7])
 
-# Sizes are capped at this multiple of the usual, so a misplaced decimal point is just a big day.
-_MAX_SIZE = 8.0
+# The gamma shape of the daily rate. The smaller it is, the heavier the tail of the sizes.
+_TAIL_SHAPE = 8.0
 
 
 class RegimeModel(NamedTuple):
-    """Rows are regimes. Columns are the next regime in ``transitions``, signals in ``means``."""
+    """Rows are regimes. Columns are the next regime in ``transitions``, signals in ``means``.
+
+    The fit took ``passes``, none if there were no candles, and the last gained ``final_gain``.
+    """
 
     start: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
+    passes: int = 0
+    final_gain: float = 0.0
 
     @classmethod
     def load(cls, table: StoredTable) -> Self:
@@ -50,6 +56,8 @@ class RegimeModel(NamedTuple):
             start=np.array([row.start_probability for row in rows]),
             transitions=np.array([[calm, 1 - calm], [1 - turbulent, turbulent]]),
             means=np.array([[row[f"mean_{name}"] for name in SIGNALS] for row in rows]),
+            passes=rows[0].passes,
+            final_gain=rows[0].final_gain,
         )
 
     def save(self, table: StoredTable) -> None:
@@ -60,6 +68,8 @@ class RegimeModel(NamedTuple):
                 "start_probability": self.start[state],
                 "stay_probability": self.transitions[state, state],
                 **{f"mean_{name}": mean for name, mean in zip(SIGNALS, self.means[state])},
+                "passes": self.passes,
+                "final_gain": self.final_gain,
             }
             for state, regime in enumerate(REGIMES)
         ]
@@ -99,28 +109,26 @@ def signal_histories(returns: DataFrame) -> DataFrame:
     for name in SIGNALS:
         size = F.col(name)
         ratio = size / F.median(F.when(size > 0, size)).over(Window.partitionBy("coin_id"))
-        relative[name] = F.when(ratio > _MAX_SIZE, _MAX_SIZE).otherwise(ratio)
+        relative[name] = finite(ratio)
     return pack_histories(sizes.withColumns(relative), *SIGNALS)
 
 
-def fit_regimes(histories: DataFrame, tolerance: float = 1e-4, max_passes: int = 30) -> RegimeModel:
-    """Improve the model until the log likelihood per candle gains less than ``tolerance``.
+def fit_regimes(histories: DataFrame, tolerance: float = 1e-4) -> RegimeModel:
+    """Improve the model until the log likelihood per candle moves by less than ``tolerance``.
 
     ``histories`` is read once per pass, so it should be checkpointed.
     """
-    model, reached = _FIRST_GUESS, -np.inf
-    for _ in range(max_passes):
+    model, reached, gain, passes = _FIRST_GUESS, -np.inf, np.inf, 0
+    while abs(gain) >= tolerance:
         totals = _expected_totals(histories, model)
         if not totals:
-            break
-        model = _most_likely_model(totals)
+            return model
         likelihood = totals["log_likelihood"].item() / totals["candles"].item()
-        if likelihood - reached < tolerance:
-            break
-        reached = likelihood
+        model, passes = _most_likely_model(totals), passes + 1
+        gain, reached = likelihood - reached, likelihood
     calm_first = np.argsort(model.means.sum(axis=1))
-    start, transitions, means = (part[calm_first] for part in model)
-    return RegimeModel(start, transitions[:, calm_first], means)
+    start, transitions, means = (part[calm_first] for part in model[:3])
+    return RegimeModel(start, transitions[:, calm_first], means, passes, gain)
 
 
 def label_regimes(histories: DataFrame, model: RegimeModel) -> DataFrame:
@@ -154,7 +162,8 @@ def _infer(batch: Ragged, signals: np.ndarray, model: RegimeModel) -> _Beliefs:
 
     Factors of the density that are the same in every regime are left out.
     """
-    misfit = SHAPES * (np.log(model.means) + signals[:, None] / model.means)
+    excess = np.log1p(signals[:, None] * (SHAPES / _TAIL_SHAPE / model.means))
+    misfit = SHAPES * np.log(model.means) + (SHAPES + _TAIL_SHAPE) * excess
     log_density = -np.nansum(misfit, axis=2)
     peak = log_density.max(axis=1, keepdims=True)
     density = np.exp(log_density - peak)
@@ -181,14 +190,15 @@ def _expected_totals(histories: DataFrame, model: RegimeModel) -> dict[str, np.n
         for coins in batches:
             batch, signals = _signal_matrix(*(coins[name] for name in SIGNALS))
             beliefs = _infer(batch, signals, model)
-            shares = beliefs.overall.T
+            shares, sizes = beliefs.overall.T, np.nan_to_num(signals)
+            rates = (SHAPES + _TAIL_SHAPE) / (_TAIL_SHAPE + sizes * (SHAPES / model.means[:, None]))
             totals = {
                 "candles": len(signals),
                 "log_likelihood": beliefs.log_likelihood,
                 "starts": shares[:, batch.starts].sum(axis=1),
                 "switches": beliefs.switches,
                 "weights": shares @ ~np.isnan(signals),
-                "sums": shares @ np.nan_to_num(signals),
+                "sums": (shares[:, :, None] * rates * sizes).sum(axis=1),
             }
             cells = [
                 (name, cell, float(value))

@@ -1,6 +1,5 @@
 """Peer groups of coins by volatility, liquidity and share of up days, found by k-means."""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -13,8 +12,6 @@ from wickline.operators.ranking import with_position
 from wickline.session import small_table
 from wickline.sources.stored import StoredTable
 
-log = logging.getLogger(__name__)
-
 FEATURES = ("log_volatility", "log_volume", "up_share")
 
 
@@ -79,10 +76,8 @@ def risk_profiles(summary: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(
-    profiles: DataFrame, count: int = 5, settled_share: float = 0.985, max_passes: int = 200
-) -> Segmentation:
-    """Run Lloyd's algorithm until ``settled_share`` of the coins keep their segment.
+def fit_segments(profiles: DataFrame, count: int = 5, tolerance: float = 1e-3) -> Segmentation:
+    """Run Lloyd's algorithm until no centre moves by more than ``tolerance`` deviations.
 
     It starts from equally large bands of volatility, which Spark ML's k-means cannot be given.
     The result is therefore repeatable, and at least as tight as simply banding by volatility.
@@ -101,21 +96,15 @@ def fit_segments(
         return model
 
     model = model.moved_to([row.middle for row in bands])
-    previous, previous_segment = model, F.lit(0)
-    for _ in range(max_passes):
-        segment = model.segment()
-        labelled = profiles.withColumns({"segment": segment, "kept": segment == previous_segment})
-        tallies = F.count("*").alias("coins"), F.count_if("kept").alias("kept")
-        found = sorted(labelled.groupBy("segment").agg(middle, *tallies).collect())
+    while True:
+        found = sorted(profiles.groupBy(model.segment()).agg(middle).collect())
         moved = model.moved_to([row.middle for row in found])
         if len(found) < count and (outlier := _farthest_point(profiles, moved)):
-            model, previous_segment = moved.moved_to([*moved.centres, outlier]), F.lit(0)
-        elif sum(row.kept for row in found) >= settled_share * sum(row.coins for row in found):
-            return previous
-        else:
-            model, previous, previous_segment = moved, model, segment
-    log.warning("Segments had not settled after %d passes", max_passes)
-    return model
+            moved = moved.moved_to([*moved.centres, outlier])
+        elif len(found) == len(model.centres):
+            if np.abs(moved.centres - model.centres).max() <= tolerance:
+                return moved
+        model = moved
 
 
 def _farthest_point(profiles: DataFrame, model: Segmentation) -> list[float] | None:
