@@ -27,7 +27,6 @@ _PRODUCTS_PER_SLAB = 2**21
 
 _RINGS_PER_REACH = 4
 _BUCKET_SIZE = 256
-_MAX_SIGNATURE_BITS = 30
 
 
 def linked_groups(vectors: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -74,7 +73,7 @@ def likely_close_pairs(
     """
     vectors = checkpointed(vectors)
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    bits = min(max(math.ceil(math.log2(max(count, 1) / _BUCKET_SIZE)), 2), _MAX_SIGNATURE_BITS)
+    bits = max(math.ceil(math.log2(max(count, 1) / _BUCKET_SIZE)), 2)
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     draws = math.ceil(math.log(miss_rate) / math.log1p(-min(collision, 1 - miss_rate)))
     planes = np.random.default_rng(seed).standard_normal((draws, width or 1, bits))

@@ -44,25 +44,15 @@ def with_rolling_moments(
 ) -> DataFrame:
     """Add ``mean_<n>`` and ``deviation_<n>``, in ticks, of the last ``n`` four-place percentages.
 
-    Only a series' leading rows may be null. Ticks are whole numbers, so their sums and sums of
-    squares are exact, and they slide at half the cost of ``stddev_samp``.
+    The deviation is built from differences to the running mean, so it keeps its digits where
+    large values lie close together.
     """
-    ticks = to_ticks(percent)
-    sums = {"seen": F.count(percent).over(order.rowsBetween(Window.unboundedPreceding, 0))}
-    moments = {}
-    for length in lengths:
-        frame = order.rowsBetween(1 - length, Window.currentRow)
-        sums[f"total_{length}"] = F.sum("ticks").over(frame)
-        sums[f"squares_{length}"] = F.sum("square").over(frame)
-        count = F.least("seen", F.lit(length))
-        total, squares = F.col(f"total_{length}"), count * F.col(f"squares_{length}")
-        spread = squares - total * total
-        # Once returns run to thousands of percent, the last digit of the sums is only noise.
-        spread = F.when(spread > squares * 1e-15, spread).otherwise(0.0)
-        moments[f"mean_{length}"] = F.try_divide(total, count)
-        moments[f"deviation_{length}"] = F.sqrt(F.try_divide(spread, count * (count - 1)))
-    summed = rows.withColumns({"ticks": ticks, "square": ticks * ticks}).withColumns(sums)
-    return summed.withColumns(moments).drop("ticks", "square", *sums)
+    moments = {
+        f"{name}_{length}": measure("ticks").over(order.rowsBetween(1 - length, Window.currentRow))
+        for length in lengths
+        for name, measure in (("mean", F.avg), ("deviation", F.stddev_samp))
+    }
+    return rows.withColumn("ticks", to_ticks(percent)).withColumns(moments).drop("ticks")
 
 
 def with_runs(rows: DataFrame, column: str) -> DataFrame:
