@@ -176,17 +176,18 @@ def range_volatility(candles: DataFrame, length: int = 30) -> DataFrame:
     return means.withColumns(volatilities).drop("range", "body")
 
 
-def depeg_episodes(closes: DataFrame, limit_pct: float = 1, min_candles: int = 20) -> DataFrame:
+def depeg_episodes(closes: DataFrame, limit_pct: float = 1, peg_candles: int = 7) -> DataFrame:
     """Stretches in which a dollar-pegged coin closed more than ``limit_pct`` away from a dollar.
 
-    A coin counts as pegged if it has ``min_candles`` closes and most are within half that limit.
+    A coin counts as pegged for good once ``peg_candles`` closes in a row were within half that
+    limit, so nothing that happens later, a lasting collapse least of all, takes an episode away.
     """
-    coin = Window.partitionBy("coin_id")
     distance = F.abs("deviation")
-    near_share = F.avg((distance <= limit_pct / 2).cast("int")).over(coin)
+    near = F.count_if(distance <= limit_pct / 2).over(last_rows(peg_candles))
     pegged = (
         closes.withColumn("deviation", rounded_change("close_usd", F.lit(1.0)))
-        .withColumn("is_pegged", (near_share > 0.5) & (F.count("*").over(coin) >= min_candles))
+        .withColumn("holds_peg", near == peg_candles)
+        .withColumn("is_pegged", F.bool_or("holds_peg").over(history_so_far()))
         .where("is_pegged")
         .withColumn("is_off", distance > limit_pct)
     )

@@ -458,11 +458,14 @@ DEPEG_EPISODES = f"""
 WITH deviations AS (
     SELECT coin_id, date, {rounded("(close_usd - 1) * 100")} AS deviation FROM ({CURRENT_CANDLES})
 ), pegged AS (
-    SELECT coin_id, max(date) AS latest FROM deviations GROUP BY coin_id
-    HAVING count(*) >= 20 AND 2 * count(*) FILTER (abs(deviation) <= 0.5) > count(*)
+    SELECT coin_id, min(date) FILTER (near = 7) AS since, max(date) AS latest
+    FROM (
+        SELECT *, count(*) FILTER (abs(deviation) <= 0.5) OVER ({BY_DATE} ROWS 6 PRECEDING) AS near
+        FROM deviations
+    ) GROUP BY coin_id
 ), numbered AS (
     SELECT *, count(*) FILTER (abs(deviation) <= 1) OVER ({BY_DATE}) AS episode
-    FROM deviations JOIN pegged USING (coin_id)
+    FROM deviations JOIN pegged USING (coin_id) WHERE date >= since
 )
 SELECT coin_id, min(date) AS start_date, max(date) AS end_date, count(*) AS candles,
     first(deviation ORDER BY abs(deviation) DESC, date) AS worst_deviation_pct,

@@ -1,10 +1,19 @@
 """Audits of what the market-data service delivered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import percent_change
-from wickline.functions.time import HOUR_MS, seconds_between, time_slot, utc_date
+from wickline.functions.time import (
+    HOUR_MS,
+    SECOND_MS,
+    seconds_between,
+    time_slot,
+    to_epoch_ms,
+    utc_date,
+)
 from wickline.models.staging import latest_deliveries
 from wickline.schemas import CANDLE_KEY, CANDLE_PRICES
 from wickline.sources.responses import CHART, COIN, OHLC
@@ -27,25 +36,62 @@ def response_outcomes(parsed: DataFrame) -> DataFrame:
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """How each day's request for a coin and endpoint fared, and what rate limiting cost it.
 
-    ``outcome`` is ``first_try`` or ``after_retry`` if an answer came. Otherwise it tells how the
-    last attempt ended, ``rate_limited`` or ``http_error``. No payload is read.
+    An attempt within an hour of a status 429 is its retry. ``waited_seconds`` adds up those waits,
+    and a chain of retries counts for the day of its first attempt. ``outcome`` is ``first_try`` or
+    ``after_retry`` if an answer came. Otherwise it tells how the last attempt ended,
+    ``rate_limited`` or ``http_error``. No payload is read.
     """
-    status = F.col("http_status")
+    request = ("coin_id", "endpoint")
+    is_limited = F.col("http_status") == 429
     attempt = F.struct("fetched_at", "response_id", "http_status")
-    first, last = F.min(attempt), F.max(attempt)
-    answered_at = F.min(F.when(status == 200, F.col("fetched_at")))
+    attempts = responses.select(
+        *request,
+        time_slot(to_epoch_ms("fetched_at"), HOUR_MS).alias("hour"),
+        attempt.alias("first"),
+        attempt.alias("last"),
+        F.lit(1).alias("attempts"),
+        is_limited.cast("int").alias("rate_limited"),
+        (F.col("http_status") == 200).alias("is_answered"),
+        F.lit(0).alias("waited"),
+    )
+    # A busy request's attempts are first reduced to two spans an hour: up to where a chain from
+    # the hour before would end, and the rest.
+    hourly = _with_waits(attempts, [*request, "hour"]).withColumn("is_leading", F.col("chain") == 1)
+    spans = _with_waits(_summed_up(hourly, *request, "hour", "is_leading"), request)
     outcome = (
-        F.when(first["http_status"] == 200, "first_try")
-        .when(answered_at.isNotNull(), "after_retry")
-        .when(last["http_status"] == 429, "rate_limited")
+        F.when(F.col("first.http_status") == 200, "first_try")
+        .when(F.col("is_answered"), "after_retry")
+        .when(F.col("last.http_status") == 429, "rate_limited")
         .otherwise("http_error")
     )
-    day = F.col("fetched_at").cast("date").alias("date")
-    return responses.groupBy("coin_id", "endpoint", day).agg(
-        F.count("*").alias("attempts"),
-        F.count_if(status == 429).alias("rate_limited"),
-        seconds_between(first["fetched_at"], answered_at).cast("double").alias("waited_seconds"),
-        outcome.alias("outcome"),
+    waited = F.col("waited").cast("double").alias("waited_seconds")
+    return _summed_up(spans, *request, "date").select(
+        *request, "date", "attempts", "rate_limited", waited, outcome.alias("outcome")
+    )
+
+
+def _with_waits(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the wait before each span that is a retry, its ``chain`` number and that chain's date."""
+    order = Window.partitionBy(*key).orderBy("first")
+    previous = F.lag("last").over(order)
+    gap = seconds_between(previous["fetched_at"], "first.fetched_at")
+    is_retry = (previous["http_status"] == 429) & (gap <= HOUR_MS // SECOND_MS)
+    starts_chain = F.col("wait").isNull()
+    return spans.withColumn("wait", F.when(is_retry, gap)).withColumns(
+        {
+            "waited": F.col("waited") + F.coalesce("wait", F.lit(0)),
+            "chain": F.count_if(starts_chain).over(order),
+            "date": F.max(F.when(starts_chain, F.col("first.fetched_at").cast("date"))).over(order),
+        }
+    )
+
+
+def _summed_up(spans: DataFrame, *key: str) -> DataFrame:
+    return spans.groupBy(*key).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.bool_or("is_answered").alias("is_answered"),
+        *(F.sum(name).alias(name) for name in ("attempts", "rate_limited", "waited")),
     )
 
 

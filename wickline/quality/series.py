@@ -63,38 +63,52 @@ def return_outliers(returns: DataFrame, limit: float = 3.5, min_returns: int = 1
     return scored.where(is_outlier).drop("returns")
 
 
-def supply_jumps(candles: DataFrame, limit_pct: float = 5) -> DataFrame:
-    """Candles at which the supply that market cap and close imply moves by ``limit_pct`` or more.
+def supply_jumps(candles: DataFrame, limit_pct: float = 5, witnesses: int = 5) -> DataFrame:
+    """Candles at which the supply that market cap and close imply is off by ``limit_pct`` or more.
 
-    A real price move carries the cap along, so it never shows here. ``kind`` is ``spike`` where
-    the next candle undoes the jump, the mark of one bad number, and ``rebound`` for that next
-    candle. A ``shift`` lasts, as a mint or burn would; a coin's last candle is ``unconfirmed``.
+    A real price move carries the cap along, so it never shows here. A ``spike`` stands out from the
+    median of the ``witnesses`` on both sides, the mark of a bad number, and a ``rebound`` returns
+    from spikes to the earlier supply. Any other jump is a ``shift`` that lasts, as a mint or burn
+    would, or ``unconfirmed`` if a single candle at either end of the history is all that shows it.
     """
 
-    def differs(one: str, other: str) -> Column:
-        return F.abs(rounded_change(one, other)) >= limit_pct
+    def differs(other: str) -> Column:
+        return F.abs(rounded_change("supply", other)) >= limit_pct
 
-    history = coin_history()
+    def median(name: str) -> Column:
+        ordered, count = F.sort_array(name), F.size(name)
+        return sum(F.get(ordered, F.shiftright(count - less, 1)) / 2 for less in (0, 1))
+
+    history, supply = coin_history(), F.col("supply")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    is_between = (supply > F.col("before")) != (supply > F.col("after"))
+    stands_out = differs("before") & differs("after") & ~is_between
+    sound = F.when(~F.col("is_spike"), supply)
     supplies = (
         candles.where(F.col("market_cap_usd") > 0)
         .select("coin_id", "date", (F.col("market_cap_usd") / F.col("close_usd")).alias("supply"))
         .withColumns(
             {
-                "prev_supply": F.lag("supply").over(history),
-                "earlier": F.lag("supply", 2).over(history),
-                "following": F.lead("supply").over(history),
+                "prev_supply": F.lag(supply).over(history),
+                "before": F.collect_list(supply).over(history.rowsBetween(-witnesses, -1)),
+                "after": F.collect_list(supply).over(history.rowsBetween(1, witnesses)),
+            }
+        )
+        .withColumns({"before": median("before"), "after": median("after")})
+        .withColumn("is_spike", stands_out.eqNullSafe(True))
+        .withColumns(
+            {
+                "level": F.last(sound, ignorenulls=True).over(earlier),
+                "sound_before": F.count(sound).over(earlier),
             }
         )
     )
     kind = (
-        F.when(~differs("supply", "earlier"), "rebound")
-        .when(~differs("following", "prev_supply"), "spike")
-        .when(F.col("following").isNull(), "unconfirmed")
+        F.when(F.col("is_spike"), "spike")
+        .when(~differs("level"), "rebound")
+        .when((F.col("sound_before") < 2) | F.col("after").isNull(), "unconfirmed")
         .otherwise("shift")
     )
-    change = rounded_change("supply", "prev_supply")
-    return (
-        supplies.where(differs("supply", "prev_supply"))
-        .withColumns({"supply_change_pct": change, "kind": kind})
-        .drop("earlier", "following")
-    )
+    change = rounded_change(supply, "prev_supply").alias("supply_change_pct")
+    jumps = supplies.where(F.col("is_spike") | differs("prev_supply"))
+    return jumps.select("coin_id", "date", "supply", "prev_supply", change, kind.alias("kind"))

@@ -188,14 +188,25 @@ FROM (
 )"""
 
 REQUEST_OUTCOMES = """
-SELECT coin_id, endpoint, fetched_at::DATE AS date, count(*) AS attempts,
+WITH waits AS (
+    SELECT *, CASE WHEN lag(http_status) OVER request = 429
+        AND fetched_at - lag(fetched_at) OVER request <= INTERVAL 1 HOUR
+        THEN epoch(fetched_at - lag(fetched_at) OVER request) END AS wait
+    FROM api_responses
+    WINDOW request AS (PARTITION BY coin_id, endpoint ORDER BY fetched_at, response_id)
+), dated AS (
+    SELECT *, max(fetched_at::DATE) FILTER (wait IS NULL)
+        OVER (PARTITION BY coin_id, endpoint ORDER BY fetched_at, response_id) AS date
+    FROM waits
+)
+SELECT coin_id, endpoint, date, count(*) AS attempts,
     count(*) FILTER (http_status = 429) AS rate_limited,
-    epoch(min(fetched_at) FILTER (http_status = 200) - min(fetched_at)) AS waited_seconds,
+    ifnull(sum(wait), 0) AS waited_seconds,
     CASE WHEN first(http_status ORDER BY fetched_at, response_id) = 200 THEN 'first_try'
         WHEN bool_or(http_status = 200) THEN 'after_retry'
         WHEN last(http_status ORDER BY fetched_at, response_id) = 429 THEN 'rate_limited'
         ELSE 'http_error' END AS outcome
-FROM api_responses GROUP BY coin_id, endpoint, date"""
+FROM dated GROUP BY coin_id, endpoint, date"""
 
 SHARED_TICKERS = f"""
 SELECT symbol, coin_id, name, market_cap_rank, count(*) OVER ticker AS coins,
@@ -204,16 +215,29 @@ SELECT symbol, coin_id, name, market_cap_rank, count(*) OVER ticker AS coins,
 FROM ({CURRENT_COINS}) WHERE symbol IS NOT NULL
 WINDOW ticker AS (PARTITION BY symbol) QUALIFY coins > 1"""
 
+
+def _supply_differs(other: str) -> str:
+    return f"abs({rounded(change('supply', other))}) >= 5"
+
+
 SUPPLY_JUMPS = f"""
-SELECT coin_id, date, supply, prev_supply,
-    {rounded(change("supply", "prev_supply"))} AS supply_change_pct,
-    CASE WHEN abs({rounded(change("supply", "earlier"))}) < 5 THEN 'rebound'
-        WHEN abs({rounded(change("later", "prev_supply"))}) < 5 THEN 'spike'
-        WHEN later IS NULL THEN 'unconfirmed' ELSE 'shift' END AS kind
-FROM (
+WITH supplies AS (
     SELECT coin_id, date, market_cap_usd / close_usd AS supply,
-        lag(supply) OVER history AS prev_supply, lag(supply, 2) OVER history AS earlier,
-        lead(supply) OVER history AS later
-    FROM ({CURRENT_CANDLES}) WHERE market_cap_usd > 0 WINDOW history AS ({BY_DATE})
+        lag(supply) OVER ({BY_DATE}) AS prev_supply,
+        median(supply) OVER ({BY_DATE} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS earlier,
+        median(supply) OVER ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS later
+    FROM ({CURRENT_CANDLES}) WHERE market_cap_usd > 0
+), marked AS (
+    SELECT *, ({_supply_differs("earlier")} AND {_supply_differs("later")}
+        AND (supply > earlier) = (supply > later)) IS TRUE AS is_spike
+    FROM supplies
+), levelled AS (
+    SELECT *, arg_max(supply, date) FILTER (NOT is_spike) OVER past AS level,
+        count(*) FILTER (NOT is_spike) OVER past AS sound
+    FROM marked WINDOW past AS ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-WHERE abs(supply_change_pct) >= 5"""
+SELECT coin_id, date, supply, prev_supply,
+    {rounded(change("supply", "prev_supply"))} AS supply_change_pct,
+    CASE WHEN is_spike THEN 'spike' WHEN NOT {_supply_differs("level")} THEN 'rebound'
+        WHEN sound < 2 OR later IS NULL THEN 'unconfirmed' ELSE 'shift' END AS kind
+FROM levelled WHERE is_spike OR abs(supply_change_pct) >= 5"""
