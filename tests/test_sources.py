@@ -7,8 +7,19 @@ from datetime import date
 import pytest
 
 from tests.brute_force import read_with_the_standard_library
-from tests.support import STAMP, arrow_table, assert_same, candle, coin, response, rows, table
+from tests.support import (
+    STAMP,
+    arrow_table,
+    assert_same,
+    candle,
+    coin,
+    response,
+    rows,
+    settings,
+    table,
+)
 from wickline.models.raw import daily_chart_values
+from wickline.plans.load import folder_records
 from wickline.plans.queries import load_coin_seed, load_price_seed
 from wickline.quality.feeds import response_outcomes
 from wickline.schemas import COINS, PRICES, TABLES
@@ -45,6 +56,7 @@ PAYLOADS = [
 ]
 
 HARD_TEXTS = [' a,"b" ', "x\r\ny\rz\n", "\\", '\\"', '""', "#x", "\n\n", "\r", "軽 🪙", "null"]
+HARD_TEXTS += ["a\uffffb", '\uffff,"']
 
 
 def test_payloads_are_classified_strictly(spark):
@@ -130,3 +142,19 @@ def test_delivered_files_load_as_the_standard_library_reads_them(spark, small_di
     expected = arrow_table(name, read_with_the_standard_library(small_dir, name))
     assert len(expected) > 0
     assert_same(load(spark, small_dir), expected)
+
+
+def test_one_price_file_is_read_by_several_tasks_with_the_same_records(spark, tmp_path):
+    lines = [
+        f'"c,{n}",2024-01-{n % 33:02d},1,2,1,{n},,,{STAMP}' + "," * (n == 7) for n in range(900)
+    ]
+    text = "\r\n".join([",".join(PRICES.names), *lines, "", "short"])
+    (tmp_path / "historical_prices.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        split, whole = (
+            folder_records(spark, str(tmp_path), "historical_prices", line_breaks)
+            for line_breaks in (False, True)
+        )
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert rows(split) == rows(whole)
+        assert (split.count(), bad_records(split).count()) == (901, 57)

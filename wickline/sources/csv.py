@@ -4,14 +4,18 @@ The dialect: a header, commas, quotes doubled inside quoted fields, line breaks
 fields, no backslash escapes, and an empty field for null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from wickline.functions.columns import evaluated_once
 from wickline.functions.text import null_if_empty, read_as
 from wickline.sources.versions import VersionedFolder
 
+Conversion = Callable[[Column, DataType], Column]
+
 _DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -48,16 +52,24 @@ class CsvOutput(VersionedFolder):
         """Publish ``rows`` in place of the earlier output."""
         self._publish(rows.write.options(**_WRITING).csv, self.version + 1, since=0)
 
+    def records(self, schema: StructType) -> DataFrame:
+        """The current files' records. Any value that Spark can write is readable, as year 50000."""
+        return read_csv(self.spark, self.path, schema, convert=lambda text, to: text.try_cast(to))
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multi_line: bool = True,
+    convert: Conversion = read_as,
 ) -> DataFrame:
     """Read CSV files as :func:`_typed` records; ``file_id`` is each file's path.
 
     Pass ``multi_line=False`` for large files without quoted line breaks, so Spark can split them.
     """
     # Naming the separator stops the reader from rewriting carriage returns inside quotes.
-    lines = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
+    lines = {"multiLine": multi_line, "lineSep": "\n"}
     reader = spark.read.schema(_as_text(schema)).options(header=True, **_READING, **lines)
     fields = reader.csv(path).select(F.col("_metadata.file_path").alias("file_id"), "*")
     last = schema.names[-1]
@@ -65,7 +77,7 @@ def read_csv(
     rejoined = F.to_csv(F.struct(*schema.names), _DIALECT)
     records = trimmed.withColumn("record", F.coalesce(_MISCOUNTED, rejoined))
     is_empty_line = F.coalesce(F.col(_MISCOUNTED).rlike(r"\A[\r\n]*\z"), F.lit(False))
-    return _typed(records.where(~is_empty_line), schema)
+    return _typed(records.where(~is_empty_line), schema, convert)
 
 
 def parse_csv_texts(files: DataFrame, schema: StructType) -> DataFrame:
@@ -80,8 +92,11 @@ def parse_csv_texts(files: DataFrame, schema: StructType) -> DataFrame:
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
         .select("file_id", _without_carriage_return("record").alias("record"))
     )
-    fields = F.from_csv("record", _as_text(schema).simpleString(), _READING)
-    return _typed(records.withColumn("fields", fields).select("*", "fields.*"), schema)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
+    columns = {name: _unquoted(F.get("fields", place)) for place, name in enumerate(schema.names)}
+    columns[_MISCOUNTED] = F.when(F.size("fields") != len(schema), F.col("record"))
+    split = records.withColumn("fields", evaluated_once(fields)).withColumns(columns)
+    return _typed(split, schema, read_as)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -89,6 +104,13 @@ def good_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNull()).drop("file_id", "record", "reason")
 
 
+def every_record(records: DataFrame) -> DataFrame:
+    """All records, with the table's columns only. Reading one that is bad fails the job."""
+    failure = F.raise_error(F.concat_ws(": ", "file_id", "reason", "record"))
+    checked = records.where(F.when(F.col("reason").isNull(), True).otherwise(failure))
+    return checked.drop("file_id", "record", "reason")
+
+
 def bad_records(records: DataFrame) -> DataFrame:
     """The records that could not be read: ``file_id``, the ``record`` text and the ``reason``."""
     return records.where(F.col("reason").isNotNull()).select("file_id", "record", "reason")
@@ -98,17 +120,23 @@ def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*schema.names, _MISCOUNTED]])
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+
+
 def _without_carriage_return(column: str) -> Column:
     return F.regexp_replace(column, r"\r\z", "")
 
 
-def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+def _typed(records: DataFrame, schema: StructType, convert: Conversion) -> DataFrame:
     """Convert text fields to their declared types; ``reason`` is null for a good record.
 
     It is ``wrong_field_count``, or ``unreadable_<column>`` for the first field that is neither
     empty nor of its type. ``NaN`` is a readable number and becomes null.
     """
-    values = F.struct(*(read_as(field.name, field.dataType).alias(field.name) for field in schema))
+    values = F.struct(*(convert(F.col(one.name), one.dataType).alias(one.name) for one in schema))
     converted = records.withColumn("value", evaluated_once(values))
 
     reason = F.when(F.col(_MISCOUNTED).isNotNull(), "wrong_field_count")
