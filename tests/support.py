@@ -3,11 +3,12 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wickline.schemas import TABLES
@@ -119,6 +120,34 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def executed_nodes(frame):
+    """Run a DataFrame, and return the nodes of the plan that Spark ended up with."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return nodes
+
+
+@contextmanager
+def metered_writes(metric):
+    """Collect one of Spark's metrics from the plan of everything written as Parquet."""
+    values, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        found = (node.metrics().get(metric) for node in executed_nodes(writer._df))
+        values.extend(one.get().value() for one in found if one.isDefined())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        yield values
+
+
 def _fetched(result):
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -6,11 +6,27 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import day, series, settings, table
+from tests.support import (
+    candle,
+    day,
+    executed_nodes,
+    later,
+    metered_writes,
+    point,
+    series,
+    settings,
+    table,
+)
+from wickline.functions.time import HOUR_MS
+from wickline.operators.joins import skew_join
+from wickline.plans import incremental
 from wickline.plans.backfill import PriceHistory
 from wickline.plans.upsert import CandleStore
 from wickline.registry import QUERIES
 from wickline.sources.tables import read_table
+from wickline.sources.warehouse import Warehouse
+from wickline.streaming.health import FeedQuality, FeedSessions
+from wickline.streaming.prices import HourlyCandles, MoveAlerts
 
 ONE_COIN_AT_A_TIME = [
     "calendar_gaps",
@@ -113,7 +129,6 @@ def test_a_range_of_history_opens_only_its_months(spark, tiny_dir, warehouse, pl
 
 
 def test_updates_are_matched_to_bucketed_history_without_shuffling_it(spark, warehouse, plan_of):
-    warehouse.buckets = 8
     store = CandleStore(warehouse)
     store.start_from(table(spark, "historical_prices", series("a", [1, 2])))
     updates = table(spark, "price_updates", series("a", [3], first=2))
@@ -123,3 +138,44 @@ def test_updates_are_matched_to_bucketed_history_without_shuffling_it(spark, war
     assert "Exchange" not in above_history
     assert [row.close_usd for row in rivals.collect()] == [3]
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_an_update_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, plan_of):
+    def shuffled(days):
+        warehouse, coins = Warehouse(spark, tmp_path / str(days)), table(spark, "coin_metadata", [])
+        closes = [10 + number % 7 for number in range(days, 0, -1)]
+        history = [one for name in "abcdef" for one in series(name, closes, first=101 - days)]
+        followers = [
+            incremental.DailyReturnsMart(warehouse, coins),
+            incremental.PriceVolatilityMart(warehouse),
+            incremental.CoinSummaryMart(warehouse, coins),
+        ]
+        store = CandleStore(warehouse)
+        store.start_from(table(spark, "historical_prices", history))
+        incremental.apply_updates(store, followers, [])
+        batch = [candle("a", 101, 5), candle("b", 98, 5, extracted_at=later(1))]
+        with metered_writes("shuffleRecordsWritten") as counts:
+            incremental.apply_updates(store, followers, [table(spark, "price_updates", batch)])
+        return sum(counts)
+
+    assert 0 < shuffled(600) == shuffled(60) < 6 * 60
+
+
+@pytest.mark.parametrize("kind", [HourlyCandles, MoveAlerts, FeedSessions, FeedQuality])
+def test_a_small_batch_opens_only_its_hour_and_the_neighbours(spark, warehouse, plan_of, kind):
+    job, day_of_points = kind(warehouse), [point("a", hour * HOUR_MS, 1) for hour in range(24)]
+    job.apply(job.prepare(table(spark, "chart_points", day_of_points)), 0)
+    with metered_writes("numFiles") as opened:
+        job.apply(job.prepare(table(spark, "chart_points", [point("a", 9 * HOUR_MS + 1, 2)])), 1)
+    assert 0 < max(opened) <= 3
+
+
+def test_a_hot_join_key_is_split_among_tasks(spark, plan_of):
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    facts = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 10 > 0, 0, id % 1000) AS key", "id")
+    with settings(spark, small):
+        nodes = executed_nodes(skew_join(facts, facts.groupBy("key").count(), ["key"], "left"))
+    assert any("skew=true" in node.nodeName() for node in nodes)

@@ -107,3 +107,11 @@ def test_a_late_point_merges_sessions_and_shortens_the_next_outage(spark, wareho
     deliver(spark, job, *(point("a", time, None) for time in (0, 30, 100)))
     sessions = deliver(spark, job, *(point("A", time, 1) for time in (0, 15, 45)))
     assert rows(sessions) == [("a", 0, 45, 4, None), ("a", 100, 100, 1, 55)]
+
+
+@pytest.mark.parametrize(("name", "source"), dict(case[:2] for case in STREAMS).items())
+def test_an_empty_landing_folder_gives_an_empty_result(spark, empty_dir, tmp_path, name, source):
+    data_dir = tmp_path / "data"
+    shutil.copytree(empty_dir, data_dir, ignore=shutil.ignore_patterns(f"{source}.parquet"))
+    (data_dir / f"{source}.parquet").mkdir()
+    assert_same(QUERIES[name](spark, str(data_dir)), run_sql(DEFINITIONS[name], empty_dir))

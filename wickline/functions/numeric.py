@@ -93,7 +93,35 @@ def decimal_mean(value: ColumnOrName, places: int) -> Column:
 
     Values too large for a decimal have no fraction left to decide, and are averaged as doubles.
     """
+    return mean_of_sums(decimal_sums(value), places)
+
+
+def decimal_sums(value: ColumnOrName) -> Column:
+    """Aggregate: all that :func:`decimal_mean` needs to know of some values."""
     value = as_column(value)
-    exact = value.try_cast("decimal(38,18)")
-    mean = F.round(F.try_divide(F.try_sum(exact), F.count(value)), places).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(value)) < 1e19, mean), F.round(F.avg(value), places))
+    return F.struct(
+        F.count(value).alias("count"),
+        F.try_sum(value.try_cast("decimal(38,18)")).alias("exact"),
+        F.sum(value).alias("rough"),
+        F.max(F.abs(value)).alias("largest"),
+    )
+
+
+def merged_sums(sums: ColumnOrName) -> Column:
+    """Aggregate: the :func:`decimal_sums` of the union of several sets of values."""
+    sums = as_column(sums)
+    is_complete = F.bool_and(sums["exact"].isNotNull() | (sums["count"] == 0))
+    return F.struct(
+        F.sum(sums["count"]).alias("count"),
+        F.when(is_complete, F.try_sum(sums["exact"])).alias("exact"),
+        F.sum(sums["rough"]).alias("rough"),
+        F.max(sums["largest"]).alias("largest"),
+    )
+
+
+def mean_of_sums(sums: Column, places: int) -> Column:
+    """The rounded mean of the values behind :func:`decimal_sums`."""
+    exact, rough = (
+        F.round(F.try_divide(sums[name], sums["count"]), places) for name in ("exact", "rough")
+    )
+    return F.coalesce(F.when(sums["largest"] < 1e19, exact.cast("double")), rough)

@@ -122,7 +122,11 @@ def coin_statistics(returns: DataFrame) -> DataFrame:
 
 def coin_summary_mart(returns: DataFrame, coins: DataFrame) -> DataFrame:
     """One row per coin with candles: its attributes and its whole-period performance."""
-    statistics = coin_statistics(returns)
+    return labelled_summary(coin_statistics(returns), coins)
+
+
+def labelled_summary(statistics: DataFrame, coins: DataFrame) -> DataFrame:
+    """Put each coin's attributes between its id and its statistics."""
     return with_coin_labels(statistics, coins, "genesis_date").select(
         "coin_id", *COIN_LABELS, "genesis_date", *statistics.columns[1:]
     )

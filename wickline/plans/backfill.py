@@ -45,8 +45,7 @@ class PriceHistory:
                 sound_responses(parsed, OHLC), sound_responses(parsed, CHART)
             )
             monthly = stitched.withColumn("month", F.trunc("date", "month"))
-            # Gathers each month into few files, yet splits a month that is too large.
-            rows = _between(monthly, first, last).hint("rebalance", "month")
+            rows = _between(monthly, first, last)
             if (first or last) and self.table.version:
                 self.table.upsert(rows, withdrawn=_between(self.table.read(), first, last))
             else:

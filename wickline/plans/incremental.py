@@ -2,28 +2,63 @@
 
 Updates are merged into the candle store, and each mart then follows the keys that changed there.
 Stale and invalid updates change no key, so they cost the marts nothing. Each revision gives
-exactly the figures that a full rebuild would. Names, tickers and ranks are those current when a
-row was last written.
+exactly the figures that a full rebuild would. Stored history is only ever matched by semi joins on
+its buckets, so what is shuffled follows the batch and not the history.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.numeric import (
+    decimal_sums,
+    from_ticks,
+    mean_of_sums,
+    merged_sums,
+    rounded_change,
+    to_ticks,
+)
 from wickline.models import marts
-from wickline.models.returns import daily_returns, ranged_returns, with_returns
+from wickline.models.returns import daily_returns, ranged_returns
 from wickline.operators.latest import greatest_per_key
 from wickline.operators.windows import last_rows
-from wickline.plans.upsert import CandleStore
+from wickline.plans.monthly import MonthlyFigures
+from wickline.plans.upsert import CandleStore, CoinStore
+from wickline.schemas import CANDLE_KEY
 from wickline.session import checkpointed, run_together
 from wickline.sources.derived import DerivedTable, Revision
-from wickline.sources.stored import on_dates_of
+from wickline.sources.stored import StoredTable, in_periods_of, of_coins
 from wickline.sources.warehouse import Warehouse
 
 
-class DailyReturnsMart(DerivedTable):
+class LabelledMart(DerivedTable):
+    """A mart whose rows carry attributes of the current ``coins``."""
+
+    def __init__(self, table: StoredTable, coins: DataFrame, labels: Sequence[str]):
+        super().__init__(table)
+        self.coins, self.labels = coins, labels
+
+    def relabel(self, coins: DataFrame) -> None:
+        """Adopt new attributes. Only coins whose own changed are rewritten, figures as they are."""
+        self.coins = coins
+        if not self.table.version:
+            return
+        stored, labels = self.table.read(), F.struct(*self.labels)
+        written = stored.select("coin_id", labels.alias("written")).distinct()
+        compared = written.join(coins, "coin_id", "left")
+        stale = checkpointed(
+            compared.where(labels != F.col("written")).select("coin_id", *self.labels)
+        )
+        if not stale.isEmpty():
+            figures = of_coins(stored, stale.select("coin_id")).drop(*self.labels)
+            rows = figures.join(stale, "coin_id").select(*stored.columns)
+            self.table.upsert(rows, reflects=self.table.reflects)
+
+
+class DailyReturnsMart(LabelledMart):
     """Revises each touched coin from its earliest changed date.
 
     The table also keeps the unrounded growth so far, so compounding resumes from the last
@@ -31,8 +66,7 @@ class DailyReturnsMart(DerivedTable):
     """
 
     def __init__(self, warehouse: Warehouse, coins: DataFrame):
-        super().__init__(warehouse.daily_table("live_daily_returns"))
-        self.coins = coins
+        super().__init__(warehouse.daily_table("live_daily_returns"), coins, marts.COIN_LABELS)
 
     def read(self) -> DataFrame:
         return super().read().drop("growth")
@@ -41,16 +75,15 @@ class DailyReturnsMart(DerivedTable):
         return marts.compounded_series(marts.with_growth(daily_returns(source)), self.coins)
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
-        starts = changed.groupBy("coin_id").agg(F.min("date").alias("first_changed"))
-        is_revised = F.col("date") >= F.col("first_changed")
-        untouched = self.table.read().join(starts, "coin_id").where(~is_revised)
+        starts, is_revised = _first_changes(changed)
+        untouched = of_coins(self.table.read(), starts, ~is_revised)
         resumed = ["date", "close_usd", "volume_usd", "growth"]
         anchors = greatest_per_key(untouched, ["coin_id"], resumed)
-        tails = source.join(starts, "coin_id").where(is_revised)
+        tails = of_coins(source, starts, is_revised).withColumn("is_revised", F.lit(True))
         series = tails.unionByName(anchors, allowMissingColumns=True)
 
-        grown = marts.with_growth(daily_returns(series, "growth", "first_changed"))
-        return Revision(marts.compounded_series(grown.where(is_revised), self.coins))
+        grown = marts.with_growth(daily_returns(series, "growth", "is_revised"))
+        return Revision(marts.compounded_series(grown.where("is_revised"), self.coins))
 
 
 class PriceVolatilityMart(DerivedTable):
@@ -64,7 +97,7 @@ class PriceVolatilityMart(DerivedTable):
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         revised = checkpointed(self._rolling_values(source, changed))
-        peers = on_dates_of(self.table.read(), revised)
+        peers = in_periods_of(self.table.read(), revised)
         others = self.table.layout.match(peers, revised, "left_anti")
         pool = others.withColumnRenamed("daily_volatility_rank", "old_rank")
         ranked = marts.with_volatility_rank(revised.unionByName(pool, allowMissingColumns=True))
@@ -77,35 +110,76 @@ class PriceVolatilityMart(DerivedTable):
 
         Of the candles before a coin's first change, only one window's worth is kept as a lead-in.
         """
-        changes = changed.groupBy("coin_id").agg(F.collect_set("date").alias("dates"))
-        own_group = F.when(F.col("date") >= F.array_min("dates"), F.col("date"))
-        newest_first = Window.partitionBy("coin_id", "own_group").orderBy(F.desc("date"))
+        starts, is_revised = _first_changes(changed)
+        steps_back = F.row_number().over(Window.partitionBy("coin_id").orderBy(F.desc("date")))
+        earlier = of_coins(source, starts, ~is_revised).withColumn("steps_back", steps_back)
+        lead_in = earlier.where(F.col("steps_back") <= marts.LONG_WINDOW).drop("steps_back")
         is_reached = F.bool_or("is_changed").over(last_rows(marts.LONG_WINDOW + 1))
         series = (
-            source.join(changes, "coin_id")
-            .withColumn("is_changed", F.array_contains("dates", F.col("date")))
-            .withColumn("own_group", own_group)
-            .withColumn("steps_back", F.row_number().over(newest_first))
-            .where(F.col("steps_back") <= marts.LONG_WINDOW)
+            lead_in.unionByName(of_coins(source, starts, is_revised))
+            .join(
+                changed.distinct().withColumn("is_changed", F.lit(True)), list(CANDLE_KEY), "left"
+            )
             .withColumn("is_reached", is_reached)
         )
         rolling = marts.rolling_volatility(ranged_returns(series), "is_reached")
         return rolling.where("is_reached").drop("is_reached")
 
 
-class CoinSummaryMart(DerivedTable):
-    """Summarises each touched coin afresh, because a superseded extreme cannot be subtracted."""
+class CoinSummaryMart(MonthlyFigures, LabelledMart):
+    """Summarises each touched month afresh, because a superseded extreme cannot be subtracted."""
 
     def __init__(self, warehouse: Warehouse, coins: DataFrame):
-        super().__init__(warehouse.table("live_coin_summary", ["coin_id"]))
-        self.coins = coins
-
-    def build(self, source: DataFrame) -> DataFrame:
-        return marts.coin_summary_mart(with_returns(source), self.coins)
-
-    def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
-        touched = changed.select("coin_id").distinct()
-        return Revision(self.build(source.join(touched, "coin_id", "left_semi")))
+        table = warehouse.table("live_coin_summary", ["coin_id"])
+        super().__init__(table, coins, [*marts.COIN_LABELS, "genesis_date"])
+
+    def of_month(self) -> dict[str, Column]:
+        ticks = to_ticks("daily_return_pct")
+        return {
+            "first_date": F.min("date"),
+            "low": F.min("low_usd"),
+            "high": F.max("high_usd"),
+            "closes": decimal_sums("close_usd"),
+            "volumes": decimal_sums("volume_usd"),
+            "top_volume": F.max("volume_usd"),
+            "ticks": F.sum(ticks),
+            "variance": F.var_pop(ticks),
+            "best": F.max("daily_return_pct"),
+            "worst": F.min("daily_return_pct"),
+            "ups": F.count_if("is_up_day"),
+            "downs": F.count_if(~F.col("is_up_day")),
+        }
+
+    def of_coin(self, months: DataFrame) -> DataFrame:
+        def total(within: Column, leading: Column) -> Column:
+            return F.sum(F.coalesce(within, F.lit(0)) + F.coalesce(leading, F.lit(0)))
+
+        coin, inner = Window.partitionBy("coin_id"), F.col("candles") - 1
+        ticks, leading, mean = F.col("ticks"), to_ticks("daily_return_pct"), F.col("mean")
+        mean_ticks = F.try_divide(total(ticks, leading).over(coin), F.sum("candles").over(coin) - 1)
+        within = inner * (F.col("variance") + F.pow(F.try_divide(ticks, inner) - mean, 2))
+        freedom = F.sum("candles") - 2
+        variance = F.when(freedom > 0, total(within, F.pow(leading - mean, 2)) / freedom)
+        first, last = F.min_by("first_close", "month"), F.max_by("last_close", "month")
+        figures = {
+            "first_date": F.min("first_date"),
+            "last_date": F.max("last_date"),
+            "trading_days": F.sum("candles"),
+            "period_low_usd": F.round(F.min("low"), 4),
+            "period_high_usd": F.round(F.max("high"), 4),
+            "avg_close_usd": mean_of_sums(merged_sums("closes"), 4),
+            "avg_daily_return_pct": from_ticks(F.max(mean)),
+            "stddev_daily_return_pct": from_ticks(F.sqrt(variance)),
+            "best_day_return_pct": F.max(F.greatest("best", "daily_return_pct")),
+            "worst_day_return_pct": F.min(F.least("worst", "daily_return_pct")),
+            "up_days": F.sum("ups") + F.count_if("is_up_day"),
+            "down_days": F.sum("downs") + F.count_if(~F.col("is_up_day")),
+            "avg_daily_volume_usd": mean_of_sums(merged_sums("volumes"), 0),
+            "max_daily_volume_usd": F.round(F.max("top_volume"), 0),
+            "period_total_return_pct": rounded_change(last, first, 2),
+        }
+        statistics = self.per_coin(months.withColumn("mean", mean_ticks), figures)
+        return marts.labelled_summary(statistics, self.coins)
 
 
 def apply_updates(
@@ -123,3 +197,31 @@ def apply_updates(
     for batch in batches:
         run_together(store.table.spark, *catching_up(), partial(store.merge, batch))
     run_together(store.table.spark, *catching_up())
+
+
+def apply_interleaved(
+    candles: CandleStore,
+    coins: CoinStore,
+    followers: Sequence[LabelledMart],
+    price_batches: Iterable[DataFrame],
+    coin_batches: Iterable[DataFrame],
+) -> None:
+    """Merge batches of metadata and of prices in turn into two started stores and their marts."""
+
+    def relabel() -> None:
+        current = coins.read()
+        run_together(current.sparkSession, *(partial(one.relabel, current) for one in followers))
+
+    apply_updates(candles, followers, [])
+    for snapshots, prices in zip_longest(coin_batches, price_batches):
+        if snapshots is not None:
+            coins.merge(snapshots)
+            relabel()
+        if prices is not None:
+            apply_updates(candles, followers, [prices])
+
+
+def _first_changes(changed: DataFrame) -> tuple[DataFrame, Column]:
+    """Each touched coin's earliest changed date, and whether a row is on or after it."""
+    starts = changed.groupBy("coin_id").agg(F.min("date").alias("first_changed"))
+    return starts, F.col("date") >= F.col("first_changed")

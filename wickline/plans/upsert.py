@@ -1,6 +1,7 @@
 """Merging new extracts into stored tables instead of overwriting them."""
 
-from itertools import accumulate
+import math
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from wickline.models.staging import (
     valid_candles,
 )
 from wickline.quality.records import faulty_candles
-from wickline.schemas import COIN_ATTRIBUTES, COINS, PRICES
+from wickline.schemas import CANDLE_KEY, COIN_ATTRIBUTES, COINS, PRICES
 from wickline.session import run_together
 from wickline.sources.stored import StoredTable
 from wickline.sources.warehouse import Warehouse
 
+_LOTS_PER_DAY = 64
+
 
 class CandleStore:
     """The current candle of every coin and date, and the rows that were refused."""
@@ -84,23 +87,22 @@ class CoinStore:
 
 
 def extraction_batches(updates: DataFrame, count: int) -> list[DataFrame]:
-    """Split updates into up to ``count`` batches of consecutive extraction days.
+    """Split updates into up to ``count`` batches, in the order of their extraction days.
 
-    Every row is in exactly one batch, and the batches are about equally large.
+    Every row is in exactly one batch. A day is split by its keys where that makes the batches about
+    equally large, so even a single extraction gives several.
     """
-    day = F.col("extracted_at").cast("date")
-    sizes = sorted(updates.where(day.isNotNull()).groupBy(day).count().collect())
+    day = F.coalesce(F.unix_date(F.col("extracted_at").cast("date")), F.lit(0)).cast("long")
+    key = [name for name in CANDLE_KEY if name in updates.columns]
+    lot = day * _LOTS_PER_DAY + F.pmod(F.xxhash64(*key), F.lit(_LOTS_PER_DAY))
+    sizes = sorted(updates.groupBy(lot).count().collect())
     total = sum(size for _, size in sizes)
     rows_before = accumulate((size for _, size in sizes), initial=0)
-    first_days = {}
-    for (date, size), before in zip(sizes, rows_before):
-        first_days.setdefault(int((before + size / 2) * count / total), date)
-
-    batches, rest = [], updates
-    for boundary in list(first_days.values())[1:]:
-        batches.append(rest.where((day < boundary) | day.isNull()))
-        rest = updates.where(day >= boundary)
-    return [*batches, rest]
+    first_lots = {}
+    for (number, size), before in zip(sizes, rows_before):
+        first_lots.setdefault(int((before + size / 2) * count / total), number)
+    bounds = [-math.inf, *list(first_lots.values())[1:], math.inf]
+    return [updates.where((lot >= low) & (lot < high)) for low, high in pairwise(bounds)]
 
 
 def _record_rejects(table: StoredTable, rejected: DataFrame) -> None:

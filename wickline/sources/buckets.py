@@ -15,10 +15,10 @@ BUCKET_COLUMN = "coin_id"
 
 
 def write_bucketed(rows: DataFrame, buckets: int, path: str) -> None:
-    """Write one file per bucket to a new folder."""
+    """Write one file per bucket to a new folder, in date order so that readers can skip dates."""
     writer = rows.repartition(buckets, BUCKET_COLUMN).write.bucketBy(buckets, BUCKET_COLUMN)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path)
+        writer.sortBy("date").saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(spark: SparkSession, schema: StructType, buckets: int, path: str) -> DataFrame:

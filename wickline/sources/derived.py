@@ -18,7 +18,7 @@ class Revision(NamedTuple):
 class DerivedTable(ABC):
     """A table that is built once from a source table and afterwards only revised.
 
-    It carries the version number of the source it reflects. If a job stops between writing the
+    Each write records the version of the source it reflects. If a job stops between writing the
     source and revising this table, the next :meth:`catch_up` finds exactly what was missed.
     """
 
@@ -42,7 +42,7 @@ class DerivedTable(ABC):
 
         If the source was replaced, or its batches have expired, the table is built afresh.
         """
-        reached, wanted = self.table.version, as_of or source.version
+        reached, wanted = self.table.reflects, as_of or source.version
         if reached == wanted:
             return
         if reached > wanted:
@@ -50,6 +50,6 @@ class DerivedTable(ABC):
         if reached and source.has_changes(reached, wanted):
             changed = source.changes(reached, wanted).select(*source.layout.key)
             revision = self.revise(source.read(wanted), changed)
-            self.table.upsert(revision.rows, revision.withdrawn, version=wanted)
+            self.table.upsert(revision.rows, revision.withdrawn, reflects=wanted)
         else:
-            self.table.replace(self.build(source.read(wanted)), version=wanted)
+            self.table.replace(self.build(source.read(wanted)), reflects=wanted)

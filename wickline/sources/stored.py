@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.latest import greatest_per_key, superseding_rows
+from wickline.session import cached
 from wickline.sources.buckets import BUCKET_COLUMN, read_bucketed, write_bucketed
 from wickline.sources.versions import Version, VersionedFolder
 
@@ -17,21 +18,34 @@ _BATCH = "_batch"
 _WITHDRAWN = "_withdrawn"
 
 
-def on_dates_of(stored: DataFrame, wanted: DataFrame, column: str = "date") -> DataFrame:
-    """The stored rows on the dates that ``wanted`` has.
+def in_periods_of(stored: DataFrame, wanted: DataFrame, column: str = "date") -> DataFrame:
+    """The stored rows on the dates, or in the numbered hours, that ``wanted`` has.
 
-    The dates, which the calendar bounds, become a literal filter so that other files are skipped.
+    The periods, which the calendar bounds, become a literal filter so that other files are skipped.
     """
-    days = wanted.select(F.unix_date(column)).dropna().distinct().collect()
-    return stored.where(F.col(column).isin([F.date_from_unix_date(F.lit(day)) for (day,) in days]))
+    kind = stored.schema[column].dataType.simpleString()
+    periods = wanted.select(F.col(column).cast("string")).dropna().distinct().collect()
+    literals = ", ".join(f"CAST('{period}' AS {kind})" for (period,) in periods)
+    return stored.where(f"{column} IN ({literals})" if periods else "false")
+
+
+def of_coins(stored: DataFrame, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+    """The stored rows of the wanted coins that meet a condition on the columns of both.
+
+    Unlike an inner join, this semi join reaches the files of a table that is bucketed by coin, so
+    no stored row is shuffled to be matched.
+    """
+    is_wanted = F.col(BUCKET_COLUMN) == F.col("_wanted")
+    is_wanted = is_wanted if condition is None else is_wanted & condition
+    return stored.join(wanted.withColumnRenamed(BUCKET_COLUMN, "_wanted"), is_wanted, "left_semi")
 
 
 class Layout(NamedTuple):
     """How a table's rows are identified, and how an update avoids moving all of them.
 
-    ``partition_by`` may name a date column of the key, so that only touched dates are read. Where
-    corrections reach every date, a table with few rows per coin can instead have ``buckets``; its
-    key must hold the coin and no nulls.
+    ``partition_by`` may name a date or hour in the key, so that only touched periods are read.
+    Where corrections reach every date, a table with few rows per coin can instead have ``buckets``;
+    its key must be the coin and date, without nulls.
     """
 
     key: Sequence[str] = ()
@@ -92,28 +106,34 @@ class StoredTable(VersionedFolder):
         """The rows written after version ``since``; a withdrawn key has nulls for its values."""
         return self._scan(self._chain(as_of, since)).drop(_BATCH, _WITHDRAWN)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    @property
+    def reflects(self) -> int:
+        """The version of its source that the last write named; by default its own version."""
+        version = self.version
+        return version and (self._details(self._chain()[-1]).get("reflects") or version)
+
+    def replace(self, rows: DataFrame, reflects: int | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return the table as stored."""
-        self._write(rows, version or self.version + 1, since=0)
+        self._write(rows, self.version + 1, 0, reflects)
         return self.read()
 
     def upsert(
-        self, rows: DataFrame, withdrawn: DataFrame | None = None, version: int | None = None
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, reflects: int | None = None
     ) -> None:
         """Put ``rows`` in place of all stored rows with their keys or with a ``withdrawn`` key."""
         if not self.layout.key:
             raise ValueError(f"{self.folder.path} has no key to update by")
         reached = self.version
-        version = version or reached + 1
+        version = reached + 1
         if not reached:
-            self._write(rows, version, since=0)
+            self._write(rows, version, 0, reflects)
             return
         batch = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdrawn is not None:
             markers = withdrawn.select(*self.layout.key, F.lit(True).alias(_WITHDRAWN))
             batch = batch.unionByName(markers, allowMissingColumns=True)
-        self._write(batch.withColumn(_BATCH, F.lit(version)), version, since=reached)
-        self._fold_batches()
+        self._write(batch.withColumn(_BATCH, F.lit(version)), version, reached, reflects)
+        self._fold_batches(reflects)
 
     def merge(self, offered: DataFrame, order: Sequence[str]) -> None:
         """Keep, per key, whichever of the stored and offered rows is greatest by ``order``.
@@ -121,15 +141,17 @@ class StoredTable(VersionedFolder):
         The result is the same for any split of the rows into batches, in any order, any number
         of times. That is what makes a repeat after a stop harmless.
         """
-        key, partition_by, _ = self.layout
+        key, partition_by, buckets = self.layout
         if not self.version:
             self.upsert(greatest_per_key(offered, key, order))
             return
-        stored = on_dates_of(self.read(), offered, partition_by) if partition_by else self.read()
-        rivals = self.layout.match(stored, offered.select(*key).distinct(), "left_semi")
-        self.upsert(superseding_rows(rivals, offered, key, order))
+        period = "date" if buckets else partition_by
+        with cached(offered):
+            stored = in_periods_of(self.read(), offered, period) if period else self.read()
+            rivals = self.layout.match(stored, offered.select(*key).distinct(), "left_semi")
+            self.upsert(superseding_rows(rivals, offered, key, order))
 
-    def _fold_batches(self) -> None:
+    def _fold_batches(self, reflects: int | None) -> None:
         """A write is folded in only once those after it are as large, so big ones seldom are."""
         chain = self._chain()
         if len(chain) - 1 <= self.max_batches:
@@ -139,17 +161,20 @@ class StoredTable(VersionedFolder):
         folded = chain[next(outgrown, -2) :]
         since = folded[0].since
         rows = self.layout.newest(self._scan(folded)) if since else self.read()
-        self._write(rows, folded[-1].number, since)
+        self._write(rows, folded[-1].number, since, reflects)
 
-    def _write(self, rows: DataFrame, number: int, since: int) -> None:
+    def _write(self, rows: DataFrame, number: int, since: int, reflects: int | None) -> None:
         if self.layout.buckets and not since:
             write = partial(write_bucketed, rows, self.layout.buckets)
         elif self.layout.partition_by:
-            write = rows.write.partitionBy(self.layout.partition_by).parquet
+            # Gathers each period into few files, yet splits one that is too large.
+            period = self.layout.partition_by
+            gathered = rows.hint("rebalance", period).sortWithinPartitions(period, *self.layout.key)
+            write = gathered.write.partitionBy(period).parquet
         else:
             write = rows.write.parquet
         details = {"schema": rows.schema.jsonValue(), "layout": self.layout._asdict()}
-        self._publish(write, number, since, **details)
+        self._publish(write, number, since, reflects=reflects, **details)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """Read the full copy, or any number of batches at once."""

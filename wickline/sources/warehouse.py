@@ -16,14 +16,15 @@ from wickline.sources.versions import VersionedFolder
 class Warehouse:
     """Named tables, CSV outputs and stream checkpoints under one root.
 
-    Without a ``root``, a new folder inside the cluster's shared folder is used. If the session
-    sets ``spark.wickline.buckets``, the tables of daily rows are bucketed by coin.
+    Without a ``root``, a new folder inside the cluster's shared folder is used. Tables of daily
+    rows have ``spark.wickline.buckets`` buckets, by default one for each shuffle partition.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
-        self.buckets = int(spark.conf.get("spark.wickline.buckets", "0"))
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        self.buckets = int(spark.conf.get("spark.wickline.buckets", partitions))
 
     def table(
         self, name: str, key: Sequence[str] = (), partition_by: str | None = None

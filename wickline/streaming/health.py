@@ -5,27 +5,29 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numeric import is_positive
 from wickline.functions.text import lower_case
-from wickline.functions.time import HOUR_MS, MINUTE_MS, slot_start, time_slot, to_epoch_ms, utc_date
+from wickline.functions.time import HOUR_MS, MINUTE_MS, slot_start, time_slot, to_epoch_ms
 from wickline.schemas import POINT_KEY
 from wickline.sources.derived import DerivedTable, Revision
-from wickline.sources.stored import StoredTable, on_dates_of
+from wickline.sources.stored import StoredTable, in_periods_of
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming.job import StreamJob
 
-_DATED_POINT = [*POINT_KEY, "date"]
+_STORED_POINT = [*POINT_KEY, "hour"]
 
 
 class FeedSessions(StreamJob):
     """Stretches in which a coin's points, valid or not, were at most ``max_gap_ms`` apart."""
 
+    columns = "coin_id string, start_ms long, end_ms long, points long, outage_before_ms long"
+
     def __init__(self, warehouse: Warehouse, max_gap_ms: int = 15 * MINUTE_MS):
         super().__init__(warehouse, "feed_sessions")
-        self.times = warehouse.table("feed_sessions_times", _DATED_POINT, "date")
+        self.times = warehouse.table("feed_sessions_times", _STORED_POINT, "hour")
         table = warehouse.table("feed_sessions", ["coin_id", "start_ms"])
         self.sessions = _Sessions(table, max_gap_ms)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _dated(stream).select(*_DATED_POINT)
+        return _keyed(stream).select(*_STORED_POINT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.times.merge(batch, order=[])
@@ -89,17 +91,19 @@ class FeedQuality(StreamJob):
     tables, and a replay skips whichever table has that version already.
     """
 
+    columns = """hour_start timestamp_ntz, rows_received long, bad_prices long, late_rows long,
+        max_delay_ms long, redeliveries long"""
     _COUNTS = ("rows_received", "bad_prices", "late_rows")
 
     def __init__(self, warehouse: Warehouse, late_after_ms: int = HOUR_MS):
         super().__init__(warehouse, "feed_quality")
         self.late_after_ms = late_after_ms
-        self.firsts = warehouse.table("feed_quality_first_arrivals", _DATED_POINT, "date")
+        self.firsts = warehouse.table("feed_quality_first_arrivals", _STORED_POINT, "hour")
         self.report = warehouse.table("feed_quality", ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrival = to_epoch_ms("fetched_at").alias("arrival_ms")
-        return _dated(stream).select(*_DATED_POINT, "price_usd", arrival)
+        return _keyed(stream).select(*_STORED_POINT, "price_usd", arrival)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.report.version not in (batch_id, batch_id + 1):
@@ -149,10 +153,11 @@ class FeedQuality(StreamJob):
         if not batch_id:
             return counted(self.firsts.read(), -1)
         gained = self.firsts.changes(since=batch_id)
-        before = on_dates_of(self.firsts.read(as_of=batch_id), gained)
-        displaced = before.join(gained, _DATED_POINT, "left_semi")
+        before = in_periods_of(self.firsts.read(as_of=batch_id), gained, "hour")
+        displaced = before.join(gained, _STORED_POINT, "left_semi")
         return counted(gained, -1).unionByName(counted(displaced, 1))
 
 
-def _dated(points: DataFrame) -> DataFrame:
-    return points.withColumns({"coin_id": lower_case("coin_id"), "date": utc_date("ts_ms")})
+def _keyed(points: DataFrame) -> DataFrame:
+    hour = time_slot("ts_ms", HOUR_MS)
+    return points.withColumns({"coin_id": lower_case("coin_id"), "hour": hour})

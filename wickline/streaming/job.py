@@ -12,11 +12,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.sources.files import Folder
 from wickline.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """Keeps one stored table current from one stream. Its tables are its own to write."""
+    """Keeps one stored table current from one stream. Its tables are its own to write.
+
+    ``columns`` declares the result of a job that stores nothing until its first batch.
+    """
+
+    columns: str | None = None
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.checkpoint = warehouse.stream_checkpoint(name)
@@ -52,4 +58,6 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
+        if self.columns and not Folder(stream.sparkSession, f"{self.checkpoint}/commits").names():
+            return stream.sparkSession.createDataFrame([], self.columns)
         return self.read()

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.intraday import hourly_candles, price_jumps
-from wickline.functions.time import HOUR_MS, time_slot, utc_date
+from wickline.functions.time import HOUR_MS, time_slot
 from wickline.models.marts import COIN_LABELS, with_coin_labels
 from wickline.models.staging import POINT_PRECEDENCE, valid_points
 from wickline.operators.latest import greatest_per_key
 from wickline.schemas import POINT_KEY, POINT_NUMBERS
 from wickline.sources.derived import DerivedTable, Revision
-from wickline.sources.stored import StoredTable, on_dates_of
+from wickline.sources.stored import StoredTable, in_periods_of
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming.job import StreamJob
 
@@ -21,6 +21,9 @@ class LatestQuotes(StreamJob):
     Only one point per coin has to be remembered, so Spark's own state store holds it.
     """
 
+    columns = """coin_id string, name string, symbol string, market_cap_rank long, ts_ms long,
+        price_usd double, volume_usd double, market_cap_usd double, fetched_at timestamp_ntz"""
+
     def __init__(self, warehouse: Warehouse, coins: DataFrame):
         super().__init__(warehouse, "latest_quotes")
         self.coins = coins
@@ -40,15 +43,15 @@ class LatestQuotes(StreamJob):
 
 
 class _PointFollower(StreamJob):
-    """Merges each batch into a table of current points, by day, from which the result derives."""
+    """Merges each batch into a table of current points, by hour, which the result follows."""
 
     def __init__(self, warehouse: Warehouse, name: str, result: DerivedTable):
         super().__init__(warehouse, name)
-        self.points = warehouse.table(f"{name}_points", [*POINT_KEY, "date"], "date")
+        self.points = warehouse.table(f"{name}_points", [*POINT_KEY, "hour"], "hour")
         self.result = result
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_points(stream).withColumn("date", utc_date("ts_ms"))
+        return valid_points(stream).withColumn("hour", _hour())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.points.merge(batch, POINT_PRECEDENCE)
@@ -61,6 +64,10 @@ class _PointFollower(StreamJob):
 class HourlyCandles(_PointFollower):
     """Hourly candles. A touched hour is made afresh, so a corrected price leaves no trace."""
 
+    columns = """coin_id string, hour_start timestamp_ntz, open_usd double, high_usd double,
+        low_usd double, close_usd double, volume_usd double, market_cap_usd double,
+        points long"""
+
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table("hourly_candles", ["coin_id", "hour_start"])
         super().__init__(warehouse, "hourly_candles", _Candles(table))
@@ -69,6 +76,9 @@ class HourlyCandles(_PointFollower):
 class MoveAlerts(_PointFollower):
     """Jumps between points at most an hour apart. Late points add, change and withdraw alerts."""
 
+    columns = """coin_id string, ts_ms long, price_usd double, prev_ts_ms long,
+        prev_price_usd double, move_pct double"""
+
     def __init__(self, warehouse: Warehouse, limit_pct: float = 5):
         table = warehouse.table("move_alerts", POINT_KEY)
         super().__init__(warehouse, "move_alerts", _Alerts(table, limit_pct))
@@ -80,7 +90,7 @@ class _Candles(DerivedTable):
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         hours = _hours_around(changed, 0, 0)
-        return Revision(hourly_candles(_in_hours(on_dates_of(source, hours), hours)))
+        return Revision(hourly_candles(_in_hours(in_periods_of(source, hours, "hour"), hours)))
 
 
 class _Alerts(DerivedTable):
@@ -95,7 +105,7 @@ class _Alerts(DerivedTable):
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
         affected, needed = _hours_around(changed, 0, 1), _hours_around(changed, 1, 1)
-        alerts = self.build(_in_hours(on_dates_of(source, needed), needed))
+        alerts = self.build(_in_hours(in_periods_of(source, needed, "hour"), needed))
         return Revision(_in_hours(alerts, affected), _in_hours(self.table.read(), affected))
 
 
@@ -104,11 +114,10 @@ def _hour() -> Column:
 
 
 def _hours_around(points: DataFrame, before: int, after: int) -> DataFrame:
-    """The distinct coin-hours near the points, each with its date."""
+    """The distinct coin-hours near the points."""
     own = points.select("coin_id", _hour().alias("hour")).distinct()
     near = F.explode(F.sequence(F.col("hour") - before, F.col("hour") + after))
-    hours = own.withColumn("hour", near).distinct() if before or after else own
-    return hours.withColumn("date", utc_date(F.col("hour") * HOUR_MS))
+    return own.withColumn("hour", near).distinct() if before or after else own
 
 
 def _in_hours(points: DataFrame, hours: DataFrame) -> DataFrame:

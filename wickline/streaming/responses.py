@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.models.raw import candle_entries, price_rows
+from wickline.schemas import PRICES
 from wickline.session import cached, run_together
 from wickline.sources.derived import DerivedTable, Revision
 from wickline.sources.responses import (
@@ -21,6 +22,8 @@ from wickline.streaming.job import StreamJob
 class ResponseIngest(StreamJob):
     """Remembers each coin's newest sound response per endpoint, whenever it arrives."""
 
+    columns = PRICES.simpleString()
+
     def __init__(self, warehouse: Warehouse, universe: DataFrame):
         super().__init__(warehouse, "response_ingest")
         self.universe = universe

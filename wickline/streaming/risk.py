@@ -1,40 +1,17 @@
 """Each coin's latest risk figures, kept current as candles and corrections stream in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.numeric import compounded_return, from_ticks, growth_factor, to_ticks
 from wickline.models.marts import LONG_WINDOW, SHORT_WINDOW
-from wickline.models.returns import with_returns
-from wickline.operators.windows import coin_history
+from wickline.plans.monthly import MonthlyFigures
 from wickline.plans.upsert import CandleStore
-from wickline.sources.derived import DerivedTable, Revision
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming.job import StreamJob
 
 
-def latest_risk(candles: DataFrame) -> DataFrame:
-    """Per coin, the return, compounded return and rolling volatility at its latest candle."""
-    age = F.count("*").over(Window.partitionBy("coin_id")) - F.row_number().over(coin_history())
-    ticks = to_ticks("daily_return_pct")
-    volatilities = [
-        from_ticks(F.stddev_samp(F.when(F.col("age") < length, ticks))).alias(
-            f"rolling_{length}d_volatility"
-        )
-        for length in (SHORT_WINDOW, LONG_WINDOW)
-    ]
-    growth = F.product(growth_factor("daily_return_pct"))
-    return with_returns(candles).withColumn("age", age).groupBy("coin_id").agg(
-        F.max("date").alias("last_date"),
-        F.count("*").alias("candles"),
-        F.max_by("close_usd", "date").alias("close_usd"),
-        F.max_by("daily_return_pct", "date").alias("daily_return_pct"),
-        compounded_return(growth).alias("cumulative_return_pct"),
-        *volatilities,
-    )
-
-
 class CoinRisk(StreamJob):
     """Merges price updates into the stored history, and refigures the coins that they change."""
 
@@ -57,10 +34,35 @@ class CoinRisk(StreamJob):
         return self.risk.read()
 
 
-class _LatestRisk(DerivedTable):
-    def build(self, source: DataFrame) -> DataFrame:
-        return latest_risk(source)
+class _LatestRisk(MonthlyFigures):
+    """Per coin, the return, compounded return and rolling volatility at its latest candle."""
+
+    def of_month(self) -> dict[str, Column]:
+        newest_first = F.sort_array(F.collect_list(F.struct("date", "daily_return_pct")), asc=False)
+        return {
+            "growth": F.product(growth_factor("daily_return_pct")),
+            "returns": newest_first["daily_return_pct"],
+        }
+
+    def of_coin(self, months: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy("coin_id").orderBy(F.desc("month"))
+        aged = months.withColumn("later", F.sum("candles").over(newest_first) - F.col("candles"))
+        # Candles are never deleted, so returns that have left the long window are not kept.
+        recent = F.when(F.col("later") < LONG_WINDOW, F.col("returns"))
+        rows = aged.select("*", F.posexplode_outer(recent).alias("step", "inner_return"))
+        is_once = F.coalesce("step", F.lit(0)) == 0
+        rows = rows.withColumn("kept", F.when(is_once, F.col("kept").withField("returns", recent)))
 
-    def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
-        coins = changed.select("coin_id").distinct()
-        return Revision(latest_risk(source.join(coins, "coin_id", "left_semi")))
+        age, value = F.col("later") + F.col("step"), F.coalesce("inner_return", "daily_return_pct")
+        growth = F.when(is_once, F.col("growth") * growth_factor("daily_return_pct"))
+        figures = {
+            "last_date": F.max("last_date"),
+            "candles": F.max(F.col("later") + F.col("candles")),
+            "close_usd": F.max_by("last_close", "month"),
+            "daily_return_pct": F.min_by(value, age),
+            "cumulative_return_pct": compounded_return(F.product(growth)),
+        }
+        for length in (SHORT_WINDOW, LONG_WINDOW):
+            deviation = F.stddev_samp(F.when(age < length, to_ticks(value)))
+            figures[f"rolling_{length}d_volatility"] = from_ticks(deviation)
+        return self.per_coin(rows, figures)
