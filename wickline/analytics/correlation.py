@@ -32,6 +32,11 @@ def return_vectors(prices: DataFrame, period: Period) -> DataFrame:
     A date without a return counts as 0, and constant vectors are left out. The dot product of two
     such vectors is the Pearson correlation of the coins' returns.
     """
+    return scaled_return_vectors(prices, period).drop("deviation")
+
+
+def scaled_return_vectors(prices: DataFrame, period: Period) -> DataFrame:
+    """The :func:`return_vectors`, with the sample ``deviation`` that each had before scaling."""
     returns = having_returns(with_returns(closes_between(prices, period.first, period.last)))
     value, count = F.col("daily_return_pct"), F.count("*")
     entries = F.collect_list(F.struct(F.datediff("date", F.lit(period.first)), value))
@@ -50,7 +55,8 @@ def return_vectors(prices: DataFrame, period: Period) -> DataFrame:
         / F.col("length"),
     )
     by_day = eligible.withColumn("by_day", evaluated_once(F.map_from_entries("entries")))
-    return by_day.select(F.col("coin_id").alias("id"), vector.alias("vector"))
+    deviation = (F.col("length") / (period.days - 1) ** 0.5).alias("deviation")
+    return by_day.select(F.col("coin_id").alias("id"), vector.alias("vector"), deviation)
 
 
 def correlation_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:

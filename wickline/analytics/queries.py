@@ -11,6 +11,7 @@ from wickline.analytics import (
     cross_section,
     intraday,
     point_in_time,
+    portfolios,
     risk,
     sketches,
     trends,
@@ -244,3 +245,25 @@ def depeg_episodes(spark: SparkSession, data_dir: str, limit_pct: float = 1) ->
 def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each coin's turnover and price impact month by month."""
     return cross_section.monthly_liquidity(Market(spark, data_dir).candle_returns())
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every candle its relative strength, average true range and volatility bands."""
+    return trends.technical_indicators(Market(spark, data_dir).candle_prices())
+
+
+def minimum_variance_portfolio(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.LAST_DATE
+) -> DataFrame:
+    """Find the long-only mix of coins that was least volatile over the last 60 days."""
+    prices = Market(spark, data_dir).raw("historical_prices")
+    vectors = correlation.scaled_return_vectors(prices, correlation.Period(as_of))
+    return portfolios.minimum_variance(vectors)
+
+
+def simulated_portfolio_risk(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.LAST_DATE
+) -> DataFrame:
+    """Estimate what a portfolio of the whole market could lose in 7 and in 30 days."""
+    prices = Market(spark, data_dir).raw("historical_prices")
+    return portfolios.simulated_risk(portfolios.market_holdings(prices, as_of))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numeric import percent_change
 from wickline.operators.histories import Ragged, pack_histories, unpack_histories
-from wickline.operators.windows import coin_history, history_so_far, previous_rows, with_runs
+from wickline.operators.windows import (
+    coin_history,
+    history_so_far,
+    last_rows,
+    previous_rows,
+    with_runs,
+)
 from wickline.schemas import CANDLE_KEY
 
 
@@ -153,3 +159,46 @@ def ewma_trend_and_volatility(
     )
     rows = unpack_histories(smoothed, "close_usd", *trends, "variance")
     return rows.withColumn("ewma_volatility_pct", F.sqrt("variance")).drop("variance")
+
+
+def technical_indicators(candles: DataFrame, period: int = 14, band_length: int = 20) -> DataFrame:
+    """Wilder's relative strength index and average true range, and bands of two deviations.
+
+    Each is null until the coin has enough candles, and the index also while the close never moved.
+    """
+    close, previous = F.col("close_usd"), F.col("previous")
+    steps = {
+        "gain": F.greatest(close - previous, F.lit(0.0)),
+        "loss": F.greatest(previous - close, F.lit(0.0)),
+        "true_range": F.greatest("high_usd", previous) - F.least("low_usd", previous),
+    }
+    number, band = F.col("number"), last_rows(band_length)
+    seeded = {
+        name: F.when(number > period + 1, step).when(
+            number == period + 1, F.avg(step).over(last_rows(period))
+        )
+        for name, step in steps.items()
+    }
+    bands = {
+        "middle": F.when(number >= band_length, F.avg(close).over(band)),
+        "width": 2 * F.stddev_pop(close).over(band),
+    }
+    numbered = candles.withColumns(
+        {
+            "previous": F.lag(close).over(coin_history()),
+            "number": F.row_number().over(coin_history()),
+        }
+    )
+    columns = ("close_usd", *steps, *bands)
+    smoothed = pack_histories(numbered.withColumns(seeded | bands), *columns).withColumns(
+        {name: exponential_mean(F.col(name), 1 / period) for name in steps}
+    )
+    return unpack_histories(smoothed, *columns).selectExpr(
+        *CANDLE_KEY,
+        "close_usd",
+        f"try_divide(100 * gain, gain + loss) AS rsi_{period}",
+        f"true_range AS atr_{period}_usd",
+        "middle AS band_middle_usd",
+        "middle + width AS band_upper_usd",
+        "middle - width AS band_lower_usd",
+    )
