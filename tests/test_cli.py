@@ -21,6 +21,21 @@ def test_rejected_input_gives_a_failing_status(spark, tiny_dir, tmp_path, capsys
     assert "RejectedInput" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "error", "shown"),
+    [
+        (["source_freshness", "--as-of", "2030-01-01", "--must-pass"], "StaleSources", "error"),
+        (["quality_report", "--must-pass"], "FailedChecks", "rows_checked"),
+        (["monitor"], "StaleSources", "age_seconds"),
+    ],
+)
+def test_a_failing_command_shows_its_report(spark, awkward_dir, capsys, command, error, shown):
+    assert main([*command, "--data", awkward_dir]) == 1
+    printed = capsys.readouterr()
+    assert error in printed.err
+    assert shown in printed.out
+
+
 def test_plain_csv_files_are_refreshed_and_then_queried_with_sql(spark, tmp_path, capsys):
     stamp = "2024-01-03 00:00:00"
     files = {

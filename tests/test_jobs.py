@@ -28,6 +28,7 @@ from wickline.plans import extract, incremental, load, queries, refresh
 from wickline.plans.backfill import PriceHistory
 from wickline.plans.upsert import CandleStore, CoinStore, extraction_batches
 from wickline.quality.sql import QUALITY_REPORT
+from wickline.registry import QUERIES
 from wickline.schemas import PRICES
 from wickline.sources.csv import good_records
 from wickline.sources.tables import read_table
@@ -62,6 +63,49 @@ def test_extraction_replaces_its_output_unless_a_strict_run_is_refused(spark, wa
     assert rows(rejected, "response_id", "payload", "reason") == [(3, "[[1,", "not_json")]
 
 
+def test_a_candle_stamped_in_microseconds_is_not_lost_on_the_way_back(spark, tmp_path):
+    payload = candles_payload((JANUARY_MS, 1), (FEBRUARY_MS * 1000, 2))
+    data_dir = write_tables(
+        tmp_path,
+        api_responses=[response(1, "a", "ohlc", payload)],
+        coin_universe=[{"coin_id": "a"}],
+    )
+    assert rows(queries.extract_historical_prices(spark, data_dir), "close_usd") == [(1,), (2,)]
+    assert rows(queries.extract_run(spark, data_dir), "rows_saved") == [(0,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "quarantine"),
+    [
+        ("response_audit", "rejected_responses"),
+        ("backfill_price_history", "rejected_history_responses"),
+        ("stream_response_ingest", "ingest_rejected_responses"),
+    ],
+)
+def test_unsound_responses_are_quarantined(spark, tmp_path, warehouse, name, quarantine):
+    # A made-up body that was cut off in transit.
+    stored = [response(1, "a", "ohlc", candles_payload((0, 1))), response(2, "a", "ohlc", "[[1,")]
+    data_dir = write_tables(
+        tmp_path / "data", api_responses=stored, coin_universe=[{"coin_id": "a"}]
+    )
+    QUERIES[name](spark, data_dir, warehouse.root)
+    assert rows(warehouse.table(quarantine).read(), "response_id", "reason") == [(2, "not_json")]
+
+
+def test_the_whole_flow_stores_its_quality_and_freshness_reports(spark, tmp_path, warehouse):
+    stored = [response(1, "a", "coin", '{"id": "a", "symbol": "s"}')]
+    data_dir = write_tables(
+        tmp_path / "data", api_responses=stored, coin_universe=[{"coin_id": "a"}]
+    )
+    queries.responses_to_marts(spark, data_dir, warehouse.root, as_of=later(26))
+    failed = warehouse.table("quality_report").read().where("status = 'fail'")
+    assert rows(failed, "layer", "column_name") == [("seed", "name"), ("staging", "name")]
+    assert rows(warehouse.table("source_freshness").read(), "table_name", "status") == [
+        ("coin_metadata", "warn"),
+        ("historical_prices", "error"),
+    ]
+
+
 def test_a_strict_load_quarantines_and_publishes_nothing(spark, warehouse):
     # A made-up file with one record too short.
     file = {"file_id": 7, "target_table": "historical_prices", "csv_text": "header\na,b"}
@@ -135,6 +179,11 @@ def test_batches_hold_every_update_once(spark, small_dir):
     assert rows(rejoined, "coin_id", "extracted_at") == rows(updates, "coin_id", "extracted_at")
 
 
+def test_a_single_extraction_is_split_into_batches_too(spark):
+    batches = extraction_batches(table(spark, "price_updates", series("a", [1] * 90)), 3)
+    assert [batch.count() for batch in batches] == pytest.approx([30, 30, 30], abs=4)
+
+
 def test_an_update_applied_twice_is_merged_and_quarantined_once(spark, warehouse):
     store = CandleStore(warehouse)
     store.start_from(table(spark, "historical_prices", series("a", [1, 2, 3])))
@@ -220,3 +269,22 @@ def test_marts_are_revised_narrowly_and_equal_a_rebuild_after_a_stop(spark, ware
     reranked = rows(volatility.table.changes(since=1).where("coin_id = 'idle'"), "date")
     assert reranked == [(day(35),)]
     assert rows(summary.table.changes(since=1), "coin_id") == [("corrected",), ("late",), ("new",)]
+
+
+@pytest.mark.parametrize("name", ["daily_returns", "coin_summary"])
+def test_a_rename_reaches_all_rows_of_that_coin_and_no_others(spark, tmp_path, warehouse, name):
+    def run(title, updates):
+        data_dir = write_tables(
+            tmp_path / title,
+            historical_prices=series("a", [1, 2]) + series("b", [1, 2]),
+            coin_metadata=[coin("a", name=title), coin("b")],
+            price_updates=updates,
+        )
+        return QUERIES[f"incremental_{name}"](spark, data_dir, warehouse.root)
+
+    run("old", [])
+    stored = warehouse.table(f"live_{name}")
+    before = stored.version
+    mart = run("new", [candle("a", 3, 4)])
+    assert set(rows(mart, "coin_id", "name")) == {("a", "New"), ("b", "A Coin")}
+    assert set(rows(stored.changes(since=before), "coin_id")) == {("a",)}

@@ -1,13 +1,16 @@
 import math
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import STAMP, candle, coin, later, rows, series, table
+from tests.support import STAMP, candle, coin, day, later, response, rows, series, table
 from wickline.errors import FailedChecks
 from wickline.models import staging
 from wickline.quality import records
 from wickline.quality.checks import DECLARED_CHECKS, Check, declare, evaluate_checks, run_checks
+from wickline.quality.feeds import request_outcomes
 from wickline.quality.freshness import source_freshness
+from wickline.quality.repairs import repair_closes
 from wickline.quality.series import supply_jumps
 
 
@@ -82,3 +85,61 @@ def test_a_bad_close_is_told_from_a_real_move_and_from_a_mint(spark):
     jumps = supply_jumps(table(spark, "historical_prices", candles))
     found = {row.date.day: row.kind for row in jumps.collect()}
     assert found == {3: "spike", 4: "rebound", 5: "shift", 7: "unconfirmed"}
+
+
+@pytest.mark.parametrize(
+    ("closes", "expected"),
+    [
+        ([1, 1, 10, 1, 10, 1, 1], {3: "spike", 4: "rebound", 5: "spike", 6: "rebound"}),
+        ([1, 1, 10, 10, 1, 1], {3: "spike", 4: "spike", 5: "rebound"}),
+        ([10, 1, 1, 1], {2: "unconfirmed"}),
+        ([1, 1, 1, 50, 2, 2, 2], {4: "spike", 5: "shift"}),
+    ],
+)
+def test_bad_closes_near_each_other_or_at_the_start_are_no_shifts(spark, closes, expected):
+    jumps = supply_jumps(table(spark, "historical_prices", series("a", closes)))
+    assert {row.date.day: row.kind for row in jumps.collect()} == expected
+
+
+def test_only_waits_after_a_rate_limit_count_and_retries_keep_their_first_day(spark):
+    midnight = datetime(2024, 1, 2)
+    attempts = {
+        "failed": [(60, 500), (43_260, 200)],
+        "refused": [(60, 429), (180, 429), (86_460, 200)],
+        "late": [(-30, 429), (30, 429), (150, 200), (900, 200)],
+    }
+    stored = [
+        response(0, name, "ohlc", None, http_status=status, fetched_at=midnight + timedelta(0, at))
+        for name, tries in attempts.items()
+        for at, status in tries
+    ]
+    assert rows(request_outcomes(table(spark, "api_responses", stored)).drop("endpoint")) == [
+        ("failed", day(2), 2, 0, 0, "after_retry"),
+        ("late", day(1), 3, 2, 180, "after_retry"),
+        ("late", day(2), 1, 0, 0, "first_try"),
+        ("refused", day(2), 2, 2, 120, "rate_limited"),
+        ("refused", day(3), 1, 0, 0, "first_try"),
+    ]
+
+
+def test_a_close_is_repaired_only_if_exactly_one_power_of_ten_fits(spark):
+    cases = [
+        # Coin, low, high, close and cap; then the expected close, power and status.
+        ("alone", 4, 6, 500, 100, 5, -2, "repaired"),
+        ("alone", 4, 6, 0.00603, None, 6.03, 3, "repaired"),
+        ("alone", 4, 6, 70, 100, 70, 0, "unresolved"),
+        ("alone", 0, 6, 500, 100, 500, 0, "unresolved"),
+        ("witnessed", 4, 6, 5, 100, 5, 0, "in_range"),
+        ("witnessed", 1, 60, 500, 100, 5, -2, "repaired"),
+        ("witnessed", 4, 6, 500, 1000, 500, 0, "unresolved"),
+        ("witnessed", 4, 6, 500, 9000, 5, -2, "repaired"),
+        ("witnessed", 4, 6, 3.97, 0, 3.97, 0, "in_range"),
+        ("witnessed", 4, 6, 5, 10_000, 5, 0, "in_range"),
+    ]
+    candles = [
+        candle(name, number, close, low_usd=low, high_usd=high, market_cap_usd=cap)
+        for number, (name, low, high, close, cap, *_) in enumerate(cases)
+    ]
+    repaired = repair_closes(table(spark, "historical_prices", candles)).orderBy("date")
+    found = repaired.select("original_close_usd", "close_usd", "power_of_ten", "status").collect()
+    assert list(map(tuple, found)) == [pytest.approx((case[3], *case[5:])) for case in cases]

@@ -5,19 +5,39 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.errors import DataError
+from wickline.models.market import Market
+from wickline.plans.build import open_models
+from wickline.plans.monitor import monitored_run
+from wickline.quality.freshness import DAILY_LIMITS, FreshnessLimits
 from wickline.registry import QUERIES
 from wickline.session import build_session
 from wickline.sources.warehouse import Warehouse
 
 
+def monitor(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_at: datetime | None = None,
+    warn_hours: float = DAILY_LIMITS.warn_hours,
+    error_hours: float = DAILY_LIMITS.error_hours,
+) -> DataFrame:
+    """Run the daily build once, by default as of now, and fail if it is stale or fails a check."""
+    raw, limits = Market(spark, data_dir).raw_tables(), FreshnessLimits(warn_hours, error_hours)
+    return monitored_run(raw, run_at or datetime.now(UTC), limits, Warehouse(spark, target))
+
+
+_COMMANDS = {**QUERIES, "monitor": monitor}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data was rejected or failed required checks."""
+    """Run one command. The exit status is 1 if the data is rejected, stale or fails a check."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
@@ -32,11 +52,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     output, shown = options.pop("output"), options.pop("show")
     try:
         if command == "sql":
-            Warehouse(spark, options["target"]).register_views()
+            open_models(Warehouse(spark, options["target"]))
             result = spark.sql(options["statement"])
         else:
-            result = QUERIES[command](spark, options.pop("data"), **options)
+            result = _COMMANDS[command](spark, options.pop("data"), **options)
     except DataError as error:
+        if error.report is not None:
+            error.report.show(shown, truncate=40)
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if output:
@@ -49,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wickline", description="Coin market data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, query in QUERIES.items():
+    for name, query in _COMMANDS.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), query)

@@ -5,6 +5,9 @@ from datetime import date, datetime
 # The moment at which freshness is graded.
 AS_OF = datetime(2024, 7, 2, 6)
 
+# The first of the monitored daily runs that are replayed.
+FIRST_RUN = datetime(2024, 7, 1, 6)
+
 # The date on which trailing periods end.
 LAST_DATE = date(2024, 6, 30)
 

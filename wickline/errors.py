@@ -1,8 +1,14 @@
 """Errors that describe the data rather than the cluster, so retrying cannot help."""
 
+from pyspark.sql import DataFrame
+
 
 class DataError(Exception):
-    """The input is not what a job requires."""
+    """The input is not what a job requires. A ``report`` may hold the findings in full."""
+
+    def __init__(self, message: str = "", report: DataFrame | None = None):
+        super().__init__(message)
+        self.report = report
 
 
 class RejectedInput(DataError):
@@ -11,3 +17,7 @@ class RejectedInput(DataError):
 
 class FailedChecks(DataError):
     """Declared quality checks found failing rows."""
+
+
+class StaleSources(DataError):
+    """A raw table is older than its error limit."""

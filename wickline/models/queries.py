@@ -1,6 +1,7 @@
 """The models and reports, run on a folder of raw tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce coin metadata to each coin's latest row, logging how many rows that leaves out."""
     market = Market(spark, data_dir)
-    staged = staging.stage_coins(market.raw("coin_metadata"))
-    log.info("current_coins: %s", staging.count_reduction(staged, ["coin_id"]))
+    _report_reduction(
+        "current_coins", staging.stage_coins(market.raw("coin_metadata")), ["coin_id"]
+    )
     return market.coins()
 
 
@@ -39,7 +41,7 @@ def int_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of candle-to-candle changes, logging how many staged rows it leaves out."""
     market = Market(spark, data_dir)
     staged = staging.stage_prices(market.raw("historical_prices"))
-    log.info("int_daily_returns: %s", staging.count_reduction(staged, CANDLE_KEY))
+    _report_reduction("int_daily_returns", staged, CANDLE_KEY)
     return _as_view(market.daily_returns(), "int_daily_returns")
 
 
@@ -98,6 +100,12 @@ def lookback_coin_summary(
     return marts.coin_summary_mart(with_returns(candles), market.coins())
 
 
+def _report_reduction(name: str, staged: DataFrame, key: Sequence[str]) -> None:
+    """The counts take a pass over the keys, which is spared where the log would discard them."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", name, staging.count_reduction(staged, key))
+
+
 def _as_view(model: DataFrame, name: str) -> DataFrame:
     model.createOrReplaceTempView(name)
     return model

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.models.catalog import define_marts, define_views
-from wickline.session import cached, run_together
+from wickline.models.catalog import RAW_TABLES, define_marts, define_views
+from wickline.models.descriptions import MODELS, commented
+from wickline.session import cached, run_together, small_table
 from wickline.sources.warehouse import Warehouse
 
 
@@ -36,13 +37,37 @@ def build(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> PublishedModels
     views = define_views(raw)
     with cached(views["int_daily_returns"]) as returns:
         defined = define_marts(raw, returns)
-        writes = [partial(warehouse.table(name).replace, mart) for name, mart in defined.items()]
+        tables = {name: commented(mart) for name, mart in defined.items()}
+        tables["model_descriptions"] = small_table(
+            warehouse.spark,
+            [
+                {"model": name, "materialized": kind, "model_description": MODELS[name]}
+                for kind, models in (("view", views), ("table", defined))
+                for name in models
+            ],
+        )
+        writes = [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()]
         marts = dict(zip(defined, run_together(warehouse.spark, *writes)))
     for name, model in {**views, **marts}.items():
         model.createOrReplaceTempView(name)
     return PublishedModels(views, marts)
 
 
+def publish(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> PublishedModels:
+    """Store raw tables from elsewhere and build from them, so the views outlive the session."""
+    writes = [partial(warehouse.table(name).replace, raw[name]) for name in RAW_TABLES]
+    return build(dict(zip(RAW_TABLES, run_together(warehouse.spark, *writes))), warehouse)
+
+
+def open_models(warehouse: Warehouse) -> None:
+    """Make all that is published, views included, available to the session's SQL by name."""
+    warehouse.register_views()
+    raw = {name: warehouse.table(name) for name in RAW_TABLES}
+    if all(table.version for table in raw.values()):
+        for name, view in define_views({name: table.read() for name, table in raw.items()}).items():
+            commented(view).createOrReplaceTempView(name)
+
+
 def _describe(name: str, materialized: str, model: DataFrame) -> DataFrame:
     if "first_date" not in model.columns:
         date = F.col("date") if "date" in model.columns else F.lit(None).cast("date")

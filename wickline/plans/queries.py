@@ -4,21 +4,26 @@
 cluster's shared folder. With ``strict``, input that would be quarantined stops the job instead.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import defaults
+from wickline.functions.time import utc_timestamp
+from wickline.models.catalog import define_marts, define_views
 from wickline.models.market import Market
 from wickline.models.raw import daily_chart_values
 from wickline.models.reports import present_coin_summary
-from wickline.plans import extract, incremental, load, refresh
+from wickline.plans import extract, incremental, load, monitor, published, refresh
 from wickline.plans.backfill import PriceHistory
-from wickline.plans.build import build
+from wickline.plans.build import publish
+from wickline.plans.changes import compare_builds
 from wickline.plans.upsert import CandleStore, CoinStore, extraction_batches
+from wickline.quality.freshness import DAILY_LIMITS, FreshnessLimits
 from wickline.session import checkpointed, small_table
-from wickline.sources.csv import good_records
+from wickline.sources.csv import every_record
 from wickline.sources.derived import DerivedTable
 from wickline.sources.responses import CHART, answered, latest_sound_responses, parse_responses
 from wickline.sources.tables import read_table
@@ -31,7 +36,7 @@ def extract_coin_metadata(
     """Write the configured coins' metadata as CSV, and return what the files hold."""
     warehouse = Warehouse(spark, target)
     extract.extract_coins(*_requests(spark, data_dir), warehouse, strict)
-    return good_records(load.extracted_records(warehouse, "coin_metadata"))
+    return every_record(load.extracted_records(warehouse, "coin_metadata"))
 
 
 def extract_historical_prices(
@@ -40,7 +45,7 @@ def extract_historical_prices(
     """Write the configured coins' candles as CSV, and return what the files hold."""
     warehouse = Warehouse(spark, target)
     extract.extract_prices(*_requests(spark, data_dir), warehouse, strict)
-    return good_records(load.extracted_records(warehouse, "historical_prices"))
+    return every_record(load.extracted_records(warehouse, "historical_prices"))
 
 
 def extract_run(
@@ -75,7 +80,58 @@ def load_price_seed(
 
 def build_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish all views and marts from the raw tables, and describe each."""
-    return build(Market(spark, data_dir).raw_tables(), Warehouse(spark, target)).describe()
+    return publish(Market(spark, data_dir).raw_tables(), Warehouse(spark, target)).describe()
+
+
+def model_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the models, and list every column with its type, meaning, checks and nulls."""
+    warehouse = Warehouse(spark, target)
+    publish(Market(spark, data_dir).raw_tables(), warehouse)
+    return published.column_catalog(published.reader_session(spark, warehouse.root))
+
+
+def query_published_models(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the models, again with the price updates, and trace each coin in a new session."""
+    market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
+    publish(market.raw_tables(), warehouse)
+    publish({**market.raw_tables(), "historical_prices": market.all_extracts()}, warehouse)
+    return published.trace_coins(published.reader_session(spark, warehouse.root))
+
+
+def mart_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the list of mart rows that the price updates and metadata snapshots would change."""
+    market = Market(spark, data_dir)
+    refreshed = {
+        "coin_metadata": market.raw("coin_metadata").unionByName(market.raw("coin_snapshots")),
+        "historical_prices": market.all_extracts(),
+    }
+    old, new = (
+        define_marts(raw, define_views(raw)["int_daily_returns"])
+        for raw in (market.raw_tables(), refreshed)
+    )
+    return Warehouse(spark, target).table("mart_changes").replace(compare_builds(old, new))
+
+
+def monitored_daily_runs(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_run: datetime = defaults.FIRST_RUN,
+    days: int = 3,
+    warn_hours: float = DAILY_LIMITS.warn_hours,
+    error_hours: float = DAILY_LIMITS.error_hours,
+) -> DataFrame:
+    """Replay monitored runs on what had been extracted by each, and return the run log."""
+    market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
+    extracts = {**market.raw_tables(), "historical_prices": market.all_extracts()}
+    limits = FreshnessLimits(warn_hours, error_hours)
+    for run_at in (first_run + timedelta(day) for day in range(days)):
+        is_known = F.col("extracted_at") <= utc_timestamp(run_at)
+        raw = {name: rows.where(is_known) for name, rows in extracts.items()}
+        monitor.monitored_run(raw, run_at, limits, warehouse, must_pass=False)
+    return monitor.RunLog(warehouse).runs.read().orderBy("run_at")
 
 
 def daily_refresh(
@@ -86,14 +142,18 @@ def daily_refresh(
     must_pass: bool = False,
     retry_delay_seconds: float = 0,
     plain_csv: bool = False,
+    price_line_breaks: bool = False,
 ) -> DataFrame:
     """Load the delivered CSV files, rebuild the models, and return the quality report.
 
     With ``must_pass``, failed checks raise an error once everything has been published. With
-    ``plain_csv``, the data folder holds coin_metadata.csv and historical_prices.csv themselves.
+    ``plain_csv``, the data folder holds coin_metadata.csv and historical_prices.csv themselves. The
+    latter is read in parallel, unless ``price_line_breaks`` allows line breaks in its fields.
     """
     if plain_csv:
-        records_of = partial(load.folder_records, spark, data_dir)
+        records_of = partial(
+            load.folder_records, spark, data_dir, price_line_breaks=price_line_breaks
+        )
     else:
         records_of = partial(load.delivered_records, read_table(spark, data_dir, "csv_files"))
     retry = refresh.Retry(delay_seconds=retry_delay_seconds)
@@ -150,6 +210,7 @@ def incremental_daily_returns(
     """Apply the price updates to a stored daily returns mart without rebuilding it."""
     market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
     mart = incremental.DailyReturnsMart(warehouse, checkpointed(market.coins()))
+    mart.relabel(mart.coins)
     _apply_updates(market, warehouse, [mart], batches)
     return mart.read()
 
@@ -170,10 +231,31 @@ def incremental_coin_summary(
     """Apply the price updates to a stored coin summary, rewriting only the touched coins."""
     market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
     mart = incremental.CoinSummaryMart(warehouse, checkpointed(market.coins()))
+    mart.relabel(mart.coins)
     _apply_updates(market, warehouse, [mart], batches)
     return mart.read()
 
 
+def incremental_coin_attributes(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Apply metadata snapshots and price updates in turn, so that renames reach every mart row."""
+    market, warehouse = Market(spark, data_dir), Warehouse(spark, target)
+    candles, coins = CandleStore(warehouse), CoinStore(warehouse)
+    candles.start_from(market.raw("historical_prices"))
+    coins.start_from(market.raw("coin_metadata"))
+    daily = incremental.DailyReturnsMart(warehouse, coins.read())
+    summary = incremental.CoinSummaryMart(warehouse, coins.read())
+    prices, snapshots = (
+        extraction_batches(market.raw(name), batches)
+        for name in ("price_updates", "coin_snapshots")
+    )
+    incremental.apply_interleaved(candles, coins, [daily, summary], prices, snapshots)
+    labels = (F.col(name).alias(f"summary_{name}") for name in summary.labels)
+    rows, attributes = daily.read(), summary.read().select("coin_id", *labels)
+    return rows.join(attributes, "coin_id", "left").select(*rows.columns, *attributes.columns[1:])
+
+
 def _requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     raw = Market(spark, data_dir).raw
     return raw("api_responses"), raw("coin_universe")

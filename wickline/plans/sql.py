@@ -135,3 +135,63 @@ LEFT JOIN ({CURRENT_COINS}) AS initial ON merged.coin_id = initial.coin_id"""
 UPDATED_DAILY_RETURNS = over_all_extracts(DAILY_RETURNS_MART)
 UPDATED_PRICE_VOLATILITY = over_all_extracts(PRICE_VOLATILITY_MART)
 UPDATED_COIN_SUMMARY = over_all_extracts(COIN_SUMMARY_MART)
+
+
+def _over_all_metadata(statement: str) -> str:
+    """The statement with the price updates and the metadata snapshots both taken in."""
+    return f"""
+    WITH coin_metadata AS (SELECT * FROM main.coin_metadata UNION ALL SELECT * FROM coin_snapshots)
+    SELECT * FROM ({over_all_extracts(statement)})"""
+
+
+RELABELLED_DAILY_RETURNS = _over_all_metadata(f"""
+SELECT mart.*, coins.name AS summary_name, coins.symbol AS summary_symbol,
+    coins.market_cap_rank AS summary_market_cap_rank, genesis_date AS summary_genesis_date
+FROM ({DAILY_RETURNS_MART}) AS mart LEFT JOIN ({CURRENT_COINS}) AS coins USING (coin_id)""")
+
+_MARTS = {
+    "mart_daily_returns": DAILY_RETURNS_MART,
+    "mart_price_volatility": PRICE_VOLATILITY_MART,
+    "mart_coin_summary": COIN_SUMMARY_MART,
+}
+_MODELS = {
+    "stg_coins": STAGED_COINS,
+    "stg_prices": STAGED_PRICES,
+    "int_daily_returns": DAILY_RETURNS,
+    **_MARTS,
+}
+_ALL_MODEL_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{model}' AS model, * FROM ({statement})" for model, statement in _MODELS.items()
+)
+
+COINS_THROUGH_MODELS = over_all_extracts(f"""
+SELECT coin_id, {", ".join(f"count(*) FILTER (model = '{one}') AS {one}_rows" for one in _MODELS)},
+    max(name) FILTER (model = 'mart_coin_summary') AS name,
+    max(symbol) FILTER (model = 'mart_coin_summary') AS symbol,
+    max(period_total_return_pct) AS period_total_return_pct,
+    last(cumulative_return_pct ORDER BY date) FILTER (model = 'mart_daily_returns')
+        AS cumulative_return_pct,
+    last(rolling_30d_volatility ORDER BY date) FILTER (model = 'mart_price_volatility')
+        AS rolling_30d_volatility
+FROM ({_ALL_MODEL_ROWS}) GROUP BY coin_id""")
+
+_MART_ROWS_AS_JSON = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, coin_id, to_json(mart) AS fields,
+        ifnull(fields->>'date', '') AS day
+    FROM ({statement}) AS mart"""
+    for model, statement in _MARTS.items()
+)
+
+MART_CHANGES = f"""
+SELECT model, coin_id, nullif(day, '')::DATE AS date,
+    CASE WHEN old.fields IS NULL THEN 'inserted' WHEN new.fields IS NULL THEN 'deleted'
+        ELSE 'updated' END AS change,
+    CASE WHEN change = 'updated' THEN array_to_string([
+        name FOR name IN json_keys(old.fields)
+        IF replace(old.fields->>name, '-0.0', '0.0') IS DISTINCT FROM
+            replace(new.fields->>name, '-0.0', '0.0')
+        OR TRY_CAST(old.fields->>name AS DOUBLE) <> TRY_CAST(new.fields->>name AS DOUBLE)
+    ], ',') END AS changed_columns
+FROM ({_MART_ROWS_AS_JSON}) AS old
+FULL JOIN ({_over_all_metadata(_MART_ROWS_AS_JSON)}) AS new USING (model, coin_id, day)
+WHERE changed_columns IS DISTINCT FROM ''"""

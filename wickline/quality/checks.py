@@ -70,7 +70,7 @@ class QualityReport(NamedTuple):
     def raise_if_failed(self) -> None:
         """Turn failed checks into an error, for callers that must stop on them."""
         if self.failed:
-            raise FailedChecks("; ".join(map(str, self.failed)))
+            raise FailedChecks("; ".join(map(str, self.failed)), self.rows)
 
 
 def is_missing(rows: DataFrame, column: str) -> Column:

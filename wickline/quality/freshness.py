@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.errors import StaleSources
 from wickline.functions.text import lower_case
 from wickline.functions.time import seconds_between, utc_timestamp
 
@@ -43,6 +44,12 @@ def source_freshness(
     return aged.withColumn("status", limits.grade(F.col("age_seconds")))
 
 
+def raise_if_stale(grades: DataFrame) -> None:
+    """Turn an ``error`` among the grades into an exception. A warning passes."""
+    if stale := sorted(row.table_name for row in grades.where("status = 'error'").collect()):
+        raise StaleSources(", ".join(stale), grades)
+
+
 def coin_coverage(
     prices: DataFrame,
     coins: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import defaults
 from wickline.models import catalog, staging
 from wickline.models.market import Market
-from wickline.quality import checks, feeds, freshness, records, series
+from wickline.quality import checks, feeds, freshness, records, repairs, series
 from wickline.session import cached
 from wickline.sources.responses import parse_responses, unsound_responses
 from wickline.sources.warehouse import Warehouse
@@ -18,12 +18,13 @@ def quality_report(
 ) -> DataFrame:
     """Evaluate every declared check on the raw tables, the staging models and the marts.
 
-    Failures are logged. With ``must_pass`` they raise an error, after the report is stored.
+    Failures are logged. With ``must_pass`` they raise an error that carries the stored report.
     """
     raw = Market(spark, data_dir).raw_tables()
     views = catalog.define_views(raw)
-    tables = {**raw, **views, **catalog.define_marts(raw, views["int_daily_returns"])}
-    report = checks.run_checks(tables, Warehouse(spark, target))
+    with cached(views["int_daily_returns"]) as returns:
+        tables = {**raw, **views, **catalog.define_marts(raw, returns)}
+        report = checks.run_checks(tables, Warehouse(spark, target))
     if must_pass:
         report.raise_if_failed()
     return report.rows
@@ -35,10 +36,17 @@ def source_freshness(
     as_of: datetime = defaults.AS_OF,
     warn_hours: float = freshness.DAILY_LIMITS.warn_hours,
     error_hours: float = freshness.DAILY_LIMITS.error_hours,
+    must_pass: bool = False,
 ) -> DataFrame:
-    """Grade each raw table by the age of its newest row."""
+    """Grade each raw table by the age of its newest row.
+
+    With ``must_pass``, a table beyond the error limit raises an error that carries the grades.
+    """
     limits = freshness.FreshnessLimits(warn_hours, error_hours)
-    return freshness.source_freshness(Market(spark, data_dir).raw_tables(), as_of, limits)
+    grades = freshness.source_freshness(Market(spark, data_dir).raw_tables(), as_of, limits)
+    if must_pass:
+        freshness.raise_if_stale(grades)
+    return grades
 
 
 def coin_coverage(
@@ -112,3 +120,12 @@ def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_jumps(spark: SparkSession, data_dir: str, limit_pct: float = 5) -> DataFrame:
     """Find candles whose close and market cap contradict the coin's supply just before."""
     return series.supply_jumps(Market(spark, data_dir).candles(), limit_pct)
+
+
+def repaired_candles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store all candles with their closes' decimal points put right, and a list of the repairs."""
+    warehouse = Warehouse(spark, target)
+    candles = repairs.repair_closes(Market(spark, data_dir).candles())
+    stored = warehouse.table("repaired_candles").replace(candles)
+    warehouse.table("candle_repairs").replace(repairs.list_repairs(stored))
+    return stored
