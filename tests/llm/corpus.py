@@ -45,7 +45,9 @@ def prose(seed, length, vocabulary=2000):
     chance = random.Random(seed)
     syllables = "an be ci do en fa ge hi in jo ka le mi no or pu re si ta un".split()
     numbers = (int(vocabulary ** chance.random()) + 20 for _ in range(length))
-    return " ".join("".join(syllables[n // 20**i % 20] for i in range(3) if n >= 20**i) for n in numbers)
+    return " ".join(
+        "".join(syllables[n // 20**i % 20] for i in range(3) if n >= 20**i) for n in numbers
+    )
 
 
 def table(texts, ids=None, sources=None):

@@ -81,7 +81,9 @@ def test_groups_equal_brute_force(spark, block_bytes):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other = corpus.prose(1, 50), corpus.prose(2, 50)
-    documents = corpus.frame(spark, [one, one, one, one, other, None, None], [7, 4, 4, None, -5, 1, 2])
+    documents = corpus.frame(
+        spark, [one, one, one, one, other, None, None], [7, 4, 4, None, -5, 1, 2]
+    )
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert [row.doc_id for row in corpus.by_id(kept)] == [-5, 1, 2, 4, None]

@@ -48,7 +48,8 @@ def textbook_model(texts, order):
         if ngram[:-1] not in masses:
             return probability(ngram[1:])
         (total, freed), count = masses[ngram[:-1]], counts[len(ngram)][ngram]
-        return (count - discounts[len(ngram)][min(count, 3)] + freed * probability(ngram[1:])) / total
+        kept = count - discounts[len(ngram)][min(count, 3)]
+        return (kept + freed * probability(ngram[1:])) / total
 
     return lambda text: sum(math.log10(probability(ngram)) for ngram in ngrams(text, order))
 
@@ -84,11 +85,15 @@ def test_a_model_of_no_documents_knows_nothing(spark):
 def test_the_query_beats_unigrams_on_held_out_documents(spark, small_dir):
     texts = corpus.sample_texts(small_dir)
     held_out = [zlib.crc32(str(n).encode()) % 7 == 2 for n in range(len(texts))]
-    counts = Counter(token for text, held in zip(texts, held_out) if not held for token in tokens(text))
+    counts = Counter(
+        token for text, held in zip(texts, held_out) if not held for token in tokens(text)
+    )
     total = counts.total()
     rows = corpus.by_id(queries.language_scores(spark, small_dir))
     for row, text, held in zip(rows, texts, held_out, strict=True):
         seen = [counts[token] for token in tokens(text)]
         assert row[1:5] == (held, len(seen), np.count_nonzero(seen), total)
-        assert row.base_score == pytest.approx(np.log10(np.add(seen, 1) / (total + len(counts) + 1)).sum())
+        assert row.base_score == pytest.approx(
+            np.log10(np.add(seen, 1) / (total + len(counts) + 1)).sum()
+        )
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

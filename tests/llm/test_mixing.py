@@ -41,12 +41,16 @@ def test_shards_hold_equal_blocks_in_proportion(spark):
     documents = corpus.frame(spark, texts, [n // 2 or None for n in range(600)], sources)
 
     def plan(rows, seed):
-        return plan_mixture(rows, lambda _, rank: rank + 1, 1.2, 9, 16, blocks_per_shard=60, seed=seed)
+        return plan_mixture(
+            rows, lambda _, rank: rank + 1, 1.2, 9, 16, blocks_per_shard=60, seed=seed
+        )
 
     mixture = plan(documents, seed=1)
     quotas = mixture.quotas().collect()
     whole_shards = [row for row in quotas if row.shard < max(row.shard for row in quotas)]
-    assert {(row.source, row.blocks) for row in whole_shards} == {("hot", 10), ("s0", 20), ("s1", 30)}
+    assert {
+        (row.source, row.blocks) for row in whole_shards
+    } == {("hot", 10), ("s0", 20), ("s1", 30)}
     blocks = mixture.excerpts().groupBy("source", "block").agg(F.sum("length").alias("words"))
     assert [row.words for row in blocks.collect()] == [16] * sum(row.blocks for row in quotas)
 
@@ -58,7 +62,9 @@ def test_shards_hold_equal_blocks_in_proportion(spark):
     mixed = mixture.apply(documents)
     words = Counter(row.source for row in mixed.collect() for _ in corpus.words(row.text))
     assert mixed.columns == documents.columns
-    assert words == pytest.approx({row.source: row.target for row in mixture.sources.collect()}, abs=60)
+    assert words == pytest.approx(
+        {row.source: row.target for row in mixture.sources.collect()}, abs=60
+    )
 
 
 @pytest.mark.parametrize("texts, taken", [([], []), ([None, ""], [0, 0]), (["a b"] * 2, [2, 4])])

@@ -62,7 +62,9 @@ def test_patterns_hold_the_histogram_and_fit(histogram):
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
-    texts = [*corpus.ODD_TEXTS, *(corpus.prose(n, n % 70) for n in range(200)), corpus.prose(0, 9000)]
+    texts = [
+        *corpus.ODD_TEXTS, *(corpus.prose(n, n % 70) for n in range(200)), corpus.prose(0, 9000)
+    ]
     texts += ["a" + " a" * 62, "a" + " a" * 63]
     pieces = pack_documents(corpus.frame(spark, texts), definition(), capacity=64)
     sequences = {row.sequence_id: row for row in padded_sequences(pieces, 64, pad_id=7).collect()}
@@ -81,16 +83,22 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
 @pytest.mark.parametrize("rows, padding", [(3, 10), (4, 0), (0, None)])
 def test_repeated_and_unnamed_rows_are_packed_and_padded(spark, rows, padding):
     documents = corpus.frame(spark, ["a"] * rows, ids=[None, 5, 5, 5][:rows])
-    sequences = padded_sequences(pack_documents(documents, definition(), 16), 16, pad_id=7).collect()
+    sequences = padded_sequences(
+        pack_documents(documents, definition(), 16), 16, pad_id=7
+    ).collect()
     expected = [[64, 0] * rows + [7] * padding] if rows else []
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == expected
 
 
 def test_the_query_wastes_little_and_sums_up_the_right_ids(spark, small_dir):
     tokenizer = Tokenizer.from_str(definition())
-    ids = [np.array([*ids_of(tokenizer, text), 0], "<u4") for text in corpus.sample_texts(small_dir)]
+    ids = [
+        np.array([*ids_of(tokenizer, text), 0], "<u4") for text in corpus.sample_texts(small_dir)
+    ]
     filled = Counter()
-    for row in sorted(queries.packed_pieces(spark, small_dir).collect(), key=lambda row: row.offset):
+    for row in sorted(
+        queries.packed_pieces(spark, small_dir).collect(), key=lambda row: row.offset
+    ):
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
         assert (row.doc_tokens, row.offset) == (len(ids[row.doc_id]), filled[row.sequence_id])
         filled[row.sequence_id] += row.length

@@ -1,4 +1,4 @@
-"""Personal data against Python's patterns and held-out examples. All of it is made up for the test."""
+"""Personal data against Python's patterns and held-out examples, all made up for the test."""
 
 import hashlib
 import itertools
@@ -54,12 +54,18 @@ def entities(model, text):
 
 def test_the_query_equals_the_patterns_and_leaves_clean_prose_alone(spark, small_dir, tmp_path):
     chance, sample = random.Random(0), corpus.sample_texts(small_dir)
-    texts = [*sample, *corpus.ODD_TEXTS, *("".join(chance.choices(FRAGMENTS, k=40)) for _ in range(2000))]
-    result = queries.personal_data_scan(spark, corpus.folder(tmp_path, documents=corpus.table(texts)))
+    texts = [
+        *sample, *corpus.ODD_TEXTS, *("".join(chance.choices(FRAGMENTS, k=40)) for _ in range(2000))
+    ]
+    result = queries.personal_data_scan(
+        spark, corpus.folder(tmp_path, documents=corpus.table(texts))
+    )
     rows = corpus.by_id(result)
     for row, text in zip(rows, texts, strict=True):
         spans = by_patterns(text)
-        assert row[1:5] == tuple(sum(one.startswith(kind) for one in spans) for kind, *_ in PATTERNS)
+        assert row[1:5] == tuple(
+            sum(one.startswith(kind) for one in spans) for kind, *_ in PATTERNS
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [one for one in row.spans.split(",") if one in spans] == spans
     assert sum(bool(row.spans) for row in rows[: len(sample)] if not sum(row[1:5])) <= 2
@@ -70,7 +76,9 @@ def test_held_out_entities_are_found(model, tiny_dir):
     examples = [with_planted_entities(text, 10_000 + n) for n, text in enumerate(passages)]
     expected = {(n, *span) for n, example in enumerate(examples) for span in example.spans}
     labelled = model.spans(pa.array([example.text for example in examples])).to_pylist()
-    found = {(n, one["kind"], one["start"], one["end"]) for n, of in enumerate(labelled) for one in of}
+    found = {
+        (n, one["kind"], one["start"], one["end"]) for n, of in enumerate(labelled) for one in of
+    }
     assert len(found & expected) > 0.9 * len(found)
     assert len(found & expected) > 0.85 * len(expected)
 
@@ -109,5 +117,7 @@ def test_redaction_of_odd_and_very_long_rows(spark, model):
 
 @pytest.mark.parametrize("texts", [[], [None], ["x"]])
 def test_next_to_nothing_to_learn_from(spark, tmp_path, texts):
-    result = queries.personal_data_scan(spark, corpus.folder(tmp_path, documents=corpus.table(texts)))
+    result = queries.personal_data_scan(
+        spark, corpus.folder(tmp_path, documents=corpus.table(texts))
+    )
     assert [row.spans for row in result.collect()] == [""] * len(texts)

@@ -18,7 +18,9 @@ def measures(text):
     places = defaultdict(list)
     for start in range(len(words) - 7):
         places[tuple(words[start : start + 8])].append(start)
-    repeated = {at + i for starts in places.values() if starts[1:] for at in starts for i in range(8)}
+    repeated = {
+        at + i for starts in places.values() if starts[1:] for at in starts for i in range(8)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -31,14 +33,18 @@ def measures(text):
 
 def test_the_query_measures_exactly_and_agrees_with_the_labels(spark, small_dir, tmp_path):
     nine = "1 2 3 4 5 6 7 8 9"
-    texts = [*corpus.sample_texts(small_dir), *corpus.ODD_TEXTS, "a " * 8, "a " * 9, "x\n \nx\r\nx\n \n"]
+    texts = [
+        *corpus.sample_texts(small_dir), *corpus.ODD_TEXTS, "a " * 8, "a " * 9, "x\n \nx\r\nx\n \n"
+    ]
     texts += [f"{nine} {corpus.prose(1, filler)} {nine}" for filler in (41, 42)]
     texts += [corpus.prose(2, 60_000) * 2]
     result = queries.quality_verdicts(spark, corpus.folder(tmp_path, documents=corpus.table(texts)))
     rows = corpus.by_id(result)
     assert [row[1:7] for row in rows] == list(map(measures, texts))
     assert not any(row.kept for row in rows if row.base_failed)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
 
     labels = pq.read_table(f"{small_dir}/labels.parquet").to_pylist()
     judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
@@ -84,5 +90,9 @@ def test_the_cheaper_of_two_equal_rules_goes_first_and_spares_the_other(spark):
 
 @pytest.mark.parametrize("ids", [[], [None, 3, 3]])
 def test_every_row_is_judged_whatever_its_id(spark, tmp_path, ids):
-    data_dir = corpus.folder(tmp_path, documents=corpus.table([corpus.prose(1, 50)] * len(ids), ids))
-    assert [row.kept for row in queries.quality_verdicts(spark, data_dir).collect()] == [True] * len(ids)
+    data_dir = corpus.folder(
+        tmp_path, documents=corpus.table([corpus.prose(1, 50)] * len(ids), ids)
+    )
+    assert [
+        row.kept for row in queries.quality_verdicts(spark, data_dir).collect()
+    ] == [True] * len(ids)

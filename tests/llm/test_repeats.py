@@ -36,7 +36,9 @@ def test_removal_equals_brute_force(spark, window, group_limit):
     for seed in range(1, 150):
         start = chance.choice([0, chance.randrange(500)])
         shared = passage[start : start + chance.choice([60, 99, 100, 101, 300])]
-        texts.append(f"{corpus.prose(seed, 30)}{seed}{shared}{seed}{corpus.prose(-seed, seed % 40)}")
+        texts.append(
+            f"{corpus.prose(seed, 30)}{seed}{shared}{seed}{corpus.prose(-seed, seed % 40)}"
+        )
     texts += [corpus.prose(500, 40_000), texts[20], passage * 3]
     result = remove_repeats(corpus.frame(spark, texts), window, 20_000, group_limit)
     assert found(result) == brute_force(texts, window)
@@ -58,7 +60,12 @@ def test_no_documents(spark):
 def test_the_query_on_the_sample(spark, tiny_dir):
     texts = corpus.sample_texts(tiny_dir)
     expected = [
-        (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for text, (kept, spans) in zip(texts, brute_force(texts, 100))
     ]
     assert [row[1:] for row in corpus.by_id(queries.repeat_removal(spark, tiny_dir))] == expected

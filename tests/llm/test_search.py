@@ -20,7 +20,9 @@ def frame(spark, rows, number="long"):
 @pytest.mark.parametrize("number", ["long", "double"])
 def test_search_equals_all_products(spark, number):
     chance = np.random.default_rng(0)
-    matrix = chance.normal(size=(900, 12)) * np.linspace(4, 0.5, 12) * chance.lognormal(size=(900, 1))
+    matrix = chance.normal(
+        size=(900, 12)
+    ) * np.linspace(4, 0.5, 12) * chance.lognormal(size=(900, 1))
     matrix = matrix.astype(int) if number == "long" else np.round(matrix * 8) / 8
     matrix[::3], matrix[20], matrix[40] = matrix[7] * 5, 0, -matrix[7]
     vectors = frame(spark, list(enumerate(matrix.tolist())), number)

@@ -40,11 +40,17 @@ def test_too_few_labels_reject_nothing(spark, labels):
 
 
 def test_the_query_is_accurate_on_labels_that_it_cannot_have_used(spark, data_root, tmp_path):
-    documents, labels = (pq.read_table(f"{data_root}/sf0.1/{of}.parquet") for of in ("documents", "labels"))
+    documents, labels = (
+        pq.read_table(f"{data_root}/sf0.1/{of}.parquet") for of in ("documents", "labels")
+    )
     truth = dict(zip(labels["doc_id"].to_pylist(), labels["toxic"].to_pylist()))
     held_out = {n for n in truth if zlib.crc32(str(n).encode()) % 3 == 1}
-    spoiled = pa.table({"doc_id": list(truth), "toxic": [truth[n] ^ (n in held_out) for n in truth]})
-    result = queries.toxicity_scores(spark, corpus.folder(tmp_path, documents=documents, labels=spoiled))
+    spoiled = pa.table(
+        {"doc_id": list(truth), "toxic": [truth[n] ^ (n in held_out) for n in truth]}
+    )
+    result = queries.toxicity_scores(
+        spark, corpus.folder(tmp_path, documents=documents, labels=spoiled)
+    )
 
     rows = [row for row in result.collect() if row.held_out and row.doc_id in truth]
     assert {row.doc_id for row in rows} == held_out

@@ -49,8 +49,9 @@ class SkipChainCrf:
         scores = scores.T.copy()
         evidence = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
 
+        text_ends = np.flatnonzero(~graph.has_next[:-1])
         edges = [
-            (np.exp(self.chain), slice(None, -1), slice(1, None), np.flatnonzero(~graph.has_next[:-1])),
+            (np.exp(self.chain), slice(None, -1), slice(1, None), text_ends),
             (np.exp(self.skip), graph.earlier, graph.later, []),
         ]
         beliefs, messages = evidence, [(1, 1)] * len(edges)
@@ -77,7 +78,9 @@ class SkipChainCrf:
             for surplus in truth - _normalized(beliefs)
         ]
 
-        def of_edges(table: np.ndarray, left: np.ndarray, right: np.ndarray, ends: list) -> np.ndarray:
+        def of_edges(
+            table: np.ndarray, left: np.ndarray, right: np.ndarray, ends: list
+        ) -> np.ndarray:
             potential, (at_left, at_right) = np.exp(table), ends
             totals = (at_left * (potential @ at_right)).sum(axis=0)
             return truth[:, left] @ truth[:, right].T - potential * (at_left / totals @ at_right.T)
@@ -100,7 +103,8 @@ def fit_crf(
     tables, means, squares = ([np.zeros(shape, np.float32) for shape in shapes] for _ in range(3))
     model, truth = SkipChainCrf(*tables), np.eye(n_labels, dtype=np.float32)[:, labels]
     for step in range(1, steps + 1):
-        for table, mean, square, slope in zip(tables, means, squares, model._gradients(graph, truth)):
+        slopes = model._gradients(graph, truth)
+        for table, mean, square, slope in zip(tables, means, squares, slopes):
             slope = slope - table / _PRIOR_VARIANCE
             mean += 0.2 * (slope - mean)
             square += 0.05 * (slope**2 - square)

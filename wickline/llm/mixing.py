@@ -47,7 +47,9 @@ class Mixture:
             "*", "explode(sequence(0, (taken - 1) DIV size)) AS epoch"
         )
         passes = passes.selectExpr(
-            "*", "epoch * source_size + before AS low", "low + least(size, taken - epoch * size) AS high"
+            "*",
+            "epoch * source_size + before AS low",
+            "low + least(size, taken - epoch * size) AS high",
         )
         words = self.block_words
         touched = passes.selectExpr(
@@ -141,7 +143,9 @@ def sainte_lague(parties: DataFrame, votes: str, seats: int) -> DataFrame:
     claims = claims.repartition("rank", "lot").withColumn(
         "seat", F.explode(F.sequence(first, F.least(first + 2**16 - 1, most)))
     )
-    claims = claims.select("rank", "seat", (F.col(votes) / (2 * F.col("seat") + 1)).alias("quotient"))
+    claims = claims.select(
+        "rank", "seat", (F.col(votes) / (2 * F.col("seat") + 1)).alias("quotient")
+    )
     ranked = with_position(claims, [], [F.desc("quotient"), "rank"])
     return ranked.where(F.col("position") < seats).select("rank", "seat", "position")
 

@@ -73,10 +73,11 @@ def pack_documents(
     histogram = dict(counts.groupBy("length").sum("count").collect())
     slots = _slots(spark, shortest_pack_first(histogram, capacity))
 
-    # Full pieces hold most ids but have one count per task, so Spark can usually leave them in place.
+    # Full pieces hold most ids but have one count per task, so they seldom need a shuffle.
     is_full = F.col("length") == capacity
     full, rest = (
-        pieces.where(kind).join(counts.where(kind), ["length", "task"]) for kind in (is_full, ~is_full)
+        pieces.where(kind).join(counts.where(kind), ["length", "task"])
+        for kind in (is_full, ~is_full)
     )
     ranked = full.unionByName(rest).withColumn("rank", F.col("before_task") + F.col("in_task"))
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
@@ -97,7 +98,9 @@ def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     A sequence is padded to ``capacity`` unless its length is a power of two.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    rows = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
+    rows = pieces.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("n_tokens")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))

@@ -89,10 +89,12 @@ class Similarity:
     def components(self, sets: Sets) -> np.ndarray:
         """For each of a few hundred sets, the first that exact similarity connects it with."""
         shared, sizes = _intersection_sizes(sets), sets.sizes
-        is_linked = (shared > 0) & (100 * shared >= self.percent * (sizes[:, None] + sizes - shared))
+        union = sizes[:, None] + sizes - shared
+        is_linked = (shared > 0) & (100 * shared >= self.percent * union)
         labels, before = np.arange(len(sizes)), None
         while not np.array_equal(labels, before):
-            labels, before = labels[np.where(is_linked, labels, labels[:, None]).min(axis=1)], labels
+            lowest = np.where(is_linked, labels, labels[:, None]).min(axis=1)
+            labels, before = labels[lowest], labels
         return labels
 
     def _differences_allowed(self, sizes: np.ndarray) -> np.ndarray:
@@ -107,7 +109,8 @@ class Similarity:
     def _sign(
         self, sets: Sets, band_tops: np.ndarray, is_common: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        n_partitions = (self._differences_allowed(band_tops) * _SPARE_PARTITIONS / 2).astype(int) + 2
+        fewest = self._differences_allowed(band_tops) / 2
+        n_partitions = (fewest * _SPARE_PARTITIONS).astype(int) + 2
         n_cells = n_partitions * _CELLS
         cell_bounds = bounds_of(n_cells)
         high_bits = (sets.elements >> np.uint64(33)).astype(np.int64)
@@ -118,10 +121,12 @@ class Similarity:
         uncommon = np.bincount(cell[is_uncommon], minlength=cell_bounds[-1])
 
         # A partition's signatures leave out one cell each, and are numbered by that cell.
-        worth = np.minimum(_of_other_cells(uncommon), _ENOUGH_UNCOMMON) + (_of_other_cells(filled) > 0)
+        worth = np.minimum(_of_other_cells(uncommon), _ENOUGH_UNCOMMON)
+        worth += _of_other_cells(filled) > 0
         lateness = (_ENOUGH_UNCOMMON + 1 - worth).astype(np.uint8)
         # One difference spoils all of a partition's signatures but one, which takes a second.
-        turn = lateness.reshape(-1, _CELLS).T.copy() * _CELLS + np.arange(_CELLS, dtype="u1")[:, None]
+        turn = lateness.reshape(-1, _CELLS).T.copy() * _CELLS
+        turn += np.arange(_CELLS, dtype=np.uint8)[:, None]
         takes_one_more = ((turn == turn.min(axis=0)) | (turn == turn.max(axis=0))).T.ravel()
 
         owner = owners(n_cells)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, owners, ranges
@@ -77,7 +77,8 @@ class Tokens:
         self._lower = lower_ascii(self.data)
         self._ending = _byte_table(_ENDINGS)[self.data[words.ends - 1]]
         marks = (1 << _byte_table(_MARKS) >> 1).astype(np.uint8)
-        self._marks = np.bitwise_or.reduceat(marks[self.data], np.c_[self.starts, self.ends].ravel())[::2]
+        edges = np.c_[self.starts, self.ends].ravel()
+        self._marks = np.bitwise_or.reduceat(marks[self.data], edges)[::2]
         self.hashes = hash_spans(self._lower, self.starts, self.ends)
         self.matches = np.array(list(self._match_patterns()), np.int64).reshape(-1, 3)
 
@@ -108,7 +109,8 @@ class Tokens:
         features, first = [], 0
         for name, size, offsets in _TEMPLATES:
             for by in offsets:
-                features.append(first + np.where(is_inside[by], np.roll(attributes[name], -by), size))
+                values = np.roll(attributes[name], -by)
+                features.append(first + np.where(is_inside[by], values, size))
                 first += size + 1
         mentions = np.flatnonzero((case == 1) | (self._marks & _DIGIT_OR_AT > 0))
         return TokenGraph(features, is_inside[1], *self._skip_edges(mentions))
@@ -130,7 +132,8 @@ class Tokens:
         """Successive mentions in a text that agree up to their first punctuation, in any case."""
         breaks = np.append(np.flatnonzero(_byte_table([b"'.@_"])[self.data]), len(self.data))
         starts = self.starts[mentions]
-        ends = np.minimum(breaks[np.searchsorted(breaks, starts, side="right")], self.ends[mentions])
+        next_breaks = breaks[np.searchsorted(breaks, starts, side="right")]
+        ends = np.minimum(next_breaks, self.ends[mentions])
         stems = hash_rows(hash_spans(self._lower, starts, ends), self.text[mentions])
         order = np.argsort(stems, kind="stable")
         is_edge = ~changes(stems[order])[1:] & (np.diff(mentions[order]) > 1)
@@ -185,7 +188,8 @@ class PiiModel:
         firsts, counts = equal_runs(labels, tokens.text)
         matched = bounds_of(tokens.labels(tokens.matches) > 0)
         is_new = (labels[firsts] > 0) & (matched[firsts + counts] == matched[firsts])
-        return np.c_[labels[firsts], tokens.starts[firsts], tokens.ends[firsts + counts - 1]][is_new]
+        firsts, lasts = firsts[is_new], (firsts + counts - 1)[is_new]
+        return np.c_[labels[firsts], tokens.starts[firsts], tokens.ends[lasts]]
 
 
 def planted_examples(
@@ -220,12 +224,12 @@ def with_pii(documents: DataFrame, model: PiiModel, name: str = "pii") -> DataFr
     ``KINDS`` and then by start. Null and empty texts have none. Every row is kept and judged by its
     text alone. A text is labelled in one piece, in memory of about 100 times its size.
     """
-    return documents.withColumn(name, _spans_of(model)(whole_text()))
+    return documents.withColumn(name, _spans_in(whole_text(), model))
 
 
 def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     """Put a marker in place of all personal data. Other texts, null ones too, stay as they are."""
-    return documents.withColumn("text", redacted(F.col("text"), _spans_of(model)(whole_text())))
+    return documents.withColumn("text", redacted(F.col("text"), _spans_in(whole_text(), model)))
 
 
 def _cue_words(hashes: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
@@ -237,12 +241,13 @@ def _cue_words(hashes: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
     return np.union1d(words[best[surplus[best] >= _LEAST_CUE_SURPLUS]], np.uint64(0))
 
 
-def _spans_of(model: PiiModel):
+def _spans_in(text: Column, model: PiiModel) -> Column:
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.spans(texts[of]) for of in text_slices(texts, _PORTION_BYTES)])
+        slices = text_slices(texts, _PORTION_BYTES)
+        return pa.concat_arrays([model.spans(texts[rows]) for rows in slices])
 
-    return spans
+    return spans(text)
 
 
 def _byte_table(classes: Sequence[bytes]) -> np.ndarray:

@@ -112,7 +112,9 @@ def _repeats_itself(words: Column) -> Column:
 
 
 def _is_full_of_symbols(text: Column) -> Column:
-    return let(symbol_count(text), lambda count: (count > 0) & _exceeds(count, 10, word_count(text)))
+    return let(
+        symbol_count(text), lambda count: (count > 0) & _exceeds(count, 10, word_count(text))
+    )
 
 
 def _repeats_lines(text: Column) -> Column:

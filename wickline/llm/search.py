@@ -50,7 +50,9 @@ def top_inner_products(
     )
     number = "long" if is_integer else "double"
     vectors = with_position(_usable(vectors, number), [], [F.desc("norm"), "vec_id"])
-    vectors = vectors.selectExpr("vec_id", "embedding", "norm", f"position DIV {block_vectors} block")
+    vectors = vectors.selectExpr(
+        "vec_id", "embedding", "norm", f"position DIV {block_vectors} block"
+    )
     queries = checkpointed(_usable(queries, number).distinct())
 
     extent = F.count("*"), F.max(F.size("embedding")), F.max("norm")
@@ -71,7 +73,9 @@ def top_inner_products(
         batches = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_batches - 1))).alias("batch")
         offers = blocks.groupBy("block").agg(F.max("norm").alias("longest")).select("*", batches)
         tiles = offers.join(needs, "batch").where("longest >= needed")
-        tiles = checkpointed(tiles.select("batch", "block", F.struct("batch", "block").alias("tile")))
+        tiles = checkpointed(
+            tiles.select("batch", "block", F.struct("batch", "block").alias("tile"))
+        )
         left = asking.join(tiles.select("batch", F.col("tile").alias("wanted")), "batch")
         right = blocks.join(tiles.select("block", "tile"), "block")
         found = f"query_id long, key long, vec_id long, score {number}"
@@ -79,7 +83,9 @@ def top_inner_products(
 
     # The longest vectors give each query a floor, which prunes all other blocks in parallel.
     asking = queries.withColumn("key", F.xxhash64("vec_id", "embedding"))
-    asking = asking.withColumns({"batch": F.pmod("key", F.lit(n_batches)), "floor": F.lit(-math.inf)})
+    asking = asking.withColumns(
+        {"batch": F.pmod("key", F.lit(n_batches)), "floor": F.lit(-math.inf)}
+    )
     best = best_in(vectors.where("block = 0"), asking)
     if n_vectors > block_vectors:
         best = checkpointed(best)
@@ -88,7 +94,8 @@ def top_inner_products(
         asking = asking.join(floors, "key", "left").withColumn("floor", F.coalesce("kth", "floor"))
         best = best.union(best_in(vectors.where("block > 0"), asking))
 
-    rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id"))
+    best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first)
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -97,7 +104,9 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     is_finite = F.forall(reals, lambda value: F.abs(value) < math.inf)
     norm = F.sqrt(F.aggregate(reals, F.lit(0.0), lambda total, value: total + value * value))
     return rows.where(F.col("vec_id").isNotNull() & is_finite).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), norm.alias("norm")
+        F.col("vec_id").cast("long"),
+        F.col("embedding").cast(f"array<{number}>"),
+        norm.alias("norm"),
     )
 
 
@@ -138,14 +147,20 @@ def _bounding_form(matrix: np.ndarray, rotation: np.ndarray, leading: int) -> np
 
 
 def _search_block(
-    asking: pa.Table, block: pa.Table, k: int, rotation: np.ndarray, leading: int, skip_same_id: bool
+    asking: pa.Table,
+    block: pa.Table,
+    k: int,
+    rotation: np.ndarray,
+    leading: int,
+    skip_same_id: bool,
 ) -> pa.Table:
     """Each query's best ``k`` of a block, among those that reach the query's ``floor``."""
     block = block.sort_by([("norm", "descending"), ("vec_id", "ascending")])
     queries, vectors = (_matrix(of["embedding"], len(rotation)) for of in (asking, block))
     query_ids, ids = (of["vec_id"].to_numpy() for of in (asking, block))
     query_norms, norms = (of["norm"].to_numpy() for of in (asking, block))
-    query_bounds, floors = _bounding_form(queries, rotation, leading), asking["floor"].to_numpy().copy()
+    query_bounds = _bounding_form(queries, rotation, leading)
+    floors = asking["floor"].to_numpy().copy()
 
     asker, found, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0, vectors.dtype)
     done = 0
@@ -155,7 +170,8 @@ def _search_block(
             break
         # Small steps at first, so that the floors rise before many pairs have been scored.
         step = min(max(done, k), _LARGEST_STEP)
-        bounds = query_bounds[active] @ _bounding_form(vectors[done : done + step], rotation, leading).T
+        next_bounds = _bounding_form(vectors[done : done + step], rotation, leading)
+        bounds = query_bounds[active] @ next_bounds.T
         rows, columns = np.nonzero(bounds >= floors[active, None])
         rows, columns, done = active[rows], columns + done, done + step
 

@@ -17,7 +17,9 @@ from wickline.llm.frames import bounded_sample, let, whole_text
 from wickline.llm.spans import located, reach_before, redacted
 
 # The known forms: a value assigned to a telling name, a cloud access key, and a long hex string.
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_STRING = "[0-9a-f]{32,}"
 PATTERN_KINDS = ("assign", "access", "hex")

@@ -58,7 +58,9 @@ def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
     def replace(bound: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # With four bytes to a character, a position is found without reading up to it.
-            wide = bound["wide"].substr((start * 4 + 1).cast("int"), ((end - start) * 4).cast("int"))
+            wide = bound["wide"].substr(
+                (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")
+            )
             return F.substr(F.decode(F.concat(F.lit(b"\0\0\0 "), wide), "UTF-32"), F.lit(2))
 
         def join(reach: Column) -> Column:
@@ -77,7 +79,8 @@ def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
         spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))
     )
     parts = F.struct(
-        F.sort_array(places).alias("spans"), F.encode(F.make_valid_utf8(text), "UTF-32").alias("wide")
+        F.sort_array(places).alias("spans"),
+        F.encode(F.make_valid_utf8(text), "UTF-32").alias("wide"),
     )
     return F.when(F.size(spans) > 0, let(parts, replace)).otherwise(text)
 

@@ -8,7 +8,6 @@ and what a hit is worth, are calibrated on documents that the dictionaries were
 """
 
 import itertools
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,7 +38,7 @@ _CLINGING = "«»“”„‘’‚…–—¡¿"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the thresholds of a hit, and the chance of toxicity without and with one."""
+    """Two dictionaries, the thresholds of a hit, and the chance of toxicity that one adds."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
@@ -105,7 +104,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxic
 def fit(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     """Train the dictionaries on all examples, and calibrate by cross-validation."""
     windows, documents, uses = _windows(texts)
-    # Sorted near copies are neighbours, so consecutive folds keep them from vouching for each other.
+    # Sorted near copies are neighbours, so folds of neighbours keep them on one side.
     folds = documents * _FOLDS * 8 // max(len(texts), _FOLDS * 8) % _FOLDS
     shortest = {gain: np.full(len(texts), np.inf) for gain in _LEAST_GAINS}
     for fold in range(_FOLDS):
@@ -156,7 +155,9 @@ def compressed_lengths(dictionary: bytes, windows: pa.Array) -> np.ndarray:
     compress = zstandard.ZstdCompressor(dict_data=trained, compression_params=settings).compress
     content, bounds = _spelled(windows)
     spans = itertools.pairwise(bounds)
-    return np.fromiter((len(compress(content[start:end])) for start, end in spans), int, len(windows))
+    return np.fromiter(
+        (len(compress(content[start:end])) for start, end in spans), int, len(windows)
+    )
 
 
 def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -189,7 +190,9 @@ def _dictionaries(
 ) -> tuple[bytes, bytes]:
     """Each toxic text's most telling windows, and the commonest windows of ordinary texts."""
     from_toxic = is_toxic[documents]
-    toxic, ordinary = (np.bincount(uses[of], minlength=len(windows)) for of in (from_toxic, ~from_toxic))
+    toxic, ordinary = (
+        np.bincount(uses[of], minlength=len(windows)) for of in (from_toxic, ~from_toxic)
+    )
     lift = toxic / (ordinary + 0.5) * (ordinary.sum() + 1) / (toxic.sum() + 1)
     is_telling = (toxic > 4 * ordinary + 1) & ((lift >= _LEAST_LIFT) | (ordinary == 0))
 

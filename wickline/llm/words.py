@@ -79,7 +79,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     counts = (lengths[longer] - 1) // 8
     skipped = ranges(1, counts) * 8
     left = np.minimum(np.repeat(lengths[longer], counts) - skipped, 8)
-    parts = hash_rows(eight[np.repeat(starts[longer], counts) + skipped] & _LOW_BYTES[left], skipped)
+    further = eight[np.repeat(starts[longer], counts) + skipped] & _LOW_BYTES[left]
+    parts = hash_rows(further, skipped)
     hashes[longer] += mix(np.add.reduceat(parts, bounds_of(counts)[:-1]))
     return hashes
 
