@@ -25,6 +25,9 @@ from wickline.session import checkpointed
 BLOCK_SIZE = 8192
 _PRODUCTS_PER_SLAB = 2**21
 
+# Far more than single precision can take off a bound.
+_SLACK = 1e-4
+
 _RINGS_PER_REACH = 4
 _BUCKET_SIZE = 256
 
@@ -33,18 +36,23 @@ def linked_groups(vectors: DataFrame, threshold: float, block_size: int = BLOCK_
     """Exactly, per ``id``: its number of ``links`` and the smallest id it is connected to.
 
     A tile reports link counts and a spanning forest rather than the links themselves, so a large
-    group of near copies yields rows in proportion to its size, not to its square.
+    group of near copies yields rows in proportion to its size, not to its square. Within a
+    tile, a cheap upper bound rules out nearly all pairs before any full product is formed.
     """
-    tiles = _ring_tiles(checkpointed(vectors), threshold, block_size)
+    vectors = checkpointed(vectors)
+    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    axes = np.linalg.eigh(gram_matrix(vectors, "vector", width)).eigenvectors[:, ::-1]
+    tiles = _ring_tiles(vectors, axes[:, 0], threshold, block_size)
 
     def forest(tile: pa.Table) -> Iterator[pa.Table]:
+        matrix = as_matrix(tile["vector"])
         links, roots = np.zeros(len(tile), dtype=np.int64), np.arange(len(tile))
-        for lows, highs, products in _slabs(tile, as_matrix(tile["vector"])):
-            is_close = products >= threshold
-            links[lows] += is_close.sum(axis=1)
-            links[highs] += is_close.sum(axis=0)
-            left, right = np.nonzero(is_close & (roots[lows, None] != roots[highs]))
-            roots = _joined(roots, lows[left], highs[right])
+        for lows, highs, bounds in _slabs(tile, _bounding_form(matrix @ axes)):
+            left, right = np.divmod(np.flatnonzero(bounds >= threshold - _SLACK), len(highs) or 1)
+            is_close = _products(matrix, lows, highs, left, right) >= threshold
+            left, right = lows[left[is_close]], highs[right[is_close]]
+            links += np.bincount(np.append(left, right), minlength=len(tile))
+            roots = _joined(roots, left, right)
         ids = tile["id"]
         yield pa.table({"id": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
 
@@ -116,15 +124,34 @@ def likely_close_pairs(
     )
 
 
-def _ring_tiles(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _bounding_form(rotated: np.ndarray) -> np.ndarray:
+    """The leading quarter of the coordinates, and the length of the rest.
+
+    By the Cauchy-Schwarz inequality, the product of two such rows is at least that of the vectors.
+    """
+    leading = rotated.shape[1] // 4
+    rest = np.linalg.norm(rotated[:, leading:], axis=1)
+    return np.column_stack([rotated[:, :leading], rest]).astype(np.float32)
+
+
+def _products(
+    matrix: np.ndarray, lows: np.ndarray, highs: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Chosen products of a slab. Where they are many, forming all of them is faster."""
+    if len(left) * matrix.shape[1] > len(lows) * len(highs):
+        return (matrix[lows] @ matrix[highs].T)[left, right]
+    return np.einsum("ij,ij->i", matrix[lows[left]], matrix[highs[right]])
+
+
+def _ring_tiles(
+    vectors: DataFrame, axis: np.ndarray, threshold: float, block_size: int
+) -> DataFrame:
     """Give each vector a block, and the range of blocks in which all its links must lie.
 
     Two linked vectors' angles to any axis differ by no more than the angle between them. So the
     vectors are cut into rings around the axis along which they spread most, rings are split into
     blocks by their size, and rings too far apart are never compared.
     """
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    axis = np.linalg.eigh(gram_matrix(vectors, "vector", width)).eigenvectors[:, -1]
     ring_width = (math.acos(threshold) + 1e-3) / _RINGS_PER_REACH
     cosine = F.greatest(F.least(dot("vector", axis), F.lit(1.0)), F.lit(-1.0))
     ringed = vectors.withColumn("ring", F.floor(F.acos(cosine) / ring_width).cast("int"))
