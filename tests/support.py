@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -82,8 +83,9 @@ def write_tables(folder, **tables):
 
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.register(path.stem, pq.read_table(path))
         return database.sql(statement).to_arrow_table()
 
 
