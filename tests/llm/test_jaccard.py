@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
-from tests.llm.definitions import run_definition
+from tests.support import assert_same, run_sql
 from wickline.llm import queries, sql
 from wickline.llm.arrays import mix
 from wickline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
@@ -95,5 +95,5 @@ def test_nothing_to_compare(spark, texts):
 
 
 def test_the_query_equals_its_sql(spark, tiny_dir):
-    expected = run_definition(sql.NEAR_DUPLICATE_GROUPS, tiny_dir, "documents")
-    assert sorted(queries.near_duplicates(spark, tiny_dir).collect()) == expected
+    expected = run_sql(sql.NEAR_DUPLICATE_GROUPS, tiny_dir)
+    assert_same(queries.near_duplicates(spark, tiny_dir), expected)

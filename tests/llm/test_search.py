@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import corpus
-from tests.llm.definitions import run_definition
+from tests.support import assert_same, run_sql
 from wickline.errors import DataError
 from wickline.llm import queries, sql
 from wickline.llm.search import top_inner_products
@@ -57,5 +57,5 @@ def test_the_query_equals_its_sql(spark, tiny_dir, tmp_path):
     broken = [None, *([value] + [1.0] * 63 for value in (None, np.nan, np.inf, -np.inf))]
     odd = pa.table({"vec_id": range(10_000, 10_100, 20), "embedding": broken}, sample.schema)
     data_dir = corpus.folder(tmp_path, embeddings=pa.concat_tables([sample, odd]))
-    expected = run_definition(sql.TOP_INNER_PRODUCTS, data_dir, "embeddings")
-    assert sorted(queries.nearest_vectors(spark, data_dir).collect()) == expected
+    expected = run_sql(sql.TOP_INNER_PRODUCTS, data_dir)
+    assert_same(queries.nearest_vectors(spark, data_dir), expected)
