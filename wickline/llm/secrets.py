@@ -35,23 +35,22 @@ _UNIFORM_SHARE = 0.05
 
 # Words that identifiers in source code are commonly made of.
 _CODE_WORDS = """
-abstract access account action adapter address allow analytics application array async attribute
-authentication background binary block boolean buffer builder button byte cache callback change
-channel check child class click client close column command component configuration connection
-constant content context controller copy count create current database debug default delete
-dependency description destroy dialog directory display document download dynamic element empty
-enable encoding engine error event exception execute export extension factory field file filter
-first format frame function generic get global graph group handler header height helper history
-identifier image implementation import index information initialize input instance interface
-international item java job json keyboard label language layout length level library limit link
-listener load local lock manager mapping matrix maximum memory message method mobile module name
-network next node notify null number object offset option output override package parameter parse
-path payload physical policy position private process project property provider proxy public query
-queue random range reader record reference registry remove repository request resource response
-result return row runtime schedule search security select sequence serializer server service session
-setting size snapshot socket source status storage stream string success support switch symbol
-system table target task template test text thread timeout transaction type unknown update user
-utility validate value variable vector version view visible warning widget window worker wrapper
+abstract access account action adapter address allow application array async attribute
+authentication background binary boolean buffer builder button cache callback change channel check
+class client close column command component configuration connection constant content context
+controller count create current database debug default delete dependency description destroy dialog
+directory display document download dynamic element enable encoding engine error event exception
+execute export extension factory field file filter format frame function generic get global group
+handler header helper history identifier image implementation import index information initialize
+input instance interface international item java json keyboard label language layout length level
+library limit listener load manager mapping maximum memory message method module name network node
+notify number object offset option output override package parameter parse path payload policy
+position private process project property provider proxy public query queue random range reader
+record reference registry remove repository request resource response result return runtime schedule
+search security select sequence serializer server service session setting snapshot socket source
+status storage stream string success support switch symbol system table target task template thread
+timeout transaction type unknown update user utility validate value variable vector version view
+visible warning widget window worker wrapper
 """.split()
 
 
