@@ -29,7 +29,9 @@ def test_records_reach_their_shard_through_several_shuffles(spark):
 
 def test_words_hash_alike_exactly_if_they_are_equal():
     long_words = " ".join("x" * n + end for n in range(1, 40) for end in ("", "y", "Y", "\x00"))
-    texts = [*corpus.ODD_TEXTS, long_words, "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
+    texts = [
+        *corpus.ODD_TEXTS, long_words, "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8
+    ]
     hashes, bounds = word_hashes(pa.array(["skipped", *texts])[1:])
     expected = [corpus.lower_words(text) for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, expected))
@@ -37,11 +39,12 @@ def test_words_hash_alike_exactly_if_they_are_equal():
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
-def test_hashes_with_equal_high_halves_are_told_apart(spark, tmp_path):
-    table = HashArrays(spark, str(tmp_path / "a table"), 2, 1, np.uint32)
+def test_neighbouring_hashes_are_told_apart_in_a_file_of_several_shards(spark, tmp_path):
+    table = HashArrays(spark, str(tmp_path / "a table"), 2, files=1, width=1, key_type=np.uint64)
     hashes = np.array([2**40 + 2 * n for n in range(5)] + [2**64 - 2], np.uint64)
-    table.write(0, hashes, [np.arange(1, 7) * 100_000])
-    table.write(1, hashes[:0], [hashes[:0]])
+    with table.writing(0) as add:
+        add(0, hashes, [np.arange(1, 7) * 100_000])
+        add(1, hashes[:0], [hashes[:0]])
     asked = np.array([*hashes[::-1], 2**40 + 10, 2**40 + 1, 0, 2**64 - 4], np.uint64)
     assert (table.find(asked)[0] // 100_000).tolist() == [6, 5, 4, 3, 2, 1, 0, 0, 0, 0]
 

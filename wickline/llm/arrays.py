@@ -6,27 +6,51 @@ import numpy as np
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
+_CACHED_VALUES = 2**14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes, one to one."""
-    mixed = values.astype(np.uint64, copy=False) + _GOLDEN
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _FIRST
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _SECOND
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    return hash_rows(values)
 
 
 def hash_rows(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of integer columns, in which the columns' order matters."""
-    hashes = mix(columns[0])
-    for column in columns[1:]:
-        hashes = mix(hashes + column.astype(np.uint64, copy=False))
+    hashes = np.full(len(columns[0]), _GOLDEN)
+    # In stretches that stay in the processor's cache between the steps.
+    for first in range(0, len(hashes), _CACHED_VALUES):
+        part = hashes[first : first + _CACHED_VALUES]
+        for column in columns:
+            part += column[first : first + _CACHED_VALUES].astype(np.uint64, copy=False)
+            part *= _FIRST
+            part ^= part >> np.uint64(32)
+            part *= _SECOND
+        part ^= part >> np.uint64(29)
     return hashes
 
 
+def remainders(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    """Unsigned values modulo a number, in the smallest type. NumPy divides faster than ``%``."""
+    whole = hashes // np.uint64(divisor) * np.uint64(divisor)
+    return (hashes - whole).astype(np.min_scalar_type(divisor))
+
+
+def rough_order(leading: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """An order by unsigned ``leading`` values and then hashes, as far as 64 bits allow.
+
+    Row numbers take the place of the lowest bits, since NumPy sorts values four times as fast as it
+    sorts indexes. Equal rows nearly always end up side by side.
+    """
+    leading_bits, row_bits = int(leading.max(initial=1)).bit_length(), len(hashes).bit_length()
+    keys = leading.astype(np.uint64) << 64 - leading_bits
+    keys |= hashes >> leading_bits
+    keys &= 2**64 - 2**row_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= 2**row_bits - 1
+    return keys.view(np.int64)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

@@ -39,6 +39,11 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
 
 
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition, so that a task that is run again cuts it into the same portions."""
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+
+
 def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """At most ``size`` rows, drawn evenly by a hash of the key, so that reruns agree.
 

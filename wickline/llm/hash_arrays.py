@@ -1,61 +1,73 @@
 """Tables from hashes to rows of counts: sorted arrays in files that workers memory-map."""
 
-import io
 import os
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import numpy as np
-from pyarrow import fs, memory_map
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from wickline.llm.arrays import changes, equal_runs, hash_rows
+from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, remainders, rough_order
 from wickline.sources.files import Folder
 
-_ALIGNMENT = 64
+AddShard = Callable[[int, np.ndarray, Sequence[np.ndarray]], None]
+
+_HASHES_PER_SLOT = 6
+# A shard's arrays, as byte positions in its file, and their sizes.
+_ARRAYS = ("directory", "keys", "numbers", "rows")
+_SIZES = ("slots", "fullest_slot", "n_keys", "number_bytes", "n_rows")
+_ENTRY = np.dtype([(name, np.int64) for name in (*_ARRAYS, *_SIZES)])
 
 
 class HashArrays:
-    """A folder with a file for each remainder of the hash modulo ``shards``.
+    """A folder of ``files`` files, which share out the remainders of the hash modulo ``shards``.
 
-    A file holds the hashes' high 32 bits in order, their next bits as ``check_type``, and for
-    each the number of its row among the file's distinct rows, which are few. With 16 check bits
-    and a million hashes to a file, one absent hash in 300 million is taken for a present one.
+    A shard lists its hashes in order. A directory says where each range of high bits begins, so of
+    a hash only the low bits are stored, as ``key_type``. With 32 of them, about one absent hash in
+    200 million is taken for a present one. Each key has the number of its row among the shard's
+    few distinct rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int, width: int, check_type: type):
+    def __init__(
+        self, spark: SparkSession, folder: str, shards: int, files: int, width: int, key_type: type
+    ):
         self.folder = Folder(spark, folder).path
-        self.shards, self.width, self._check_type = shards, width, check_type
+        self.shards, self.files, self.width = shards, min(files, shards), width
+        self._key_type, self._shards_per_file = key_type, -(-shards // self.files)
         self._is_mounted = urlparse(self.folder).scheme == "file"
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, _MappedFile] = {}
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_mapped": {}}
 
-    def write(self, shard: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
-        """Store one shard. Its file appears whole, and a repeated task writes the same bytes."""
-        order = np.argsort(hashes)
-        distinct, row_numbers = np.unique(hash_rows(*columns), return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
-        examples[row_numbers] = np.arange(len(hashes))
-        rows = np.stack([column[examples] for column in columns], axis=1)
-
-        content = io.BytesIO()
-        for array in (
-            *self._halves(hashes[order]),
-            row_numbers[order].astype(np.min_scalar_type(len(rows))),
-            rows.astype(np.min_scalar_type(rows.max(initial=0))),
-        ):
-            np.save(content, array)
-            content.write(bytes(-content.tell() % _ALIGNMENT))
-
-        files, folder = self._storage()
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        files.create_dir(folder)
-        with files.open_output_stream(draft) as stream:
-            stream.write(content.getbuffer())
-        files.move(draft, f"{folder}/{shard}")
+    @contextmanager
+    def writing(self, file: int) -> Iterator[AddShard]:
+        """Add a file's shards one by one. It appears whole, and a repeated task writes the same."""
+        storage, folder = self._storage()
+        draft, entries = f"{folder}/.{uuid.uuid4().hex}", np.zeros(self._shards_per_file, _ENTRY)
+        storage.create_dir(folder)
+        with storage.open_output_stream(draft) as stream:
+
+            def append(array: np.ndarray) -> int:
+                position = stream.tell()
+                stream.write(array.tobytes() + bytes(-array.nbytes % (8 * self.width)))
+                return position
+
+            def add(shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+                arrays, sizes = _lay_out(hashes, columns, self._key_type)
+                entries[shard // self.files] = (*map(append, arrays), *sizes)
+
+            append(np.zeros(self.width, np.int64))
+            yield add
+            append(np.zeros(entries["fullest_slot"].max(), self._key_type))
+            stream.write(entries.tobytes())
+        storage.move(draft, f"{folder}/{file}")
 
     def share(self, spark: SparkSession) -> None:
         """Once written: unless workers have the folder mounted, have Spark bring each a copy."""
@@ -64,62 +76,82 @@ class HashArrays:
 
     def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows, and how many hashes have each."""
-        _, _, row_numbers, rows = self._arrays(shard)
-        return rows, np.bincount(row_numbers, minlength=len(rows))
+        return self._open(shard % self.files).distinct_rows(shard // self.files)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The stored columns for each hash, zeros where it is absent: ``width`` by hashes."""
-        order = np.argsort(hashes)
-        ordered = hashes[order]
-        is_new = changes(ordered)
-        wanted = ordered[is_new]
-        shards = (wanted % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        by_shard = np.argsort(shards, kind="stable")
-
-        found = np.zeros((len(wanted), self.width), np.int64)
-        for start, length in zip(*equal_runs(shards[by_shard])):
-            asked = by_shard[start : start + length]
-            highs, checks, row_numbers, rows = self._arrays(int(shards[asked[0]]))
-            high, check = self._halves(wanted[asked])
-            at = np.searchsorted(highs, high)
-            # Hashes that share their high half lie side by side, and are tried in turn.
-            while len(at) and len(highs):
-                is_near = (at < len(highs)) & (highs.take(at, mode="clip") == high)
-                is_hit = is_near & (checks.take(at, mode="clip") == check)
-                found[asked[is_hit]] = rows.take(row_numbers[at[is_hit]], axis=0)
-                again = np.flatnonzero(is_near ^ is_hit)
-                asked, high, check, at = asked[again], high[again], check[again], at[again] + 1
-
-        places = np.empty(len(hashes), np.int64)
-        places[order] = np.cumsum(is_new) - 1
-        return found.take(places, axis=0).T
-
-    def _halves(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unused_bits = np.uint64(32 - np.iinfo(self._check_type).bits)
-        high = (hashes >> np.uint64(32)).astype(np.uint32)
-        return high, (hashes >> unused_bits).astype(self._check_type)
+        places, files = np.divmod(remainders(hashes, self.shards), self.files)
+        # Each file is read from front to back, and once for a hash that is repeated.
+        order = rough_order(files.astype(np.uint32) * self._shards_per_file + places, hashes)
+        is_new = changes(hashes[order])
+        distinct = order[is_new]
+        found = np.empty((len(distinct), self.width), np.int64)
+        for start, length in zip(*equal_runs(files[distinct])):
+            asked = distinct[start : start + length]
+            file = self._open(int(files[asked[0]]))
+            found[start : start + length] = file.find(places[asked], hashes[asked])
+        original = np.empty_like(order)
+        original[order] = np.cumsum(is_new) - 1
+        return found.take(original, axis=0).T
 
     def _storage(self) -> tuple[fs.FileSystem, str]:
         if self._is_mounted:
             return fs.LocalFileSystem(), self.folder.removeprefix("file:")
         return fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
 
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
+    def _open(self, file: int) -> "_MappedFile":
+        if file not in self._mapped:
             name = os.path.basename(self.folder)
             folder = self._storage()[1] if self._is_mounted else SparkFiles.get(name)
-            self._mapped[shard] = _map_arrays(f"{folder}/{shard}")
-        return self._mapped[shard]
-
-
-def _map_arrays(path: str) -> list[np.ndarray]:
-    """Views of the arrays saved one after another in a file. They outlive its descriptor."""
-    arrays = []
-    with memory_map(path) as file:
-        while file.tell() < file.size():
-            np.lib.format.read_magic(file)
-            shape, _, dtype = np.lib.format.read_array_header_1_0(file)
-            size = int(np.prod(shape)) * dtype.itemsize
-            arrays.append(np.frombuffer(file.read_buffer(size), dtype).reshape(shape))
-            file.read(-size % _ALIGNMENT)
-    return arrays
+            self._mapped[file] = _MappedFile(
+                f"{folder}/{file}", self._shards_per_file, self.width, self._key_type
+            )
+        return self._mapped[file]
+
+
+class _MappedFile:
+    """A row of zeros for absent hashes, the arrays of each shard, and an entry for each shard."""
+
+    def __init__(self, path: str, shards: int, width: int, key_type: type):
+        with pa.memory_map(path) as file:
+            data = np.frombuffer(file.read_buffer(), np.uint8)
+        self._entries = data[-shards * _ENTRY.itemsize :].view(_ENTRY)
+        self._directories, self._keys = data.view(np.uint32), data.view(key_type)
+        self._slots = sliding_window_view(self._keys, max(self._entries["fullest_slot"].max(), 1))
+        self._numbers = np.ndarray(len(data) - 3, np.uint32, data, strides=1)
+        self._rows = np.ndarray((len(data) // (8 * width), width), np.int64, data)
+
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        entry, keys = self._entries.take(shards), hashes.astype(self._keys.dtype)
+        first_key = entry["keys"] // keys.itemsize
+        at = self._directories[entry["directory"] // 4 + _slot(hashes, entry["slots"])]
+        at = at + (self._slots[first_key + at] == keys[:, None]).argmax(axis=1)
+        is_hit = (self._keys[first_key + at] == keys) & (at < entry["n_keys"])
+        row = entry["rows"] // self._rows.strides[0] + self._row_numbers(entry, at)
+        return self._rows.take(row * is_hit, axis=0)
+
+    def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        entry = self._entries[shard]
+        rows = self._rows[entry["rows"] // self._rows.strides[0] :][: entry["n_rows"]]
+        return rows, np.bincount(self._row_numbers(entry, np.arange(entry["n_keys"])))
+
+    def _row_numbers(self, entry: np.ndarray, at: np.ndarray) -> np.ndarray:
+        size = entry["number_bytes"]
+        return self._numbers[entry["numbers"] + at * size] & (1 << 8 * size) - 1
+
+
+def _slot(hashes: np.ndarray, slots: np.ndarray | int) -> np.ndarray:
+    return (hashes >> np.uint64(33)).view(np.int64) * slots >> 31
+
+
+def _lay_out(hashes: np.ndarray, columns: Sequence[np.ndarray], key_type: type) -> tuple:
+    """A shard's ``_ARRAYS`` and its ``_SIZES``."""
+    order = np.argsort(hashes)
+    slots = len(hashes) // _HASHES_PER_SLOT + 1
+    filled = np.bincount(_slot(hashes, slots), minlength=slots)
+    numbers = pa.array(hash_rows(*columns)[order]).dictionary_encode().indices.to_numpy()
+    examples = order[changes(np.maximum.accumulate(numbers))]
+    rows = np.stack([column[examples] for column in columns], axis=1).astype(np.int64)
+    numbers = numbers.astype(np.min_scalar_type(len(rows)))
+    arrays = bounds_of(filled)[:-1].astype(np.uint32), hashes[order].astype(key_type), numbers, rows
+    return arrays, (slots, filled.max(), len(hashes), numbers.itemsize, len(rows))

@@ -10,17 +10,19 @@ A text's tokens are its words, with A to Z in lower case, and one end token.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import equal_runs, hash_rows, ranges
-from wickline.llm.frames import releasing_shuffles, text_bytes, whole_text
-from wickline.llm.hash_arrays import HashArrays
+from wickline.llm.arrays import changes, equal_runs, hash_rows, ranges, rough_order
+from wickline.llm.frames import in_repeatable_order, releasing_shuffles, text_bytes, whole_text
+from wickline.llm.hash_arrays import AddShard, HashArrays
 from wickline.llm.packets import PACKETS, Records, Shards, unpack
 from wickline.llm.words import portions, text_slices, word_hashes
 from wickline.session import scratch_path
@@ -28,6 +30,7 @@ from wickline.session import scratch_path
 _END_HASH = 0
 _START_ID = 1  # Unknown tokens have id 0, and known ones count from 2.
 _PORTION_BYTES = 4 * 2**20
+_MOST_FILES = 2048
 _SPARSE_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
@@ -108,20 +111,21 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every n-gram of every text, none pruned, into files under ``folder``.
 
-    The folder defaults to a new one in the cluster's shared folder. One task counts the n-grams
-    of about ``shard_bytes`` of text. Repeated rows count each time. Without documents the model
-    knows no token, and gives the unknown token probability one.
+    The folder defaults to a new one in the cluster's shared folder. A task holds the n-grams of
+    about ``shard_bytes`` of text at a time. Repeated rows count each time. Without documents the
+    model knows no token, and gives the unknown token probability one.
     """
     spark = documents.sparkSession
     prefix = f"{folder or scratch_path(spark)}/{uuid.uuid4().hex}"
     texts = documents.select(whole_text().alias("text"))
     wanted = text_bytes(texts) / shard_bytes
+    texts = in_repeatable_order(texts)
     vocabulary = _count_vocabulary(texts, _summing_shards(wanted / 4, 1), f"{prefix}-vocabulary")
 
     # Most repeats of a single token merge before the shuffle, so fewer shards hold the rest.
     shards = [_summing_shards(wanted / 4 if n == 1 else wanted, n) for n in range(1, order + 1)]
     tables = [
-        HashArrays(spark, f"{prefix}-{n}-grams", of.count, 1 if n == order else 5, np.uint16)
+        _new_table(spark, f"{prefix}-{n}-grams", of, 1 if n == order else 5, np.uint32)
         for n, of in enumerate(shards, 1)
     ]
 
@@ -134,7 +138,8 @@ def train_language_model(
 
     rows = texts.mapInArrow(pack_ngrams, PACKETS)
     for n in range(order, 0, -1):
-        rows = _store_ngrams(rows, n, shards[n - 1], tables[n - 1], shards[n - 2] if n > 1 else None)
+        below = shards[n - 2] if n > 1 else None
+        rows = _store_ngrams(rows, n, shards[n - 1], tables[n - 1], below)
     with releasing_shuffles(spark):
         rows.count()
     for table in tables:
@@ -177,48 +182,86 @@ def _after_start_tokens(
 def _sum_by_key(records: Records, width: int) -> Records:
     """One record for each value of the first ``width`` columns, with the others added up."""
     hashes = hash_rows(*records[:width])
-    order = np.argsort(hashes)
-    starts, _ = equal_runs(hashes[order])
-    # In the order of their first column, the records compress better.
-    tidy = np.argsort(records[0][order[starts]])
-    examples = order[starts[tidy]]
-    sums = [np.add.reduceat(column[order], starts)[tidy] for column in records[width:]]
-    return [column[examples] for column in records[:width]] + sums
+    return _merge_neighbours(records, width, hashes, np.argsort(hashes))
+
+
+def _presum(records: Records, width: int) -> Records:
+    """Merge nearly all equal keys and order by the first column, both with one fast sort."""
+    hashes = hash_rows(*records[:width])
+    return _merge_neighbours(records, width, hashes, rough_order(records[0], hashes))
+
+
+def _merge_neighbours(
+    records: Records, width: int, hashes: np.ndarray, order: np.ndarray
+) -> Records:
+    lasts = np.flatnonzero(np.roll(changes(hashes[order]), -1))
+    examples = order[lasts]
+
+    def sums(column: np.ndarray) -> np.ndarray:
+        if not column.any():
+            return column[: len(lasts)]
+        return np.diff(np.cumsum(column[order])[lasts], prepend=np.uint64(0))
+
+    return [*(column[examples] for column in records[:width]), *map(sums, records[width:])]
 
 
 def _summing_shards(wanted: float, width: int) -> Shards:
-    return Shards(
-        wanted,
-        key=lambda records: hash_rows(*records[:width]),
-        combine=lambda records: _sum_by_key(records, width),
-    )
+    return Shards(wanted, lambda of: hash_rows(*of[:width]), lambda of: _presum(of, width))
+
 
+def _new_table(
+    spark: SparkSession, folder: str, shards: Shards, width: int, key_type: type
+) -> HashArrays:
+    """A file for each shuffle partition, but few enough for a worker to map them all."""
+    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
+    return HashArrays(spark, folder, shards.count, files, width, key_type)
 
-def _with_every_shard(packets: DataFrame, shards: Shards) -> DataFrame:
-    """Empty shards get a file too, so that a file that is missing is always an error."""
-    empty = packets.sparkSession.range(shards.count, numPartitions=1).toDF("shard")
-    return shards.routed(packets).unionByName(empty, allowMissingColumns=True)
+
+def _fill_table(
+    table: HashArrays,
+    packets: DataFrame,
+    store: Callable[[int, pa.Table, AddShard], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Have a task for each file ``store`` its shards in turn, the empty ones too."""
+
+    def fill_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            batch.slice(start, length)
+            for batch in batches
+            for start, length in zip(*equal_runs(batch["shard"].to_numpy()))
+        )
+        with table.writing(TaskContext.get().partitionId()) as add:
+            for shard, of_shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+                yield from store(shard, pa.Table.from_batches(of_shard), add)
+
+    every_shard = packets.sparkSession.range(table.shards, numPartitions=1).toDF("shard")
+    return (
+        packets.unionByName(every_shard, allowMissingColumns=True)
+        .repartitionById(table.files, (F.col("shard") % table.files).cast("int"))
+        .sortWithinPartitions("shard")
+        .mapInArrow(fill_file, schema)
+    )
 
 
 def _count_vocabulary(texts: DataFrame, shards: Shards, folder: str) -> Vocabulary:
     spark = texts.sparkSession
-    table = HashArrays(spark, folder, shards.count, 2, np.uint32)
+    table = _new_table(spark, folder, shards, 2, np.uint64)
 
     def pack_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, _PORTION_BYTES):
             hashes, _ = _tokens(portion["text"])
             yield shards.pack([hashes, np.ones_like(hashes)])
 
-    def store(group: pa.Table) -> pa.Table:
-        shard = group["shard"][0].as_py()
+    def store(shard: int, group: pa.Table, add: AddShard) -> Iterator[pa.RecordBatch]:
         hashes, counts = _sum_by_key(unpack(group, 2), 1)
         ids = np.empty_like(hashes)
         ids[np.lexsort((hashes, ~counts))] = np.arange(len(ids)) * shards.count + shard + 2
-        table.write(shard, hash_rows(hashes), [ids, counts])
-        return pa.table({"size": [len(hashes)], "tokens": [int(counts.sum())]})
+        add(shard, hash_rows(hashes), [ids, counts])
+        yield pa.record_batch({"size": [len(hashes)], "tokens": [int(counts.sum())]})
 
-    packets = _with_every_shard(texts.mapInArrow(pack_tokens, PACKETS), shards)
-    stored = packets.groupBy("shard").applyInArrow(store, "size long, tokens long")
+    packets = shards.routed(texts.mapInArrow(pack_tokens, PACKETS))
+    stored = _fill_table(table, packets, store, "size long, tokens long")
     with releasing_shuffles(spark):
         [(size, tokens)] = stored.agg(F.sum("size"), F.sum("tokens")).collect()
     table.share(spark)
@@ -228,21 +271,20 @@ def _count_vocabulary(texts: DataFrame, shards: Shards, folder: str) -> Vocabula
 def _store_ngrams(
     packets: DataFrame, n: int, shards: Shards, table: HashArrays, below: Shards | None
 ) -> DataFrame:
-    """Store the n-grams, and return what they contribute to the order below."""
+    """Store the n-grams, and return what they give the order below as suffixes and contexts."""
 
-    def store(group: pa.Table) -> pa.Table:
+    def store(shard: int, group: pa.Table, add: AddShard) -> Iterator[pa.RecordBatch]:
         records = _sum_by_key(unpack(group, n + table.width), n)
-        table.write(group["shard"][0].as_py(), hash_rows(*records[:n]), records[n:])
+        add(shard, hash_rows(*records[:n]), records[n:])
         if below is None:
-            return group.slice(0, 0)
+            return
         # Start tokens alone are a context that never occurs as an n-gram.
         *ngram, count = (column[records[n] > 0] for column in records[: n + 1])
         zero = np.zeros_like(count)
-        as_suffix = below.pack([*ngram[1:], count > 0, zero, zero, zero, zero])
-        as_context = below.pack([*ngram[:-1], zero, count, count == 1, count == 2, count > 2])
-        return pa.Table.from_batches([as_suffix, as_context])
+        yield below.pack([*ngram[1:], count > 0, zero, zero, zero, zero])
+        yield below.pack([*ngram[:-1], zero, count, count == 1, count == 2, count > 2])
 
-    return _with_every_shard(packets, shards).groupBy("shard").applyInArrow(store, PACKETS)
+    return _fill_table(table, shards.routed(packets), store, PACKETS)
 
 
 def _tally(spark: SparkSession, tables: list[HashArrays]) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from wickline.llm.arrays import equal_runs
+from wickline.llm.arrays import bounds_of, equal_runs, remainders
 
 Records = Sequence[np.ndarray]
 
@@ -42,22 +42,24 @@ class Shards:
         self.count = self._base**self._digits
 
     def pack(self, records: Records, origin: int | None = None, digit: int = 0) -> pa.RecordBatch:
-        """The records as rows of ``PACKETS``."""
+        """The records as rows of ``PACKETS``. They shrink most if the first column is sorted."""
         records = [column.astype(np.uint64, copy=False) for column in records]
         records = self._combine(records) if self._combine else records
         keys = self._key(records)
         origin = int(keys.sum()) % self.count if origin is None else origin
         settled = self._base ** (digit + 1)
-        targets = (keys % np.uint64(settled)).astype(np.min_scalar_type(settled))
+        targets = remainders(keys, settled)
         order = np.argsort(targets, kind="stable")
         starts, lengths = equal_runs(targets[order])
 
-        widths = [max((int(column.max(initial=0)).bit_length() + 7) // 8, 1) for column in records]
-        planes = [
-            plane
-            for column, width in zip(records, widths)
-            for plane in column[order].view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
-        ]
+        widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in records]
+        widths[0] = max(widths[0], 1)
+        leading = records[0][order]
+        steps = np.diff(leading, prepend=np.uint64(0))
+        steps[starts] = leading[starts]
+        planes = [*_byte_planes(steps, widths[0])]
+        for column, width in zip(records[1:], widths[1:]):
+            planes.extend(_byte_planes(column[order], width) if width else [])
         header, compressor = bytes([len(widths), *widths]), zstandard.ZstdCompressor(level=1)
         packets = [
             header + _compress(compressor, [plane[start : start + length] for plane in planes])
@@ -79,6 +81,10 @@ class Shards:
         return forward
 
 
+def _byte_planes(values: np.ndarray, width: int) -> np.ndarray:
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+
+
 def _compress(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) -> bytes:
     """One frame with a block for each plane, so that each gets a code of its own."""
     stream = compressor.compressobj(size=sum(map(len, planes)))
@@ -88,20 +94,18 @@ def _compress(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) ->
 
 
 def unpack(group: pa.Table, columns: int = 0) -> list[np.ndarray]:
-    """The records of a group of packets as unsigned columns; without any, ``columns`` empty ones."""
+    """A group's records as unsigned columns; without any packet, ``columns`` empty ones."""
     decompressor, parts = zstandard.ZstdDecompressor(), []
     for packet in group["packet"].drop_null().to_pylist() if len(group) else []:
-        columns, widths = packet[0], list(packet[1 : 1 + packet[0]])
+        columns, widths = packet[0], packet[1 : 1 + packet[0]]
         planes = np.frombuffer(decompressor.decompress(packet[1 + columns :]), np.uint8)
-        parts.append(np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1]))
-
-    records = []
-    for column in range(columns):
-        values, done = np.zeros((sum(part[0].shape[1] for part in parts), 8), np.uint8), 0
-        for part in parts:
-            length = part[column].shape[1]
-            for byte, plane in enumerate(part[column]):
-                values[done : done + length, byte] = plane
-            done += length
-        records.append(values.view(np.uint64).ravel())
+        parts.append((widths, planes.reshape(sum(widths), -1)))
+
+    bounds = bounds_of(np.array([planes.shape[1] for _, planes in parts], int))
+    records = [np.zeros(bounds[-1], np.uint64) for _ in range(columns)]
+    for (widths, planes), start, end in zip(parts, bounds, bounds[1:]):
+        places = ((column, byte) for column, width in zip(records, widths) for byte in range(width))
+        for (column, byte), plane in zip(places, planes):
+            column[start:end].view(np.uint8)[byte::8] = plane
+        records[0][start:end] = np.cumsum(records[0][start:end]) & np.uint64(256 ** widths[0] - 1)
     return records
