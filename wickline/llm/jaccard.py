@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, mix, ranges
-from wickline.llm.frames import materialized, whole_text
+from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, ranges
+from wickline.llm.frames import in_repeatable_order, materialized, whole_text
 from wickline.llm.packets import PACKETS, Records, Shards, unpack
 from wickline.llm.partenum import Similarity
 from wickline.llm.words import portions
@@ -49,11 +49,12 @@ def near_duplicate_groups(
     buckets = materialized(_buckets(texts.where("doc_id IS NOT NULL"), survey, similarity))
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
     candidates = texts.join(_homes(buckets).hint("shuffle_hash"), "doc_id").distinct()
-    candidates = materialized(candidates.withColumn("weight", weight))
+    # Decimals add up alike in any order, so every use of the blocks sees the same ones.
+    candidates = materialized(candidates.withColumn("weight", weight.cast("decimal(18, 4)")))
 
     at_home = _in_blocks(candidates, "home")
-    tree = F.array_distinct(F.array("part", F.expr("part DIV 2")))
-    tiles = at_home.withColumn("node", F.explode(tree)).withColumn("tile", F.xxhash64("home", "node"))
+    tree = F.explode(F.array_distinct(F.array("part", F.expr("part DIV 2"))))
+    tiles = at_home.withColumn("node", tree).withColumn("tile", F.xxhash64("home", "node"))
     groups = connected_components(_links(tiles, similarity))
 
     open_tiles = _open_tiles(buckets, at_home.drop("text"), groups)
@@ -107,12 +108,13 @@ def _buckets(texts: DataFrame, survey: DataFrame, similarity: Similarity) -> Dat
 
     A signature that is crowded within one portion is known to be shared. Only one of its holders
     goes to the signature's own shard, to meet those from elsewhere; the rest are salted, and the
-    bucket then spans several rows. Other buckets with the same members are kept once.
+    bucket then spans several rows. Other buckets are named by their members, so that the hundreds
+    which two copies share become one before any is a row.
     """
     shingles = survey.agg(F.sum("n_shingles")).first()[0] or 0
     # Signatures that collide by chance only add a candidate, so they need not keep every bit.
     spare_bits = np.uint64(max(64 - shingles.bit_length() - 20, 0))
-    shards = Shards(shingles / _SHINGLES_PER_SHARD, key=lambda of: hash_rows(of[0], of[2] // 2))
+    shards = Shards(shingles / _SHINGLES_PER_SHARD, key=_salted_key)
     common = texts.sparkSession.sparkContext.broadcast(_common_slots(survey))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +133,25 @@ def _buckets(texts: DataFrame, survey: DataFrame, similarity: Similarity) -> Dat
 
         starts, sizes = equal_runs(signatures)
         is_crowded = np.maximum.reduceat(salts[order], starts) > 0
-        buckets = np.where(is_crowded, signatures[starts], np.add.reduceat(mix(doc_ids), starts))
-        members = pa.ListArray.from_arrays(bounds_of(sizes), doc_ids.view(np.int64))
+        by_members = np.add.reduceat(hash_rows(doc_ids, np.repeat(sizes, sizes)), starts)
+        buckets = np.where(is_crowded, signatures[starts], by_members)
+        salts = is_crowded * (2 + 2 * group["shard"][0].as_py())
         chosen = np.unique(buckets, return_index=True)[1]
-        return pa.table({"bucket": buckets.view(np.int64), "members": members}).take(chosen)
+        buckets, salts = (np.repeat(of[chosen], sizes[chosen]) for of in (buckets, salts))
+        members = doc_ids[ranges(starts[chosen], sizes[chosen])]
+        return pa.table(shards.pack([buckets, members, salts]))
 
-    packets = shards.routed(texts.mapInArrow(sign, PACKETS))
-    return packets.groupBy("shard").applyInArrow(gather, "bucket long, members array<long>").distinct()
+    def list_once(group: pa.Table) -> pa.Table:
+        buckets, doc_ids, _ = unpack(group)
+        order = np.lexsort((doc_ids, buckets))
+        order = order[changes(buckets[order], doc_ids[order])]
+        starts, sizes = equal_runs(buckets[order])
+        members = pa.ListArray.from_arrays(bounds_of(sizes), doc_ids[order].view(np.int64))
+        return pa.table({"bucket": buckets[order[starts]].view(np.int64), "members": members})
+
+    signed = shards.routed(in_repeatable_order(texts).mapInArrow(sign, PACKETS))
+    found = shards.routed(signed.groupBy("shard").applyInArrow(gather, PACKETS))
+    return found.groupBy("shard").applyInArrow(list_once, "bucket long, members array<long>")
 
 
 def _signatures(
@@ -146,7 +160,7 @@ def _signatures(
     """Rows and signatures. Of equal sets only one is signed, and all share their fingerprint."""
     sets = similarity.shingle_sets(texts)
     fingerprints = sets.fingerprints()
-    _, firsts, same, copies = np.unique(fingerprints, True, True, True)
+    _, firsts, same, copies = np.unique_all(fingerprints)
     is_first = firsts[same] == np.arange(len(same))
     numbers, signatures = similarity.signatures(sets.where(is_first), is_common)
     copied = np.flatnonzero((copies[same] > 1) & (sets.sizes > 0))
@@ -155,7 +169,7 @@ def _signatures(
 
 
 def _salted(signatures: np.ndarray, doc_ids: np.ndarray) -> Records:
-    """Add a salt: 0 if the signature is not crowded, else 1 for one holder and more for the rest."""
+    """Add a salt: 0 unless the signature is crowded, then 1 for one holder, more for others."""
     order = np.argsort(signatures)
     _, holders = equal_runs(signatures[order])
     elsewhere = 2 + int(signatures.sum()) % 60_000
@@ -163,6 +177,12 @@ def _salted(signatures: np.ndarray, doc_ids: np.ndarray) -> Records:
     return [signatures[order], doc_ids[order], salts]
 
 
+def _salted_key(records: Records) -> np.ndarray:
+    """Salts 0 and 1 both lead to the bucket's own shard."""
+    buckets, _, salts = records
+    return hash_rows(buckets, salts // 2)
+
+
 def _homes(buckets: DataFrame) -> DataFrame:
     lowest = buckets.groupBy("bucket").agg(F.min(F.array_min("members")).alias("lowest"))
     members = skew_join(buckets, lowest, ["bucket"], "inner").select(
@@ -172,17 +192,12 @@ def _homes(buckets: DataFrame) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Cut each group into ``parts`` blocks with a weight of about one, and add the row's ``part``."""
-    parts = rows.groupBy(group).agg(F.ceil(F.sum(_exact(F.col("weight")))).alias("parts"))
+    """Cut each group into ``parts`` blocks that weigh about one, and add the row's ``part``."""
+    parts = rows.groupBy(group).agg(F.ceil(F.sum("weight")).alias("parts"))
     large = skew_join(rows, parts.where("parts > 1"), [group], "left").fillna(1, "parts")
     return large.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
-def _exact(weight: Column) -> Column:
-    """Decimals add up alike in any order, so every use of the blocks sees the same ones."""
-    return weight.cast("decimal(18, 4)")
-
-
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Tie each document to the smallest id that it is connected with inside its tile."""
 
