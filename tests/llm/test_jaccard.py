@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tests.support import assert_same, run_sql
 from wickline.llm import queries, sql
 from wickline.llm.arrays import mix
 from wickline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from wickline.llm.packets import Shards
 from wickline.llm.partenum import Sets, Similarity
 
 
@@ -64,7 +66,9 @@ def test_unrelated_texts_share_no_signature_despite_their_boilerplate():
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 6000])
-def test_groups_equal_brute_force(spark, block_bytes):
+def test_groups_equal_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("wickline.llm.jaccard._SHINGLES_PER_SHARD", 5000)
+    monkeypatch.setattr("wickline.llm.jaccard.Shards", partial(Shards, fan_out=5))
     chance, crowd, passage = random.Random(1), corpus.prose(0, 110), corpus.prose(1, 60)
     texts = [*corpus.ODD_TEXTS, None, "", "a b c", "A  b\nc", "a b c d", "a b c d e f g h"]
     texts += ["a b c d e f g h i", "la " * 900, "la " * 5, *[corpus.prose(2, 40)] * 30]

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from tests.llm import corpus
 from wickline.llm import queries
 from wickline.llm.language_model import train_language_model, with_scores
+from wickline.llm.packets import Shards
 from wickline.llm.words import word_hashes
 
 
@@ -55,7 +57,8 @@ def textbook_model(texts, order):
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, order):
+def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
+    monkeypatch.setattr("wickline.llm.language_model.Shards", partial(Shards, fan_out=5))
     training = [*corpus.ODD_TEXTS, *(corpus.prose(n % 50, 150) for n in range(60)), "the " * 5000]
     texts = [*training, corpus.prose(99, 50_000, vocabulary=4000), "never seen words"]
     model = train_language_model(corpus.frame(spark, training), order, shard_bytes=5000)

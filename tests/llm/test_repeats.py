@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import pytest
 
 from tests.llm import corpus
 from wickline.llm import queries
+from wickline.llm.packets import Shards
 from wickline.llm.repeats import remove_repeats
 
 
@@ -30,7 +32,8 @@ def found(result):
 
 
 @pytest.mark.parametrize("window, group_limit", [(100, 2**14), (100, 3), (37, 50), (5, 50)])
-def test_removal_equals_brute_force(spark, window, group_limit):
+def test_removal_equals_brute_force(spark, monkeypatch, window, group_limit):
+    monkeypatch.setattr("wickline.llm.repeats.Shards", partial(Shards, fan_out=5))
     chance, passage = random.Random(window), corpus.prose(0, 200)
     texts = [*corpus.ODD_TEXTS, "a" * 100, "b" * 101, "cd" * 51, "é" * 3000, "xyz" * 30_000]
     for seed in range(1, 150):
