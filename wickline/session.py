@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A week of hourly folders is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
