@@ -9,7 +9,7 @@ and what a hit is worth, are calibrated on documents that the dictionaries were
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from wickline.llm.frames import bounded_sample, whole_text
 from wickline.llm.words import binary_array, flat_bytes, text_slices
 
 _PORTION_BYTES = 4 * 2**20
+_SPLIT_BYTES = 2**20
 _DICTIONARY_WINDOWS = 8000
 _GAP_BYTES = 2**19
 _FOLDS = 4
@@ -35,6 +36,9 @@ _SEPARATED = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(2
 # Quotation marks and other punctuation outside ASCII that cling to words.
 _CLINGING = "«»“”„‘’‚…–—¡¿"
 
+_MODEL = """toxic_dictionary binary, ordinary_dictionary binary, longest_hit long, least_gain long,
+    background double, hit_strength double"""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,10 +83,17 @@ def train_toxicity_model(
         .join(F.broadcast(toxic.union(ordinary)), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min(F.make_valid_utf8(whole_text())).alias("text"))
-        .toArrow()
     )
-    examples = dict(sorted(zip(sample["text"].to_pylist(), sample["toxic"].to_pylist())))
-    return fit(pa.array(examples.keys(), pa.string()), np.array(list(examples.values()), bool))
+
+    def fit_sample(rows: pa.Table) -> pa.Table:
+        rows = rows.drop_null().sort_by("text")
+        model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+        return pa.Table.from_pylist([asdict(model)])
+
+    # A task does the fitting, so only the model is fetched. The null row starts it in any case.
+    examples = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = examples.union(documents.sparkSession.sql("SELECT NULL, NULL"))
+    return ToxicityModel(*examples.groupBy().applyInArrow(fit_sample, _MODEL).collect()[0])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -162,6 +173,18 @@ def compressed_lengths(dictionary: bytes, windows: pa.Array) -> np.ndarray:
 
 def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case words, and each pair of a text and a word in it, by their numbers."""
+    slices = list(text_slices(texts, _SPLIT_BYTES)) or [slice(0, 0)]
+    words, documents, uses = zip(*(_split(texts[rows]) for rows in slices))
+    windows = pa.concat_arrays(words).dictionary_encode()
+    numbers = np.split(windows.indices.to_numpy(), np.cumsum(list(map(len, words))))
+    return (
+        windows.dictionary,
+        np.concatenate([own + rows.start for own, rows in zip(documents, slices)]),
+        np.concatenate([merged[own] for own, merged in zip(uses, numbers)]),
+    )
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(pc.utf8_lower(texts))
     words = pc.ascii_split_whitespace(binary_array(_SEPARATED[data], bounds).view(pa.string()))
     spellings = words.flatten().dictionary_encode()
