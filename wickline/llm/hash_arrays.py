@@ -18,7 +18,7 @@ from wickline.sources.files import Folder
 
 AddShard = Callable[[int, np.ndarray, Sequence[np.ndarray]], None]
 
-_HASHES_PER_SLOT = 6
+_HASHES_PER_SLOT = 10
 # A shard's arrays, as byte positions in its file, and their sizes.
 _ARRAYS = ("directory", "keys", "numbers", "rows")
 _SIZES = ("slots", "fullest_slot", "n_keys", "number_bytes", "n_rows")
@@ -30,7 +30,7 @@ class HashArrays:
 
     A shard lists its hashes in order. A directory says where each range of high bits begins, so of
     a hash only the low bits are stored, as ``key_type``. With 32 of them, about one absent hash in
-    200 million is taken for a present one. Each key has the number of its row among the shard's
+    150 million is taken for a present one. Each key has the number of its row among the shard's
     few distinct rows.
     """
 

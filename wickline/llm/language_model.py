@@ -29,7 +29,8 @@ from wickline.session import scratch_path
 
 _END_HASH = 0
 _START_ID = 1  # Unknown tokens have id 0, and known ones count from 2.
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 6 * 2**20
+_SCORED_BYTES = 2 * 2**20
 _MOST_FILES = 2048
 _SPARSE_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -107,7 +108,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 4 * 2**20
+    documents: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 8 * 2**20
 ) -> LanguageModel:
     """Count every n-gram of every text, none pruned, into files under ``folder``.
 
@@ -157,7 +158,7 @@ def with_scores(documents: DataFrame, model: LanguageModel, name: str = "languag
 
     @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array) -> pa.Array:
-        slices = text_slices(texts, _PORTION_BYTES // 2)
+        slices = text_slices(texts, _SCORED_BYTES)
         return pa.concat_arrays([model.score(texts[rows]) for rows in slices])
 
     return documents.withColumn(name, scores(whole_text()))
