@@ -34,10 +34,11 @@ def lopsided(spark):
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
 
-def test_ranks(lopsided):
+@pytest.mark.parametrize("piece_rows", [1, 40, 10_000])
+def test_ranks(lopsided, piece_rows):
     plain = F.rank().over(Window.partitionBy("group").orderBy(F.desc_nulls_last("value")))
     expected = lopsided.withColumn("rank", plain.cast("long"))
-    assert_same(with_rank(lopsided, "group", "value", "rank"), expected)
+    assert_same(with_rank(lopsided, "group", "value", "rank", "id", piece_rows), expected)
 
 
 @pytest.mark.parametrize("chosen", ["true", "id < 12", "id < 13", "value not in (0, 1.5)"])

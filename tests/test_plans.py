@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     candle,
@@ -19,6 +20,7 @@ from tests.support import (
 )
 from wickline.functions.time import HOUR_MS
 from wickline.operators.joins import skew_join
+from wickline.operators.ranking import exact_medians, with_rank
 from wickline.plans import incremental
 from wickline.plans.backfill import PriceHistory
 from wickline.plans.upsert import CandleStore
@@ -85,6 +87,24 @@ def test_a_whole_date_is_sorted_only_as_counts_of_bands(plan_of, name):
     assert all(window.startswith("sum(size#") for window in by_date)
 
 
+@pytest.mark.parametrize(("operator", "share"), [(with_rank, 1.1), (exact_medians, 0.3)])
+def test_ranks_shuffle_rows_once_and_medians_only_the_middle(spark, plan_of, operator, share):
+    """The middle band holds a tenth of these values, and moves once to count and once to sort."""
+    values = spark.range(0, 30_000, 1, 8).selectExpr("id coin_id", "id % 3 date", "id / 1e3 value")
+    nodes = executed_nodes(operator(values, "date", "value", "result"))
+    found = (node.metrics().get("shuffleRecordsWritten") for node in nodes)
+    assert 0 < sum(one.get().value() for one in found if one.isDefined()) < share * 30_000
+
+
+def test_a_large_tie_is_ranked_by_many_tasks_without_adaptive_execution(spark, plan_of):
+    tied = spark.range(0, 30_000, 1, 8).selectExpr("id coin_id", "1 date", "1.5D value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = with_rank(tied, "date", "value", "rank", piece_rows=200)
+        tasks = ranked.groupBy(F.spark_partition_id(), "rank").count().collect()
+    assert {task["rank"] for task in tasks} == {1}
+    assert max(task["count"] for task in tasks) < 30_000 / 4
+
+
 def test_top_movers_are_limited_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("daily_top_movers"))
 

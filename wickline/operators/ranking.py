@@ -15,60 +15,87 @@ from wickline.functions.columns import ColumnOrName
 from wickline.functions.numeric import TICKS_PER_PERCENT
 from wickline.session import checkpointed
 
-_BAND_WIDTH = 0.05
+_BAND_WIDTH = 0.2
+_LARGEST_BANDED = 1e7
 
 
 def _band(value: Column) -> Column:
-    """A number that never falls as the value grows, and steps up about every 5%."""
-    magnitude = F.log1p(F.least(F.abs(value), F.lit(1e300)) * TICKS_PER_PERCENT)
-    return F.floor(F.signum(value) * magnitude / _BAND_WIDTH)
+    """One of 254 numbers, which never falls as the value grows and steps up about every 20%."""
+    magnitude = F.log1p(F.least(F.abs(value), F.lit(_LARGEST_BANDED)) * TICKS_PER_PERCENT)
+    # A band that cannot be null adds no filter to a join, so all uses of the rows share a shuffle.
+    return F.coalesce(F.floor(F.signum(value) * magnitude / _BAND_WIDTH), F.lit(0))
 
 
-def _value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group and distinct value: how many rows are ``equal``, ``greater``, and in ``total``.
+def _in_bands(rows: DataFrame, period: str, value: str) -> DataFrame:
+    """Add the ``band``, its ``size``, the rows ``above`` it, and the period's ``total``.
 
-    Ties collapse before the first shuffle, so a value shared by most of a group is one row. One
-    task sorts only the distinct values of one band.
+    The table of bands is broadcast: it has at most 254 rows a period, however large the market.
     """
-    counts = rows.groupBy(group, value).agg(F.count("*").alias("equal"))
-    # With a band that cannot be null, both uses of the counts share one shuffle.
-    counts = counts.withColumn("band", F.coalesce(_band(F.col(value)), F.lit(0)))
-
-    whole_group = Window.partitionBy(group)
-    bands = counts.groupBy(group, "band").agg(F.sum("equal").alias("size"))
-    offsets = bands.select(
-        group,
-        "band",
-        (F.sum("size").over(whole_group.orderBy(F.desc("band"))) - F.col("size")).alias("offset"),
-        F.sum("size").over(whole_group).alias("total"),
-    )
+    banded = rows.withColumn("band", _band(F.col(value)))
+    sizes = banded.groupBy(period, "band").agg(F.count("*").alias("size"))
+    whole_period = Window.partitionBy(period)
+    above = F.sum("size").over(whole_period.orderBy(F.desc("band"))) - F.col("size")
+    bands = sizes.withColumns({"above": above, "total": F.sum("size").over(whole_period)})
+    return banded.join(F.broadcast(bands), [period, "band"])
+
+
+def _greater_in_band(period: str, value: str) -> Column:
+    """From each distinct value's ``equal`` rows, the number of its band's rows that exceed it."""
+    in_band = Window.partitionBy(period, "band").orderBy(F.desc(value))
+    return F.sum("equal").over(in_band) - F.col("equal")
+
+
+def with_rank(
+    rows: DataFrame,
+    period: str,
+    value: str,
+    name: str,
+    member: str = "coin_id",
+    piece_rows: int = 2**20,
+) -> DataFrame:
+    """Add each row's rank in its calendar period, which must not be null; 1 is the greatest value.
 
-    in_band = Window.partitionBy(group, "band").orderBy(F.desc(value))
-    greater = F.col("offset") + F.sum("equal").over(in_band) - F.col("equal")
-    return counts.join(offsets, [group, "band"], "left").select(
-        group, value, "equal", greater.alias("greater"), "total"
+    Ties share a rank and leave a gap; null values tie after all others. The rows are shuffled once,
+    into pieces of at most about ``piece_rows``. A band of that size is one piece. A larger one is
+    cut by value and by a hash of ``member``, so even a tie of most rows spreads over many tasks.
+    """
+    keyed = rows.withColumn("sort_value", F.coalesce(value, F.lit(-math.inf)))
+    is_crowded = F.col("size") > piece_rows
+    salt = F.pmod(F.xxhash64(member), F.ceil(F.col("size") / piece_rows))
+    pieces = _in_bands(keyed, period, "sort_value").withColumns(
+        {
+            "tie": F.when(is_crowded, F.col("sort_value")).otherwise(0.0),
+            "salt": F.when(is_crowded, salt).otherwise(0),
+        }
+    )
+    ties = pieces.where(is_crowded).groupBy(period, "band", "tie")
+    ties = ties.agg(F.count("*").alias("equal"), F.collect_set("salt").alias("salts"))
+    offsets = ties.withColumn("greater", _greater_in_band(period, "tie")).select(
+        period, "band", "tie", F.explode("salts").alias("salt"), "greater"
     )
 
+    piece = [period, "band", "tie", "salt"]
+    in_piece = F.rank().over(Window.partitionBy(*piece).orderBy(F.desc("sort_value")))
+    rank = F.col("above") + F.coalesce("greater", F.lit(0)) + in_piece
+    return pieces.join(offsets, piece, "left").select(*rows.columns, rank.alias(name))
 
-def with_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add each row's rank in its group, 1 for the greatest value.
 
-    Ties share a rank and leave a gap; null values tie after all others. The group column must
-    not be null. Adaptive execution splits the closing join where one value is very common.
+def exact_medians(rows: DataFrame, period: str, value: str, name: str) -> DataFrame:
+    """One row per calendar period that has values, with their median; an even count averages two.
+
+    Only the band in the middle is shuffled and sorted, and its ties collapse before that.
     """
-    keyed = rows.withColumn("sort_value", F.coalesce(value, F.lit(-math.inf)))
-    ranks = _value_counts(keyed, group, "sort_value").select(
-        group, "sort_value", (F.col("greater") + 1).alias(name)
-    )
-    return keyed.join(ranks, [group, "sort_value"], "left").select(*rows.columns, name)
+    half = F.col("total") / 2
 
+    def holds_middle(before: Column, size: str) -> Column:
+        return half.between(before, before + F.col(size))
 
-def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """One row per group that has values, with their median; an even count averages two."""
-    counts = _value_counts(rows.where(F.col(value).isNotNull()), group, value)
-    half = F.col("total") / 2
-    is_middle = (F.col("greater") <= half) & (F.col("greater") + F.col("equal") >= half)
-    return counts.where(is_middle).groupBy(group).agg(F.avg(value).alias(name))
+    values = rows.select(period, value).where(F.col(value).isNotNull())
+    middle = _in_bands(values, period, value).where(holds_middle(F.col("above"), "size"))
+    ties = middle.groupBy(period, "band", "above", "total", value).agg(F.count("*").alias("equal"))
+    ties = ties.withColumn("greater", F.col("above") + _greater_in_band(period, value))
+    medians = ties.where(holds_middle(F.col("greater"), "equal"))
+    return medians.groupBy(period).agg(F.avg(value).alias(name))
 
 
 def in_ordered_pieces(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
