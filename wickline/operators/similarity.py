@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wickline.functions.vectors import dot
 from wickline.operators.components import connected_components
-from wickline.operators.joins import skew_join
 from wickline.operators.matrices import as_matrix, gram_matrix
 from wickline.session import checkpointed
 
@@ -105,12 +104,15 @@ def likely_close_pairs(
             ends = {"one": ids.take(lows[left]), "other": ids.take(highs[right])}
             yield pa.table({**ends, "similarity": products[left, right]})
 
-    bucketed = vectors.select("*", F.posexplode(sign("vector")).alias("draw", "signature")).select(
+    signed = checkpointed(vectors.withColumn("signatures", sign("vector")))
+    bucketed = signed.select("*", F.posexplode("signatures").alias("draw", "signature")).select(
         "id", "vector", (F.col("draw").cast("long") * 2**bits + F.col("signature")).alias("cell")
     )
-    crowds = bucketed.groupBy("cell").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block_size)
-    tiles = skew_join(bucketed, crowds, ["cell"], "inner").withColumns(
+    # Few buckets exceed a block. Once written they have a measured size, and while that is small
+    # the vectors are shuffled only into their tiles.
+    crowds = checkpointed(bucketed.groupBy("cell").count().where(F.col("count") > block_size))
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    tiles = bucketed.join(crowds, "cell", "left").withColumns(
         {
             "block": F.pmod(F.xxhash64("id"), blocks),
             "first_partner": F.lit(0),
