@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -12,22 +13,31 @@ from tests.llm import corpus
 from tests.support import assert_same, run_sql
 from wickline.llm import queries, sql
 from wickline.llm.arrays import mix
-from wickline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from wickline.llm.jaccard import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from wickline.llm.packets import Shards
 from wickline.llm.partenum import Sets, Similarity
 
 
-def brute_force(texts, percent=80, width=5):
+def shingle_sets(texts, width=5):
     sets = []
     for words in map(corpus.lower_words, texts):
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    groups = list(range(len(texts)))
-    for one, other in itertools.combinations(range(len(texts)), 2):
+    return sets
+
+
+def similar_pairs(sets, percent=80):
+    for one, other in itertools.combinations(range(len(sets)), 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
-            low, high = sorted((groups[one], groups[other]))
-            groups = [low if group == high else group for group in groups] if low < high else groups
+            yield one, other
+
+
+def brute_force(texts):
+    sets, groups = shingle_sets(texts), list(range(len(texts)))
+    for one, other in similar_pairs(sets):
+        low, high = sorted((groups[one], groups[other]))
+        groups = [low if group == high else group for group in groups] if low < high else groups
     return [(n, len(sets[n]), groups[n]) for n in range(len(texts))]
 
 
@@ -83,6 +93,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_bytes):
     assert corpus.by_id(result) == brute_force(texts)
 
 
+def test_link_counts_equal_brute_force(spark):
+    chance, crowd = random.Random(2), corpus.prose(0, 110)
+    texts = [crowd, "", *corpus.ODD_TEXTS, *[corpus.prose(2, 40)] * 30, *[crowd.upper()] * 3]
+    texts += [edited(crowd, chance.randint(1, 4), chance) for _ in range(60)]
+    texts += [corpus.prose(4, 30_000), edited(corpus.prose(4, 30_000), 500, chance)]
+    ids = [*range(len(texts)), 0, 1]
+    texts += texts[:2]
+    links = Counter(itertools.chain.from_iterable(similar_pairs(shingle_sets(texts))))
+    groups = brute_force(texts)
+    expected = sorted((doc_id, groups[doc_id][2], links[n]) for n, doc_id in enumerate(ids))
+    documents = corpus.frame(spark, [*texts, crowd], [*ids, None])
+    result = near_duplicate_links(documents, block_bytes=6000)
+    assert corpus.by_id(result) == [*expected, (None, None, 0)]
+
+
+def test_no_documents_have_no_links(spark):
+    assert near_duplicate_links(corpus.frame(spark, [])).collect() == []
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, other = corpus.prose(1, 50), corpus.prose(2, 50)
     documents = corpus.frame(

@@ -47,10 +47,8 @@ def near_duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     survey = materialized(_survey(texts, similarity))
     buckets = materialized(_buckets(texts.where("doc_id IS NOT NULL"), survey, similarity))
-    weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
     candidates = texts.join(_homes(buckets).hint("shuffle_hash"), "doc_id").distinct()
-    # Decimals add up alike in any order, so every use of the blocks sees the same ones.
-    candidates = materialized(candidates.withColumn("weight", weight.cast("decimal(18, 4)")))
+    candidates = materialized(_weighed(candidates, block_bytes))
 
     at_home = _in_blocks(candidates, "home")
     tree = F.explode(F.array_distinct(F.array("part", F.expr("part DIV 2"))))
@@ -65,6 +63,34 @@ def near_duplicate_groups(
     )
 
 
+def near_duplicate_links(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2**20
+) -> DataFrame:
+    """For each row: ``doc_id``, ``component_id`` and ``n_links``, the other rows similar to it.
+
+    Components are those of :func:`near_duplicate_groups`. Rows without an id or without words have
+    no links, and repeated rows link with each other. Exact copies are compared once and counted by
+    their number. A component's different texts all meet, two blocks to a task, so the work grows
+    with their square; where the groups are enough, ask only for those.
+    """
+    groups = materialized(near_duplicate_groups(documents, similarity, block_bytes))
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.withColumn("version", F.unhex(F.sha2("text", 256)))
+    components = groups.select("doc_id", "component_id").dropna().distinct()
+    shared = groups.groupBy("component_id").count().where("count > 1")
+    members = skew_join(components, shared, ["component_id"], "left_semi")
+    versions = (
+        skew_join(texts, members, ["doc_id"], "inner")
+        .groupBy("component_id", "version", "text")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    counts = _link_counts(materialized(_weighed(versions, block_bytes)), similarity)
+    rows = skew_join(texts.drop("text"), components, ["doc_id"], "left")
+    return skew_join(rows, counts, ["component_id", "version"], "left").select(
+        "doc_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, that of its smallest id, with all its columns.
 
@@ -191,6 +217,13 @@ def _homes(buckets: DataFrame) -> DataFrame:
     return members.groupBy("doc_id").agg(F.min("lowest").alias("home"))
 
 
+def _weighed(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Add ``weight``, the share of a block that each text takes."""
+    weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
+    # Decimals add up alike in any order, so every use of the blocks sees the same ones.
+    return texts.withColumn("weight", weight.cast("decimal(18, 4)"))
+
+
 def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
     """Cut each group into ``parts`` blocks that weigh about one, and add the row's ``part``."""
     parts = rows.groupBy(group).agg(F.ceil(F.sum("weight")).alias("parts"))
@@ -212,6 +245,25 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.groupBy("tile").applyInArrow(verify, "id long, component long")
 
 
+def _link_counts(versions: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each distinct text, its own further ``copies`` plus those of all similar texts."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        parts, others, copies = (tile[name].to_numpy() for name in ("part", "other", "copies"))
+        sets = similarity.shingle_sets(tile["text"].combine_chunks())
+        meets = others[:, None] == parts
+        own = (copies - 1) * (meets.diagonal() & (sets.sizes > 0))
+        links = (similarity.links(sets) & meets) @ copies + own
+        return tile.select(["component_id", "version"]).append_column("n_links", pa.array(links))
+
+    partners = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
+    blocks = _in_blocks(versions, "component_id").withColumn("part", F.col("part").cast("int"))
+    ends = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    tiles = blocks.withColumn("other", partners).withColumns(ends).groupBy("component_id", *ends)
+    counts = tiles.applyInArrow(count, "component_id long, version binary, n_links long")
+    return counts.groupBy("component_id", "version").agg(F.sum("n_links").alias("n_links"))
+
+
 def _open_tiles(buckets: DataFrame, at_home: DataFrame, groups: DataFrame) -> DataFrame:
     """``tile`` and ``doc_id`` for every meeting in a bucket that the homes' tiles left open.
 

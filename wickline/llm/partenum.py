@@ -86,12 +86,17 @@ class Similarity:
             signatures.append(found)
         return np.concatenate(numbers), np.concatenate(signatures)
 
-    def components(self, sets: Sets) -> np.ndarray:
-        """For each of a few hundred sets, the first that exact similarity connects it with."""
+    def links(self, sets: Sets) -> np.ndarray:
+        """Whether each of a few hundred sets is similar to each other one, by exact counts."""
         shared, sizes = _intersection_sizes(sets), sets.sizes
+        np.fill_diagonal(shared, 0)
         union = sizes[:, None] + sizes - shared
-        is_linked = (shared > 0) & (100 * shared >= self.percent * union)
-        labels, before = np.arange(len(sizes)), None
+        return (shared > 0) & (100 * shared >= self.percent * union)
+
+    def components(self, sets: Sets) -> np.ndarray:
+        """For each of a few hundred sets, the first that exact similarity connects it with."""
+        is_linked = self.links(sets)
+        labels, before = np.arange(len(is_linked)), None
         while not np.array_equal(labels, before):
             lowest = np.where(is_linked, labels, labels[:, None]).min(axis=1)
             labels, before = labels[lowest], labels
