@@ -91,6 +91,22 @@ def test_a_name_is_found_far_from_its_introduction_and_only_then(model):
     ]
 
 
+@pytest.mark.parametrize("repeats", [20, 60, 2000])
+def test_one_cue_reaches_every_mention_in_its_text(model, repeats):
+    forms = (" then Okonda left", ". Okonda left", ", Okonda, too", " with Okonda.")
+    bare = " ".join(corpus.prose(n, 12) + forms[n % len(forms)] for n in range(repeats))
+    for text in (f"we met Dr. Okonda and {bare}", f"{bare} and we met Dr. Okonda there"):
+        assert entities(model, text) == [("person", "Okonda")] * (repeats + 1)
+    assert model.spans(pa.array(["we met Dr. Okonda there", bare]))[1].as_py() == []
+
+
+def test_evidence_travels_to_the_end_of_a_long_chain():
+    crf = SkipChainCrf(np.array([[0.0, 0.0], [0.0, 30.0]]), 6 * np.eye(2), np.zeros((2, 2)))
+    places, none = np.arange(60), np.array([], int)
+    graph = TokenGraph([(places == 0).astype(int)], places < 59, none, none)
+    assert crf.marginals(graph)[1] == pytest.approx((1 + np.tanh(3) ** places) / 2, abs=0.001)
+
+
 def test_belief_propagation_is_close_to_enumeration():
     chance = np.random.default_rng(0)
     crf = SkipChainCrf(*(chance.normal(0, 0.6, shape) for shape in ((7, 3), (3, 3), (3, 3))))
@@ -100,7 +116,7 @@ def test_belief_propagation_is_close_to_enumeration():
         score = crf.weights[range(7), labels].sum() + crf.skip[labels[0], labels[4]]
         score += crf.chain[labels[:-1], labels[1:]][has_next[:-1]].sum()
         exact[labels, range(7)] += np.exp(score)
-    graph = TokenGraph([np.arange(7)], has_next, np.array([0]), np.array([4]))
+    graph = TokenGraph([np.arange(7)], has_next, np.array([0, 4]), np.array([0, 0]))
     assert crf.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=0.005)
 
 

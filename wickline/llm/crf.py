@@ -1,7 +1,12 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), for many texts at once.
 
-Neighbouring tokens share one table of potentials, and distant mentions of a word share another.
-The skip edges close cycles, so marginals come from loopy belief propagation.
+Neighbouring tokens share one table of potentials. All mentions of a stem are tied to one shared
+node, and those edges share another table. They close cycles, so marginals come from loopy belief
+propagation, which runs until the messages have settled.
+
+A shared node tells each mention the strongest odds that any other one has for each label. Their
+product would let enough bare mentions outvote a cue, or make an entity of a word that is merely
+frequent. For two mentions both rules are the plain skip edge.
 """
 
 from dataclasses import dataclass
@@ -9,7 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_SWEEPS = 6
+from wickline.llm.arrays import changes, equal_runs
+
+_TOLERANCE = 1e-3
+_UNDAMPED_SWEEPS = 16
+_SWEEPS_BEFORE_ERROR = 100_000
 _LEARNING_RATE = 0.7
 _PRIOR_VARIANCE = 200.0
 _LOWEST_SCORE = -40.0
@@ -18,80 +27,96 @@ _LOWEST_SCORE = -40.0
 class TokenGraph(NamedTuple):
     """``features`` holds, for each template, one feature number per token.
 
-    ``has_next`` says which tokens are followed by one of the same text. ``earlier`` and ``later``
-    are the ends of the skip edges, and a token is at most once among each.
+    ``has_next`` says which tokens are followed by one of the same text. ``mentions`` lists tokens
+    node by node, and ``nodes`` names the shared node of each. A node has two mentions or more.
     """
 
     features: list[np.ndarray]
     has_next: np.ndarray
-    earlier: np.ndarray
-    later: np.ndarray
+    mentions: np.ndarray
+    nodes: np.ndarray
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log potentials: features by labels, and labels by labels for the two kinds of edge."""
+    """Log potentials: features by labels, and labels by labels for the two kinds of edge.
+
+    Label 0 is no entity.
+    """
 
     weights: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
-        """Each token's distribution over labels: labels by tokens."""
-        beliefs, _ = self._propagate(graph)
-        return _normalized(beliefs)
+        """Each token's distribution over labels: labels by tokens.
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[tuple]]:
-        """The beliefs, and for each kind of edge what its two ends believe apart from it."""
+        Messages that never settle are an error, since their beliefs could hide an entity.
+        """
+        evidence, forth, back, shared = self._propagate(graph)
+        return _normalized(evidence * forth * back * shared)
+
+    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, ...]:
+        """Each token's evidence, and its messages from before it, after it and its shared node.
+
+        Only tokens with news send again, so a text settles regardless of the others.
+        """
         scores = self.weights.take(graph.features[0], axis=0)
         for numbers in graph.features[1:]:
             scores += self.weights.take(numbers, axis=0)
         scores = scores.T.copy()
         evidence = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
 
-        text_ends = np.flatnonzero(~graph.has_next[:-1])
-        edges = [
-            (np.exp(self.chain), slice(None, -1), slice(1, None), text_ends),
-            (np.exp(self.skip), graph.earlier, graph.later, []),
+        chain, skip = np.exp(self.chain), np.exp(self.skip)
+        forth, back, shared = (np.ones_like(evidence) for _ in range(3))
+        directions = [
+            (chain.T, forth, graph.has_next, 1),
+            (chain, back, np.roll(graph.has_next, 1), -1),
         ]
-        beliefs, messages = evidence, [(1, 1)] * len(edges)
-        for _ in range(_SWEEPS):
-            ends = [
-                (beliefs[:, left] / back, beliefs[:, right] / forth)
-                for (_, left, right, _), (forth, back) in zip(edges, messages)
-            ]
-            beliefs, messages = evidence.copy(), []
-            for (potential, left, right, absent), (at_left, at_right) in zip(edges, ends):
-                forth, back = _normalized(potential.T @ at_left), _normalized(potential @ at_right)
-                forth[:, absent] = back[:, absent] = 1
-                beliefs[:, right] *= forth
-                beliefs[:, left] *= back
-                messages.append((forth, back))
-        return beliefs, ends
+        has_news = np.ones(len(graph.has_next), bool)
+        for sweep in range(1, _SWEEPS_BEFORE_ERROR):
+            had_news, has_news = has_news, np.zeros_like(has_news)
+            for potential, messages, has_edge, offset in directions:
+                senders = np.flatnonzero(had_news & has_edge)
+                sent = _normalized(potential @ _product(senders, evidence, messages, shared))
+                has_news[_deliver(messages, senders + offset, sent)] = True
+
+            starts, sizes = equal_runs(graph.nodes)
+            is_due = np.repeat(np.logical_or.reduceat(had_news[graph.mentions], starts), sizes)
+            mentions, nodes = graph.mentions[is_due], graph.nodes[is_due]
+            odds = _strongest_of_others(_product(mentions, evidence, forth, back), nodes)
+            sent = _normalized(np.where(changes(nodes), skip @ odds, skip.T @ odds))
+            # Every cycle passes a shared node, so damping these messages calms any that swings.
+            step = min((_UNDAMPED_SWEEPS / sweep) ** 0.5, 1)
+            has_news[_deliver(shared, mentions, sent, step)] = True
+            if not has_news.any():
+                return evidence, forth, back, shared
+        raise ArithmeticError("belief propagation did not converge")
 
     def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> list[np.ndarray]:
         """Observed less expected counts, for the weights and for both kinds of edge."""
-        beliefs, (chain_ends, skip_ends) = self._propagate(graph)
+        evidence, forth, back, shared = self._propagate(graph)
         numbers = np.concatenate(graph.features)
         of_weights = [
             np.bincount(numbers, np.tile(surplus, len(graph.features)), len(self.weights))
-            for surplus in truth - _normalized(beliefs)
+            for surplus in truth - _normalized(evidence * forth * back * shared)
         ]
 
-        def of_edges(
-            table: np.ndarray, left: np.ndarray, right: np.ndarray, ends: list
-        ) -> np.ndarray:
-            potential, (at_left, at_right) = np.exp(table), ends
+        def counts(table: np.ndarray, at_left: np.ndarray, at_right: np.ndarray) -> np.ndarray:
+            potential = np.exp(table)
             totals = (at_left * (potential @ at_right)).sum(axis=0)
-            return truth[:, left] @ truth[:, right].T - potential * (at_left / totals @ at_right.T)
+            return potential * (at_left / totals @ at_right.T)
 
-        linked = np.flatnonzero(graph.has_next)
-        # Mentions get one reward for agreeing on any label, so mere repetition favours none.
-        agreement = np.trace(of_edges(self.skip, graph.earlier, graph.later, skip_ends))
+        left = np.flatnonzero(graph.has_next)
+        ends = _product(left, evidence, forth, shared), _product(left + 1, evidence, back, shared)
+        alone = _product(graph.mentions, evidence, forth, back)
+        odds = _strongest_of_others(alone, graph.nodes)
+        of_skip = counts(self.skip, truth[:, graph.mentions], odds) - counts(self.skip, alone, odds)
         return [
             np.stack(of_weights, axis=1),
-            of_edges(self.chain, linked, linked + 1, [end[:, linked] for end in chain_ends]),
-            agreement * np.eye(len(self.skip)),
+            truth[:, left] @ truth[:, left + 1].T - counts(self.chain, *ends),
+            # Mentions get one reward for agreeing on any label, so mere repetition favours none.
+            np.trace(of_skip) * np.eye(len(self.skip)),
         ]
 
 
@@ -113,6 +138,39 @@ def fit_crf(
     return model
 
 
+def _product(tokens: np.ndarray, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    product = first.take(tokens, axis=1)
+    for factor in others:
+        product *= factor.take(tokens, axis=1)
+    return product
+
+
+def _strongest_of_others(beliefs: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each mention, each label's highest odds against label 0 at its node's other mentions."""
+    starts, sizes = equal_runs(nodes)
+
+    def of_node(merge: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(merge.reduceat(values, starts, axis=1), sizes, axis=1)
+
+    odds = beliefs / beliefs[0].astype(np.float64)
+    best = of_node(np.maximum, odds)
+    leads_alone = (odds == best) & (of_node(np.add, odds == best) == 1)
+    return np.where(leads_alone, of_node(np.maximum, odds * ~leads_alone), best)
+
+
+def _deliver(
+    messages: np.ndarray, tokens: np.ndarray, sent: np.ndarray, step: float = 1
+) -> np.ndarray:
+    """Move the messages that are off by more than the tolerance, and return their tokens."""
+    held = messages.take(tokens, axis=1)
+    is_off = (np.abs(sent - held) > _TOLERANCE * held).any(axis=0)
+    moved = sent if step == 1 else sent**step * held ** (1 - step)
+    tokens = tokens[is_off]
+    for of_label, values in zip(messages, moved):
+        of_label[tokens] = values[is_off]
+    return tokens
+
+
 def _normalized(columns: np.ndarray) -> np.ndarray:
     columns *= 1 / columns.sum(axis=0)
     return columns

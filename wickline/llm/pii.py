@@ -2,8 +2,8 @@
 
 Patterns find what has a fixed form. The random field labels every word, from its form, its
 neighbours and the patterns' findings, and so adds names and loosely written contacts. Its skip
-edges tie each capitalised word, number or address to the previous one with the same stem in the
-document: a name that is introduced once is also found where it stands alone.
+edges tie each capitalised word, number or address to one node for its stem in the
+document: a name that is introduced once is also found wherever it stands alone.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, owners, ranges
+from wickline.llm.arrays import bounds_of, equal_runs, hash_rows, owners, ranges
 from wickline.llm.crf import SkipChainCrf, TokenGraph, fit_crf
 from wickline.llm.frames import bounded_sample, whole_text
 from wickline.llm.pii_examples import Example, with_planted_entities
@@ -34,6 +34,8 @@ _PATTERNS = {
 }
 
 _PORTION_BYTES = 2**17
+_LONG_EXAMPLE_EVERY = 25
+_LONG_EXAMPLE_REPEATS = 50
 _MOST_CUES = 1024
 _LEAST_CUE_SURPLUS = 8
 _LEAST_CONFIDENCE = 0.8
@@ -129,15 +131,16 @@ class Tokens:
         return is_capital[initial] * (1 + is_capital[second * (second < 128)])
 
     def _skip_edges(self, mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Successive mentions in a text that agree up to their first punctuation, in any case."""
+        """Mentions in a text that agree up to their first punctuation, in any case, by stem."""
         breaks = np.append(np.flatnonzero(_byte_table([b"'.@_"])[self.data]), len(self.data))
         starts = self.starts[mentions]
         next_breaks = breaks[np.searchsorted(breaks, starts, side="right")]
         ends = np.minimum(next_breaks, self.ends[mentions])
         stems = hash_rows(hash_spans(self._lower, starts, ends), self.text[mentions])
         order = np.argsort(stems, kind="stable")
-        is_edge = ~changes(stems[order])[1:] & (np.diff(mentions[order]) > 1)
-        return mentions[order][:-1][is_edge], mentions[order][1:][is_edge]
+        _, counts = equal_runs(stems[order])
+        order = order[np.repeat(counts > 1, counts)]
+        return mentions[order], stems[order]
 
     def _match_patterns(self) -> Iterator[tuple[int, int, int]]:
         """Every match holds a digit or an at sign, so texts without either are not searched."""
@@ -201,7 +204,12 @@ def planted_examples(
     start = F.pmod(F.hash("doc_id"), room + 1) + 1
     rows = texts.select(F.substr(F.make_valid_utf8(whole_text()), start, F.lit(passage_length)))
     passages = sorted(row[0] for row in rows.collect()) or [""]
-    return [with_planted_entities(passages[i % len(passages)], i) for i in range(sample_size)]
+    return [
+        with_planted_entities(
+            passages[i % len(passages)], i, 0 if i % _LONG_EXAMPLE_EVERY else _LONG_EXAMPLE_REPEATS
+        )
+        for i in range(sample_size)
+    ]
 
 
 def train_pii_model(examples: Sequence[Example]) -> PiiModel:

@@ -30,6 +30,8 @@ _PHRASES = {
     ],
 }
 _ENDINGS = ("", "", ".", ",")
+_LEADS = ("", "", "n. ", "n, ")
+_WORDS_PER_REPEAT = 6
 _CUE_OR_ENTITY = re.compile(r"(.*)\{(.*)\}(.*)")
 
 
@@ -40,8 +42,12 @@ class Example(NamedTuple):
     spans: list[tuple[str, int, int]]
 
 
-def with_planted_entities(passage: str, seed: int) -> Example:
-    """The passage with a few phrases put ahead of lower-case words, never two side by side."""
+def with_planted_entities(passage: str, seed: int, repeats: int = 0) -> Example:
+    """The passage with a few phrases put ahead of lower-case words, never two side by side.
+
+    Names and their look-alikes recur at least ``repeats`` times without a cue, and then also at the
+    start of sentences and clauses and at the end of the text.
+    """
     chance = random.Random(seed)
     stock = re.findall(r"[a-z]{5,}", passage) or ["sample", "example"]
     fillers = {
@@ -58,13 +64,20 @@ def with_planted_entities(passage: str, seed: int) -> Example:
         cue, form, tail = _CUE_OR_ENTITY.fullmatch(chance.choice(_PHRASES[kind])).groups()
         entity = fill(form)
         phrases.append((cue, entity, kind, fill(tail) or chance.choice(_ENDINGS)))
-        for _ in range(chance.randrange(4) if "N" in form else 0):
-            phrases.append(("", entity.split()[-1], kind, chance.choice(_ENDINGS)))
+        for _ in range(repeats + chance.randrange(4) if "N" in form else 0):
+            lead = fill(chance.choice(_LEADS)) if repeats else ""
+            phrases.append((lead, entity.split()[-1], kind, chance.choice(_ENDINGS)))
 
     words = passage.split(" ")
-    words += chance.choices(stock, k=max(len(phrases) - sum(map(str.islower, words)), 0))
+    # Among crowded repeats, ordinary words would mostly stand before a name and pass for cues.
+    room = len(phrases) * (_WORDS_PER_REPEAT if repeats else 1)
+    words += chance.choices(stock, k=max(room - sum(map(str.islower, words)), 0))
     gaps = [place for place, word in enumerate(words) if word.islower()]
-    planted = dict(zip(chance.sample(gaps, len(phrases)), phrases))
+    places = chance.sample(gaps, len(phrases))
+    if repeats:
+        places[chance.randrange(len(places))] = len(words)
+        words.append("")
+    planted = dict(zip(places, phrases))
     text, spans = "", []
     for place, word in enumerate(words):
         if place in planted:
