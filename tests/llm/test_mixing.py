@@ -35,6 +35,18 @@ def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark, tmp_pat
     assert len(rows) == len(documents) and all(0 <= row.taken <= 2 * row.size for row in rows)
 
 
+def test_a_source_far_smaller_than_a_block_gets_its_target(spark):
+    texts = ["w " * 10_001] * 220 + ["w " * 400]
+    documents = corpus.frame(spark, texts, sources=["a", "b"] * 110 + ["tiny"])
+    mixture = queries.source_mixture(documents)
+    assert mixture.block_words == 2048
+
+    targets = {"a": 2_200_220, "b": 1_099_910, "tiny": 800}
+    assert dict(mixture.documents.groupBy("source").sum("taken").collect()) == targets
+    assert dict(mixture.excerpts().groupBy("source").sum("length").collect()) == targets
+    assert mixture.apply(documents).where("source = 'tiny'").count() == 2
+
+
 def test_shards_hold_equal_blocks_in_proportion(spark):
     texts = [corpus.prose(n, n % 90) for n in range(600)]
     sources = ["hot" if n % 3 else f"s{n % 2}" for n in range(600)]
@@ -52,7 +64,12 @@ def test_shards_hold_equal_blocks_in_proportion(spark):
         (row.source, row.blocks) for row in whole_shards
     } == {("hot", 10), ("s0", 20), ("s1", 30)}
     blocks = mixture.excerpts().groupBy("source", "block").agg(F.sum("length").alias("words"))
-    assert [row.words for row in blocks.collect()] == [16] * sum(row.blocks for row in quotas)
+    blocks = sorted(blocks.collect())
+    assert len(blocks) == sum(row.blocks for row in quotas)
+    for source in mixture.sources.collect():
+        *whole, last = (row.words for row in blocks if row.source == source.source)
+        assert set(whole) == {16} and 0 < last <= 16
+        assert abs(sum(whole) + last - source.target) < 1
 
     def taken(of):
         return sorted(of.documents.select("identity", "taken").collect())

@@ -6,6 +6,7 @@ beginning of the row is itself a fair apportionment, so cutting the row into sha
 shard whole-block quotas close to the weights, with no rounding error piling up.
 
 A source fills its blocks from its documents in a seeded order, and starts over when they run out.
+Its last block holds only what is left of its target, so even the smallest source gets its share.
 """
 
 from collections.abc import Callable
@@ -92,7 +93,8 @@ def plan_mixture(
     ``weight`` maps a source and its rank (from 0, by code point, null last) to its weight. No
     target exceeds ``max_epochs`` times its source's size; the excess is shared again by weight,
     and is lost only if every source is at its limit. Blocks are made smaller than ``block_words``
-    where an average source would get fewer than 500.
+    where an average source would get fewer than 500. Whatever their size, each source gives its
+    target to within one word.
 
     Null is a source like any other, and a null weight is 0. Null and empty texts have size 0 and
     are not taken. Every row counts, whatever its id. The plan depends on the rows and the seed
@@ -120,23 +122,26 @@ def plan_mixture(
     n_sources, total = sources.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0))).first()
     total = round(total)
     block_words = max(min(block_words, total // max(n_sources * _FEWEST_BLOCKS_PER_SOURCE, 1)), 1)
-    seats = sainte_lague(sources, "target", round(total / block_words))
+    quotas = checkpointed(_with_quotas(sources.drop("source"), total, max_epochs))
+    needed = F.expr(f"(quota + {block_words - 1}) DIV {block_words}")
+    seats = sainte_lague(quotas, "target", quotas.agg(F.sum(needed)).first()[0] or 0, needed)
     blocks = seats.selectExpr("rank", "seat AS block", f"position DIV {blocks_per_shard} AS shard")
-
-    won = blocks.groupBy("rank").agg((F.count("*") * block_words).alias("won"))
-    quota = F.least(F.coalesce("won", F.lit(0)), F.floor(F.col("source_size") * max_epochs))
-    quotas = sources.join(won, "rank", "left").withColumn("quota", quota).drop("source")
     return Mixture(sources.drop("key"), blocks, _fill_quotas(ordered, pieces, quotas), block_words)
 
 
-def sainte_lague(parties: DataFrame, votes: str, seats: int) -> DataFrame:
+def sainte_lague(
+    parties: DataFrame, votes: str, seats: int, limit: Column | None = None
+) -> DataFrame:
     """One row for each seat: the party's ``rank``, its ``seat`` number and the ``position`` at
-    which it was won, both from 0. Equal quotients go to the lower rank."""
-    n_parties, total = parties.agg(F.count("*"), F.sum(votes)).first()
-    # Rounding moves each party by half a seat at most, which bounds what any one can win.
-    most = F.floor(F.col(votes) * (seats + n_parties / 2) / (total or 1) + 0.5)
+    which it was won, both from 0. Equal quotients go to the lower rank. No party wins more seats
+    than its ``limit``."""
+    if limit is None:
+        n_parties, total = parties.agg(F.count("*"), F.sum(votes)).first()
+        # Rounding moves each party by half a seat at most, which bounds what any one can win.
+        limit = F.floor(F.col(votes) * (seats + n_parties / 2) / (total or 1) + 0.5) + 1
+    parties, most = parties.where(limit > 0).withColumn("most", limit - 1), F.col("most")
     claims = parties.where(F.col(votes) > 0).select(
-        "rank", votes, F.explode(F.sequence(F.lit(0), F.floor(most / 2**16))).alias("lot")
+        "rank", votes, most, F.explode(F.sequence(F.lit(0), F.floor(most / 2**16))).alias("lot")
     )
     # Listed in lots, so that no task lists all seats of a large party.
     first = F.col("lot") * 2**16
@@ -172,6 +177,19 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
         level, n_limited = max(level, left / free_weight), now_limited
 
 
+def _with_quotas(sources: DataFrame, total: int, max_epochs: float) -> DataFrame:
+    """Round the targets to whole words that add up to ``total``, the largest remainders upwards."""
+    whole = F.floor("target")
+    spare = total - (sources.agg(F.sum(whole)).first()[0] or 0)
+    has_room = whole + 1 <= F.col("source_size") * float(max_epochs)
+    remainder = F.when(has_room, F.col("target") - whole).otherwise(0.0)
+    ranked = with_position(
+        sources.withColumn("remainder", remainder), [], [F.desc("remainder"), "rank"]
+    )
+    rounds_up = (F.col("position") < spare) & (F.col("remainder") > 0)
+    return ranked.select(*sources.columns, (whole + rounds_up.cast("long")).alias("quota"))
+
+
 def _fill_quotas(ordered: DataFrame, pieces: DataFrame, quotas: DataFrame) -> DataFrame:
     """Take each source's first ``quota`` words. Running sums are formed piece by piece."""
     in_source = Window.partitionBy("key").orderBy("piece")
