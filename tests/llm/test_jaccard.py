@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import assert_same, run_sql
-from wickline.llm import queries, sql
+from wickline.llm import jaccard, queries, sql
 from wickline.llm.arrays import mix
 from wickline.llm.jaccard import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from wickline.llm.packets import Shards
@@ -102,10 +102,28 @@ def test_link_counts_equal_brute_force(spark):
     texts += texts[:2]
     links = Counter(itertools.chain.from_iterable(similar_pairs(shingle_sets(texts))))
     groups = brute_force(texts)
-    expected = sorted((doc_id, groups[doc_id][2], links[n]) for n, doc_id in enumerate(ids))
+    expected = sorted((*groups[doc_id], links[n]) for n, doc_id in enumerate(ids))
     documents = corpus.frame(spark, [*texts, crowd], [*ids, None])
     result = near_duplicate_links(documents, block_bytes=6000)
-    assert corpus.by_id(result) == [*expected, (None, None, 0)]
+    assert corpus.by_id(result) == [*expected, (None, 106, None, 0)]
+
+
+def test_links_are_counted_only_where_a_bucket_is_shared(spark, monkeypatch):
+    """A chain of 60 texts is one component of 60 blocks, but its far ends never meet."""
+    texts = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 480, 8)]
+    compared, link_counts = [], jaccard._link_counts
+
+    def counting(tiles, similarity):
+        compared.append(tiles.count())
+        return link_counts(tiles, similarity)
+
+    monkeypatch.setattr(jaccard, "_link_counts", counting)
+    ids = [0, 0, *range(2, 60)]
+    documents = corpus.frame(spark, texts, ids)
+    result = near_duplicate_links(documents, block_bytes=sum(map(len, texts)) // 60 + 1)
+    links = Counter(itertools.chain.from_iterable(similar_pairs(shingle_sets(texts))))
+    assert sorted(result.collect()) == [(doc_id, 96, 0, links[n]) for n, doc_id in enumerate(ids)]
+    assert compared[0] < 60 * 60 / 3
 
 
 def test_no_documents_have_no_links(spark):
@@ -129,4 +147,6 @@ def test_nothing_to_compare(spark, texts):
 
 def test_the_query_equals_its_sql(spark, tiny_dir):
     expected = run_sql(sql.NEAR_DUPLICATE_GROUPS, tiny_dir)
-    assert_same(queries.near_duplicates(spark, tiny_dir), expected)
+    result = queries.near_duplicates(spark, tiny_dir)
+    assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same(result, expected)

@@ -21,7 +21,7 @@ from wickline.llm.arrays import bounds_of, changes, equal_runs, hash_rows, range
 from wickline.llm.frames import in_repeatable_order, materialized, whole_text
 from wickline.llm.packets import PACKETS, Records, Shards, unpack
 from wickline.llm.partenum import Similarity
-from wickline.llm.words import portions
+from wickline.llm.words import portions, text_slices
 from wickline.operators.components import connected_components
 from wickline.operators.joins import skew_join
 
@@ -31,6 +31,7 @@ _SLOTS = 2**24
 _COMMON_SLOTS = 2**19
 _CROWD = 3
 _BLOCK_DOCUMENTS = 384
+_VERSION = ["component_id", "version"]
 
 
 def near_duplicate_groups(
@@ -44,50 +45,48 @@ def near_duplicate_groups(
     without an id has a null component. Other columns are ignored. A task compares at most three
     blocks of about ``block_bytes`` of text at a time.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    survey = materialized(_survey(texts, similarity))
-    buckets = materialized(_buckets(texts.where("doc_id IS NOT NULL"), survey, similarity))
-    candidates = texts.join(_homes(buckets).hint("shuffle_hash"), "doc_id").distinct()
-    candidates = materialized(_weighed(candidates, block_bytes))
-
-    at_home = _in_blocks(candidates, "home")
-    tree = F.explode(F.array_distinct(F.array("part", F.expr("part DIV 2"))))
-    tiles = at_home.withColumn("node", tree).withColumn("tile", F.xxhash64("home", "node"))
-    groups = connected_components(_links(tiles, similarity))
-
-    open_tiles = _open_tiles(buckets, at_home.drop("text"), groups)
-    further = _links(open_tiles.join(candidates, "doc_id"), similarity)
-    groups = connected_components(groups.union(further)).withColumnRenamed("id", "doc_id")
-    return survey.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    rows, _, _ = _grouped(documents, similarity, block_bytes)
+    return rows.drop("version")
 
 
 def near_duplicate_links(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2**20
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``component_id`` and ``n_links``, the other rows similar to it.
+    """The result of :func:`near_duplicate_groups` with ``n_links``, the other rows similar to each.
 
-    Components are those of :func:`near_duplicate_groups`. Rows without an id or without words have
-    no links, and repeated rows link with each other. Exact copies are compared once and counted by
-    their number. A component's different texts all meet, two blocks to a task, so the work grows
-    with their square; where the groups are enough, ask only for those.
+    Rows without an id or without words have no links, and repeated rows link with each other.
+    Equal shingle sets are compared once and counted by their number. Different ones meet only the
+    blocks with which they share a bucket. Among near copies that work still grows with their
+    square; where the groups are enough, ask only for those.
     """
-    groups = materialized(near_duplicate_groups(documents, similarity, block_bytes))
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.withColumn("version", F.unhex(F.sha2("text", 256)))
-    components = groups.select("doc_id", "component_id").dropna().distinct()
-    shared = groups.groupBy("component_id").count().where("count > 1")
-    members = skew_join(components, shared, ["component_id"], "left_semi")
-    versions = (
-        skew_join(texts, members, ["doc_id"], "inner")
-        .groupBy("component_id", "version", "text")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+
+    @F.arrow_udf("long")
+    def version_of(texts: pa.Array) -> pa.Array:
+        sets = (similarity.shingle_sets(texts[at]) for at in text_slices(texts, _PORTION_BYTES))
+        return pa.array(np.concatenate([of.fingerprints() for of in sets]).view(np.int64))
+
+    rows, buckets, candidates = _grouped(documents, similarity, block_bytes)
+    rows = materialized(rows)
+    linkable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
+    versions = materialized(
+        linkable.groupBy(*_VERSION).agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
     )
-    counts = _link_counts(materialized(_weighed(versions, block_bytes)), similarity)
-    rows = skew_join(texts.drop("text"), components, ["doc_id"], "left")
-    return skew_join(rows, counts, ["component_id", "version"], "left").select(
-        "doc_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    varied = versions.groupBy("component_id").count().where("count > 1")
+    # An id may have several texts, of which the version picks one.
+    texts = candidates.select("doc_id", "text", "weight", version_of("text").alias("version"))
+    texts = texts.join(
+        skew_join(versions, varied, ["component_id"], "left_semi"), ["doc_id", "version"]
+    )
+    texts = materialized(texts.dropDuplicates(["doc_id", "version"]))
+
+    tiles = _counting_tiles(_in_blocks(texts, "component_id"), buckets, linkable)
+    own = versions.where("copies > 1").select(*_VERSION, (F.col("copies") - 1).alias("n_links"))
+    counts = _link_counts(tiles, similarity).unionByName(own)
+    counts = counts.groupBy(*_VERSION).agg(F.sum("n_links").alias("n_links"))
+    return skew_join(rows, counts, _VERSION, "left").select(
+        "doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
@@ -102,8 +101,35 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.where("doc_id IS NULL").unionByName(kept.dropDuplicates(["doc_id"]))
 
 
+def _grouped(
+    documents: DataFrame, similarity: Similarity, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row with its component and version, the buckets, and the texts of their members."""
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    survey = materialized(_survey(texts, similarity))
+    buckets = materialized(_buckets(texts.where("doc_id IS NOT NULL"), survey, similarity))
+    candidates = texts.join(_homes(buckets).hint("shuffle_hash"), "doc_id").distinct()
+    candidates = materialized(_weighed(candidates, block_bytes))
+
+    at_home = _in_blocks(candidates, "home")
+    tree = F.explode(F.array_distinct(F.array("part", F.expr("part DIV 2"))))
+    tiles = at_home.withColumn("node", tree).withColumn("tile", F.xxhash64("home", "node"))
+    groups = connected_components(_links(tiles, similarity))
+
+    open_tiles = _open_tiles(buckets, at_home.drop("text"), groups)
+    further = _links(open_tiles.join(candidates, "doc_id"), similarity)
+    groups = connected_components(groups.union(further)).withColumnRenamed("id", "doc_id")
+    rows = survey.join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "version"
+    )
+    return rows, buckets, candidates
+
+
 def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, and the slots of shingles that it shares with several rows nearby."""
+    """Each row's set size, and the slots of shingles that it shares with several rows nearby.
+
+    Its ``version`` is the fingerprint of its set.
+    """
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, 2 * _PORTION_BYTES):
@@ -114,10 +140,15 @@ def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
             slots = (sets.elements[common] % np.uint64(_SLOTS)).astype(np.int32)
             slots = pa.ListArray.from_arrays(np.searchsorted(common, bounds_of(sets.sizes)), slots)
             yield pa.record_batch(
-                {"doc_id": portion["doc_id"], "n_shingles": sets.sizes, "slots": slots}
+                {
+                    "doc_id": portion["doc_id"],
+                    "n_shingles": sets.sizes,
+                    "version": sets.fingerprints().view(np.int64),
+                    "slots": slots,
+                }
             )
 
-    return texts.mapInArrow(survey, "doc_id long, n_shingles long, slots array<int>")
+    return texts.mapInArrow(survey, "doc_id long, n_shingles long, version long, slots array<int>")
 
 
 def _common_slots(survey: DataFrame) -> np.ndarray:
@@ -245,23 +276,47 @@ def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.groupBy("tile").applyInArrow(verify, "id long, component long")
 
 
-def _link_counts(versions: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each distinct text, its own further ``copies`` plus those of all similar texts."""
+def _counting_tiles(blocks: DataFrame, buckets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each version once for every ``other`` part of its component that shares a bucket with it.
+
+    Any of a version's ``rows`` may be the one that was signed, so the buckets of all count.
+    """
+    large = blocks.where("parts > 1")
+    holders = skew_join(rows, large.select(*_VERSION, "part"), _VERSION, "inner")
+    members = buckets.select("bucket", F.explode("members").alias("doc_id")).join(holders, "doc_id")
+    sides = materialized(
+        members.groupBy("bucket", "component_id", "part").agg(
+            F.collect_set("version").alias("versions")
+        )
+    )
+    others = sides.groupBy("bucket", "component_id").agg(F.collect_list("part").alias("others"))
+    meetings = (
+        skew_join(sides, others, ["bucket", "component_id"], "inner")
+        .repartition("component_id", "part")
+        .select("component_id", "part", F.explode("others").alias("other"), "versions")
+        .select("component_id", "part", "other", F.explode("versions").alias("version"))
+        .groupBy(*_VERSION, "part")
+        .agg(F.collect_set("other").alias("others"))
+    )
+    met = large.join(meetings, [*_VERSION, "part"]).withColumn("other", F.explode("others"))
+    small = blocks.where("parts = 1").withColumn("other", F.col("part"))
+    return small.unionByName(met.drop("others"))
+
+
+def _link_counts(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each version and ``other`` part, the ``copies`` of the similar versions in that part."""
 
     def count(tile: pa.Table) -> pa.Table:
         parts, others, copies = (tile[name].to_numpy() for name in ("part", "other", "copies"))
         sets = similarity.shingle_sets(tile["text"].combine_chunks())
-        meets = others[:, None] == parts
-        own = (copies - 1) * (meets.diagonal() & (sets.sizes > 0))
-        links = (similarity.links(sets) & meets) @ copies + own
-        return tile.select(["component_id", "version"]).append_column("n_links", pa.array(links))
+        links = (similarity.links(sets) & (others[:, None] == parts)) @ copies
+        return tile.select(_VERSION).append_column("n_links", pa.array(links))
 
-    partners = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-    blocks = _in_blocks(versions, "component_id").withColumn("part", F.col("part").cast("int"))
     ends = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    tiles = blocks.withColumn("other", partners).withColumns(ends).groupBy("component_id", *ends)
-    counts = tiles.applyInArrow(count, "component_id long, version binary, n_links long")
-    return counts.groupBy("component_id", "version").agg(F.sum("n_links").alias("n_links"))
+    tiles = tiles.select(*_VERSION, "part", "other", "copies", "text").withColumns(ends)
+    return tiles.groupBy("component_id", *ends).applyInArrow(
+        count, "component_id long, version long, n_links long"
+    )
 
 
 def _open_tiles(buckets: DataFrame, at_home: DataFrame, groups: DataFrame) -> DataFrame:

@@ -133,8 +133,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that share 80% of their five-word shingles."""
-    return jaccard.near_duplicate_groups(read(spark, data_dir))
+    """Each document's group of texts that share 80% of their five-word shingles, and its links."""
+    return jaccard.near_duplicate_links(read(spark, data_dir))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

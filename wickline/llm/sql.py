@@ -42,8 +42,10 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id AS member FROM sets
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member
+), counted AS (
+    SELECT one AS doc_id, count(*) AS partners FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(member) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(member) AS component_id, coalesce(partners, 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN counted USING (doc_id)
 GROUP BY ALL
 """
