@@ -14,11 +14,14 @@ from tests.support import (
     later,
     metered_writes,
     point,
+    rows,
     series,
     settings,
     table,
 )
 from wickline.functions.time import HOUR_MS
+from wickline.models.marts import price_volatility_mart
+from wickline.models.returns import ranged_returns
 from wickline.operators.joins import skew_join
 from wickline.operators.ranking import exact_medians, with_rank
 from wickline.plans import incremental
@@ -181,6 +184,37 @@ def test_an_update_shuffles_no_more_when_the_history_is_ten_times_as_long(spark,
     assert 0 < shuffled(600) == shuffled(60) < 6 * 60
 
 
+def test_batches_that_move_most_ranks_leave_a_mart_that_is_read_without_a_shuffle(
+    spark, warehouse, plan_of
+):
+    def ranging(name, high):
+        return [candle(name, n, 10 + n % 3, high_usd=high, low_usd=1) for n in range(1, 11)]
+
+    store, mart = CandleStore(warehouse), incremental.PriceVolatilityMart(warehouse)
+    history = [one for high in range(20, 26) for one in ranging(f"coin-{high}", high)]
+    store.start_from(table(spark, "historical_prices", history))
+    unranged = candle("coin-22", 4, 7, open_usd=None, extracted_at=later(1))
+    batches = [ranging("wide", 50), [*ranging("wider", 60), unranged]]
+    incremental.apply_updates(store, [mart], (table(spark, "price_updates", b) for b in batches))
+    assert rows(mart.read()) == rows(price_volatility_mart(ranged_returns(store.read())))
+    assert "Exchange" not in explained(mart.read())
+
+
+def test_patching_bucketed_rows_shuffles_only_the_patch_and_the_batches(spark, warehouse, plan_of):
+    def figures(count, *values):
+        key = ["string(id % 50) coin_id", "date_from_unix_date(int(id / 50)) date"]
+        return spark.range(count).selectExpr(*key, *values)
+
+    stored = warehouse.daily_table("figures")
+    stored.replace(figures(1000, "1 kept", "1 patched"))
+    stored.upsert(figures(10, "2 kept", "2 patched"))
+    patched = stored.layout.overlay(stored.read(), figures(20, "nullif(3, 3) patched"))
+    found = (node.metrics().get("shuffleRecordsWritten") for node in executed_nodes(patched))
+    assert sum(one.get().value() for one in found if one.isDefined()) == 2 * 10 + 20
+    counts = patched.groupBy("kept", "patched").count()
+    assert rows(counts) == [(1, 1, 980), (1, None, 10), (2, None, 10)]
+
+
 @pytest.mark.parametrize("kind", [HourlyCandles, MoveAlerts, FeedSessions, FeedQuality])
 def test_a_small_batch_opens_only_its_hour_and_the_neighbours(spark, warehouse, plan_of, kind):
     job, day_of_points = kind(warehouse), [point("a", hour * HOUR_MS, 1) for hour in range(24)]

@@ -33,6 +33,8 @@ from wickline.sources.derived import DerivedTable, Revision
 from wickline.sources.stored import StoredTable, in_periods_of, of_coins
 from wickline.sources.warehouse import Warehouse
 
+_RANK = "daily_volatility_rank"
+
 
 class LabelledMart(DerivedTable):
     """A mart whose rows carry attributes of the current ``coins``."""
@@ -87,22 +89,37 @@ class DailyReturnsMart(LabelledMart):
 
 
 class PriceVolatilityMart(DerivedTable):
-    """Revises the rolling values that a changed candle reaches, then the ranks on their dates."""
+    """Revises the rolling values that a changed candle reaches, then the ranks on their dates.
+
+    One changed range can move every rank of its date. So only keys, ranges and ranks travel between
+    coins and dates, while the other stored figures stay in their buckets. Once most rows have
+    changed, the table is written anew with the untouched ones copied, not recomputed.
+    """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.daily_table("live_price_volatility"))
 
     def build(self, source: DataFrame) -> DataFrame:
-        return marts.price_volatility_mart(ranged_returns(source))
+        returns = ranged_returns(source)
+        ranks = marts.price_volatility_mart(returns).select(*CANDLE_KEY, _RANK)
+        return self.table.layout.overlay(marts.rolling_volatility(returns), ranks)
 
     def revise(self, source: DataFrame, changed: DataFrame) -> Revision:
+        stored, layout = self.table.read(), self.table.layout
         revised = checkpointed(self._rolling_values(source, changed))
-        peers = in_periods_of(self.table.read(), revised)
-        others = self.table.layout.match(peers, revised, "left_anti")
-        pool = others.withColumnRenamed("daily_volatility_rank", "old_rank")
-        ranked = marts.with_volatility_rank(revised.unionByName(pool, allowMissingColumns=True))
-        moved = ranked.where(~F.col("daily_volatility_rank").eqNullSafe(F.col("old_rank")))
-        return Revision(moved.drop("old_rank"))
+        peers = in_periods_of(stored, revised)
+        moved = checkpointed(self._moved_ranks(revised, layout.match(peers, revised, "left_anti")))
+        is_whole = self.table.is_mostly_hidden_by(moved.count())
+        rewritten = stored if is_whole else layout.match(peers, moved, "left_semi")
+        return Revision(layout.overlay(rewritten, revised, moved), is_whole=is_whole)
+
+    @staticmethod
+    def _moved_ranks(revised: DataFrame, others: DataFrame) -> DataFrame:
+        """The rank of each revised row, and of each other row of its date whose rank changes."""
+        pool = revised.unionByName(others, allowMissingColumns=True)
+        ranges = pool.select(*CANDLE_KEY, "intraday_range_pct", F.col(_RANK).alias("old_rank"))
+        ranked = marts.with_volatility_rank(ranges)
+        return ranked.where(~F.col(_RANK).eqNullSafe(F.col("old_rank"))).select(*CANDLE_KEY, _RANK)
 
     @staticmethod
     def _rolling_values(source: DataFrame, changed: DataFrame) -> DataFrame:
@@ -115,11 +132,12 @@ class PriceVolatilityMart(DerivedTable):
         earlier = of_coins(source, starts, ~is_revised).withColumn("steps_back", steps_back)
         lead_in = earlier.where(F.col("steps_back") <= marts.LONG_WINDOW).drop("steps_back")
         is_reached = F.bool_or("is_changed").over(last_rows(marts.LONG_WINDOW + 1))
+        touched = changed.groupBy("coin_id").agg(F.collect_set("date").alias("touched"))
         series = (
             lead_in.unionByName(of_coins(source, starts, is_revised))
-            .join(
-                changed.distinct().withColumn("is_changed", F.lit(True)), list(CANDLE_KEY), "left"
-            )
+            .join(touched, "coin_id", "left")
+            .withColumn("is_changed", F.array_contains("touched", F.col("date")))
+            .drop("touched")
             .withColumn("is_reached", is_reached)
         )
         rolling = marts.rolling_volatility(ranged_returns(series), "is_reached")

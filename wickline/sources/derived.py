@@ -9,10 +9,14 @@ from wickline.sources.stored import StoredTable
 
 
 class Revision(NamedTuple):
-    """New rows for some keys of a table, and further keys whose stored rows are withdrawn."""
+    """New rows for some keys of a table, and further keys whose stored rows are withdrawn.
+
+    If it ``is_whole``, the rows include all that stay as they are, and take the table's place.
+    """
 
     rows: DataFrame
     withdrawn: DataFrame | None = None
+    is_whole: bool = False
 
 
 class DerivedTable(ABC):
@@ -50,6 +54,9 @@ class DerivedTable(ABC):
         if reached and source.has_changes(reached, wanted):
             changed = source.changes(reached, wanted).select(*source.layout.key)
             revision = self.revise(source.read(wanted), changed)
-            self.table.upsert(revision.rows, revision.withdrawn, reflects=wanted)
         else:
-            self.table.replace(self.build(source.read(wanted)), reflects=wanted)
+            revision = Revision(self.build(source.read(wanted)), is_whole=True)
+        if revision.is_whole:
+            self.table.replace(revision.rows, reflects=wanted)
+        else:
+            self.table.upsert(revision.rows, revision.withdrawn, reflects=wanted)
