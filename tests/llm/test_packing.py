@@ -42,6 +42,14 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
     check()
 
 
+@pytest.mark.parametrize("texts", [["\n\n", "a"], ["end\n\n", None, "", "é", ""]])
+def test_a_texts_ids_do_not_depend_on_the_text_after_it(texts):
+    ids, bounds = Encoder(definition()).encode(pa.array(texts, pa.string()))
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    tokenizer = Tokenizer.from_str(definition())
+    assert found == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_a_length_goes_into_the_pack_with_most_room():
     assert set(shortest_pack_first({7: 1, 6: 2, 3: 1, 1: 1}, 10)) == {
         Pattern(((7, 1),), 1),

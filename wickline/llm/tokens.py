@@ -33,7 +33,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
-        is_cut = _word_edges(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_edges(data, bounds) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -87,12 +87,14 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where no token can cross: before the space or line feed ahead of a letter, after that line
     feed, and between an ASCII letter and a full stop or comma."""
     is_letter = (data | 32) - np.uint8(97) < 26
     # No white space character starts with one of these bytes.
     is_solid = is_letter | (data - np.uint8(0xC3) < 0xE1 - 0xC3) | (data >= 0xE4)
+    # White space at the end of a text is not ahead of the next text's first letter.
+    is_solid[bounds[bounds < len(data)]] = False
     opens_line = (data[:-1] == 10) & is_solid[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = opens_line | (data[:-1] == 32) & is_solid[1:]
